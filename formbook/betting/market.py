@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from formbook.functions import returns
 from formbook.functions.columns import named
 from formbook.functions.parsing import to_tenths
-from formbook.operators.groups import with_group_values, with_overall_position
+from formbook.operators.groups import with_overall_position, with_peer_values
 from formbook.schemas import HORSE, START_KEY
 from formbook.storage.scratch import materialize
 
@@ -23,7 +23,7 @@ TRIFECTA_TICKETS = 10
 
 def with_race_share(rows: DataFrame, weight: Column, name: str) -> DataFrame:
     """Add each row's ``weight`` as a share of its race's total, so that a race adds up to 1."""
-    totalled = with_group_values(rows, ["race_id"], _total=F.sum(weight))
+    totalled = with_peer_values(rows, "race_id", _total=F.sum(weight))
     return totalled.withColumn(name, weight / F.col("_total")).drop("_total")
 
 
@@ -33,7 +33,7 @@ def with_market_chance(runners: DataFrame) -> DataFrame:
 
 
 def _priced(starts: DataFrame, *columns: str) -> DataFrame:
-    return materialize(starts.select("race_id", "odds", *columns).dropna(subset="odds"))
+    return starts.select("race_id", "odds", *columns).dropna(subset="odds")
 
 
 def odds_calibration(starts: DataFrame, bands: int = ODDS_BANDS) -> DataFrame:
@@ -55,8 +55,8 @@ def odds_calibration(starts: DataFrame, bands: int = ODDS_BANDS) -> DataFrame:
     )
 
 
-def with_place_chances(runners: DataFrame, weight: str, prefix: str = "") -> DataFrame:
-    """Add ``win_chance``, ``top2_chance`` and ``top3_chance``, for win chances ∝ ``weight``.
+def with_place_chances(runners: DataFrame, weight: str) -> DataFrame:
+    """Add ``win_chance``, ``top2_chance`` and ``top3_chance``, from a relative ``weight``.
 
     Horses of equal weight share one entry, so the work per race depends on its number of different
     prices, and no finishing order is ever listed.
@@ -98,17 +98,17 @@ def with_place_chances(runners: DataFrame, weight: str, prefix: str = "") -> Dat
     chances = entries.select(
         "race_id",
         weight,
-        win.alias(f"{prefix}win_chance"),
+        win.alias("win_chance"),
         # In a field too small to miss the places the terms are null, which ``least`` skips.
-        F.least(top2, F.lit(1.0)).alias(f"{prefix}top2_chance"),
-        F.least(top3, F.lit(1.0)).alias(f"{prefix}top3_chance"),
+        F.least(top2, F.lit(1.0)).alias("top2_chance"),
+        F.least(top3, F.lit(1.0)).alias("top3_chance"),
     )
     return runners.join(chances, ["race_id", weight])
 
 
 def market_place_chances(starts: DataFrame) -> DataFrame:
     """Each runner's chance of finishing first, in the first two and in the first three."""
-    runners = _priced(starts, HORSE).withColumn("support", 1 / F.col("odds"))
+    runners = materialize(_priced(starts, HORSE)).withColumn("support", 1 / F.col("odds"))
     return with_place_chances(runners, "support").select(
         *START_KEY, "win_chance", "top2_chance", "top3_chance"
     )

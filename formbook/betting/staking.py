@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import date
 from itertools import combinations, permutations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.betting.market import order_chance, with_place_chances
@@ -19,14 +19,25 @@ from formbook.features.cleaning import payout_lines
 from formbook.functions.columns import all_of, named, or_zero
 from formbook.functions.labels import ALL
 from formbook.functions.returns import GOAL_ROI, STAKE, percent
-from formbook.operators.groups import lookup_table, with_group_values
-from formbook.schemas import HORSE
+from formbook.operators.groups import lookup_table, with_peer_values
+from formbook.schemas import HORSE, START_KEY
 from formbook.storage.scratch import materialize
 
 WIN = "tansho"
 # A field smaller than this pays two places instead of three.
 THREE_PLACE_FIELD = 8
 
+_RUNNER_COLUMNS = (
+    *START_KEY,
+    "race_date",
+    "field_size",
+    "horse_number",
+    "odds",
+    "finish",
+    "market_chance",
+    "win_probability",
+)
+
 
 @dataclass(frozen=True)
 class StakingRules:
@@ -82,10 +93,11 @@ def with_stakes(tickets: DataFrame, rules: StakingRules) -> DataFrame:
             "share": or_zero(F.when(worthwhile, kelly * rules.kelly_fraction)),
         }
     )
-    scale = F.least(F.try_divide(F.lit(rules.max_race_share), F.sum("share")), F.lit(1.0))
-    stake = F.floor(F.col("share") * F.col("scale") * rules.bankroll / STAKE) * STAKE
-    scaled = with_group_values(wanted, ["race_id"], scale=scale)
-    return scaled.withColumn("stake", stake).drop("share", "scale")
+    # The number of tickets in a race is fixed by the number of selections.
+    race_share = F.sum("share").over(Window.partitionBy("race_id"))
+    scale = F.least(F.try_divide(F.lit(rules.max_race_share), race_share), F.lit(1.0))
+    stake = F.floor(F.col("share") * scale * rules.bankroll / STAKE) * STAKE
+    return wanted.withColumn("stake", stake).drop("share")
 
 
 def staking_summary(tickets: DataFrame) -> DataFrame:
@@ -115,7 +127,9 @@ def staking_summary(tickets: DataFrame) -> DataFrame:
 
 def _shortlists(runners: DataFrame, payouts: DataFrame, selections: int) -> DataFrame:
     """One row per race and ticket, with its ``bet_type`` and its ``picks`` in ticket order."""
-    runners = materialize(runners)
+    # Where a runner is missing from the data, its chance is shared out and would look like value.
+    counted = with_peer_values(runners.select(*_RUNNER_COLUMNS), "race_id", priced=F.count("*"))
+    runners = materialize(counted.where(F.col("priced") >= F.col("field_size")))
     most_underrated = Window.partitionBy("race_id").orderBy(
         F.col("market_chance") - F.col("win_probability"), HORSE
     )
@@ -167,7 +181,7 @@ def _settled_tickets(tickets: DataFrame, payouts: DataFrame) -> DataFrame:
     bet_type, first = F.col("bet_type"), F.get("picks", 0)
     by_finishing_order = {WIN: (1, True), **COMBINATIONS}
 
-    def ticket_chance(win_chance: str):
+    def ticket_chance(win_chance: str) -> Column:
         chance = F.when(bet_type == PLACE, first[f"place_{win_chance}"])
         for name, (horses, ordered) in by_finishing_order.items():
             chances = [F.get("picks", place)[win_chance] for place in range(horses)]

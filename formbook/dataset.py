@@ -1,6 +1,6 @@
 """The shared inputs of the named queries and jobs."""
 
-from functools import cached_property
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +15,8 @@ class RacingData(Extracts):
     """A data folder's extracts, of all years unless a range is given, and the tables built on them."""
 
     def __init__(self, spark: SparkSession, data_dir: str, years: YearRange | None = None):
-        super().__init__(lambda name: read_table(spark, data_dir, name), years)
+        open_once = cache(partial(read_table, spark, data_dir))
+        super().__init__(lambda name, _: open_once(name), years)
 
     @cached_property
     def clean_starts(self) -> DataFrame:
@@ -24,5 +25,5 @@ class RacingData(Extracts):
 
     @cached_property
     def labelled_features(self) -> DataFrame:
-        """The feature table with each start's finish."""
-        return start_feature_table(self.clean_starts, self.pedigree, with_finish=True)
+        """The feature table with the columns that settle a bet: finish and horse number."""
+        return start_feature_table(self.clean_starts, self.pedigree, ["finish", "horse_number"])

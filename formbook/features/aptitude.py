@@ -9,7 +9,7 @@ from formbook.functions.keys import race_id
 from formbook.functions.labels import on_firm_ground, on_wet_ground
 from formbook.functions.parsing import positive_number
 from formbook.functions.returns import in_top_three, percent
-from formbook.operators.groups import with_rank
+from formbook.operators.groups import standing_rank, with_peer_standing
 from formbook.schemas import HORSE, RACE_KEY, require_columns
 
 
@@ -22,8 +22,8 @@ def closing_time_rank(results: DataFrame) -> DataFrame:
     timed = results.select(
         race_id().alias("race_id"), HORSE, "kohan_3f", positive_number("kohan_3f").alias("tenths")
     )
-    ranked = with_rank(timed, ["race_id"], "tenths", "closing_rank")
-    return ranked.select("race_id", HORSE, "kohan_3f", "closing_rank")
+    ranked = with_peer_standing(timed, "race_id", "tenths")
+    return ranked.select("race_id", HORSE, "kohan_3f", standing_rank().alias("closing_rank"))
 
 
 def ground_totals() -> dict[str, Column]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from formbook.betting.settlement import with_place_return
 from formbook.features import form, table
-from formbook.features.cleaning import with_parentage
+from formbook.features.cleaning import PARENTAGE_COLUMNS, with_parentage
 from formbook.features.prerace import (
     FORM_SPANS,
     HORSE_RECORD,
@@ -16,8 +16,8 @@ from formbook.features.prerace import (
 from formbook.features.returns import MIN_HORSE_STARTS, MIN_JOCKEY_RIDES, MIN_SIRE_STARTS
 from formbook.functions import returns
 from formbook.functions.columns import named
-from formbook.operators.groups import with_group_values
-from formbook.operators.history import History, with_history
+from formbook.operators.groups import with_peer_values
+from formbook.operators.history import History
 from formbook.schemas import HORSE, JOCKEY, START_KEY, TRAINER
 from formbook.storage.scratch import materialize
 
@@ -56,34 +56,17 @@ def feature_catalog(starts: DataFrame, pedigree: DataFrame, payouts: DataFrame)
     A feature is null where its history is too short. No outcome of the start's own day or a later
     one can change its row.
     """
-    starts = materialize(starts)
-    settled = materialize(with_parentage(with_place_return(starts, payouts), pedigree))
-
-    horse_features = _horse_features()
-    careers = with_history(settled, _horse_history(), past=table.with_race_outcomes(settled))
-    careers = materialize(
-        careers.select(
-            *settled.columns,
-            *named(horse_features),
-            form.is_habitual_front_runner().alias("leads"),
-        )
-    )
-
-    fields = with_group_values(
-        careers,
-        ["race_id"],
-        front_count=F.count_if("leads"),
-        styled_count=F.count("leads"),
-        market_total=F.sum(1 / F.col("odds")),
-    )
+    settled = with_place_return(materialize(starts), payouts)
+    careers = table.with_career_features(settled, _horse_history(), **_horse_features())
     histories = [
-        *table.record_histories(),
         *(_person_history(record) for record in (JOCKEY_OVERALL, TRAINER_OVERALL)),
         *(record.history() for record in PLAIN_RECORDS),
     ]
-    return with_history(fields, *histories, past=careers).select(
-        *START_KEY, *CARD_COLUMNS, *horse_features, *named(_record_features() | _field_features())
-    )
+    fields = _with_field_features(with_parentage(careers, pedigree))
+    features = table.with_record_features(fields, *histories, **_record_features())
+    inputs = {*settled.columns, *PARENTAGE_COLUMNS}
+    derived = [name for name in features.columns if name not in inputs]
+    return features.select(*START_KEY, *CARD_COLUMNS, *derived)
 
 
 def _place_totals(record: BetRecord) -> dict[str, Column]:
@@ -105,12 +88,12 @@ def _horse_history() -> History:
         gap_count=F.count(gap),
     )
     last_start = History([HORSE], last=["odds", "popularity", "track_type"])
-    return table.career_history() | form.style_history() | totals | last_start
+    return form.style_history() | totals | last_start
 
 
 def _horse_features() -> dict[str, Column]:
     return {
-        **table.career_features(),
+        "repeater_level": returns.repeater_level(HORSE_RECORD.win_rate),
         "career_roi": CAREER.roi,
         "career_win_rate": CAREER.win_rate,
         "career_top3_rate": CAREER.if_supported(returns.percent("top3_count", CAREER.starts)),
@@ -129,10 +112,8 @@ def _person_history(record: BetRecord) -> History:
 
 def _record_features() -> dict[str, Column]:
     features = {
-        **table.record_features(),
         "sire_win_rate": SIRE_RECORD.win_rate,
         "jockey_win_rate": JOCKEY_RECORD.win_rate,
-        "repeater_level": returns.repeater_level(HORSE_RECORD.win_rate),
     }
     for record in (*PLAIN_RECORDS, JOCKEY_OVERALL, TRAINER_OVERALL):
         features[f"{record.name}_roi"] = record.roi
@@ -146,9 +127,18 @@ def _record_features() -> dict[str, Column]:
     return features
 
 
-def _field_features() -> dict[str, Column]:
-    return {
+def _with_field_features(careers: DataFrame) -> DataFrame:
+    leads = form.is_habitual_front_runner(F.col("front_run_share"))
+    fields = with_peer_values(
+        careers,
+        "race_id",
+        front_count=F.count_if(leads),
+        styled_count=F.count(leads),
+        market_total=F.sum(1 / F.col("odds")),
+    )
+    features = {
         "field_front_share": F.try_divide("front_count", "styled_count"),
-        "lone_front_runner": F.col("leads") & (F.col("front_count") == 1),
+        "lone_front_runner": leads & (F.col("front_count") == 1),
         "market_chance": 1 / F.col("odds") / F.col("market_total"),
     }
+    return fields.select(*careers.columns, *named(features))

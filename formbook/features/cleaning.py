@@ -12,21 +12,28 @@ from pyspark.sql import functions as F
 
 from formbook.features.starts import RACE_INPUTS
 from formbook.functions import keys, labels
-from formbook.functions.columns import named
+from formbook.functions.columns import all_of, all_present, named
 from formbook.functions.parsing import clock_seconds, from_tenths, positive_number
+from formbook.operators.crowding import crowding_test, with_crowding_noted
 from formbook.operators.groups import lookup_table
 from formbook.schemas import (
     COURSE,
     HORSE,
     JOCKEY,
+    MONTH_DAY,
     PAYOUT_AMOUNTS,
     PAYOUT_SLOTS,
     RACE_KEY,
     START_KEY,
     TRAINER,
+    YEAR,
     require_columns,
 )
 
+PARENTAGE_COLUMNS = ("sire_id", "dam_id", "broodmare_sire_id")
+
+_KEY_WIDTHS = {YEAR: 4, MONTH_DAY: 4, COURSE: 2}
+
 # The raw column behind each number of a clean start.
 _NUMBER_SOURCES = {
     "bracket": "wakuban",
@@ -44,10 +51,14 @@ _NUMBER_SOURCES = {
 _UNITS = {"odds": from_tenths, "race_seconds": clock_seconds, "closing_seconds": from_tenths}
 
 
-def _has_sound_key() -> Column:
+def _has_standard_widths() -> Column:
     # With the widths of year, day and course fixed, a race ID stands for exactly one race key.
-    complete = keys.race_id().isNotNull() & (F.length(COURSE) == 2)
-    return complete & keys.race_date().isNotNull()
+    widths = all_of(F.length(name) == width for name, width in _KEY_WIDTHS.items())
+    return all_present(*RACE_KEY) & widths
+
+
+def _has_sound_key() -> Column:
+    return _has_standard_widths() & keys.race_date().isNotNull()
 
 
 def _smallest(names: Collection[str]) -> dict[str, Column]:
@@ -82,16 +93,21 @@ def clean_starts(races: DataFrame, results: DataFrame) -> DataFrame:
     require_columns(results, raw_columns, "results")
     columns = {person: keys.known_id(person) for person in (JOCKEY, TRAINER)}
     columns |= {name: positive_number(source) for name, source in _NUMBER_SOURCES.items()}
+    # A result with an impossible date needs no test of its own: it matches no clean race.
     runners = (
-        results.where(_has_sound_key() & keys.is_known(HORSE))
+        results.where(_has_standard_widths() & keys.is_known(HORSE))
         .select(keys.race_id().alias("race_id"), HORSE, *named(columns))
         .withColumns({name: convert(name) for name, convert in _UNITS.items()})
-        .groupBy(*START_KEY)
-        .agg(*named(_smallest(columns)))
     )
+    runners = with_crowding_noted(runners, *START_KEY)
+    if crowding_test(runners, "race_id") is None:
+        # One shuffle then serves the merge, the join and any window over a race. Otherwise copies
+        # are merged map-side and the join gets a shuffle of its own, which Spark can split.
+        runners = runners.repartition("race_id")
+    merged = runners.groupBy(*START_KEY).agg(*named(_smallest(columns)))
     conditions = clean_races(races)
     race_columns = [name for name in conditions.columns if name != "race_id"]
-    return runners.join(conditions, "race_id").select(*START_KEY, *race_columns, *columns)
+    return merged.join(conditions, "race_id").select(*START_KEY, *race_columns, *columns)
 
 
 def rejected_results(races: DataFrame, results: DataFrame) -> DataFrame:
@@ -128,9 +144,8 @@ def payout_lines(payouts: DataFrame, bet_types: Collection[str] = tuple(PAYOUT_S
 
 def parentage(pedigree: DataFrame) -> DataFrame:
     """One row per known horse with its known ``sire_id``, ``dam_id`` and ``broodmare_sire_id``."""
-    relatives = ("sire_id", "dam_id", "broodmare_sire_id")
-    require_columns(pedigree, (HORSE, *relatives), "pedigree")
-    smallest = {relative: F.min(keys.known_id(relative)) for relative in relatives}
+    require_columns(pedigree, (HORSE, *PARENTAGE_COLUMNS), "pedigree")
+    smallest = {relative: F.min(keys.known_id(relative)) for relative in PARENTAGE_COLUMNS}
     return lookup_table(pedigree.where(keys.is_known(HORSE)), [HORSE], **smallest)
 
 

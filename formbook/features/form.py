@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from formbook.functions.columns import array_mean, named, or_zero
 from formbook.functions.pace import ran_in_front
 from formbook.functions.returns import won
-from formbook.operators.history import History, with_history
+from formbook.operators.history import History, with_career_history
 from formbook.schemas import HORSE, JOCKEY, START_KEY
-from formbook.storage.scratch import materialize
 
-_LAST_START_COLUMNS = ("race_date", "finish", "distance", "body_weight", JOCKEY)
+_LAST_START_COLUMNS = ("finish", "distance", "body_weight", JOCKEY)
 
 
 def form_history() -> History:
@@ -40,8 +39,8 @@ def form_measures() -> dict[str, Column]:
 
 def horse_recent_form(starts: DataFrame) -> DataFrame:
     """Each start with :func:`form_measures`."""
-    runs = materialize(starts.select(*START_KEY, *_LAST_START_COLUMNS))
-    return with_history(runs, form_history()).select(*START_KEY, *named(form_measures()))
+    runs = starts.select(*START_KEY, "race_date", *_LAST_START_COLUMNS)
+    return with_career_history(runs, form_history()).select(*START_KEY, *named(form_measures()))
 
 
 def style_history() -> History:
@@ -54,15 +53,15 @@ def front_run_share() -> Column:
     return array_mean("recent_leads")
 
 
-def is_habitual_front_runner() -> Column:
-    """Whether the horse led early at least half the time, null if its style is unknown."""
-    return front_run_share() >= 0.5
+def is_habitual_front_runner(share: Column) -> Column:
+    """Whether a :func:`front_run_share` is at least half, null if the style is unknown."""
+    return share >= 0.5
 
 
 def expected_race_pace(starts: DataFrame) -> DataFrame:
     """Count each field's habitual front-runners. Many mean a fast pace; one can dictate its own."""
-    runs = materialize(starts.select(*START_KEY, "race_date", "corner1"))
-    styled = with_history(runs, style_history()).withColumn("leads", is_habitual_front_runner())
+    runs = with_career_history(starts.select(*START_KEY, "race_date", "corner1"), style_history())
+    styled = runs.withColumn("leads", is_habitual_front_runner(front_run_share()))
     fields = styled.groupBy("race_id").agg(
         F.count("*").alias("start_count"),
         F.count("leads").alias("known_count"),

@@ -8,7 +8,7 @@ History is limited to the rows passed in, so a horse's first start in a year ran
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formbook.features.returns import bet_stats, roi_measures
+from formbook.features.returns import WinOddsScope, bet_stats, in_odds_scope, roi_measures
 from formbook.features.starts import join_results_races, labelled_races, typed_results, typed_starts
 from formbook.functions import pace, returns
 from formbook.operators.groups import lookup_table
@@ -135,6 +135,7 @@ def score_patterns(stats: DataFrame) -> DataFrame:
     )
 
 
-def pace_pattern_scores(pace_rows: DataFrame) -> DataFrame:
+def pace_pattern_scores(pace_rows: DataFrame, win_odds_scope: WinOddsScope = "group") -> DataFrame:
     """How horses perform and pay after each pattern, from pace rows that carry their outcomes."""
-    return score_patterns(pattern_stats(pace_rows)).orderBy("prev_pattern")
+    stats = in_odds_scope(pattern_stats(pace_rows), pace_rows, win_odds_scope)
+    return score_patterns(stats).orderBy("prev_pattern")

@@ -19,8 +19,8 @@ from formbook.features.returns import (
     MIN_SIRE_STARTS,
 )
 from formbook.functions import pace, returns
-from formbook.operators.groups import with_group_values, with_rank
-from formbook.operators.history import History, with_history
+from formbook.operators.groups import standing_rank, with_peer_standing, with_peer_values
+from formbook.operators.history import History, with_career_history, with_history
 from formbook.schemas import HORSE, JOCKEY, START_KEY, TRAINER
 from formbook.storage.scratch import materialize
 
@@ -108,8 +108,9 @@ def jockey_roi_before_race(starts: DataFrame) -> DataFrame:
 
 def horse_roi_before_race(starts: DataFrame) -> DataFrame:
     """Each start with the horse's record under those conditions, and its wet-ground aptitude."""
-    runs = materialize(starts.select(*BET_COLUMNS, *COURSE_CONDITIONS, "track_condition"))
-    return with_history(runs, HORSE_RECORD.history(), History([HORSE], ground_totals())).select(
+    runs = starts.select(*BET_COLUMNS, *COURSE_CONDITIONS, "track_condition")
+    histories = (HORSE_RECORD.history(), History([HORSE], ground_totals()))
+    return with_career_history(runs, *histories).select(
         *START_KEY,
         HORSE_RECORD.starts.alias("prior_count"),
         HORSE_RECORD.roi.alias("prior_roi"),
@@ -120,9 +121,9 @@ def horse_roi_before_race(starts: DataFrame) -> DataFrame:
 
 def with_pace_advantage(starts: DataFrame) -> DataFrame:
     """Add whether the pace of its own race helped each start. This is an outcome, not a feature."""
-    race_pace = pace.pace_type(F.avg(pace.leader_finish()), F.min("field_size"))
     return (
-        with_group_values(starts, ["race_id"], pace_type=race_pace)
+        with_peer_values(starts, "race_id", leader_finish=F.avg(pace.leader_finish()))
+        .withColumn("pace_type", pace.pace_type("leader_finish", "field_size"))
         .withColumn("running_style", pace.running_style())
         .withColumn("pace_advantage", pace.pace_advantage("running_style", "pace_type"))
     )
@@ -130,11 +131,12 @@ def with_pace_advantage(starts: DataFrame) -> DataFrame:
 
 def with_closing_rank(starts: DataFrame) -> DataFrame:
     """Add each start's rank by closing time in its own race. This is an outcome, not a feature."""
-    return with_rank(starts, ["race_id"], "closing_seconds", "closing_rank")
+    ranked = with_peer_standing(starts, "race_id", "closing_seconds")
+    return ranked.select(*starts.columns, standing_rank().alias("closing_rank"))
 
 
 def last_pace_history() -> History:
-    """What :func:`last_pattern` reads; its past needs :func:`with_pace_advantage`."""
+    """What :func:`last_pattern` reads; the rows need :func:`with_pace_advantage`."""
     return History([HORSE], last=["pace_advantage", "finish"])
 
 
@@ -156,10 +158,8 @@ def prior_pattern_score() -> Column:
 
 def pace_score_before_race(starts: DataFrame) -> DataFrame:
     """Each start with the pace pattern of the horse's last start and that pattern's score."""
-    runs = materialize(
-        starts.select(*BET_COLUMNS, "popularity", "corner1", "corner4", "field_size")
-    )
-    followed = with_history(runs, last_pace_history(), past=with_pace_advantage(runs))
+    runs = starts.select(*BET_COLUMNS, "popularity", "corner1", "corner4", "field_size")
+    followed = with_career_history(with_pace_advantage(runs), last_pace_history())
     patterned = materialize(
         followed.select(*BET_COLUMNS, "popularity", last_pattern().alias("prev_pattern"))
     )

@@ -10,11 +10,11 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formbook.features.starts import join_pedigree, typed_starts
 from formbook.functions import returns
 from formbook.functions.columns import all_present, named, or_zero
 from formbook.functions.labels import ALL
 from formbook.functions.parsing import from_tenths
-from formbook.features.starts import join_pedigree, typed_starts
 from formbook.schemas import HORSE, JOCKEY, JOCKEY_NAME
 
 COURSE_CONDITIONS = ("course_name", "track_type", "distance_category")
@@ -79,14 +79,17 @@ def best_return_first(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return table.orderBy(F.desc("roi"), *keys)
 
 
-def _all_win_tenths(starts: DataFrame) -> Column:
-    return starts.agg(or_zero(F.sum(returns.win_tenths()))).scalar()
-
+def in_odds_scope(stats: DataFrame, starts: DataFrame, scope: WinOddsScope) -> DataFrame:
+    """The totals as they are, or in the ``global`` scope of the legacy tables.
 
-def _in_scope(stats: DataFrame, starts: DataFrame, scope: WinOddsScope) -> DataFrame:
-    if scope not in ("group", "global"):
+    Those credited every group with the odds of all winners among the starts instead of its own.
+    """
+    if scope == "group":
+        return stats
+    if scope != "global":
         raise ValueError(f"win_odds_scope is 'group' or 'global', not {scope!r}")
-    return stats.withColumn("win_tenths", _all_win_tenths(starts)) if scope == "global" else stats
+    all_winners = starts.agg(or_zero(F.sum(returns.win_tenths())))
+    return stats.withColumn("win_tenths", all_winners.scalar())
 
 
 def sire_stats(starts: DataFrame, pedigree: DataFrame) -> DataFrame:
@@ -106,13 +109,10 @@ def sire_track_roi(
     min_races: int = MIN_SIRE_STARTS,
     win_odds_scope: WinOddsScope = "group",
 ) -> DataFrame:
-    """The return of each sire's offspring by surface and going, best first.
-
-    ``win_odds_scope="global"`` reproduces the legacy tables, which credited every group with the
-    odds of all winners instead of its own.
-    """
+    """The return of each sire's offspring by surface and going, best first."""
     starts = typed_starts(races, results)
-    stats = _in_scope(sire_stats(starts, pedigree), join_pedigree(starts, pedigree), win_odds_scope)
+    sired = join_pedigree(starts, pedigree)
+    stats = in_odds_scope(sire_stats(starts, pedigree), sired, win_odds_scope)
     return best_return_first(return_table(stats, SIRE_GROUP, min_races), SIRE_GROUP)
 
 
@@ -124,7 +124,7 @@ def jockey_course_odds(
 ) -> DataFrame:
     """Each jockey's return and mean winning odds by course, surface and distance, best first."""
     starts = typed_starts(races, results)
-    stats = _in_scope(bet_stats(starts, JOCKEY_GROUP), starts, win_odds_scope)
+    stats = in_odds_scope(bet_stats(starts, JOCKEY_GROUP), starts, win_odds_scope)
     table = return_table(stats, JOCKEY_GROUP, min_rides)
     return best_return_first(table.withColumnRenamed("race_count", "ride_count"), JOCKEY_GROUP)
 
@@ -137,7 +137,7 @@ def horse_course_roi(
 ) -> DataFrame:
     """Each horse's return by course, surface and distance with its repeater grade, best first."""
     starts = typed_starts(races, results)
-    stats = _in_scope(bet_stats(starts, HORSE_GROUP), starts, win_odds_scope)
+    stats = in_odds_scope(bet_stats(starts, HORSE_GROUP), starts, win_odds_scope)
     table = return_table(stats, HORSE_GROUP, min_races)
     graded = table.withColumn("repeater_level", returns.repeater_level())
     return best_return_first(graded, HORSE_GROUP)
@@ -172,7 +172,7 @@ def legacy_jockey_comparison(
     """The jockey table in the legacy global scope, with the true return as ``group_roi``."""
     starts = typed_starts(races, results)
     stats = with_min_support(bet_stats(starts, JOCKEY_GROUP), min_rides)
-    legacy = _in_scope(stats.withColumn("group_roi", returns.roi()), starts, "global")
+    legacy = in_odds_scope(stats.withColumn("group_roi", returns.roi()), starts, "global")
     return legacy.withColumns(roi_measures()).select(
         *JOCKEY_GROUP,
         F.col("race_count").alias("ride_count"),

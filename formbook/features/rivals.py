@@ -1,11 +1,12 @@
 """Each horse's earlier head-to-head record against the rivals that it meets in a race."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.columns import or_zero
-from formbook.operators.groups import lookup_table, with_group_values
-from formbook.operators.history import History
+from formbook.operators.crowding import crowding_test, route
+from formbook.operators.groups import lookup_table, with_peer_values
+from formbook.operators.history import History, with_history
 from formbook.schemas import HORSE, START_KEY
 from formbook.storage.scratch import materialize_measuring
 
@@ -22,8 +23,8 @@ def rival_record_before_race(starts: DataFrame, ordinary_field: int = ORDINARY_F
     In an ordinary field a start has a fixed, small number of rivals, and each is looked up. In an
     oversized one only horses that also share another race are paired, which is all that can count.
     """
-    sized = with_group_values(
-        starts.select(*START_KEY, "race_date", "finish"), ["race_id"], runners=F.count("*")
+    sized = with_peer_values(
+        starts.select(*START_KEY, "race_date", "finish"), "race_id", runners=F.count("*")
     )
     oversized = F.col("runners") > ordinary_field
     runs, found = materialize_measuring(sized, oversized=F.count_if(oversized))
@@ -40,12 +41,17 @@ def rival_record_before_race(starts: DataFrame, ordinary_field: int = ORDINARY_F
         "behind_count": F.count_if(margin < 0),
         "level_count": F.count_if(margin == 0),
     }
-    records = History([HORSE, "rival"], outcomes).by_day(encounters)
-    rematches = records.where(F.greatest(*outcomes) > 0).join(
-        encounters, [HORSE, "rival", "race_date"]
+    # Two horses meet no more often than the first of them runs.
+    record = History([HORSE, "rival"], outcomes)
+    records = route(
+        encounters,
+        crowding_test(runs, HORSE),
+        ordinary=record.over_rows,
+        crowded=lambda frequent: with_history(frequent, record),
     )
+    rematches = records.where(F.greatest(*outcomes) > 0)
 
-    def side(horse: str, ahead: str, behind: str):
+    def side(horse: str, ahead: str, behind: str) -> Column:
         return F.struct(
             F.col(horse).alias(HORSE),
             F.col(ahead).alias("ahead_count"),

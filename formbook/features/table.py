@@ -1,5 +1,7 @@
 """The feature table: headline features and recent form in one row per start."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from formbook.features.cleaning import with_parentage
 from formbook.features.form import form_history, form_measures
 from formbook.features.prerace import HORSE_RECORD, JOCKEY_RECORD, SIRE_RECORD
 from formbook.functions.columns import named
-from formbook.operators.history import History, with_history
+from formbook.operators.history import History, with_career_history, with_history
 from formbook.schemas import HORSE, START_KEY
 from formbook.storage.scratch import materialize
 
@@ -36,55 +38,55 @@ FEATURE_TABLE_COLUMNS = (
 )
 
 
-def with_race_outcomes(starts: DataFrame) -> DataFrame:
-    """Add the outcomes that depend on the rest of the field: the past of :func:`career_history`."""
-    return prerace.with_closing_rank(prerace.with_pace_advantage(starts))
-
-
-def career_history() -> History:
-    """Everything that :func:`career_features` reads from the horse's own earlier starts."""
+def with_career_features(
+    starts: DataFrame, more_history: History = History([HORSE]), **more_features: Column
+) -> DataFrame:
+    """Add the features that come from the horse's own earlier starts, and any others asked for."""
     own = History([HORSE], ground_totals(), last=["closing_rank"])
-    return own | form_history() | prerace.last_pace_history()
-
-
-def career_features() -> dict[str, Column]:
-    """The features that come from the horse's own earlier starts."""
-    return {
+    career = own | form_history() | prerace.last_pace_history() | more_history
+    features = {
         **form_measures(),
+        "horse_roi": HORSE_RECORD.roi,
         "wet_aptitude": wet_aptitude(),
         "prev_pattern": prerace.last_pattern(),
         "last_closing_rank": F.col("last.closing_rank"),
+        **more_features,
     }
+    judged = prerace.with_closing_rank(prerace.with_pace_advantage(starts))
+    followed = with_career_history(judged, career, HORSE_RECORD.history())
+    return followed.select(*starts.columns, *named(features))
 
 
-def record_histories() -> list[History]:
-    """Everything that :func:`record_features` reads. The rows need their career features first."""
-    records = (SIRE_RECORD, JOCKEY_RECORD, HORSE_RECORD)
-    return [prerace.pattern_history(), *(record.history() for record in records)]
-
+def with_record_features(
+    careers: DataFrame, *more_histories: History, **more_features: Column
+) -> DataFrame:
+    """Add the features that come from the betting record of other horses' similar starts.
 
-def record_features() -> dict[str, Column]:
-    """The features that come from the betting record of similar starts."""
-    return {
+    The rows need their career features and their sire.
+    """
+    careers = materialize(careers)
+    histories = (prerace.pattern_history(), SIRE_RECORD.history(), JOCKEY_RECORD.history())
+    features = {
         "sire_roi": SIRE_RECORD.roi,
         "jockey_roi": JOCKEY_RECORD.roi,
         "jockey_avg_win_odds": JOCKEY_RECORD.mean_win_odds,
-        "horse_roi": HORSE_RECORD.roi,
         "pace_score": prerace.prior_pattern_score(),
+        **more_features,
     }
+    followed = with_history(careers, *histories, *more_histories)
+    return followed.select(*careers.columns, *named(features))
 
 
 def start_feature_table(
-    starts: DataFrame, pedigree: DataFrame, with_finish: bool = False
+    starts: DataFrame, pedigree: DataFrame, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per clean start, holding only what was known before the race.
 
-    Missing features are null. ``with_finish`` appends the finish, as the label for a model or
-    backtest.
+    Missing features are null. ``keep`` appends columns of the starts, such as the finish as the label
+    for a model or backtest.
     """
-    starts = materialize(starts)
-    sired = with_parentage(starts, pedigree)
-    careers = with_history(sired, career_history(), past=with_race_outcomes(starts))
-    careers = materialize(careers.select(*starts.columns, "sire_id", *named(career_features())))
-    features = with_history(careers, *record_histories()).withColumns(record_features())
-    return features.select(*FEATURE_TABLE_COLUMNS, *(["finish"] if with_finish else []))
+    careers = with_parentage(with_career_features(starts), pedigree)
+    record_inputs = (*SIRE_RECORD.keys, *JOCKEY_RECORD.keys, "finish", "popularity")
+    wanted = {*FEATURE_TABLE_COLUMNS, *record_inputs, *keep}
+    features = with_record_features(careers.drop(*set(careers.columns) - wanted))
+    return features.select(*FEATURE_TABLE_COLUMNS, *keep)

@@ -4,6 +4,7 @@ Jobs that share an ``output_dir`` share the win model in it. Without one, a job
 folder that lasts as long as the application.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,8 @@ from formbook.betting import backtests, staking
 from formbook.dataset import RacingData
 from formbook.functions.keys import race_year_label
 from formbook.models import evaluation, race_time, top_three, win
-from formbook.models.fitting import FittedModel
+from formbook.models.fitting import FittedModel, Recipe
 from formbook.periods import DEFAULT_RACE_DAY, DEFAULT_TRAIN_THROUGH, parse_race_day
-from formbook.schemas import START_KEY
 from formbook.storage.scratch import materialize, scratch_folder
 from formbook.storage.tables import StoredTable, publish
 
@@ -30,7 +30,7 @@ class _WinModelRun:
         self.features = materialize(self.data.labelled_features)
         self.examples = win.win_examples(self.features)
 
-    def train(self, train_through: date, recipe: win.Recipe = win.DEFAULT_RECIPE) -> FittedModel:
+    def train(self, train_through: date, recipe: Recipe = win.DEFAULT_RECIPE) -> FittedModel:
         model = win.fit_win_model(self.examples, train_through, recipe)
         model.save(self.spark, _win_model_dir(self.output_dir))
         return model
@@ -60,14 +60,15 @@ def tune_win_model(
     data_dir: str,
     output_dir: str | None = None,
     train_through: date = DEFAULT_TRAIN_THROUGH,
+    recipes: Sequence[Recipe] = evaluation.CANDIDATE_RECIPES,
 ) -> DataFrame:
     """Compare model families and settings on validation years, and store the best as ``win_model``."""
     run = _WinModelRun(spark, data_dir, output_dir)
-    trials = materialize(evaluation.compare_recipes(materialize(run.examples), train_through))
-    ranked = trials.orderBy("validation_log_loss", "recipe")
+    trials = evaluation.compare_recipes(materialize(run.examples), train_through, recipes)
+    ranked = materialize(trials).orderBy("validation_log_loss", "recipe")
     leader = ranked.first()
-    recipes = {str(recipe): recipe for recipe in evaluation.CANDIDATE_RECIPES}
-    best = recipes[leader["recipe"]] if leader else win.DEFAULT_RECIPE
+    by_name = {str(recipe): recipe for recipe in recipes}
+    best = by_name[leader["recipe"]] if leader else win.DEFAULT_RECIPE
     run.train(train_through, best)
     return ranked.withColumn("is_best", F.col("recipe") == str(best))
 
@@ -120,10 +121,7 @@ def staking_strategy(
     """Choose and settle tickets for the held-out years, store them as ``tickets`` and total them."""
     run = _WinModelRun(spark, data_dir, output_dir)
     model = run.stored_or_trained(train_through)
-    scored = win.with_win_probability(model, run.examples).select(
-        *START_KEY, "race_date", "field_size", "odds", "finish", "market_chance", "win_probability"
-    )
-    runners = scored.join(run.data.clean_starts.select(*START_KEY, "horse_number"), list(START_KEY))
+    runners = win.with_win_probability(model, run.examples)
     priced = staking.price_tickets(runners, run.data.payouts, model.train_through, rules.selections)
     staked = staking.with_stakes(priced, rules)
     return staking.staking_summary(publish(staked, f"{run.output_dir}/tickets", race_year_label()))
@@ -155,7 +153,7 @@ def train_top_three_model(
     train_through: date = DEFAULT_TRAIN_THROUGH,
 ) -> DataFrame:
     """Train and store ``top_three_model``, which uses no odds, and score every later start."""
-    features = materialize(RacingData(spark, data_dir).labelled_features)
+    features = RacingData(spark, data_dir).labelled_features
     examples = materialize(top_three.top_three_examples(features))
     model = top_three.fit_top_three_model(examples, train_through)
     model.save(spark, f"{output_dir or scratch_folder(spark)}/top_three_model")

@@ -105,9 +105,11 @@ class FittedModel:
 
         examples = training.select("label", "baseline", _input_vector(scales)).persist()
         try:
-            return cls(recipe, scales, train_through, recipe.estimator(row_count).fit(examples))
+            predictor = recipe.estimator(row_count).fit(examples)
         finally:
             examples.unpersist()
+        # A forest's copy drops the training summary, which would be sent along with every task.
+        return cls(recipe, scales, train_through, predictor.copy())
 
     def predict(self, rows: DataFrame, name: str, untrained: Column) -> DataFrame:
         """Add the prediction as ``name``; a model without a predictor gives ``untrained``."""

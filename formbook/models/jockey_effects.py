@@ -6,10 +6,10 @@ left is solved by preconditioned conjugate gradients, in which every vector is a
 a few sums per step leave the cluster.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formbook.operators.groups import histogram, lookup_table, with_group_values
+from formbook.operators.groups import lookup_table, with_peer_standing, with_peer_values
 from formbook.schemas import HORSE, JOCKEY, START_KEY
 from formbook.storage.scratch import materialize, materialize_measuring
 
@@ -27,17 +27,16 @@ def jockey_effects(
 
     Every ``adjusted_score`` is within ``tolerance`` of the exact solution.
     """
-    partnerships = materialize(
+    partnerships = (
         _scored_rides(starts)
         .groupBy(HORSE, JOCKEY)
         .agg(F.count("*").alias("rides"), F.sum(F.col("score") - PAR_SCORE).alias("above_par"))
     )
-    with_horses = with_group_values(
-        partnerships, [HORSE], weight=F.sum("rides") + penalty, horse_above_par=F.sum("above_par")
-    )
-    links = materialize(with_horses.withColumn("share", F.col("rides") / F.col("weight")))
-
     rides, share = F.col("rides"), F.col("share")
+    careers = with_peer_values(
+        partnerships, HORSE, horse_rides=F.sum(rides), horse_above_par=F.sum("above_par")
+    )
+    links = materialize(careers.withColumn("share", rides / (F.col("horse_rides") + penalty)))
     equations = links.groupBy(JOCKEY).agg(
         F.sum(rides).alias("ride_count"),
         (PAR_SCORE + F.sum("above_par") / F.sum(rides)).alias("mean_score"),
@@ -53,13 +52,12 @@ def jockey_effects(
 
 def _scored_rides(starts: DataFrame) -> DataFrame:
     """Rides with the share of the other finishers that they beat, a dead heat counting half."""
-    finishers = materialize(starts.select(*START_KEY, JOCKEY, "finish").dropna(subset="finish"))
-    rivals = F.sum("ties").over(Window.partitionBy("race_id")) - 1
+    finishers = starts.select(*START_KEY, JOCKEY, "finish").dropna(subset="finish")
+    fields = with_peer_values(finishers, "race_id", finishers=F.count("*"))
     lost_to = F.col("below") + (F.col("ties") - 1) / 2
-    scores = histogram(finishers, ["race_id"], "finish").select(
-        "race_id", "finish", (1 - F.try_divide(lost_to, rivals)).alias("score")
-    )
-    return finishers.join(scores, ["race_id", "finish"]).dropna(subset=[JOCKEY, "score"])
+    score = 1 - F.try_divide(lost_to, F.col("finishers") - 1)
+    placed = with_peer_standing(fields, "race_id", "finish")
+    return placed.select(HORSE, JOCKEY, score.alias("score")).dropna()
 
 
 def _with_product(state: DataFrame, links: DataFrame, penalty: float) -> DataFrame:

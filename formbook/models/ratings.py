@@ -9,9 +9,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.operators.groups import with_group_values
+from formbook.operators.groups import with_peer_values
 from formbook.schemas import HORSE, START_KEY
-from formbook.storage.scratch import materialize, scratch_folder
+from formbook.storage.scratch import scratch_folder
 from formbook.storage.tables import StoredTable
 
 FIRST_RATING = 1500.0
@@ -32,8 +32,8 @@ def horse_ratings(starts: DataFrame, block_runners: int = BLOCK_RUNNERS) -> Data
     """One row per horse and quarter in which it finished a race against another finisher."""
     spark = starts.sparkSession
     folder = scratch_folder(spark)
-    runs = StoredTable(spark, f"{folder}/runs", part=F.col("quarter").cast("string"))
-    runs.replace(_contested_runs(starts, block_runners).hint("rebalance", "quarter"))
+    runs = StoredTable(spark, f"{folder}/runs", F.col("quarter").cast("string"), few_files=True)
+    runs.replace(_contested_runs(starts, block_runners))
 
     reader = spark.read.schema(_RATINGS_SCHEMA)
     rate_quarter, ratings = _QuarterRater(), None
@@ -54,9 +54,9 @@ def horse_ratings(starts: DataFrame, block_runners: int = BLOCK_RUNNERS) -> Data
 
 def _contested_runs(starts: DataFrame, block_runners: int) -> DataFrame:
     quarter = F.trunc("race_date", "quarter").alias("quarter")
-    finishers = materialize(starts.select(*START_KEY, "finish", quarter).dropna(subset="finish"))
-    sized = with_group_values(finishers, ["race_id"], finishers=F.count("*"))
-    runs = with_group_values(sized.where("finishers >= 2"), [HORSE], last_quarter=F.max("quarter"))
+    finishers = starts.select(*START_KEY, "finish", quarter).dropna(subset="finish")
+    sized = with_peer_values(finishers, "race_id", finishers=F.count("*"))
+    runs = with_peer_values(sized.where("finishers >= 2"), HORSE, last_quarter=F.max("quarter"))
     blocks = F.ceil(F.col("finishers") / block_runners)
     return runs.withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64(HORSE), blocks)})
 

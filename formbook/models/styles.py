@@ -27,11 +27,14 @@ def style_profiles(starts: DataFrame, min_races: int = 3) -> DataFrame:
 
 def horse_style_clusters(starts: DataFrame, styles: int = 3, seed: int = 7) -> DataFrame:
     """Each horse's profile with its k-means ``cluster_id``; cluster 0 races nearest the front."""
-    profiles, found = materialize_measuring(style_profiles(starts), horses=F.count("*"))
-    if not found["horses"]:
+    profile = F.array(*PROFILE)
+    profiles, found = materialize_measuring(
+        style_profiles(starts), varied=F.min(profile) != F.max(profile)
+    )
+    if not found["varied"]:
         return profiles.withColumn("cluster_id", F.lit(0))
 
-    points = profiles.withColumn("features", array_to_vector(F.array(*PROFILE)))
+    points = profiles.withColumn("features", array_to_vector(profile))
     model = KMeans(k=styles, seed=seed, maxIter=100, tol=1e-4).fit(points)
     early_positions = [center[0] for center in model.clusterCenters()]
     front_to_back = sorted(range(len(early_positions)), key=early_positions.__getitem__)

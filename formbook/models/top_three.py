@@ -9,7 +9,7 @@ from formbook.functions.columns import flag
 from formbook.functions.returns import in_top_three
 from formbook.models.fitting import FittedModel, Recipe, clamp, log_odds
 from formbook.models.inputs import form_inputs
-from formbook.operators.groups import with_group_values
+from formbook.operators.groups import with_peer_values
 from formbook.schemas import START_KEY
 
 RECIPE = Recipe("logistic", {"prior_rows": 1000})
@@ -18,12 +18,12 @@ RECIPE = Recipe("logistic", {"prior_rows": 1000})
 def top_three_examples(features: DataFrame) -> DataFrame:
     """All starts of a feature table with finishes, each input measured against the field's mean."""
     inputs = form_inputs()
-    fields = with_group_values(
+    fields = with_peer_values(
         features.withColumns(inputs),
-        ["race_id"],
-        base_probability=F.least(3 / F.count("*"), F.lit(1.0)),
+        "race_id",
+        entries=F.count("*"),
         **{f"field_{name}": F.avg(name) for name in inputs},
-    )
+    ).withColumn("base_probability", F.least(3 / F.col("entries"), F.lit(1.0)))
     return fields.select(
         *START_KEY,
         "race_date",

@@ -1,7 +1,8 @@
-"""Per-group values for each row, without gathering any group in one task.
+"""Per-group values for each row, without gathering any large group in one task.
 
-A window over a group sends all its rows to one task. These operators aggregate first and join the
-result back, which lets Spark combine a hot group map-side and split it in the join.
+A window over a group sends all its rows to one task, which suits only small groups such as a race.
+Large ones are aggregated first and joined back, which lets Spark combine a hot group map-side and
+split it in the join.
 """
 
 from collections.abc import Sequence
@@ -10,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.functions.columns import all_present, named
+from formbook.operators.crowding import crowding_test, route
 
 
-def lookup_table(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+def lookup_table(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column) -> DataFrame:
     """One row per non-null key with the aggregates, made to be joined to a large table.
 
     Spark splits a hot join key only when both sides come straight from a shuffle. Grouping by a
@@ -24,11 +26,23 @@ def lookup_table(rows: DataFrame, keys: Sequence[str], **aggregates: Column) ->
     return keyed.groupBy("_key").agg(*named(aggregates)).select("_key.*", *aggregates)
 
 
-def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+def with_group_values(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column) -> DataFrame:
     """The rows, each with the aggregates of its group; nulls where a key is null."""
     return rows.join(lookup_table(rows, keys, **aggregates), list(keys), "left")
 
 
+def with_peer_values(rows: DataFrame, key: str, /, **aggregates: Column) -> DataFrame:
+    """:func:`with_group_values` for plain aggregates over groups that are normally small."""
+    group, keyed = Window.partitionBy(key), F.col(key).isNotNull()
+    values = {name: F.when(keyed, value.over(group)) for name, value in aggregates.items()}
+    return route(
+        rows,
+        crowding_test(rows, key),
+        ordinary=lambda small: small.withColumns(values),
+        crowded=lambda large: with_group_values(large, [key], **aggregates),
+    )
+
+
 def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct non-null value.
 
@@ -40,13 +54,28 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return counts.agg(F.count("*").alias("ties")).withColumn("below", below)
 
 
-def with_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add each row's rank by ascending value in its group. Ties share a rank and leave a gap.
+def with_standing(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add the ``ties`` and ``below`` of :func:`histogram`; null where a key or the value is."""
+    return rows.join(histogram(rows, keys, value), [*keys, value], "left")
 
-    Rows with a null key or value get no rank and affect no other.
-    """
-    rank = (F.col("below") + 1).cast("int").alias(name)
-    return rows.join(histogram(rows, keys, value).select(*keys, value, rank), [*keys, value], "left")
+
+def with_peer_standing(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """:func:`with_standing` for groups that are normally small."""
+    rising = Window.partitionBy(key).orderBy(F.asc_nulls_last(value))
+    below = F.rank().over(rising).cast("long") - 1
+    counts = {"ties": F.count("*").over(rising) - below, "below": below}
+    standing = {name: F.when(all_present(key, value), count) for name, count in counts.items()}
+    return route(
+        rows,
+        crowding_test(rows, key),
+        ordinary=lambda small: small.withColumns(standing),
+        crowded=lambda large: with_standing(large, [key], value),
+    )
+
+
+def standing_rank() -> Column:
+    """The rank that goes with a standing: the smallest value is 1, and ties leave a gap."""
+    return (F.col("below") + 1).cast("int")
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

@@ -1,9 +1,4 @@
-"""What was known about a key before each race day.
-
-Rows are first reduced to one per key and day. The running windows then see at most one row per
-calendar day, however many starts a sire, jockey or horse has, and the same day never leaks into its
-own history.
-"""
+"""What was known about a key before each race day. A day never leaks into its own history."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -12,6 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.functions.columns import all_present, named, or_zero
+from formbook.operators.crowding import crowding_test, route
+from formbook.schemas import HORSE
 
 RECENT_DEPTH = 5
 
@@ -22,10 +19,11 @@ class History:
 
     Attributes:
         keys: Whose history it is. A row with a null key has none.
-        totals: Additive integer aggregates by output name; 0 without earlier rows.
+        totals: Plain integer sums or counts by output name; 0 without earlier rows.
         spans: Lengths in days. Each total is also given over just that many preceding days, as
             ``<name>_<days>``.
-        last: Columns of the latest earlier row, given as the struct ``last``.
+        last: Columns of the latest earlier row, given as the struct ``last`` along with that row's
+            ``race_date`` and ``race_id``.
         recent: Values by output name. Each gives an array of the latest ``RECENT_DEPTH`` that are
             not null, newest first, or null if there is none.
 
@@ -50,59 +48,93 @@ class History:
             {**self.recent, **other.recent},
         )
 
-    def by_day(self, rows: DataFrame) -> DataFrame:
-        """One row per key and day on which it has rows, with the history going into that day."""
-        calendar = Window.partitionBy(*self.keys).orderBy("_day")
-
-        def total_until(name: str, days_ago: int) -> Column:
-            frame = calendar.rangeBetween(Window.unboundedPreceding, -days_ago)
-            return or_zero(F.sum(name).over(frame))
+    @property
+    def total_names(self) -> list[str]:
+        """The output columns that are 0 rather than null without history."""
+        return [*self.totals, *(f"{name}_{days}" for name in self.totals for days in self.spans)]
 
-        columns = {name: total_until(name, 1) for name in self.totals}
-        for days in self.spans:
-            for name in self.totals:
-                columns[f"{name}_{days}"] = total_until(name, 1) - total_until(name, days + 1)
-        if self.last:
-            columns["last"] = F.lag("last").over(calendar)
-        earlier = calendar.rowsBetween(Window.unboundedPreceding, -1)
-        for name in self.recent:
-            columns[name] = F.last(name, ignorenulls=True).over(earlier)
+    def over_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows with their history, from a window over each key. For keys with few rows."""
+        recent = {name: F.when(v.isNotNull(), F.array(v)) for name, v in self.recent.items()}
+        return self._looking_back(rows.withColumns(recent), self.totals, self._stamped(*self.last))
 
-        daily = self._daily(rows).withColumn("_day", F.unix_date("race_date"))
-        daily = daily.withColumns({name: self._recent_through_day(name) for name in self.recent})
-        return daily.select(*self.keys, "race_date", *named(columns))
+    def by_day(self, rows: DataFrame) -> DataFrame:
+        """One row per key and day on which it has rows, with the history going into that day.
 
-    def _daily(self, rows: DataFrame) -> DataFrame:
+        Rows are first reduced to one per key and day, so the windows see no more of a key than the
+        calendar has days, however many rows it has.
+        """
         day = [*self.keys, "race_date"]
         rows = rows.where(all_present(*day))
-        aggregates = dict(self.totals)
+        daily = dict(self.totals)
         if self.last:
-            aggregates["last"] = F.max(F.struct("race_id", *self.last))
+            daily["last"] = F.max(self._stamped(*self.last))
         for name, value in self.recent.items():
             entry = F.when(value.isNotNull(), F.struct("race_id", value.alias("value")))
             newness = F.row_number().over(Window.partitionBy(*day).orderBy(entry.desc()))
             rows = rows.withColumn(name, F.when(newness <= RECENT_DEPTH, entry))
-            aggregates[name] = F.sort_array(F.collect_list(name))["value"]
-        return rows.groupBy(*day).agg(*named(aggregates))
-
-    def _recent_through_day(self, name: str) -> Column:
-        # Days without a value sort first, so a short frame reaches the latest days that have one.
-        filled = F.size(name) > 0
-        filled_days = Window.partitionBy(*self.keys).orderBy(filled, "_day")
-        values = F.flatten(F.collect_list(name).over(filled_days.rowsBetween(1 - RECENT_DEPTH, 0)))
+            daily[name] = F.when(F.count(name) > 0, F.sort_array(F.collect_list(name))["value"])
+            daily["race_id"] = F.max("race_id")
+        days = rows.groupBy(*day).agg(*named(daily))
+        sums = {name: F.sum(name) for name in self.totals}
+        return self._looking_back(days, sums, F.col("last")).drop("race_id")
+
+    @staticmethod
+    def _stamped(*columns: str) -> Column:
+        return F.struct("race_date", "race_id", *columns)
+
+    def _looking_back(
+        self, rows: DataFrame, totals: Mapping[str, Column], latest: Column
+    ) -> DataFrame:
+        calendar = Window.partitionBy(*self.keys).orderBy("_day")
+        earlier = calendar.rangeBetween(Window.unboundedPreceding, -1)
+        columns = {name: total.over(earlier) for name, total in totals.items()}
+        for days in self.spans:
+            # The difference of two running totals is far cheaper than a sliding frame.
+            too_old = calendar.rangeBetween(Window.unboundedPreceding, -1 - days)
+            for name, total in totals.items():
+                columns[f"{name}_{days}"] = total.over(earlier) - or_zero(total.over(too_old))
+        if self.last:
+            columns["last"] = F.max(latest).over(earlier)
+        for name in self.recent:
+            rows = rows.withColumn(name, self._recent_so_far(name))
+            filled = F.when(F.col(name).isNotNull(), self._stamped(name))
+            columns[name] = F.max(filled).over(earlier)[name]
+
+        keyed = all_present(*self.keys)
+        columns = {name: F.when(keyed, column) for name, column in columns.items()}
+        columns |= {name: or_zero(columns[name]) for name in self.total_names}
+        return rows.withColumn("_day", F.unix_date("race_date")).withColumns(columns).drop("_day")
+
+    def _recent_so_far(self, name: str) -> Column:
+        # Rows without a value sort first, so a short frame reaches the latest rows that have one.
+        filled = F.col(name).isNotNull()
+        in_time = Window.partitionBy(*self.keys).orderBy(filled, "race_date", "race_id")
+        values = F.flatten(F.collect_list(name).over(in_time.rowsBetween(1 - RECENT_DEPTH, 0)))
         return F.when(filled, F.slice(F.reverse(values), 1, RECENT_DEPTH))
 
 
-def with_history(rows: DataFrame, *histories: History, past: DataFrame | None = None) -> DataFrame:
-    """The rows with the columns of each history as they stood before the row's race day.
+def with_history(rows: DataFrame, *histories: History) -> DataFrame:
+    """Add histories of keys that have many rows each, such as sires and jockeys.
 
-    The histories are computed from ``past``, which must have a row wherever ``rows`` has one; by
-    default it is the rows themselves.
+    Each is computed per key and day and joined back, which spreads a key over its days. The rows are
+    read once more for every history, so they should be a stored table.
     """
-    past = rows if past is None else past
+    joined = rows
     for history in histories:
-        daily = history.by_day(past)
-        spanned = [f"{name}_{days}" for name in history.totals for days in history.spans]
-        rows = rows.join(daily, [*history.keys, "race_date"], "left")
-        rows = rows.withColumns({name: or_zero(name) for name in [*history.totals, *spanned]})
-    return rows
+        joined = joined.join(history.by_day(rows), [*history.keys, "race_date"], "left")
+    totals = (name for history in histories for name in history.total_names)
+    return joined.withColumns({name: or_zero(name) for name in totals})
+
+
+def with_career_history(rows: DataFrame, *histories: History) -> DataFrame:
+    """Add histories whose keys include the horse, all from one shuffle unless an ID is crowded."""
+
+    def by_window(careers: DataFrame) -> DataFrame:
+        for history in sorted(histories, key=lambda history: len(history.keys)):
+            careers = history.over_rows(careers)
+        return careers
+
+    return route(
+        rows, crowding_test(rows, HORSE), by_window, lambda hot: with_history(hot, *histories)
+    )

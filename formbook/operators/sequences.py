@@ -1,26 +1,17 @@
 """Each row's predecessor within its key, also when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formbook.operators.crowding import crowding_test, route
 from formbook.storage.scratch import materialize
 
-# No real career comes near this length; longer ones are placeholder IDs or repeated rows.
-CROWDED_ROWS = 5_000
-# A key outside the largest 10,000 holds less than a ten-thousandth of the rows, so the plain window
-# handles it as well as any other.
-MOST_CROWDED_KEYS = 10_000
-
 
 def with_previous_row(
-    rows: DataFrame,
-    key: str,
-    order: Sequence[str],
-    values: Sequence[str],
-    sort: bool = False,
-    crowded_rows: int = CROWDED_ROWS,
+    rows: DataFrame, key: str, order: Sequence[str], values: Sequence[str], sort: bool = False
 ) -> DataFrame:
     """Add ``previous``: a struct of ``values`` from the preceding row with the same key.
 
@@ -28,16 +19,18 @@ def with_previous_row(
     null key get null. With ``sort`` the result comes ordered by key and ``order``, from the same
     shuffle that feeds the window.
 
-    Keys are counted first. Those with more than ``crowded_rows`` rows are cut into consecutive
-    pieces that run in separate tasks, each given the last row of the piece before it.
+    A crowded key is cut into consecutive pieces that run in separate tasks, each given the last row
+    of the piece before it.
     """
-    window_keys = [key]
-    carried = F.lit(None)
-    is_crowded = _crowded_key_test(rows, key, crowded_rows)
+    window_keys, carried = [key], F.lit(None)
+    is_crowded = crowding_test(rows, key)
     if is_crowded is not None:
-        whole = rows.where(~is_crowded).withColumn("_piece", F.lit(0))
-        cut = _cut_into_pieces(rows.where(is_crowded), key, order, values)
-        rows = whole.unionByName(cut, allowMissingColumns=True)
+        rows = route(
+            rows,
+            is_crowded,
+            ordinary=lambda whole: whole.withColumns({"_piece": F.lit(0), "_carried": F.lit(None)}),
+            crowded=partial(_cut_into_pieces, key=key, order=order, values=values),
+        )
         window_keys, carried = [key, "_piece"], F.col("_carried")
     if sort:
         rows = rows.repartitionByRange(*_ascending(window_keys))
@@ -54,16 +47,6 @@ def _ascending(names: Sequence[str]) -> list[Column]:
     return [F.asc_nulls_last(name) for name in names]
 
 
-def _crowded_key_test(rows: DataFrame, key: str, crowded_rows: int) -> Column | None:
-    """A condition that picks the rows of crowded keys, or None if no key is crowded."""
-    sizes = rows.groupBy(key).count().where(F.col("count") > crowded_rows)
-    crowded = [row[key] for row in sizes.orderBy(F.desc("count")).take(MOST_CROWDED_KEYS)]
-    if not crowded:
-        return None
-    listed = F.col(key).isin([value for value in crowded if value is not None])
-    return F.when(F.col(key).isNull(), None in crowded).otherwise(listed)
-
-
 def _cut_into_pieces(
     rows: DataFrame, key: str, order: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
@@ -77,6 +60,6 @@ def _cut_into_pieces(
     position = F.struct(*(part for name in order for part in (F.isnull(name), F.col(name))))
     ends = pieces.groupBy(key, "_piece").agg(F.max_by(F.struct(*values), position).alias("_end"))
     end_before = F.lag("_end").over(Window.partitionBy(key).orderBy("_piece"))
-    handovers = ends.select(key, "_piece", end_before.alias("_carried"))
-    # Ranges are contiguous, so this has at most one row per crowded key plus one per partition.
+    handovers = ends.select(key, "_piece", end_before.alias("_carried")).dropna()
+    # Only a key that straddles two ranges hands anything over: at most one row per partition.
     return pieces.join(F.broadcast(handovers), [key, "_piece"], "left")

@@ -14,11 +14,10 @@ from formbook.features.prerace import BET_COLUMNS, with_closing_rank
 from formbook.functions import returns
 from formbook.functions.columns import all_of, all_present, named
 from formbook.functions.pace import performance
-from formbook.operators.groups import with_group_values
-from formbook.operators.history import History, with_history
+from formbook.operators.groups import with_peer_values
+from formbook.operators.history import History, with_career_history
 from formbook.periods import DEFAULT_TRAIN_THROUGH
 from formbook.schemas import HORSE, JOCKEY
-from formbook.storage.scratch import materialize
 
 DAYS_PER_MONTH = 30
 LONGEST_REST_MONTHS = 6
@@ -40,12 +39,12 @@ def draw_bias(starts: DataFrame) -> DataFrame:
     ``impact`` is wins over the wins that equal chances would give; 1 means that the draw is fair.
     """
     draw = ("course_name", "track_type", "distance", "bracket")
-    runners = materialize(starts.select("race_id", *draw, "finish", "odds").dropna(subset="odds"))
-    shared = with_group_values(runners, ["race_id"], fair_share=1 / F.count("*"))
+    runners = starts.select("race_id", *draw, "finish", "odds").dropna(subset="odds")
     totals = (
-        shared.where(all_present(*draw))
+        with_peer_values(runners, "race_id", runners=F.count("*"))
+        .where(all_present(*draw))
         .groupBy(*draw)
-        .agg(*named(returns.bet_totals()), F.sum("fair_share").alias("expected_wins"))
+        .agg(*named(returns.bet_totals()), F.sum(1 / F.col("runners")).alias("expected_wins"))
     )
     return totals.select(
         *draw,
@@ -59,8 +58,8 @@ def draw_bias(starts: DataFrame) -> DataFrame:
 
 def layoff_weight_roi(starts: DataFrame) -> DataFrame:
     """Return by months of rest and by the trend in body weight since the last start."""
-    runs = materialize(starts.select(*BET_COLUMNS, "body_weight"))
-    followed = with_history(runs, History([HORSE], last=["race_date", "body_weight"]))
+    runs = starts.select(*BET_COLUMNS, "body_weight")
+    followed = with_career_history(runs, History([HORSE], last=["body_weight"]))
     months = F.floor(F.datediff("race_date", "last.race_date") / DAYS_PER_MONTH).cast("int")
     change = F.col("body_weight") - F.col("last.body_weight")
     trend = (
@@ -80,14 +79,14 @@ def layoff_weight_roi(starts: DataFrame) -> DataFrame:
 
 def closing_rank_next_start(starts: DataFrame) -> DataFrame:
     """How horses run and pay by the closing rank and performance of their last start."""
-    runs = materialize(starts.select(*BET_COLUMNS, "closing_seconds"))
+    runs = with_closing_rank(starts.select(*BET_COLUMNS, "closing_seconds"))
     last_start = History([HORSE], last=["closing_rank", "finish"])
     groups = {
         "prev_closing_rank": F.col("last.closing_rank"),
         "prev_performance": performance("last.finish"),
     }
     return (
-        with_history(runs, last_start, past=with_closing_rank(runs))
+        with_career_history(runs, last_start)
         .where(F.col("last.closing_rank").isNotNull())
         .groupBy(*named(groups))
         .agg(*named(returns.bet_totals()), F.count_if(returns.in_top_three()).alias("top3_count"))

@@ -9,7 +9,7 @@ from formbook.features.cleaning import with_parentage
 from formbook.features.returns import MIN_SIRE_STARTS
 from formbook.functions import returns
 from formbook.functions.columns import named
-from formbook.operators.groups import with_group_values, with_rank
+from formbook.operators.groups import standing_rank, with_group_values, with_standing
 from formbook.schemas import HORSE
 from formbook.storage.scratch import materialize
 
@@ -50,7 +50,8 @@ def leading_sires(starts: DataFrame, pedigree: DataFrame, ranks: int = LEADING_R
     season = ["race_year", "track_type"]
     dated = starts.withColumn("race_year", F.year("race_date"))
     totals = _offspring_totals(dated, pedigree, season, ["sire_id"])
-    ranked = with_rank(totals.withColumn("order", -F.col("win_count")), season, "order", "sire_rank")
+    standings = with_standing(totals.withColumn("order", -F.col("win_count")), season, "order")
+    ranked = standings.withColumn("sire_rank", standing_rank())
     year_before = ranked.select(
         (F.col("race_year") + 1).alias("race_year"),
         "track_type",

@@ -84,29 +84,37 @@ def extract_pedigree(pedigree: DataFrame, horse_ids: HorseIds = None) -> DataFra
 class Extracts:
     """The extracts of one source for a year range. A table is opened when first asked for.
 
-    ``read`` returns the raw table of a given name, so ``Extracts(spark.table)`` reads a catalog.
+    ``read`` returns a raw table given its name and the year range, which it may use to fetch less.
     """
 
-    def __init__(self, read: Callable[[str], DataFrame], years: YearRange | None = DEFAULT_YEARS):
+    def __init__(
+        self,
+        read: Callable[[str, YearRange | None], DataFrame],
+        years: YearRange | None = DEFAULT_YEARS,
+    ):
         self._read = read
         self.years = years
 
+    def within(self, years: YearRange) -> "Extracts":
+        """The same source for another year range."""
+        return Extracts(self._read, years)
+
     @cached_property
     def races(self) -> DataFrame:
         """See :func:`extract_races`."""
-        return extract_races(self._read("races"), self.years)
+        return extract_races(self._read("races", self.years), self.years)
 
     @cached_property
     def results(self) -> DataFrame:
         """See :func:`extract_results`."""
-        return extract_results(self._read("results"), self.years)
+        return extract_results(self._read("results", self.years), self.years)
 
     @cached_property
     def payouts(self) -> DataFrame:
         """See :func:`extract_payouts`."""
-        return extract_payouts(self._read("payouts"), self.years)
+        return extract_payouts(self._read("payouts", self.years), self.years)
 
     @cached_property
     def pedigree(self) -> DataFrame:
         """See :func:`extract_pedigree`."""
-        return extract_pedigree(self._read("pedigree"))
+        return extract_pedigree(self._read("pedigree", self.years))

@@ -2,6 +2,7 @@
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook.schemas import SCHEMAS, require_columns
@@ -23,15 +24,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A source table under its declared schema. Fails if it is unreadable or lacks a column."""
     path = table_path(data_dir, name)
     _check_columns(spark, path, name)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spark.read.schema(SCHEMAS[name]).parquet(path).select(SCHEMAS[name].names)
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """A source table as a stream of its files, oldest first, including those that arrive later."""
-    path = table_path(data_dir, name)
-    _check_columns(spark, path, name)
+    try:
+        _check_columns(spark, table_path(data_dir, name), name)
+    except AnalysisException as error:
+        no_file_has_arrived = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+        if not no_file_has_arrived:
+            raise
     # A file stream takes a folder or a pattern; as a pattern, the table may also be one file.
     literal_dir = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir))
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)

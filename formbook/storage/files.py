@@ -42,13 +42,21 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"another job has just written {target.toString()}")
 
-    def create_for_this_run(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
-        if self._files.exists(self._path):
-            raise FileExistsError(self._path.toString())
+
+class OwnFolder(Folder):
+    """A folder with a fresh name that this application creates, and removes when it ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/formbook-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        """Remove the folder now rather than at the end."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
 
 class Versions:
     """Numbered documents under ``<folder>/versions``. Adding one publishes what it describes."""

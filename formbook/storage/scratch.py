@@ -1,12 +1,13 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from formbook.functions.columns import named
-from formbook.storage.files import Folder
+from formbook.storage.files import OwnFolder
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -22,9 +23,12 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder inside ``spark.checkpoint.dir`` that lasts until the application ends."""
-    path = f"{_shared_folder(spark)}/formbook-{uuid.uuid4().hex}"
-    Folder(spark, path).create_for_this_run()
-    return path
+    return OwnFolder(spark, _shared_folder(spark)).path
+
+
+def _stored(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return reader.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -32,14 +36,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Later steps read only the columns they need, and Spark plans their joins from the true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession), rows.sparkSession)
+
+
+@contextmanager
+def briefly_materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a ``with`` block, for jobs that never end."""
+    folder = OwnFolder(spark, _shared_folder(spark))
+    try:
+        yield _stored(rows, folder.path, spark)
+    finally:
+        folder.remove()
 
 
-def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """:func:`materialize`, with aggregates over all the rows taken in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *named(measures)))
-    return stored, observation.get
+def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Row]:
+    """:func:`materialize`, along with aggregates over all the stored rows."""
+    # Observing the write would save a scan, but on Spark 4.1 it leaves the session unable to apply
+    # MLlib models that carry a training summary.
+    stored = materialize(rows)
+    return stored, stored.agg(*named(measures)).first()

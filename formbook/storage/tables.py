@@ -19,17 +19,21 @@ from formbook.storage.files import Folder, Versions
 class StoredTable:
     """A table in ``folder``, kept in parts that can be read and replaced on their own.
 
-    ``part`` labels each row with its part, usually its year. Keyword arguments of a write are
-    notes that are published with the rows, which is how a job records what it has finished.
+    ``part`` labels each row with its part, usually its year. ``few_files`` spends a shuffle on
+    sizing the files, which pays for small writes. Keyword arguments of a write are notes that are
+    published with the rows, which is how a job records what it has finished.
 
     An instance sees the version that was current when it was made, plus its own writes. If another
     job publishes in between, the next write fails instead of undoing that job's change.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, part: Column | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, part: Column | None = None, few_files: bool = False
+    ):
         self.spark = spark
         self.folder = folder
         self._part = F.lit("all") if part is None else part
+        self._few_files = few_files
         self._versions = Versions(spark, folder)
         self._current = self._versions.latest()
 
@@ -87,6 +91,8 @@ class StoredTable:
     def _publish(self, rows: DataFrame, kept: Collection[str], notes: dict[str, Any]) -> None:
         write = f"data/{uuid.uuid4().hex}"
         labelled = rows.withColumn("part", self._part)
+        if self._few_files:
+            labelled = labelled.hint("rebalance", "part")
         labelled.write.partitionBy("part").parquet(f"{self.folder}/{write}")
         parts = {label: list(self.parts[label]) for label in kept}
         for label, name in self._written(write).items():

@@ -141,21 +141,21 @@ class RacePace(_ChangeFeedJob):
 
 
 def stream_current_results(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Bring the live table of current entries and results up to date and return it."""
-    return CurrentResults(spark, data_dir, output_dir).catch_up()
+    return CurrentResults(spark, data_dir, output_dir).run(every)
 
 
 def stream_jockey_roi(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Bring the live season table of jockey returns up to date and return it."""
-    return JockeyRoi(spark, data_dir, output_dir).catch_up()
+    return JockeyRoi(spark, data_dir, output_dir).run(every)
 
 
 def stream_race_pace(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Bring the live table of race paces up to date and return it."""
-    return RacePace(spark, data_dir, output_dir).catch_up()
+    return RacePace(spark, data_dir, output_dir).run(every)

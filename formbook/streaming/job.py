@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from formbook.sources.parquet import FILES_PER_BATCH, stream_table
-from formbook.storage.scratch import scratch_folder
+from formbook.storage.scratch import briefly_materialized, scratch_folder
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -75,9 +75,9 @@ class LiveJob(ABC):
         with _state_on_disk(self.spark):
             return writer.start()
 
-    def catch_up(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """Process the files that have arrived so far and return :meth:`table`."""
-        query = self.start(files_per_batch=files_per_batch)
+    def run(self, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """:meth:`start` the job, wait until it ends and return :meth:`table`."""
+        query = self.start(every, files_per_batch)
         try:
             query.awaitTermination()
         finally:
@@ -85,10 +85,7 @@ class LiveJob(ABC):
         return self.table()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # State is committed only when the whole batch is read, even if every table skips it.
-            batch.count()
-            self.store(batch, batch_id)
-        finally:
-            batch.unpersist()
+        # Writing the batch out runs the stateful plan exactly once, however many tables read it or
+        # skip it, and hands it to the main session, which has adaptive execution.
+        with briefly_materialized(self.spark, batch) as stored:
+            self.store(stored, batch_id)

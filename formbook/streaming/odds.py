@@ -149,14 +149,14 @@ class OddsDrift(LiveJob):
 
 
 def stream_odds_windows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Bring the five-minute summaries of live odds up to date and return them."""
-    return OddsWindows(spark, data_dir, output_dir).catch_up()
+    return OddsWindows(spark, data_dir, output_dir).run(every)
 
 
 def stream_odds_drift(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Bring the matches of results with earlier odds up to date and return them."""
-    return OddsDrift(spark, data_dir, output_dir).catch_up()
+    return OddsDrift(spark, data_dir, output_dir).run(every)
