@@ -4,6 +4,7 @@ Orders follow the Harville rule: each next place goes to one of the remaining ho
 to its chance of winning. Every function takes clean starts and ignores those without odds.
 """
 
+from collections.abc import Callable
 from functools import cache
 from itertools import permutations
 
@@ -11,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.functions import returns
-from formbook.functions.columns import named
+from formbook.functions.columns import named, or_zero
 from formbook.functions.parsing import to_tenths
+from formbook.operators.crowding import crowding_test, route
 from formbook.operators.groups import with_overall_position, with_peer_values
 from formbook.schemas import HORSE, START_KEY
 from formbook.storage.scratch import materialize
@@ -55,63 +57,85 @@ def odds_calibration(starts: DataFrame, bands: int = ODDS_BANDS) -> DataFrame:
     )
 
 
-def with_place_chances(runners: DataFrame, weight: str) -> DataFrame:
-    """Add ``win_chance``, ``top2_chance`` and ``top3_chance``, from a relative ``weight``.
+def place_chances(runners: DataFrame, weight: Column) -> DataFrame:
+    """Each start's ``win_chance``, ``top2_chance`` and ``top3_chance`` from a relative weight.
 
-    Horses of equal weight share one entry, so the work per race depends on its number of different
-    prices, and no finishing order is ever listed.
+    Horses of equal weight are worked out together, so the effort for a race depends on its number
+    of different prices, and no finishing order is ever listed.
     """
-    prices = runners.groupBy("race_id", weight).agg(F.count("*").alias("horses"))
-    races = prices.groupBy("race_id").agg(
-        F.sort_array(F.collect_list(F.struct(weight, "horses"))).alias("field"),
-        F.sum(F.col(weight) * F.col("horses")).alias("pool"),
-        F.sum("horses").alias("runners"),
-    )
-    pool = F.col("pool")
+    price, horses = ["race_id", "weight"], F.count("*").alias("horses")
+    columns = [*START_KEY, "win_chance", "top2_chance", "top3_chance"]
+
+    def carrying_ids(small: DataFrame) -> DataFrame:
+        prices = small.groupBy(price).agg(horses, F.collect_list(HORSE).alias("ids"))
+        return _chances_by_price(prices).withColumn(HORSE, F.explode("ids")).select(columns)
+
+    def joining_back(large: DataFrame) -> DataFrame:
+        prices = large.groupBy(price).agg(horses)
+        return large.join(_chances_by_price(prices), price).select(columns)
+
+    weighed = runners.select(*START_KEY, weight.alias("weight"))
+    return route(weighed, crowding_test(weighed, "race_id"), carrying_ids, joining_back)
 
-    def over_field(term) -> Column:
-        return F.aggregate("field", F.lit(0.0), lambda total, entry: total + term(entry))
 
-    def as_leader(own: Column) -> Column:
-        # Another horse's weight times ``first`` is its chance of being second behind this one, and
-        # times ``first_two`` its chance of being third behind a pair that includes this one.
-        def with_partner(other: Column) -> Column:
-            a, b = own[weight], other[weight]
-            partners = other["horses"] - (a == b).cast("int")
-            either_order = a * b / pool * (1 / (pool - a) + 1 / (pool - b))
-            return F.when(partners > 0, partners * either_order / (pool - a - b)).otherwise(0.0)
+def _over_field(term: Callable[[Column], Column]) -> Column:
+    return F.aggregate("field", F.lit(0.0), lambda total, entry: total + term(entry))
+
+
+def _with_first(own: Column) -> Column:
+    """Add ``first``: times another horse's weight, its chance of being second behind this one.
+
+    Like ``first_two``, it is null in a field so small that nobody can miss the place.
+    """
+    pool, weight = F.col("pool"), own["weight"]
+    return own.withField("first", F.when(F.col("runners") > 2, weight / pool / (pool - weight)))
+
 
-        first = F.when(F.col("runners") > 2, own[weight] / pool / (pool - own[weight]))
-        first_two = F.when(F.col("runners") > 3, over_field(with_partner))
-        return own.withField("first", first).withField("first_two", first_two)
+def _with_first_two(own: Column) -> Column:
+    """Add ``first_two``: likewise for being third behind a pair that includes this horse."""
 
-    led = races.withColumn("field", F.transform("field", as_leader)).withColumns(
+    def paired_with(other: Column) -> Column:
+        either_order = own["first"] * other["weight"] + other["first"] * own["weight"]
+        pair = either_order / (F.col("pool") - own["weight"] - other["weight"])
+        others_at_own_price = F.when(own["horses"] > 1, (own["horses"] - 1) * pair).otherwise(0.0)
+        at_other_price = F.when(other["weight"] != own["weight"], other["horses"] * pair)
+        return at_other_price.otherwise(others_at_own_price)
+
+    return own.withField("first_two", F.when(F.col("runners") > 3, _over_field(paired_with)))
+
+
+def _chances_by_price(prices: DataFrame) -> DataFrame:
+    entry = F.struct(*prices.drop("race_id").columns)
+    races = prices.groupBy("race_id").agg(
+        F.sort_array(F.collect_list(entry)).alias("field"),
+        F.sum(F.col("weight") * F.col("horses")).alias("pool"),
+        F.sum("horses").alias("runners"),
+    )
+    field = F.transform("field", _with_first_two)
+    led = races.withColumn("field", F.transform("field", _with_first)).withColumn("field", field)
+    totalled = led.withColumns(
         {
-            "any_first": over_field(lambda entry: entry["horses"] * entry["first"]),
-            "any_first_two": over_field(lambda entry: entry["horses"] * entry["first_two"]) / 2,
+            "any_first": _over_field(lambda entry: entry["horses"] * entry["first"]),
+            "any_first_two": _over_field(lambda entry: entry["horses"] * entry["first_two"]) / 2,
         }
     )
-    entries = led.select("race_id", "pool", "any_first", "any_first_two", F.inline_outer("field"))
-    win = F.col(weight) / pool
-    top2 = win + F.col(weight) * (F.col("any_first") - F.col("first"))
-    top3 = top2 + F.col(weight) * (F.col("any_first_two") - F.col("first_two"))
-    chances = entries.select(
-        "race_id",
-        weight,
-        win.alias("win_chance"),
-        # In a field too small to miss the places the terms are null, which ``least`` skips.
-        F.least(top2, F.lit(1.0)).alias("top2_chance"),
-        F.least(top3, F.lit(1.0)).alias("top3_chance"),
+    weight = F.col("weight")
+    win = weight / F.col("pool")
+    top2 = win + weight * (F.col("any_first") - F.col("first"))
+    top3 = top2 + weight * (F.col("any_first_two") - F.col("first_two"))
+    certain = F.lit(1.0)
+    return totalled.select("*", F.inline_outer("field")).withColumns(
+        {
+            "win_chance": win,
+            "top2_chance": F.least(top2, certain),
+            "top3_chance": F.least(top3, certain),
+        }
     )
-    return runners.join(chances, ["race_id", weight])
 
 
 def market_place_chances(starts: DataFrame) -> DataFrame:
     """Each runner's chance of finishing first, in the first two and in the first three."""
-    runners = materialize(_priced(starts, HORSE)).withColumn("support", 1 / F.col("odds"))
-    return with_place_chances(runners, "support").select(
-        *START_KEY, "win_chance", "top2_chance", "top3_chance"
-    )
+    return place_chances(_priced(starts, HORSE), 1 / F.col("odds"))
 
 
 def order_chance(*win_chances: Column) -> Column:
@@ -124,7 +148,7 @@ def order_chance(*win_chances: Column) -> Column:
 
 
 @cache
-def _contending_orders(tickets: int) -> list[tuple[int, ...]]:
+def _contending_orders(tickets: int) -> list[list[int]]:
     """The orders of betting ranks, counted from 0, that can be among the likeliest ``tickets``.
 
     Putting a better-backed horse in any place never makes a ticket less likely, so an order that
@@ -136,7 +160,7 @@ def _contending_orders(tickets: int) -> list[tuple[int, ...]]:
         first, second, third = order
         return sum(a <= first and b <= second and c <= third for a, b, c in orders) - 1
 
-    return [order for order in orders if outranked_by(order) < tickets]
+    return [list(order) for order in orders if outranked_by(order) < tickets]
 
 
 def trifecta_probabilities(starts: DataFrame, tickets: int = TRIFECTA_TICKETS) -> DataFrame:
@@ -150,7 +174,7 @@ def trifecta_probabilities(starts: DataFrame, tickets: int = TRIFECTA_TICKETS) -
         .groupBy("race_id")
         .agg(F.sort_array(F.collect_list(entry)).alias("field"))
     )
-    orders = fields.withColumn("order", F.explode(F.lit(list(map(list, _contending_orders(tickets))))))
+    orders = fields.withColumn("order", F.explode(F.lit(_contending_orders(tickets))))
     places = ("first_horse", "second_horse", "third_horse")
     picks = [F.get("field", F.col("order")[place]) for place in range(len(places))]
     candidates = orders.where(F.array_max("order") < F.size("field")).select(

@@ -13,7 +13,7 @@ from itertools import combinations, permutations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formbook.betting.market import order_chance, with_place_chances
+from formbook.betting.market import order_chance, place_chances
 from formbook.betting.settlement import COMBINATIONS, PLACE, with_place_return
 from formbook.features.cleaning import payout_lines
 from formbook.functions.columns import all_of, named, or_zero
@@ -127,9 +127,10 @@ def staking_summary(tickets: DataFrame) -> DataFrame:
 
 def _shortlists(runners: DataFrame, payouts: DataFrame, selections: int) -> DataFrame:
     """One row per race and ticket, with its ``bet_type`` and its ``picks`` in ticket order."""
-    # Where a runner is missing from the data, its chance is shared out and would look like value.
+    # Chances are shares of a race, so runners missing from the data would look like value. Only
+    # races whose recorded runners make up the official field are bet on.
     counted = with_peer_values(runners.select(*_RUNNER_COLUMNS), "race_id", priced=F.count("*"))
-    runners = materialize(counted.where(F.col("priced") >= F.col("field_size")))
+    runners = materialize(counted.where(F.col("priced") == F.col("field_size")))
     most_underrated = Window.partitionBy("race_id").orderBy(
         F.col("market_chance") - F.col("win_probability"), HORSE
     )
@@ -137,8 +138,8 @@ def _shortlists(runners: DataFrame, payouts: DataFrame, selections: int) -> Data
         with_place_return(runners, payouts)
         .withColumn("rank", F.row_number().over(most_underrated))
         .where(F.col("rank") <= selections)
-        .join(_place_chances(runners, "win_probability"), ["race_id", HORSE])
-        .join(_place_chances(runners, "market_chance"), ["race_id", HORSE])
+        .transform(_with_place_chance, runners, "win_probability")
+        .transform(_with_place_chance, runners, "market_chance")
     )
     entry = F.struct(
         "rank",
@@ -170,11 +171,11 @@ def _shortlists(runners: DataFrame, payouts: DataFrame, selections: int) -> Data
     )
 
 
-def _place_chances(runners: DataFrame, win_chance: str) -> DataFrame:
+def _with_place_chance(selected: DataFrame, runners: DataFrame, win_chance: str) -> DataFrame:
     pays_two = F.col("field_size") < THREE_PLACE_FIELD
     chance = F.when(pays_two, F.col("top2_chance")).otherwise(F.col("top3_chance"))
-    placed = with_place_chances(runners, win_chance)
-    return placed.select("race_id", HORSE, chance.alias(f"place_{win_chance}"))
+    placed = selected.join(place_chances(runners, F.col(win_chance)), list(START_KEY))
+    return placed.select(*selected.columns, chance.alias(f"place_{win_chance}"))
 
 
 def _settled_tickets(tickets: DataFrame, payouts: DataFrame) -> DataFrame:

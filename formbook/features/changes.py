@@ -7,7 +7,6 @@ counts, by ``issued_at`` and then ``update_id``, so arrival order and redeliveri
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.functions.columns import ColumnOrName
 from formbook.operators.groups import lookup_table
 from formbook.schemas import DELETE, HORSE, RACE_KEY, RESULT_COLUMNS, require_columns
 
@@ -15,16 +14,16 @@ RAW_START_KEY = [*RACE_KEY, HORSE]
 MESSAGE_HEADER = ("issued_at", "update_id", "change_kind")
 
 
-def latest_message(*values: ColumnOrName) -> Column:
-    """An aggregate: the header and the given values of a group's latest message, as a struct."""
-    return F.max(F.struct(*MESSAGE_HEADER, *values))
+def message(*values: str) -> Column:
+    """A message's header and the given values, as a struct that sorts from earliest to latest."""
+    return F.struct(*MESSAGE_HEADER, *values)
 
 
 def latest_messages(updates: DataFrame) -> DataFrame:
     """One row per start with messages: the header and result columns of its latest."""
     require_columns(updates, (*MESSAGE_HEADER, *RESULT_COLUMNS), "result updates")
     values = [name for name in RESULT_COLUMNS if name not in RAW_START_KEY]
-    latest = lookup_table(updates, RAW_START_KEY, latest=latest_message(*values))
+    latest = lookup_table(updates, RAW_START_KEY, latest=F.max(message(*values)))
     return latest.select(*RAW_START_KEY, "latest.*")
 
 

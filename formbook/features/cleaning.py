@@ -126,20 +126,17 @@ def payout_lines(payouts: DataFrame, bet_types: Collection[str] = tuple(PAYOUT_S
     """One row per race, bet type and used slot, with the ``amount`` paid on a stake of 100."""
     slots = {name: slot for name, slot in PAYOUT_AMOUNTS.items() if slot[0] in bet_types}
     require_columns(payouts, (*RACE_KEY, *slots), "payouts")
-    amounts = payouts.select(
-        keys.race_id().alias("race_id"), *(positive_number(name).alias(name) for name in slots)
-    )
-    lines = [
-        F.struct(
-            F.lit(bet_type).alias("bet_type"),
-            F.lit(slot).alias("slot"),
-            F.col(name).cast("long").alias("amount"),
-        )
+    cells = [
+        F.struct(*named({"bet_type": F.lit(bet_type), "slot": F.lit(slot), "text": F.col(name)}))
         for name, (bet_type, slot) in slots.items()
     ]
-    # Merging before the slots are spread out shuffles one row per race.
-    merged = lookup_table(amounts, ["race_id"], **_smallest(slots))
-    return merged.select("race_id", F.inline(F.array(*lines))).dropna(subset="amount")
+    return (
+        payouts.select(keys.race_id().alias("race_id"), F.inline(F.array(*cells)))
+        .withColumn("amount", positive_number("text").cast("long"))
+        .where(all_present("race_id", "amount"))
+        .groupBy("race_id", "bet_type", "slot")
+        .agg(F.min("amount").alias("amount"))
+    )
 
 
 def parentage(pedigree: DataFrame) -> DataFrame:

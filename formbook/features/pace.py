@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.features.returns import WinOddsScope, bet_stats, in_odds_scope, roi_measures
-from formbook.features.starts import join_results_races, labelled_races, typed_results, typed_starts
+from formbook.features.starts import typed_starts, typed_starts_for_windows
 from formbook.functions import pace, returns
-from formbook.operators.groups import lookup_table
+from formbook.operators.groups import with_peer_values
 from formbook.operators.sequences import with_previous_row
-from formbook.schemas import HORSE, RACE_KEY, require_columns
+from formbook.schemas import HORSE, require_columns
 
 RUN_COLUMNS = (
     HORSE,
@@ -47,26 +47,15 @@ def race_pace_profile(races: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def paced_starts(races: DataFrame, results: DataFrame) -> DataFrame:
-    """Every start with its running style, its race's pace, the effect of that pace and its outcome.
-
-    Pace is worked out from per-race totals and attached to the race rows, so the starts themselves
-    go through a single join.
-    """
-    races, results = labelled_races(races), typed_results(results)
-    leaders = lookup_table(
-        results,
-        RACE_KEY,
-        finish_sum=F.sum(pace.leader_finish()),
-        finish_count=F.count(pace.leader_finish()),
-    )
-    mean_finish = F.try_divide(F.sum("finish_sum"), F.sum("finish_count"))
-    paces = lookup_table(
-        join_results_races(leaders, races),
-        ["race_id"],
-        pace_type=pace.pace_type(mean_finish, F.min("field_size")),
+    """Every start with its running style, its race's pace, that pace's effect and its outcome."""
+    fields = with_peer_values(
+        typed_starts_for_windows(races, results),
+        "race_id",
+        leader_finish=F.avg(pace.leader_finish()),
+        smallest_field=F.min("field_size"),
     )
     return (
-        join_results_races(results, races.join(paces, "race_id", "left"))
+        fields.withColumn("pace_type", pace.pace_type("leader_finish", "smallest_field"))
         .withColumn("running_style", pace.running_style())
         .withColumn("pace_advantage", pace.pace_advantage("running_style", "pace_type"))
         .select(*RUN_COLUMNS, *OUTCOME_COLUMNS)

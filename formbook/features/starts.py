@@ -10,12 +10,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions import keys, labels
-from formbook.functions.columns import named
+from formbook.functions.columns import all_of, all_present, named
 from formbook.functions.pace import up_rate
 from formbook.functions.parsing import from_tenths, number
 from formbook.functions.returns import outcome_flags
+from formbook.operators.crowding import crowding_test, with_crowding_noted
 from formbook.operators.groups import lookup_table
-from formbook.schemas import HORSE, JOCKEY, JOCKEY_NAME, MONTH_DAY, RACE_KEY, YEAR, require_columns
+from formbook.schemas import (
+    HORSE,
+    JOCKEY,
+    JOCKEY_NAME,
+    MONTH_DAY,
+    RACE_KEY,
+    START_KEY,
+    YEAR,
+    require_columns,
+)
 
 RACE_INPUTS = (*RACE_KEY, "kyori", "track_code", "baba_jotai", "shusso_tosu")
 _RUNNER_TEXT = (*RACE_KEY, HORSE, "bamei", JOCKEY, JOCKEY_NAME)
@@ -39,12 +49,19 @@ def result_numbers() -> dict[str, Column]:
     }
 
 
+def _identified(rows: DataFrame) -> DataFrame:
+    """The rows that have a whole race key, with its ``race_id``."""
+    if "race_id" in rows.columns:
+        return rows
+    return rows.where(all_present(*RACE_KEY)).withColumn("race_id", keys.race_id())
+
+
 def labelled_races(races: DataFrame) -> DataFrame:
-    """Each race row's key, ID, date, condition labels and field size."""
+    """Each keyed race row's key, ID, date, condition labels and field size."""
     require_columns(races, RACE_INPUTS, "races")
-    return races.select(
+    return _identified(races).select(
         *RACE_KEY,
-        keys.race_id().alias("race_id"),
+        "race_id",
         keys.race_date().alias("race_date"),
         labels.course_name().alias("course_name"),
         labels.track_type().alias("track_type"),
@@ -55,14 +72,22 @@ def labelled_races(races: DataFrame) -> DataFrame:
 
 
 def typed_results(results: DataFrame) -> DataFrame:
-    """Each result row's race key, horse, jockey and :func:`result_numbers`."""
+    """Each keyed result row's race key and ID, horse, jockey and :func:`result_numbers`."""
     require_columns(results, _RUNNER_TEXT + _RUNNER_NUMBERS, "results")
-    return results.select(*_RUNNER_TEXT, *named(result_numbers()))
+    return _identified(results).select("race_id", *_RUNNER_TEXT, *named(result_numbers()))
 
 
 def join_results_races(results: DataFrame, races: DataFrame) -> DataFrame:
-    """Every pairing of a result and a race row with the same key. A null matches nothing."""
-    return results.join(races, list(RACE_KEY))
+    """Every pairing of a result and a race row with the same key. A null matches nothing.
+
+    Two keys are equal if their IDs are and their parts are equally long. Testing the lengths outside
+    the join key leaves the rows partitioned by ``race_id``, so work per race needs no new shuffle.
+    """
+    results, races = _identified(results), _identified(races)
+    lengths = {f"{name}_length": F.length(name) for name in RACE_KEY[:-1]}
+    same_parts = all_of(length - F.col(name) == 0 for name, length in lengths.items())
+    joined = results.join(races.withColumns(lengths).drop(*RACE_KEY), "race_id")
+    return joined.where(same_parts).drop(*lengths)
 
 
 def typed_starts(races: DataFrame, results: DataFrame) -> DataFrame:
@@ -70,6 +95,17 @@ def typed_starts(races: DataFrame, results: DataFrame) -> DataFrame:
     return join_results_races(typed_results(results), labelled_races(races))
 
 
+def typed_starts_for_windows(races: DataFrame, results: DataFrame) -> DataFrame:
+    """:func:`typed_starts` with crowded races and horses noted.
+
+    The results alone show which those are, unless a much-repeated race row multiplies its starts.
+    """
+    races, results = labelled_races(races), typed_results(results)
+    if crowding_test(races, "race_id") is None:
+        return join_results_races(with_crowding_noted(results, *START_KEY), races)
+    return with_crowding_noted(join_results_races(results, races), *START_KEY)
+
+
 def join_pedigree(rows: DataFrame, pedigree: DataFrame) -> DataFrame:
     """Add ``sire_id`` and ``sire_name`` once per pedigree row of the horse; nulls without one."""
     columns = (HORSE, "sire_id", "sire_name")

@@ -9,8 +9,9 @@ a few sums per step leave the cluster.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formbook.operators.groups import lookup_table, with_peer_standing, with_peer_values
-from formbook.schemas import HORSE, JOCKEY, START_KEY
+from formbook.models.ratings import finishing_scores
+from formbook.operators.groups import lookup_table, with_peer_values
+from formbook.schemas import HORSE, JOCKEY
 from formbook.storage.scratch import materialize, materialize_measuring
 
 PAR_SCORE = 0.5
@@ -28,7 +29,8 @@ def jockey_effects(
     Every ``adjusted_score`` is within ``tolerance`` of the exact solution.
     """
     partnerships = (
-        _scored_rides(starts)
+        finishing_scores(starts, JOCKEY)
+        .dropna(subset=JOCKEY)
         .groupBy(HORSE, JOCKEY)
         .agg(F.count("*").alias("rides"), F.sum(F.col("score") - PAR_SCORE).alias("above_par"))
     )
@@ -50,16 +52,6 @@ def jockey_effects(
     )
 
 
-def _scored_rides(starts: DataFrame) -> DataFrame:
-    """Rides with the share of the other finishers that they beat, a dead heat counting half."""
-    finishers = starts.select(*START_KEY, JOCKEY, "finish").dropna(subset="finish")
-    fields = with_peer_values(finishers, "race_id", finishers=F.count("*"))
-    lost_to = F.col("below") + (F.col("ties") - 1) / 2
-    score = 1 - F.try_divide(lost_to, F.col("finishers") - 1)
-    placed = with_peer_standing(fields, "race_id", "finish")
-    return placed.select(HORSE, JOCKEY, score.alias("score")).dropna()
-
-
 def _with_product(state: DataFrame, links: DataFrame, penalty: float) -> DataFrame:
     """Add ``product``: the system's matrix times ``direction``, by way of the horses."""
     through_horses = lookup_table(

@@ -5,11 +5,13 @@ race is independent of the others and all of them are worked out in parallel.
 """
 
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formbook.operators.groups import with_peer_values
+from formbook.functions.columns import or_zero
+from formbook.operators.groups import lookup_table, with_peer_standing, with_peer_values
 from formbook.schemas import HORSE, START_KEY
 from formbook.storage.scratch import scratch_folder
 from formbook.storage.tables import StoredTable
@@ -19,90 +21,115 @@ FIRST_RATING = 1500.0
 RACE_WEIGHT = 32
 # The rating gap at which the better horse is expected to finish ahead ten times as often as behind.
 TENFOLD_GAP = 400
-# Fields are compared in blocks of about this many horses; any real field fits in one.
-BLOCK_RUNNERS = 256
+# More than any real field. It only chooses how a race's expected scores are added up.
+ORDINARY_FIELD = 64
+
+# Within a rating band this wide, that many terms of the series are exact to double precision.
+_BAND_WIDTH = 25
+_SERIES_TERMS = 15
 
 _RATINGS_SCHEMA = (
     f"{HORSE} string, race_count bigint, rating_before double, rating_after double, "
-    "last_quarter date"
+    "last_quarter date, quarter_start date"
 )
 
 
-def horse_ratings(starts: DataFrame, block_runners: int = BLOCK_RUNNERS) -> DataFrame:
+def finishing_scores(starts: DataFrame, *keep: str) -> DataFrame:
+    """Each finisher's ``score``: the share of the other finishers it beat, a dead heat being half.
+
+    ``finishers`` counts those of the race. A lone finisher has no score and is left out.
+    """
+    finishers = starts.select(*START_KEY, "finish", *keep).dropna(subset="finish")
+    fields = with_peer_values(finishers, "race_id", finishers=F.count("*"))
+    lost_to = F.col("below") + (F.col("ties") - 1) / 2
+    score = 1 - F.try_divide(lost_to, F.col("finishers") - 1)
+    placed = with_peer_standing(fields, "race_id", "finish").where(F.col("finishers") >= 2)
+    return placed.select(*START_KEY, *keep, "finishers", score.alias("score"))
+
+
+def horse_ratings(starts: DataFrame, ordinary_field: int = ORDINARY_FIELD) -> DataFrame:
     """One row per horse and quarter in which it finished a race against another finisher."""
     spark = starts.sparkSession
     folder = scratch_folder(spark)
-    runs = StoredTable(spark, f"{folder}/runs", F.col("quarter").cast("string"), few_files=True)
-    runs.replace(_contested_runs(starts, block_runners))
+    dated = starts.withColumn("quarter", F.trunc("race_date", "quarter"))
+    scored = finishing_scores(dated, "quarter")
+    kind = F.when(F.col("finishers") <= ordinary_field, "ordinary").otherwise("oversized")
+    runs = StoredTable(spark, f"{folder}/runs", F.concat_ws("_", "quarter", kind), few_files=True)
+    runs.replace(with_peer_values(scored, HORSE, last_quarter=F.max("quarter")))
 
+    methods = {"ordinary": _expected_rival_by_rival, "oversized": _expected_band_by_band}
     reader = spark.read.schema(_RATINGS_SCHEMA)
-    rate_quarter, ratings = _QuarterRater(), None
-    for quarter in sorted(runs.parts):
-        path = f"{folder}/ratings/quarter_start={quarter}"
-        rate_quarter(runs.read([quarter]), ratings, date.fromisoformat(quarter)).write.parquet(path)
-        ratings = reader.parquet(path)
-
-    schema = f"{_RATINGS_SCHEMA}, quarter_start date"
-    if ratings is None:
-        quarters = spark.createDataFrame([], schema)
-    else:
-        quarters = spark.read.schema(schema).parquet(f"{folder}/ratings")
+    ratings = spark.createDataFrame([], _RATINGS_SCHEMA).limit(0)
+    for quarter in sorted({label.partition("_")[0] for label in runs.parts}):
+        judged = [
+            with_expected(_with_rating(runs.read([f"{quarter}_{size}"]), ratings))
+            for size, with_expected in methods.items()
+            if f"{quarter}_{size}" in runs.parts
+        ]
+        updated = _after_quarter(reduce(DataFrame.unionByName, judged), ratings, quarter)
+        updated.write.parquet(f"{folder}/ratings/quarter_start={quarter}")
+        ratings = reader.parquet(f"{folder}/ratings/quarter_start={quarter}")
+
+    quarters = reader.parquet(f"{folder}/ratings") if runs.parts else ratings
     return quarters.where(F.col("race_count") > 0).select(
         HORSE, "quarter_start", "race_count", "rating_before", "rating_after"
     )
 
 
-def _contested_runs(starts: DataFrame, block_runners: int) -> DataFrame:
-    quarter = F.trunc("race_date", "quarter").alias("quarter")
-    finishers = starts.select(*START_KEY, "finish", quarter).dropna(subset="finish")
-    sized = with_peer_values(finishers, "race_id", finishers=F.count("*"))
-    runs = with_peer_values(sized.where("finishers >= 2"), HORSE, last_quarter=F.max("quarter"))
-    blocks = F.ceil(F.col("finishers") / block_runners)
-    return runs.withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64(HORSE), blocks)})
-
-
-class _QuarterRater:
-    """One quarter's step. The expressions are the same in every quarter and are built once."""
-
-    def __init__(self) -> None:
-        # A runner faces each block of its field in turn. Two blocks that face each other form a tile.
-        self._faced = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("faced")
-        self._tile = [F.least("block", "faced"), F.greatest("block", "faced")]
-        rating = F.coalesce("rating_after", F.lit(FIRST_RATING)).alias("rating")
-        runner = F.struct(HORSE, "finish", rating, "last_quarter", "block", "faced")
-        self._runners = F.collect_list(runner).alias("runners")
-        self._gains = F.inline(F.transform("runners", self._gain))
-        self._unchanged = [HORSE, "rating_after", "last_quarter", F.lit(0.0), F.lit(0)]
-        self._totals = [
-            F.sum("races").alias("race_count"),
-            F.max("rating").alias("rating_before"),
-            (F.max("rating") + F.sum("gain")).alias("rating_after"),
-            F.max("last_quarter").alias("last_quarter"),
-        ]
+def _with_rating(runs: DataFrame, ratings: DataFrame) -> DataFrame:
+    current = ratings.select(HORSE, F.col("rating_after").alias("rating"))
+    return runs.join(current, HORSE, "left").fillna({"rating": FIRST_RATING})
 
-    @staticmethod
-    def _gain(own: Column) -> Column:
-        def add_surprise(total: Column, rival: Column) -> Column:
-            score = (F.signum(rival["finish"] - own["finish"]) + 1) / 2
-            expected = 1 / (1 + F.pow(10.0, (rival["rating"] - own["rating"]) / TENFOLD_GAP))
-            return total + F.when(rival["block"] == own["faced"], score - expected).otherwise(0.0)
-
-        surprise = F.aggregate("runners", F.lit(0.0), add_surprise)
-        return F.struct(
-            *(own[name].alias(name) for name in (HORSE, "rating", "last_quarter")),
-            (surprise * RACE_WEIGHT / (F.col("finishers") - 1)).alias("gain"),
-            (own["block"] == own["faced"]).cast("int").alias("races"),
-        )
 
-    def __call__(self, runs: DataFrame, ratings: DataFrame | None, quarter: date) -> DataFrame:
-        """The ratings after the quarter, of the horses that ran in it or will run again."""
-        if ratings is None:
-            rated = runs.withColumn("rating_after", F.lit(FIRST_RATING))
-        else:
-            rated = runs.join(ratings.select(HORSE, "rating_after"), HORSE, "left")
-        tiles = rated.select("*", self._faced).groupBy("race_id", "finishers", *self._tile)
-        changes = tiles.agg(self._runners).select(self._gains)
-        if ratings is not None:
-            still_racing = ratings.where(F.col("last_quarter") > quarter)
-            changes = changes.union(still_racing.select(*self._unchanged))
-        return changes.groupBy(HORSE).agg(*self._totals)
+def _chance_against(rival_rating: Column) -> Column:
+    return 1 / (1 + F.pow(10.0, (rival_rating - F.col("rating")) / TENFOLD_GAP))
+
+
+def _expected_rival_by_rival(rated: DataFrame) -> DataFrame:
+    """Add ``expected``: the sum of a horse's chances against its whole field, itself included."""
+    field = F.collect_list("rating").over(Window.partitionBy("race_id"))
+    expected = F.aggregate(field, F.lit(0.0), lambda total, rival: total + _chance_against(rival))
+    return rated.withColumn("expected", expected)
+
+
+def _expected_band_by_band(rated: DataFrame) -> DataFrame:
+    """The same sum for a field of any size, in time proportional to that size.
+
+    With a chance ``p`` against the centre of a rating band, the chance against a rival whose
+    strength exceeds the centre's by a share ``e`` is ``p / (1 + (1 - p) * e)``. That is a geometric
+    series in ``e``, so all a band has to supply is the sum of each power of its members' ``e``.
+    """
+    centre = F.rint(F.col("rating") / _BAND_WIDTH) * _BAND_WIDTH
+    excess = F.pow(10.0, (F.col("rating") - centre) / TENFOLD_GAP) - 1
+    power_sums = (F.sum(F.pow("excess", power)) for power in reversed(range(_SERIES_TERMS)))
+    bands = (
+        rated.withColumns({"centre": centre, "excess": excess})
+        .groupBy("race_id", "centre")
+        .agg(F.array(*power_sums).alias("sums"))
+    )
+    fields = lookup_table(bands, ["race_id"], bands=F.collect_list(F.struct("centre", "sums")))
+
+    def add_band(total: Column, band: Column) -> Column:
+        chance = _chance_against(band["centre"])
+        series = F.aggregate(band["sums"], F.lit(0.0), lambda tail, term: term - (1 - chance) * tail)
+        return total + chance * series
+
+    expected = F.aggregate("bands", F.lit(0.0), add_band)
+    return rated.join(fields, "race_id").withColumn("expected", expected).drop("bands")
+
+
+def _after_quarter(judged: DataFrame, ratings: DataFrame, quarter: str) -> DataFrame:
+    """The ratings at the quarter's end, of the horses that ran in it or will run again."""
+    expected_score = (F.col("expected") - 0.5) / (F.col("finishers") - 1)
+    gain = RACE_WEIGHT * (F.col("score") - expected_score)
+    carried = ratings.where(F.col("last_quarter") > date.fromisoformat(quarter))
+    return (
+        judged.select(HORSE, "last_quarter", "rating", gain.alias("gain"))
+        .union(carried.select(HORSE, "last_quarter", "rating_after", F.lit(None)))
+        .groupBy(HORSE, "last_quarter")
+        .agg(
+            F.count("gain").alias("race_count"),
+            F.max("rating").alias("rating_before"),
+            (F.max("rating") + or_zero(F.sum("gain"))).alias("rating_after"),
+        )
+    )

@@ -8,14 +8,16 @@ tasks. Both ways give the same rows; the check only decides how the work is divi
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.storage.scratch import materialize
 
-# The session setting for how many rows make a key crowded. No real race or career comes near it.
+# A key is crowded when it would add a quarter to an average task, and has more rows than any real
+# race or career. This session setting replaces both tests with a fixed number of rows.
 CROWDED_ROWS_SETTING = "spark.formbook.crowdedKeyRows"
-DEFAULT_CROWDED_ROWS = 5_000
+_TASK_SHARE = 0.25
+_FEWEST_CROWDED_ROWS = 5_000
 
 # Keys are counted by hash bucket, so the check shuffles and returns a fixed number of counts at most.
 _BUCKETS = 2**16
@@ -28,17 +30,20 @@ def _bucket(key: str) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(_BUCKETS))
 
 
+def _crowded_rows(spark: SparkSession, total_rows: int) -> float:
+    configured = spark.conf.get(CROWDED_ROWS_SETTING, None)
+    task_rows = total_rows / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(configured) if configured else max(task_rows * _TASK_SHARE, _FEWEST_CROWDED_ROWS)
+
+
 def _measure(rows: DataFrame, keys: Sequence[str]) -> list[list[int]]:
-    """For each key column, the buckets that hold far more than an even share of the rows."""
-    limit = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
+    """For each key column, the buckets that hold a crowded key on top of an even share of rows."""
     buckets = rows.select(F.posexplode(F.array(*map(_bucket, keys))).alias("key", "bucket"))
-    large = buckets.groupBy("key", "bucket").count().where(F.col("count") > limit).collect()
-    crowded = []
-    for position in range(len(keys)):
-        sizes = {bucket: size for key, bucket, size in large if key == position}
-        even_share = sum(sizes.values()) // _BUCKETS
-        crowded.append(sorted(b for b, size in sizes.items() if size > limit + 2 * even_share))
-    return crowded
+    counts = buckets.groupBy("key", "bucket").count().toArrow().to_pandas()
+    total_rows = counts["count"].sum() // len(keys)
+    limit = _crowded_rows(rows.sparkSession, total_rows) + 2 * (total_rows // _BUCKETS)
+    crowded = counts[counts["count"] > limit]
+    return [sorted(crowded.bucket[crowded.key == position]) for position in range(len(keys))]
 
 
 def with_crowding_noted(rows: DataFrame, *keys: str) -> DataFrame:
@@ -63,8 +68,11 @@ def crowding_test(rows: DataFrame, key: str) -> Column | None:
 def route(
     rows: DataFrame, is_crowded: Column | None, ordinary: Transform, crowded: Transform
 ) -> DataFrame:
-    """Apply ``crowded`` to the rows that pass a :func:`crowding_test`, ``ordinary`` to the rest."""
+    """Apply ``crowded`` to the rows that pass a :func:`crowding_test`, ``ordinary`` to the rest.
+
+    ``crowded`` gets its rows as a stored table, which it may read more than once.
+    """
     if is_crowded is None:
         return ordinary(rows)
-    rows = materialize(rows)
-    return ordinary(rows.where(~is_crowded)).unionByName(crowded(rows.where(is_crowded)))
+    stored = materialize(rows.where(is_crowded).hint("rebalance"))
+    return ordinary(rows.where(~is_crowded)).unionByName(crowded(stored))

@@ -50,11 +50,11 @@ def _ascending(names: Sequence[str]) -> list[Column]:
 def _cut_into_pieces(
     rows: DataFrame, key: str, order: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
-    # The input split comes last in the range so that even identical rows can be parted. Range
-    # bounds are sampled, so the pieces are stored before anything reads them twice.
-    ranged = rows.withColumn("_piece", F.spark_partition_id()).repartitionByRange(
-        *_ascending([key, *order, "_piece"])
-    )
+    # A row number comes last in the range so that even identical rows can be parted; it is the same
+    # on a retry because the rows come straight from a stored table. Range bounds are sampled, so
+    # the pieces are stored too before anything reads them twice.
+    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+    ranged = numbered.repartitionByRange(*_ascending([key, *order, "_row"])).drop("_row")
     pieces = materialize(ranged.withColumn("_piece", F.spark_partition_id()))
 
     position = F.struct(*(part for name in order for part in (F.isnull(name), F.col(name))))

@@ -130,7 +130,7 @@ def result_odds(spark: SparkSession, data_dir: str) -> DataFrame:
 def results_with_races(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw columns of each result beside those of its race."""
     data = _data(spark, data_dir)
-    return starts.join_results_races(data.results, data.races)
+    return starts.join_results_races(data.results, data.races).drop("race_id")
 
 
 def starts_with_sires(spark: SparkSession, data_dir: str) -> DataFrame:

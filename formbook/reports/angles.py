@@ -3,8 +3,8 @@
 Every function takes clean starts.
 """
 
+from collections.abc import Sequence
 from datetime import date
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from formbook.features.cleaning import with_parentage
 from formbook.features.prerace import BET_COLUMNS, with_closing_rank
 from formbook.functions import returns
-from formbook.functions.columns import all_of, all_present, named
+from formbook.functions.columns import all_of, all_present, flag, named
 from formbook.functions.pace import performance
 from formbook.operators.groups import with_peer_values
 from formbook.operators.history import History, with_career_history
@@ -23,14 +23,9 @@ DAYS_PER_MONTH = 30
 LONGEST_REST_MONTHS = 6
 NOTABLE_WEIGHT_CHANGE = 10
 
-ANGLE_CONDITIONS = (
-    "sire_id",
-    JOCKEY,
-    "course_name",
-    "track_type",
-    "track_condition",
-    "distance_category",
-)
+_RUNNER_CONDITIONS = ("sire_id", JOCKEY)
+_RACE_CONDITIONS = ("course_name", "track_type", "track_condition", "distance_category")
+ANGLE_CONDITIONS = (*_RUNNER_CONDITIONS, *_RACE_CONDITIONS)
 
 
 def draw_bias(starts: DataFrame) -> DataFrame:
@@ -106,27 +101,24 @@ def roi_angle_search(
     So many combinations are tried that some pass by luck; ``later_roi`` shows which ones held up.
     A null condition is unused and matches any start.
     """
-    past = F.col("race_date") <= found_through
+    past = flag(F.col("race_date") <= found_through)
     totals = {
-        "past_count": F.count_if(past),
-        "past_tenths": F.sum(F.when(past, returns.win_tenths())),
-        "later_count": F.count_if(~past),
-        "later_tenths": F.sum(F.when(~past, returns.win_tenths())),
+        "past_count": past,
+        "past_tenths": past * returns.win_tenths(),
+        "later_count": 1 - past,
+        "later_tenths": (1 - past) * returns.win_tenths(),
     }
     runners = with_parentage(starts.where(F.col("odds").isNotNull()), pedigree)
-    cells = runners.groupBy(*ANGLE_CONDITIONS).agg(*named(totals))
-
-    shapes = [
-        list(shape)
-        for size in range(1, max_conditions + 1)
-        for shape in combinations(ANGLE_CONDITIONS, size)
-    ]
-    fixes_values = all_of((F.grouping(c) == 1) | F.col(c).isNotNull() for c in ANGLE_CONDITIONS)
-    angles = cells.groupingSets(shapes, *ANGLE_CONDITIONS).agg(
-        fixes_values.alias("fixes_values"), *(F.sum(name).alias(name) for name in totals)
-    )
+    bets = runners.select(*ANGLE_CONDITIONS, F.lit(0).alias("fixed"), *named(totals))
+    # Sire and jockey are settled first, which leaves each choice of them one row per kind of race.
+    # Most are too rare already, and no further condition can add starts.
+    by_runner = _fix_or_free(bets, _RUNNER_CONDITIONS, max_conditions, list(totals))
+    support = F.sum("past_count").over(Window.partitionBy(*_RUNNER_CONDITIONS))
+    frequent = by_runner.withColumn("support", support).where(F.col("support") >= min_races)
+    angles = _fix_or_free(frequent, _RACE_CONDITIONS, max_conditions, list(totals))
+
     past_roi = returns.roi("past_tenths", "past_count")
-    found = F.col("fixes_values") & (F.col("past_count") >= min_races)
+    found = (F.col("fixed") > 0) & (F.col("past_count") >= min_races)
     return angles.where(found & (past_roi >= returns.GOAL_ROI)).select(
         F.array_join(F.array(*ANGLE_CONDITIONS), "|", "").alias("angle_id"),
         *ANGLE_CONDITIONS,
@@ -135,3 +127,19 @@ def roi_angle_search(
         "later_count",
         returns.roi("later_tenths", "later_count").alias("later_roi"),
     )
+
+
+def _fix_or_free(
+    angles: DataFrame, conditions: Sequence[str], max_fixed: int, totals: Sequence[str]
+) -> DataFrame:
+    """Totals for every allowed choice of which ``conditions`` keep their value or become null."""
+    keeps = {name: F.getbit("choice", F.lit(bit)) == 1 for bit, name in enumerate(conditions)}
+    have_values = all_of(~kept | F.col(name).isNotNull() for name, kept in keeps.items())
+    return (
+        angles.withColumn("choice", F.explode(F.lit(list(range(2 ** len(conditions))))))
+        .withColumn("fixed", F.col("fixed") + F.bit_count("choice"))
+        .where((F.col("fixed") <= max_fixed) & have_values)
+        .withColumns({name: F.when(kept, F.col(name)) for name, kept in keeps.items()})
+        .groupBy(*ANGLE_CONDITIONS, "fixed")
+        .agg(*(F.sum(name).alias(name) for name in totals))
+    )

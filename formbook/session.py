@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The feature jobs generate more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM doesn't compile longer methods, so a wider stage is better off split into several.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -6,23 +6,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.dataset import RacingData
-from formbook.features.changes import latest_message
+from formbook.features.changes import message
 from formbook.features.starts import labelled_races, result_numbers
 from formbook.functions import keys, pace, returns
 from formbook.functions.columns import named
 from formbook.functions.parsing import from_tenths
 from formbook.schemas import DELETE, HORSE, JOCKEY, START_KEY, YEAR
-from formbook.streaming.job import LiveJob
+from formbook.streaming.job import LiveJob, once_each
 from formbook.streaming.sinks import BatchTable, KeyedTable
 
 
-def _latest_per_start(updates: DataFrame, *values: str, **more: Column) -> DataFrame:
+def _typed(updates: DataFrame, *values: str) -> DataFrame:
+    typed = updates.withColumns({"race_id": keys.race_id(), **result_numbers()})
+    return typed.select(*START_KEY, message(*values).alias("message"), "update_id")
+
+
+def _latest_per_start(messages: DataFrame, **more: Column) -> DataFrame:
     """In update mode, the latest message of every start that a batch has a message for.
 
     A delete stays in the state, which is what keeps an older message from reviving its start.
     """
-    typed = updates.withColumns({"race_id": keys.race_id(), **result_numbers()})
-    latest = typed.groupBy(*START_KEY).agg(latest_message(*values).alias("latest"), *named(more))
+    latest = messages.groupBy(*START_KEY).agg(F.max("message").alias("latest"), *named(more))
     return latest.select(*START_KEY, "latest.*", *more)
 
 
@@ -46,8 +50,8 @@ class CurrentResults(_ChangeFeedJob):
     _VALUES = (JOCKEY, "finish", "odds", "popularity")
 
     def changes(self, updates: DataFrame) -> DataFrame:
-        delivered_once = updates.dropDuplicates(["update_id"])
-        return _latest_per_start(delivered_once, *self._VALUES, version_count=F.count("*"))
+        messages = once_each(_typed(updates, *self._VALUES), "update_id")
+        return _latest_per_start(messages, version_count=F.count("*"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._starts.upsert(batch, batch_id, stands=_not_deleted())
@@ -78,7 +82,7 @@ class JockeyRoi(_ChangeFeedJob):
         return rides.groupBy(YEAR, JOCKEY).agg(*named(signed))
 
     def changes(self, updates: DataFrame) -> DataFrame:
-        return _latest_per_start(updates, YEAR, JOCKEY, "finish", "odds")
+        return _latest_per_start(_typed(updates, YEAR, JOCKEY, "finish", "odds"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         is_ride = _not_deleted() & keys.is_known(JOCKEY) & (F.col("odds") > 0)
@@ -116,7 +120,7 @@ class RacePace(_ChangeFeedJob):
         return labelled_races(races).select("race_id", "field_size")
 
     def changes(self, updates: DataFrame) -> DataFrame:
-        return _latest_per_start(updates, "finish", "corner1")
+        return _latest_per_start(_typed(updates, "finish", "corner1"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._starts.upsert(batch, batch_id, stands=_not_deleted() & (F.col("finish") >= 1))

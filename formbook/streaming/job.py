@@ -5,15 +5,27 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from formbook.sources.parquet import FILES_PER_BATCH, stream_table
 from formbook.storage.scratch import briefly_materialized, scratch_folder
 
+_LANES = 256
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def once_each(stream: DataFrame, *keys: str) -> DataFrame:
+    """The first row of each key, however much later its copies arrive.
+
+    Streaming deduplication has no map-side step, so a flood of copies would all meet in one task.
+    Deduplicating within lanes of input splits first lets one copy per lane through at most.
+    """
+    in_lanes = stream.withColumn("_lane", F.spark_partition_id() % _LANES)
+    return in_lanes.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(list(keys))
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Have queries that start inside keep their state in RocksDB, unless the session says otherwise.

@@ -10,7 +10,7 @@ from formbook.functions.keys import race_id, race_year_label
 from formbook.functions.parsing import from_tenths, positive_number
 from formbook.operators.intervals import with_events_before
 from formbook.schemas import DELETE, HORSE, RACE_KEY, SCHEMAS, START_KEY
-from formbook.streaming.job import LiveJob
+from formbook.streaming.job import LiveJob, once_each
 from formbook.streaming.sinks import BatchTable, KeyedTable
 
 PERIOD = "5 minutes"
@@ -63,7 +63,7 @@ class OddsWindows(LiveJob):
         delay = F.unix_micros("received_at") - F.unix_micros("quoted_at")
         is_late = delay > MAX_DELAY // timedelta(microseconds=1)
         reason = F.when(_odds().isNull(), "unreadable").when(is_late, "late")
-        return ticks.dropDuplicates(["tick_id"]).withColumns({"odds": _odds(), "reason": reason})
+        return once_each(ticks, "tick_id").withColumns({"odds": _odds(), "reason": reason})
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         rejected = batch.where(F.col("reason").isNotNull())
@@ -117,7 +117,7 @@ class OddsDrift(LiveJob):
         )
         quotes = ticks.withColumns(typed).select(*_KEYED_RUNNER, "odds", "tick_id", "quoted_at")
         feed = finishes.unionByName(quotes.dropna(subset="odds"), allowMissingColumns=True)
-        return feed.dropDuplicates(["update_id", "tick_id"])
+        return once_each(feed, "update_id", "tick_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._feed.add(batch, batch_id)

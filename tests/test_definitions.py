@@ -40,7 +40,7 @@ SENSITIVE_TO_CROWDING = [
     "expected_race_pace",
     "rival_record_before_race",
     "start_feature_table",
-    "draw_bias",
+    "market_place_chances",
 ]
 
 

@@ -45,9 +45,12 @@ def test_no_python_cross_join_or_forced_broadcast(spark, small_dir, as_at_scale,
     assert not re.search("Python|Cartesian|Broadcast", plan_of(query(spark, small_dir)))
 
 
-def test_pace_rows_are_linked_and_sorted_by_one_shuffle(spark, small_dir, as_at_scale):
+def test_pace_rows_are_shuffled_once_by_race_and_once_by_horse(spark, small_dir, as_at_scale):
     plan = plan_of(features.pace_disadvantage(spark, small_dir))
-    assert re.findall(r"Exchange (\w+)\(ketto_toroku_bango", plan) == ["rangepartitioning"]
+    assert re.findall(r"Exchange (\w+)\((\w+)", plan) == [
+        ("rangepartitioning", "ketto_toroku_bango"),
+        *[("hashpartitioning", "race_id")] * 2,
+    ]
 
 
 def test_cleaning_shares_its_shuffle_with_windows_over_a_race(spark, small_dir, as_at_scale):

@@ -33,8 +33,8 @@ def quarter_start(field):
     return date(day.year, day.month - (day.month - 1) % 3, 1)
 
 
-@pytest.mark.parametrize("block_runners", [256, 4], ids=["whole fields", "fields in blocks"])
-def test_horse_ratings(spark, odd_dir, fields, block_runners):
+@pytest.mark.parametrize("ordinary_field", [64, 7], ids=["rival by rival", "some by bands"])
+def test_horse_ratings(spark, odd_dir, fields, ordinary_field):
     rating, expected = defaultdict(lambda: 1500.0), {}
     for quarter, races in groupby(fields, quarter_start):
         gains = defaultdict(list)
@@ -51,7 +51,7 @@ def test_horse_ratings(spark, odd_dir, fields, block_runners):
             before, rating[horse] = rating[horse], rating[horse] + sum(gained)
             expected[horse, quarter] = pytest.approx((len(gained), before, rating[horse]), rel=1e-12)
 
-    rated = horse_ratings(RacingData(spark, odd_dir).clean_starts, block_runners).collect()
+    rated = horse_ratings(RacingData(spark, odd_dir).clean_starts, ordinary_field).collect()
     assert len(rated) == len(expected)
     assert {row[:2]: row[2:] for row in rated} == expected
 
