@@ -47,7 +47,8 @@ def value_bet_backtest(
 ) -> DataFrame:
     """Per year and threshold, the return of backing runners whose expected return reaches it.
 
-    ``candidates`` are held-out runners with ``race_date``, ``odds``, ``won`` and ``win_probability``.
+    ``candidates`` are held-out runners with ``race_date``, ``odds``, ``won`` and
+    ``win_probability``.
     """
     tried = candidates.withColumn("threshold", F.explode(F.lit(list(thresholds))))
     backed = returns.expected_return() >= F.col("threshold")

@@ -1,9 +1,9 @@
 """A staking strategy: which tickets to buy with a model's chances, and for how much.
 
 In each race the horses that the model likes most against the market are combined into tickets of
-every bet type. Only win odds are known before a race, so any other ticket's payout is estimated from
-the market's chance of it and from what that pool paid back in the training years. Tickets that are
-expected to reach the return goal are bought with a fractional Kelly stake.
+every bet type. Only win odds are known before a race, so any other ticket's payout is estimated
+from the market's chance of it and from what that pool paid back in the training years. Tickets that
+are expected to reach the return goal are bought with a fractional Kelly stake.
 """
 
 from dataclasses import dataclass

@@ -1,7 +1,7 @@
 """The command line: ``python -m formbook <command> ...`` runs any job, stream or named query.
 
-A command is a library function that takes a session first. Its other parameters become the command's
-arguments, so the two can't drift apart.
+A command is a library function that takes a session first. Its other parameters become the
+command's arguments, so the two can't drift apart.
 """
 
 import argparse

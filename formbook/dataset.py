@@ -5,6 +5,7 @@ from functools import cache, cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook.features.cleaning import clean_starts
+from formbook.features.starts import typed_starts, typed_starts_for_windows
 from formbook.features.table import start_feature_table
 from formbook.periods import YearRange
 from formbook.sources.extracts import Extracts
@@ -12,12 +13,22 @@ from formbook.sources.parquet import read_table
 
 
 class RacingData(Extracts):
-    """A data folder's extracts, of all years unless a range is given, and the tables built on them."""
+    """A data folder's extracts and the tables built on them; all years unless a range is given."""
 
     def __init__(self, spark: SparkSession, data_dir: str, years: YearRange | None = None):
         open_once = cache(partial(read_table, spark, data_dir))
         super().__init__(lambda name, _: open_once(name), years)
 
+    @cached_property
+    def starts(self) -> DataFrame:
+        """Results joined to their races, typed and labelled, with repeats left in."""
+        return typed_starts(self.races, self.results)
+
+    @cached_property
+    def starts_for_windows(self) -> DataFrame:
+        """The same starts, checked for crowded races and horses."""
+        return typed_starts_for_windows(self.races, self.results)
+
     @cached_property
     def clean_starts(self) -> DataFrame:
         """One typed row per race and known horse."""

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.features.starts import typed_starts
 from formbook.functions.columns import named
 from formbook.functions.keys import race_id
 from formbook.functions.labels import on_firm_ground, on_wet_ground
@@ -41,10 +40,9 @@ def wet_aptitude() -> Column:
     return percent("wet_top3", "wet_count") - percent("firm_top3", "firm_count")
 
 
-def wet_track_aptitude(races: DataFrame, results: DataFrame) -> DataFrame:
+def wet_track_aptitude(starts: DataFrame) -> DataFrame:
     """Each horse's top-three rates on firm and wet ground; ``aptitude`` above 0 likes the wet."""
-    starts = typed_starts(races, results).where(F.col(HORSE).isNotNull())
-    totals = starts.groupBy(HORSE).agg(*named(ground_totals()))
+    totals = starts.where(F.col(HORSE).isNotNull()).groupBy(HORSE).agg(*named(ground_totals()))
     return totals.select(
         HORSE,
         "firm_count",

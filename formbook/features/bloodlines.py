@@ -15,7 +15,7 @@ _SIDES = ("sire", "dam")
 
 
 def sire_line_roi(starts: DataFrame, pedigree: DataFrame) -> DataFrame:
-    """The size, depth and win-bet return of each stallion's whole male line, without his own runs."""
+    """The size, depth and return of each stallion's whole male line, without his own runs."""
     totals = returns.bet_totals()
     careers = starts.groupBy(HORSE).agg(*named(totals))
     horses = parentage(pedigree).join(careers, HORSE, "left")

@@ -13,7 +13,12 @@ from formbook.features.prerace import (
     SIRE_RECORD,
     BetRecord,
 )
-from formbook.features.returns import MIN_HORSE_STARTS, MIN_JOCKEY_RIDES, MIN_SIRE_STARTS
+from formbook.features.returns import (
+    MIN_HORSE_STARTS,
+    MIN_JOCKEY_RIDES,
+    MIN_SIRE_STARTS,
+    MIN_TRAINER_STARTS,
+)
 from formbook.functions import returns
 from formbook.functions.columns import named
 from formbook.operators.groups import with_peer_values
@@ -23,7 +28,7 @@ from formbook.storage.scratch import materialize
 
 CAREER = BetRecord("lifetime", (HORSE,), MIN_HORSE_STARTS)
 JOCKEY_OVERALL = BetRecord("jockey_overall", (JOCKEY,), MIN_JOCKEY_RIDES)
-TRAINER_OVERALL = BetRecord("trainer", (TRAINER,), MIN_JOCKEY_RIDES)
+TRAINER_OVERALL = BetRecord("trainer", (TRAINER,), MIN_TRAINER_STARTS)
 
 # Records that each give the two features <name>_roi and <name>_win_rate.
 PLAIN_RECORDS = (

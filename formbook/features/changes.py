@@ -28,7 +28,7 @@ def latest_messages(updates: DataFrame) -> DataFrame:
 
 
 def overlay_messages(results: DataFrame, latest: DataFrame) -> DataFrame:
-    """The results with each of :func:`latest_messages` in place of its start's rows, deletes too."""
+    """The results with :func:`latest_messages`, deletes too, in place of their starts' rows."""
     untouched = results.join(latest.select(RAW_START_KEY), RAW_START_KEY, "left_anti")
     return untouched.unionByName(latest, allowMissingColumns=True)
 

@@ -111,7 +111,7 @@ def clean_starts(races: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def rejected_results(races: DataFrame, results: DataFrame) -> DataFrame:
-    """The result rows that make no clean start, unchanged, with the first ``reason`` that applies."""
+    """The result rows that make no clean start, unchanged, each with its first ``reason``."""
     held = clean_races(races).select(F.col("race_id").alias("held_race"))
     reason = (
         F.when(~_has_sound_key(), "bad_key")

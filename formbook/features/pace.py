@@ -2,14 +2,14 @@
 
 A horse beaten because the race was run against its style is often underrated next time. A start's
 own style, pace and advantage use its result; only the ``prev_*`` columns are known beforehand.
-History is limited to the rows passed in, so a horse's first start in a year range has no previous.
+The input is typed starts, and history is limited to them: a horse's first start in a year range has
+no previous one.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.features.returns import WinOddsScope, bet_stats, in_odds_scope, roi_measures
-from formbook.features.starts import typed_starts, typed_starts_for_windows
 from formbook.functions import pace, returns
 from formbook.operators.groups import with_peer_values
 from formbook.operators.sequences import with_previous_row
@@ -31,11 +31,11 @@ OUTCOME_COLUMNS = ("finish", "odds", "popularity")
 CAREER_ORDER = ("race_date", "race_id", "finish", "running_style", "bamei", "odds", "popularity")
 
 
-def race_pace_profile(races: DataFrame, results: DataFrame) -> DataFrame:
+def race_pace_profile(starts: DataFrame) -> DataFrame:
     """Per race, how many front-runners and closers it had, how they fared, and its pace."""
-    starts = typed_starts(races, results).withColumn("running_style", pace.running_style())
+    styled = starts.withColumn("running_style", pace.running_style())
     closed = F.col("running_style") == pace.CLOSER
-    profile = starts.groupBy("race_id").agg(
+    profile = styled.groupBy("race_id").agg(
         F.min("race_date").alias("race_date"),
         F.min("field_size").alias("field_size"),
         F.count_if(pace.ran_in_front()).alias("lead_horse_count"),
@@ -46,10 +46,10 @@ def race_pace_profile(races: DataFrame, results: DataFrame) -> DataFrame:
     return profile.withColumn("pace_type", pace.pace_type("lead_horse_avg_rank", "field_size"))
 
 
-def paced_starts(races: DataFrame, results: DataFrame) -> DataFrame:
+def paced_starts(starts: DataFrame) -> DataFrame:
     """Every start with its running style, its race's pace, that pace's effect and its outcome."""
     fields = with_peer_values(
-        typed_starts_for_windows(races, results),
+        starts,
         "race_id",
         leader_finish=F.avg(pace.leader_finish()),
         smallest_field=F.min("field_size"),
@@ -75,8 +75,7 @@ def with_previous_start(paced: DataFrame, sort: bool = False) -> DataFrame:
 
 
 def pace_disadvantage(
-    races: DataFrame,
-    results: DataFrame,
+    starts: DataFrame,
     with_outcomes: bool = False,
     require_previous: bool = False,
     sort: bool = True,
@@ -84,11 +83,12 @@ def pace_disadvantage(
     """One row per start: how this race was run for the horse, and how its previous one was.
 
     Args:
-        with_outcomes: Also return finish, odds and popularity, as :func:`pace_pattern_scores` needs.
+        with_outcomes: Also return finish, odds and popularity, as :func:`pace_pattern_scores`
+            needs.
         require_previous: Leave out starts that have no previous start.
         sort: Order the rows by horse and date. Turn it off when they are only aggregated.
     """
-    rows = with_previous_start(paced_starts(races, results), sort)
+    rows = with_previous_start(paced_starts(starts), sort)
     if require_previous:
         rows = rows.where(F.col("prev_pace_advantage").isNotNull())
     return rows.select(*PACE_COLUMNS, *(OUTCOME_COLUMNS if with_outcomes else ()))

@@ -1,6 +1,7 @@
 """Features as they stood before each race day, safe for backtests and models.
 
-Every function takes clean starts. No outcome of a start's own day or a later one can change its row.
+Every function takes clean starts. No outcome of a start's own day or a later one can change its
+row.
 """
 
 from collections.abc import Sequence

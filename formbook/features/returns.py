@@ -1,4 +1,4 @@
-"""Win-bet return by sire, jockey and horse.
+"""Win-bet return by sire, jockey, trainer and horse, from typed starts.
 
 These tables summarize every race they are given, so they describe the past. As inputs to a model
 they would leak outcomes; :mod:`formbook.features.prerace` has the versions that don't.
@@ -10,22 +10,25 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.features.starts import join_pedigree, typed_starts
+from formbook.features.starts import join_pedigree
 from formbook.functions import returns
 from formbook.functions.columns import all_present, named, or_zero
 from formbook.functions.labels import ALL
 from formbook.functions.parsing import from_tenths
-from formbook.schemas import HORSE, JOCKEY, JOCKEY_NAME
+from formbook.schemas import HORSE, JOCKEY, JOCKEY_NAME, TRAINER, TRAINER_NAME
 
 COURSE_CONDITIONS = ("course_name", "track_type", "distance_category")
 GROUND_CONDITIONS = ("track_type", "track_condition")
 SIRE_GROUP = ("sire_id", "sire_name", *GROUND_CONDITIONS)
+BROODMARE_SIRE_GROUP = ("broodmare_sire_id", "broodmare_sire_name", *GROUND_CONDITIONS)
 JOCKEY_GROUP = (JOCKEY, JOCKEY_NAME, *COURSE_CONDITIONS)
+TRAINER_GROUP = (TRAINER, TRAINER_NAME, *COURSE_CONDITIONS)
 HORSE_GROUP = (HORSE, "bamei", *COURSE_CONDITIONS)
 
 # The fewest starts on which a return is reported.
 MIN_SIRE_STARTS = 20
 MIN_JOCKEY_RIDES = 10
+MIN_TRAINER_STARTS = 10
 MIN_HORSE_STARTS = 3
 
 WinOddsScope = Literal["group", "global"]
@@ -92,65 +95,69 @@ def in_odds_scope(stats: DataFrame, starts: DataFrame, scope: WinOddsScope) -> D
     return stats.withColumn("win_tenths", all_winners.scalar())
 
 
-def sire_stats(starts: DataFrame, pedigree: DataFrame) -> DataFrame:
-    """:func:`bet_stats` per sire, surface and going.
+def sire_stats(starts: DataFrame, pedigree: DataFrame, relative: str = "sire") -> DataFrame:
+    """:func:`bet_stats` per sire, or other relative, by surface and going.
 
     Starts are totalled per horse before they meet the pedigree, so the join moves a few rows per
     horse however often one ID occurs.
     """
     per_horse = bet_stats(starts, [HORSE, *GROUND_CONDITIONS])
-    return add_up_bet_stats(join_pedigree(per_horse, pedigree), SIRE_GROUP)
+    group = (f"{relative}_id", f"{relative}_name", *GROUND_CONDITIONS)
+    return add_up_bet_stats(join_pedigree(per_horse, pedigree, relative), group)
 
 
 def sire_track_roi(
-    races: DataFrame,
-    results: DataFrame,
+    starts: DataFrame,
     pedigree: DataFrame,
     min_races: int = MIN_SIRE_STARTS,
     win_odds_scope: WinOddsScope = "group",
 ) -> DataFrame:
     """The return of each sire's offspring by surface and going, best first."""
-    starts = typed_starts(races, results)
     sired = join_pedigree(starts, pedigree)
     stats = in_odds_scope(sire_stats(starts, pedigree), sired, win_odds_scope)
     return best_return_first(return_table(stats, SIRE_GROUP, min_races), SIRE_GROUP)
 
 
+def broodmare_sire_track_roi(
+    starts: DataFrame, pedigree: DataFrame, min_races: int = MIN_SIRE_STARTS
+) -> DataFrame:
+    """The return of horses out of each stallion's daughters by surface and going, best first."""
+    stats = sire_stats(starts, pedigree, "broodmare_sire")
+    table = return_table(stats, BROODMARE_SIRE_GROUP, min_races)
+    return best_return_first(table, BROODMARE_SIRE_GROUP)
+
+
 def jockey_course_odds(
-    races: DataFrame,
-    results: DataFrame,
-    min_rides: int = MIN_JOCKEY_RIDES,
-    win_odds_scope: WinOddsScope = "group",
+    starts: DataFrame, min_rides: int = MIN_JOCKEY_RIDES, win_odds_scope: WinOddsScope = "group"
 ) -> DataFrame:
     """Each jockey's return and mean winning odds by course, surface and distance, best first."""
-    starts = typed_starts(races, results)
     stats = in_odds_scope(bet_stats(starts, JOCKEY_GROUP), starts, win_odds_scope)
     table = return_table(stats, JOCKEY_GROUP, min_rides)
     return best_return_first(table.withColumnRenamed("race_count", "ride_count"), JOCKEY_GROUP)
 
 
+def trainer_course_roi(starts: DataFrame, min_races: int = MIN_TRAINER_STARTS) -> DataFrame:
+    """Each trainer's return by course, surface and distance, best first."""
+    table = return_table(bet_stats(starts, TRAINER_GROUP), TRAINER_GROUP, min_races)
+    return best_return_first(table, TRAINER_GROUP)
+
+
 def horse_course_roi(
-    races: DataFrame,
-    results: DataFrame,
-    min_races: int = MIN_HORSE_STARTS,
-    win_odds_scope: WinOddsScope = "group",
+    starts: DataFrame, min_races: int = MIN_HORSE_STARTS, win_odds_scope: WinOddsScope = "group"
 ) -> DataFrame:
     """Each horse's return by course, surface and distance with its repeater grade, best first."""
-    starts = typed_starts(races, results)
     stats = in_odds_scope(bet_stats(starts, HORSE_GROUP), starts, win_odds_scope)
     table = return_table(stats, HORSE_GROUP, min_races)
     graded = table.withColumn("repeater_level", returns.repeater_level())
     return best_return_first(graded, HORSE_GROUP)
 
 
-def horse_popularity_gap(
-    races: DataFrame, results: DataFrame, min_races: int = MIN_HORSE_STARTS
-) -> DataFrame:
+def horse_popularity_gap(starts: DataFrame, min_races: int = MIN_HORSE_STARTS) -> DataFrame:
     """By how many places each horse outruns its betting rank on a course, beside its return."""
     ranked = (F.col("finish") >= 1) & (F.col("popularity") >= 1)
     gap = F.when(ranked, F.col("popularity").cast("long") - F.col("finish"))
     stats = bet_stats(
-        typed_starts(races, results),
+        starts,
         HORSE_GROUP,
         ranked_count=F.count(gap),
         avg_gap=F.avg(gap),
@@ -166,11 +173,8 @@ def horse_popularity_gap(
     )
 
 
-def legacy_jockey_comparison(
-    races: DataFrame, results: DataFrame, min_rides: int = MIN_JOCKEY_RIDES
-) -> DataFrame:
+def legacy_jockey_comparison(starts: DataFrame, min_rides: int = MIN_JOCKEY_RIDES) -> DataFrame:
     """The jockey table in the legacy global scope, with the true return as ``group_roi``."""
-    starts = typed_starts(races, results)
     stats = with_min_support(bet_stats(starts, JOCKEY_GROUP), min_rides)
     legacy = in_odds_scope(stats.withColumn("group_roi", returns.roi()), starts, "global")
     return legacy.withColumns(roi_measures()).select(
@@ -184,14 +188,14 @@ def legacy_jockey_comparison(
     )
 
 
-def jockey_roi_rollup(races: DataFrame, results: DataFrame) -> DataFrame:
+def jockey_roi_rollup(starts: DataFrame) -> DataFrame:
     """Jockey return from the grand total (``detail_level`` 0) down to course, surface and distance.
 
     A coarser level stands in where the finest group has too few rides to trust.
     """
     keys = (JOCKEY, *COURSE_CONDITIONS)
     levels = (
-        bet_stats(typed_starts(races, results), keys)
+        bet_stats(starts, keys)
         .rollup(*keys)
         .agg(
             (len(keys) - F.bit_count(F.grouping_id())).alias("detail_level"),

@@ -10,7 +10,8 @@ from formbook.operators.history import History, with_history
 from formbook.schemas import HORSE, START_KEY
 from formbook.storage.scratch import materialize_measuring
 
-# More than any real field. It only chooses how a race's rivals are found, never which of them count.
+# More than any real field. It only chooses how a race's rivals are found, never which of them
+# count.
 ORDINARY_FIELD = 40
 
 
@@ -72,7 +73,7 @@ def rival_record_before_race(starts: DataFrame, ordinary_field: int = ORDINARY_F
 
 def _encounters(runs: DataFrame, shared: list[str]) -> DataFrame:
     """Two horses of one race, the smaller ID first, with the places by which it beat the other."""
-    rivals = runs.select(*shared, F.col(HORSE).alias("rival"), F.col("finish").alias("rival_finish"))
+    rivals = runs.select(*shared, HORSE, "finish").toDF(*shared, "rival", "rival_finish")
     margin = (F.col("rival_finish") - F.col("finish")).alias("margin")
     met = runs.join(rivals, shared).where(F.col(HORSE) < F.col("rival"))
     return met.select("race_id", "race_date", HORSE, "rival", margin)

@@ -23,12 +23,14 @@ from formbook.schemas import (
     MONTH_DAY,
     RACE_KEY,
     START_KEY,
+    TRAINER,
+    TRAINER_NAME,
     YEAR,
     require_columns,
 )
 
 RACE_INPUTS = (*RACE_KEY, "kyori", "track_code", "baba_jotai", "shusso_tosu")
-_RUNNER_TEXT = (*RACE_KEY, HORSE, "bamei", JOCKEY, JOCKEY_NAME)
+_RUNNER_TEXT = (*RACE_KEY, HORSE, "bamei", JOCKEY, JOCKEY_NAME, TRAINER, TRAINER_NAME)
 _RUNNER_NUMBERS = (
     "kakutei_chakujun",
     "tansho_odds",
@@ -80,8 +82,9 @@ def typed_results(results: DataFrame) -> DataFrame:
 def join_results_races(results: DataFrame, races: DataFrame) -> DataFrame:
     """Every pairing of a result and a race row with the same key. A null matches nothing.
 
-    Two keys are equal if their IDs are and their parts are equally long. Testing the lengths outside
-    the join key leaves the rows partitioned by ``race_id``, so work per race needs no new shuffle.
+    Two keys are equal if their IDs are and their parts are equally long. Testing the lengths
+    outside the join key leaves the rows partitioned by ``race_id``, so work per race needs no new
+    shuffle.
     """
     results, races = _identified(results), _identified(races)
     lengths = {f"{name}_length": F.length(name) for name in RACE_KEY[:-1]}
@@ -96,7 +99,7 @@ def typed_starts(races: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def typed_starts_for_windows(races: DataFrame, results: DataFrame) -> DataFrame:
-    """:func:`typed_starts` with crowded races and horses noted.
+    """:func:`typed_starts` with crowded races and horses noted, for the pace features.
 
     The results alone show which those are, unless a much-repeated race row multiplies its starts.
     """
@@ -106,9 +109,9 @@ def typed_starts_for_windows(races: DataFrame, results: DataFrame) -> DataFrame:
     return with_crowding_noted(join_results_races(results, races), *START_KEY)
 
 
-def join_pedigree(rows: DataFrame, pedigree: DataFrame) -> DataFrame:
-    """Add ``sire_id`` and ``sire_name`` once per pedigree row of the horse; nulls without one."""
-    columns = (HORSE, "sire_id", "sire_name")
+def join_pedigree(rows: DataFrame, pedigree: DataFrame, relative: str = "sire") -> DataFrame:
+    """Add the relative's ID and name, once per pedigree row of the horse; nulls without one."""
+    columns = (HORSE, f"{relative}_id", f"{relative}_name")
     require_columns(pedigree, columns, "pedigree")
     return rows.join(pedigree.select(*columns), HORSE, "left")
 
@@ -123,9 +126,9 @@ def pedigree_for_runners(pedigree: DataFrame, starts: DataFrame) -> DataFrame:
     return pedigree.join(distinct_horses(starts), HORSE, "left_semi")
 
 
-def race_starts(races: DataFrame, results: DataFrame, pedigree: DataFrame) -> DataFrame:
+def race_starts(starts: DataFrame, pedigree: DataFrame) -> DataFrame:
     """Starts for ad-hoc analysis: IDs, sire, race conditions, outcome and outcome flags."""
-    return join_pedigree(typed_starts(races, results), pedigree).select(
+    return join_pedigree(starts, pedigree).select(
         keys.horse_race_id().alias("horse_race_id"),
         "race_id",
         "race_date",

@@ -82,8 +82,8 @@ def start_feature_table(
 ) -> DataFrame:
     """One row per clean start, holding only what was known before the race.
 
-    Missing features are null. ``keep`` appends columns of the starts, such as the finish as the label
-    for a model or backtest.
+    Missing features are null. ``keep`` appends columns of the starts, such as the finish as the
+    label for a model or backtest.
     """
     careers = with_parentage(with_career_features(starts), pedigree)
     record_inputs = (*SIRE_RECORD.keys, *JOCKEY_RECORD.keys, "finish", "popularity")

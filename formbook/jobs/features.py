@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from formbook.dataset import RacingData
 from formbook.features import aptitude, catalog, cleaning, pace, returns, table
+from formbook.features.starts import typed_starts_for_windows
 from formbook.functions.keys import race_year_label, year_label
 from formbook.functions.parsing import from_tenths, to_tenths
 from formbook.jobs.ingest import StoredExtracts
 from formbook.periods import DEFAULT_YEARS, YearRange
 from formbook.reports import estimates
 from formbook.session import side_by_side
-from formbook.storage.scratch import scratch_folder
+from formbook.storage.scratch import materialize, scratch_folder
 from formbook.storage.tables import StoredTable, publish
 
 
@@ -36,32 +37,27 @@ def generate_features(
     """
     output_dir = output_dir or scratch_folder(spark)
     data = (StoredExtracts if from_extracts else RacingData)(spark, data_dir, years)
-    builders = _feature_builders(data.races, data.results, data.pedigree)
-    built_from = {"data_dir": str(data_dir), "years": str(years)}
-
-    def build(name: str) -> DataFrame:
-        stored = StoredTable(spark, f"{output_dir}/{name}")
-        if rebuild or stored.notes != built_from:
-            stored.replace(builders[name](), **built_from)
-        return _table_totals(name, stored.read())
-
-    return reduce(DataFrame.union, side_by_side(spark, build, builders))
-
-
-def _feature_builders(
-    races: DataFrame, results: DataFrame, pedigree: DataFrame
-) -> dict[str, Callable[[], DataFrame]]:
-    return {
-        "sire_track_roi": lambda: returns.sire_track_roi(races, results, pedigree),
-        "jockey_course_odds": lambda: returns.jockey_course_odds(races, results),
-        "horse_course_roi": lambda: returns.horse_course_roi(races, results),
-        "pace_disadvantage": lambda: pace.pace_disadvantage(races, results),
-        "pace_pattern_scores": lambda: pace.pace_pattern_scores(
-            pace.pace_disadvantage(races, results, with_outcomes=True, sort=False)
+    races, results, pedigree = data.races, data.results, data.pedigree
+    builders: dict[str, Callable[[DataFrame], DataFrame]] = {
+        "sire_track_roi": lambda starts: returns.sire_track_roi(starts, pedigree),
+        "jockey_course_odds": returns.jockey_course_odds,
+        "horse_course_roi": returns.horse_course_roi,
+        "pace_disadvantage": pace.pace_disadvantage,
+        "pace_pattern_scores": lambda starts: pace.pace_pattern_scores(
+            pace.pace_disadvantage(starts, with_outcomes=True, sort=False)
         ),
-        "closing_time_rank": lambda: aptitude.closing_time_rank(results),
-        "wet_track_aptitude": lambda: aptitude.wet_track_aptitude(races, results),
+        "closing_time_rank": lambda _: aptitude.closing_time_rank(results),
+        "wet_track_aptitude": aptitude.wet_track_aptitude,
     }
+    tables = {name: StoredTable(spark, f"{output_dir}/{name}") for name in builders}
+    built_from = {"data_dir": str(data_dir), "years": str(years)}
+    pending = [name for name in tables if rebuild or tables[name].notes != built_from]
+    if pending:
+        shared = materialize(typed_starts_for_windows(races, results))
+        side_by_side(
+            spark, lambda name: tables[name].replace(builders[name](shared), **built_from), pending
+        )
+    return reduce(DataFrame.union, (_table_totals(name, tables[name].read()) for name in tables))
 
 
 def _table_totals(name: str, rows: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Jobs that train, store, test and apply models.
 
-Jobs that share an ``output_dir`` share the win model in it. Without one, a job writes to a scratch
-folder that lasts as long as the application.
+Jobs that share an ``output_dir`` share the win model in it: those that only apply the model train
+one, up to ``train_through``, just if none is stored. Without an ``output_dir``, a job writes to a
+scratch folder that lasts as long as the application.
 """
 
 from collections.abc import Sequence
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,27 +23,29 @@ from formbook.storage.tables import StoredTable, publish
 
 
 class _WinModelRun:
-    """The features, examples and model folder that the win model's jobs all start from."""
+    """The features, examples and stored model that the win model's jobs all start from."""
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None):
         self.spark = spark
-        self.output_dir = output_dir or scratch_folder(spark)
         self.data = RacingData(spark, data_dir)
-        self.features = materialize(self.data.labelled_features)
-        self.examples = win.win_examples(self.features)
+        self.output_dir = output_dir or scratch_folder(spark)
+        self._model_dir = f"{self.output_dir}/win_model"
+
+    @cached_property
+    def examples(self) -> DataFrame:
+        return materialize(win.win_examples(self.data.labelled_features))
+
+    @cached_property
+    def stored_model(self) -> FittedModel | None:
+        return FittedModel.load(self.spark, self._model_dir)
 
     def train(self, train_through: date, recipe: Recipe = win.DEFAULT_RECIPE) -> FittedModel:
         model = win.fit_win_model(self.examples, train_through, recipe)
-        model.save(self.spark, _win_model_dir(self.output_dir))
+        model.save(self.spark, self._model_dir)
         return model
 
     def stored_or_trained(self, train_through: date) -> FittedModel:
-        stored = FittedModel.load(self.spark, _win_model_dir(self.output_dir))
-        return stored or self.train(train_through)
-
-
-def _win_model_dir(output_dir: str) -> str:
-    return f"{output_dir}/win_model"
+        return self.stored_model or self.train(train_through)
 
 
 def train_win_model(
@@ -62,9 +66,9 @@ def tune_win_model(
     train_through: date = DEFAULT_TRAIN_THROUGH,
     recipes: Sequence[Recipe] = evaluation.CANDIDATE_RECIPES,
 ) -> DataFrame:
-    """Compare model families and settings on validation years, and store the best as ``win_model``."""
+    """Compare model families and settings on validation years; store the best as ``win_model``."""
     run = _WinModelRun(spark, data_dir, output_dir)
-    trials = evaluation.compare_recipes(materialize(run.examples), train_through, recipes)
+    trials = evaluation.compare_recipes(run.examples, train_through, recipes)
     ranked = materialize(trials).orderBy("validation_log_loss", "recipe")
     leader = ranked.first()
     by_name = {str(recipe): recipe for recipe in recipes}
@@ -86,15 +90,19 @@ def predict_race_day(
     the model's training period. Other days' stored predictions are left alone.
     """
     day = parse_race_day(race_day)
-    model = FittedModel.load(spark, _win_model_dir(output_dir)) if output_dir else None
-    learned_through = model.train_through if model else train_through
+    run = _WinModelRun(spark, data_dir, output_dir)
+    learned_through = run.stored_model.train_through if run.stored_model else train_through
     if day <= learned_through:
         raise ValueError(f"{day} is inside the training period, which ends on {learned_through}")
 
-    run = _WinModelRun(spark, data_dir, output_dir)
-    runners = win.win_examples(run.features.where(F.col("race_date") == day))
+    on_day = F.col("race_date") == day
+    if run.stored_model:
+        runners = win.win_examples(run.data.labelled_features.where(on_day))
+    else:
+        runners = run.examples.where(on_day)
+    ranked = win.rank_runners(run.stored_or_trained(train_through), runners)
     predictions = StoredTable(spark, f"{run.output_dir}/predictions", F.substring("race_id", 1, 8))
-    predictions.replace(win.rank_runners(model or run.train(train_through), runners), [race_day])
+    predictions.replace(ranked, [race_day])
     return predictions.read([race_day])
 
 
@@ -104,7 +112,7 @@ def value_bet_backtest(
     output_dir: str | None = None,
     train_through: date = DEFAULT_TRAIN_THROUGH,
 ) -> DataFrame:
-    """Backtest win bets on the model's value picks; the runners are stored as ``value_candidates``."""
+    """Backtest win bets on the model's value picks, storing the runners as ``value_candidates``."""
     run = _WinModelRun(spark, data_dir, output_dir)
     forecasts = win.held_out_forecasts(run.stored_or_trained(train_through), run.examples)
     candidates = publish(forecasts, f"{run.output_dir}/value_candidates", race_year_label())
@@ -118,7 +126,7 @@ def staking_strategy(
     train_through: date = DEFAULT_TRAIN_THROUGH,
     rules: staking.StakingRules = staking.StakingRules(),
 ) -> DataFrame:
-    """Choose and settle tickets for the held-out years, store them as ``tickets`` and total them."""
+    """Choose and settle bets for the held-out years, store them as ``tickets`` and total them."""
     run = _WinModelRun(spark, data_dir, output_dir)
     model = run.stored_or_trained(train_through)
     runners = win.with_win_probability(model, run.examples)
@@ -131,7 +139,7 @@ def walk_forward_validation(
     spark: SparkSession, data_dir: str, first_year: int = evaluation.FIRST_TEST_YEAR
 ) -> DataFrame:
     """Retrain the win model year after year and compare its forecasts with the market's."""
-    examples = materialize(_WinModelRun(spark, data_dir, None).examples)
+    examples = _WinModelRun(spark, data_dir, None).examples
     return evaluation.walk_forward_validation(examples, first_year)
 
 
@@ -143,7 +151,19 @@ def feature_group_importance(
 ) -> DataFrame:
     """Measure how much each group of features adds to the win model on held-out races."""
     run = _WinModelRun(spark, data_dir, output_dir)
-    return evaluation.feature_group_importance(run.stored_or_trained(train_through), run.features)
+    return evaluation.feature_group_importance(run.stored_or_trained(train_through), run.examples)
+
+
+def win_model_calibration(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    train_through: date = DEFAULT_TRAIN_THROUGH,
+) -> DataFrame:
+    """Check on held-out races whether runners win as often as the win model says."""
+    run = _WinModelRun(spark, data_dir, output_dir)
+    forecasts = win.held_out_forecasts(run.stored_or_trained(train_through), run.examples)
+    return evaluation.calibration(forecasts).orderBy("chance_up_to")
 
 
 def train_top_three_model(

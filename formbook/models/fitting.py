@@ -1,8 +1,8 @@
 """Fitting, applying and storing a supervised model.
 
-A model learns from rows with a ``race_date``, a ``label``, numeric input columns and a ``baseline``:
-the best guess without any model, as log odds for a chance. The linear families learn a correction
-to that baseline, so with little data they stay close to it.
+A model learns from rows with a ``race_date``, a ``label``, numeric input columns and a
+``baseline``: the best guess without any model, as log odds for a chance. The linear families learn
+a correction to that baseline, so with little data they stay close to it.
 """
 
 import uuid
@@ -52,8 +52,8 @@ def log_odds(chance: Column) -> Column:
 class Recipe:
     """A model family with its settings.
 
-    ``linear`` and ``logistic`` take ``prior_rows``, the strength of the ridge penalty as a number of
-    rows. ``boosted_trees`` and ``random_forest`` take the parameters of their MLlib classifiers.
+    ``linear`` and ``logistic`` take ``prior_rows``, the strength of the ridge penalty as a number
+    of rows. ``boosted_trees`` and ``random_forest`` take the parameters of their MLlib classifiers.
     """
 
     family: str

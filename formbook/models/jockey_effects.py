@@ -87,11 +87,12 @@ def _solve(equations: DataFrame, links: DataFrame, penalty: float, tolerance: fl
         length = sums["norm"] / sums["curvature"]
         next_norm = sums["norm"] - 2 * length * sums["overlap"] + length**2 * sums["product_norm"]
         next_residual = residual - length * product
+        carry_over = max(next_norm, 0) / sums["norm"]
         state = state.withColumns(
             {
                 "effect": F.col("effect") + length * direction,
                 "residual": next_residual,
-                "direction": next_residual / diagonal + max(next_norm, 0) / sums["norm"] * direction,
+                "direction": next_residual / diagonal + carry_over * direction,
             }
         )
     raise ArithmeticError(f"the jockey effects did not converge in {MAX_STEPS} steps")

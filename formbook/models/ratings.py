@@ -111,7 +111,8 @@ def _expected_band_by_band(rated: DataFrame) -> DataFrame:
 
     def add_band(total: Column, band: Column) -> Column:
         chance = _chance_against(band["centre"])
-        series = F.aggregate(band["sums"], F.lit(0.0), lambda tail, term: term - (1 - chance) * tail)
+        ratio = chance - 1
+        series = F.aggregate(band["sums"], F.lit(0.0), lambda higher, term: term + ratio * higher)
         return total + chance * series
 
     expected = F.aggregate("bands", F.lit(0.0), add_band)

@@ -14,7 +14,7 @@ PROFILE = ("early_position", "late_position", "avg_up_rate")
 
 
 def style_profiles(starts: DataFrame, min_races: int = 3) -> DataFrame:
-    """Each horse's mean position at the first and last corner and late gain, as shares of the field."""
+    """Each horse's mean first-corner place, last-corner place and late gain, by field size."""
     tracked = starts.where(all_present("corner1", "corner4", "finish", "field_size"))
     profiles = tracked.groupBy(HORSE).agg(
         F.count("*").alias("race_count"),

@@ -1,9 +1,9 @@
 """Telling ordinary keys from crowded ones.
 
 A race has a dozen runners and a horse a few dozen starts, so a window over either is cheap: one
-shuffle, and no task gets much. But a placeholder ID or a row loaded over and over can hold a third of
-a table. Operators therefore check first, and send just those rows a way that spreads them over many
-tasks. Both ways give the same rows; the check only decides how the work is divided.
+shuffle, and no task gets much. But a placeholder ID or a row loaded over and over can hold a third
+of a table. Operators therefore check first, and send just those rows a way that spreads them over
+many tasks. Both ways give the same rows; the check only decides how the work is divided.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,7 +19,8 @@ CROWDED_ROWS_SETTING = "spark.formbook.crowdedKeyRows"
 _TASK_SHARE = 0.25
 _FEWEST_CROWDED_ROWS = 5_000
 
-# Keys are counted by hash bucket, so the check shuffles and returns a fixed number of counts at most.
+# Keys are counted by hash bucket, so the check shuffles and returns a fixed number of counts at
+# most.
 _BUCKETS = 2**16
 _NOTE = "crowded_buckets"
 

@@ -117,8 +117,8 @@ class History:
 def with_history(rows: DataFrame, *histories: History) -> DataFrame:
     """Add histories of keys that have many rows each, such as sires and jockeys.
 
-    Each is computed per key and day and joined back, which spreads a key over its days. The rows are
-    read once more for every history, so they should be a stored table.
+    Each is computed per key and day and joined back, which spreads a key over its days. The rows
+    are read once more for every history, so they should be a stored table.
     """
     joined = rows
     for history in histories:

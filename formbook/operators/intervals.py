@@ -1,8 +1,8 @@
 """A summary of the events in a fixed period before each probe, without pairing the two.
 
-Time is cut into blocks as long as the period, so a probe's period is the start of its own block plus
-the end of the block before. Running aggregates from both ends of each block answer every probe,
-whereas a range join would produce a row per probe and event.
+Time is cut into blocks as long as the period, so a probe's period is the start of its own block
+plus the end of the block before. Running aggregates from both ends of each block answer every
+probe, whereas a range join would produce a row per probe and event.
 """
 
 from collections.abc import Sequence
@@ -27,8 +27,9 @@ def with_events_before(
 ) -> DataFrame:
     """Add ``event_count``, ``first_event`` and ``last_event`` to probes, which must all differ.
 
-    They cover the events with the probe's keys from ``period`` before its time up to that time, both
-    ends included. First and last are the smallest and largest ``event``. A null key matches nothing.
+    They cover the events with the probe's keys from ``period`` before its time up to that time,
+    both ends included. First and last are the smallest and largest ``event``. A null key matches
+    nothing.
     """
     length = period // timedelta(microseconds=1)
 

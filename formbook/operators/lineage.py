@@ -51,7 +51,7 @@ def _with_parent_rows(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def _hand_upwards(nodes: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, bool]:
-    """Double until only loops still receive totals and each loop has been walked all the way round.
+    """Double until only loops still receive totals and each loop has been walked in full.
 
     ``reached`` marks the nodes that received something in the last pass. ``least`` is the smallest
     ID on a node's way up, with the steps to it; on a loop that names the loop and a place in it.
@@ -68,7 +68,7 @@ def _hand_upwards(nodes: DataFrame, measures: Sequence[str]) -> tuple[DataFrame,
         state, seen = materialize_measuring(
             _double(state, span, measures),
             reached=F.count_if("reached"),
-            unsettled=F.count_if(F.col("reached") & ~F.col("came_round")),
+            unsettled=F.count_if(F.col("reached") & ~F.col("circled")),
         )
         # Once the reached nodes stop shrinking in number, they are exactly the nodes on loops.
         if not seen["reached"] or (seen["reached"] == reached_before and not seen["unsettled"]):
@@ -86,7 +86,7 @@ def _double(state: DataFrame, span: int, measures: Sequence[str]) -> DataFrame:
         "node",
         F.col("onward").alias("jump"),
         F.least("least", further).alias("least"),
-        (F.col("least.id") == F.col("beyond.id")).alias("came_round"),
+        (F.col("least.id") == F.col("beyond.id")).alias("circled"),
         "generations",
         *measures,
     )
@@ -102,7 +102,7 @@ def _double(state: DataFrame, span: int, measures: Sequence[str]) -> DataFrame:
         .unionByName(handed, allowMissingColumns=True)
         .groupBy("node")
         .agg(
-            *(F.max(name).alias(name) for name in ("jump", "least", "came_round", "generations")),
+            *(F.max(name).alias(name) for name in ("jump", "least", "circled", "generations")),
             (F.count("reached") > 0).alias("reached"),
             *_sums(measures),
         )

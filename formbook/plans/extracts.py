@@ -47,13 +47,13 @@ def pedigree_for_runners(
 ) -> DataFrame:
     """The pedigrees of the horses that started in the year range."""
     data = RacingData(spark, data_dir, years)
-    return starts.pedigree_for_runners(data.pedigree, starts.typed_starts(data.races, data.results))
+    return starts.pedigree_for_runners(data.pedigree, data.starts)
 
 
 def race_starts(spark: SparkSession, data_dir: str, years: YearRange = DEFAULT_YEARS) -> DataFrame:
     """Results joined to races and sires, typed and labelled, with repeats left in."""
     data = RacingData(spark, data_dir, years)
-    return starts.race_starts(data.races, data.results, data.pedigree)
+    return starts.race_starts(data.starts, data.pedigree)
 
 
 def payout_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ def sire_track_roi(
 ) -> DataFrame:
     """Win-bet return of each sire's offspring by surface and going."""
     data = RacingData(spark, data_dir, years)
-    return returns.sire_track_roi(data.races, data.results, data.pedigree, min_races)
+    return returns.sire_track_roi(data.starts, data.pedigree, min_races)
 
 
 def jockey_course_odds(
@@ -26,7 +26,29 @@ def jockey_course_odds(
 ) -> DataFrame:
     """Each jockey's return and mean winning odds by course, surface and distance band."""
     data = RacingData(spark, data_dir, years)
-    return returns.jockey_course_odds(data.races, data.results, min_rides)
+    return returns.jockey_course_odds(data.starts, min_rides)
+
+
+def broodmare_sire_track_roi(
+    spark: SparkSession,
+    data_dir: str,
+    years: YearRange = DEFAULT_YEARS,
+    min_races: int = returns.MIN_SIRE_STARTS,
+) -> DataFrame:
+    """Win-bet return by the dam's sire, surface and going."""
+    data = RacingData(spark, data_dir, years)
+    return returns.broodmare_sire_track_roi(data.starts, data.pedigree, min_races)
+
+
+def trainer_course_roi(
+    spark: SparkSession,
+    data_dir: str,
+    years: YearRange = DEFAULT_YEARS,
+    min_races: int = returns.MIN_TRAINER_STARTS,
+) -> DataFrame:
+    """Each trainer's return by course, surface and distance band."""
+    data = RacingData(spark, data_dir, years)
+    return returns.trainer_course_roi(data.starts, min_races)
 
 
 def horse_course_roi(
@@ -37,7 +59,7 @@ def horse_course_roi(
 ) -> DataFrame:
     """Each horse's return and repeater grade by course, surface and distance band."""
     data = RacingData(spark, data_dir, years)
-    return returns.horse_course_roi(data.races, data.results, min_races)
+    return returns.horse_course_roi(data.starts, min_races)
 
 
 def horse_popularity_gap(
@@ -48,7 +70,7 @@ def horse_popularity_gap(
 ) -> DataFrame:
     """Where each horse runs better than the betting expects."""
     data = RacingData(spark, data_dir, years)
-    return returns.horse_popularity_gap(data.races, data.results, min_races)
+    return returns.horse_popularity_gap(data.starts, min_races)
 
 
 def legacy_jockey_comparison(
@@ -57,9 +79,9 @@ def legacy_jockey_comparison(
     years: YearRange = DEFAULT_YEARS,
     min_rides: int = returns.MIN_JOCKEY_RIDES,
 ) -> DataFrame:
-    """The legacy jockey table, which credits each group with all winners, beside the true return."""
+    """The legacy jockey table, crediting each group with all winners, beside the true return."""
     data = RacingData(spark, data_dir, years)
-    return returns.legacy_jockey_comparison(data.races, data.results, min_rides)
+    return returns.legacy_jockey_comparison(data.starts, min_rides)
 
 
 def jockey_roi_rollup(
@@ -67,7 +89,7 @@ def jockey_roi_rollup(
 ) -> DataFrame:
     """Jockey return at every level of detail."""
     data = RacingData(spark, data_dir, years)
-    return returns.jockey_roi_rollup(data.races, data.results)
+    return returns.jockey_roi_rollup(data.starts)
 
 
 def pace_disadvantage(
@@ -75,7 +97,7 @@ def pace_disadvantage(
 ) -> DataFrame:
     """Each start's running style, race pace, and how its previous start went."""
     data = RacingData(spark, data_dir, years)
-    return pace.pace_disadvantage(data.races, data.results)
+    return pace.pace_disadvantage(data.starts_for_windows)
 
 
 def starts_with_previous(
@@ -84,7 +106,7 @@ def starts_with_previous(
     """Pace features and outcomes of the starts that follow an earlier one."""
     data = RacingData(spark, data_dir, years)
     return pace.pace_disadvantage(
-        data.races, data.results, with_outcomes=True, require_previous=True, sort=False
+        data.starts_for_windows, with_outcomes=True, require_previous=True, sort=False
     )
 
 
@@ -93,7 +115,7 @@ def pace_pattern_scores(
 ) -> DataFrame:
     """How horses perform and pay after each previous-start pace pattern."""
     data = RacingData(spark, data_dir, years)
-    rows = pace.pace_disadvantage(data.races, data.results, with_outcomes=True, sort=False)
+    rows = pace.pace_disadvantage(data.starts_for_windows, with_outcomes=True, sort=False)
     return pace.pace_pattern_scores(rows)
 
 
@@ -102,7 +124,7 @@ def race_pace_profile(
 ) -> DataFrame:
     """Per race, how front-runners and closers fared and the pace that this implies."""
     data = RacingData(spark, data_dir, years)
-    return pace.race_pace_profile(data.races, data.results)
+    return pace.race_pace_profile(data.starts)
 
 
 def closing_time_rank(
@@ -117,7 +139,7 @@ def wet_track_aptitude(
 ) -> DataFrame:
     """Each horse's top-three rate on wet ground against its rate on firm."""
     data = RacingData(spark, data_dir, years)
-    return aptitude.wet_track_aptitude(data.races, data.results)
+    return aptitude.wet_track_aptitude(data.starts)
 
 
 def sire_roi_before_race(spark: SparkSession, data_dir: str) -> DataFrame:

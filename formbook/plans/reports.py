@@ -55,6 +55,11 @@ def draw_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     return angles.draw_bias(RacingData(spark, data_dir).clean_starts)
 
 
+def front_runner_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where habitual front-runners pay, alone in front and with company."""
+    return angles.front_runner_bias(RacingData(spark, data_dir).clean_starts)
+
+
 def layoff_weight_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return by length of rest and change in body weight."""
     return angles.layoff_weight_roi(RacingData(spark, data_dir).clean_starts)
@@ -88,4 +93,4 @@ def sire_roi_intervals(
 ) -> DataFrame:
     """A 90% interval around each sire's return by surface and going."""
     data = RacingData(spark, data_dir, years)
-    return estimates.sire_roi_intervals(data.races, data.results, data.pedigree)
+    return estimates.sire_roi_intervals(data.starts, data.pedigree)

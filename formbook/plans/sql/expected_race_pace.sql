@@ -1,16 +1,7 @@
--- uses: runs
-WITH styles AS (
-    SELECT r.race_id, r.ketto_toroku_bango,
-        list_avg(list((e.corner1 <= 3)::INT ORDER BY e.race_date DESC, e.race_id DESC)[:5]) >= 0.5
-            AS leads
-    FROM runs r
-    LEFT JOIN runs e ON e.ketto_toroku_bango = r.ketto_toroku_bango AND e.race_date < r.race_date
-        AND e.corner1 IS NOT NULL
-    GROUP BY 1, 2
-)
+-- uses: styled_runs
 SELECT race_id, count(*) AS start_count, count(leads) AS known_count,
     count(*) FILTER (leads) AS front_count,
     front_count / nullif(known_count, 0) AS front_share,
     if(front_count = 1, min(ketto_toroku_bango) FILTER (leads), NULL) AS lone_front_runner
-FROM styles
+FROM styled_runs
 GROUP BY race_id

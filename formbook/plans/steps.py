@@ -10,6 +10,7 @@ from formbook.features import pace, returns, starts
 from formbook.functions import keys, labels
 from formbook.functions.columns import named
 from formbook.functions.pace import running_style, up_rate
+from formbook.functions.parsing import number
 from formbook.functions.returns import outcome_flags, repeater_level
 from formbook.periods import DEFAULT_YEARS
 from formbook.schemas import COURSE, HORSE, MONTH_DAY, RACE_KEY, START_KEY, YEAR
@@ -33,13 +34,11 @@ def _results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _starts(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = _data(spark, data_dir)
-    return starts.typed_starts(data.races, data.results)
+    return _data(spark, data_dir).starts
 
 
 def _paced(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = _data(spark, data_dir)
-    return pace.paced_starts(data.races, data.results)
+    return pace.paced_starts(_data(spark, data_dir).starts_for_windows)
 
 
 def _linked(spark: SparkSession, data_dir: str, sort: bool = False) -> DataFrame:
@@ -101,13 +100,14 @@ def race_ground(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def race_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each race's course code with its name."""
-    return starts.labelled_races(_races(spark, data_dir)).select("race_id", COURSE, "course_name")
+    name = labels.course_name().alias("course_name")
+    return _races(spark, data_dir).select("race_id", COURSE, name)
 
 
 def race_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each race's distance with its band."""
-    races = starts.labelled_races(_races(spark, data_dir))
-    return races.select("race_id", "distance", "distance_category")
+    races = _races(spark, data_dir).select("race_id", number("kyori").alias("distance"))
+    return races.withColumn("distance_category", labels.distance_category())
 
 
 def pedigree_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,8 +164,7 @@ def running_styles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def race_paces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each race's mean front-runner finish and field size with its pace."""
-    data = _data(spark, data_dir)
-    profile = pace.race_pace_profile(data.races, data.results)
+    profile = pace.race_pace_profile(_starts(spark, data_dir))
     return profile.select("race_id", "lead_horse_avg_rank", "field_size", "pace_type")
 
 
@@ -176,7 +175,8 @@ def starts_with_pace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pace_advantages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each start's style and pace with whether they suited each other."""
-    return _paced(spark, data_dir).select(*START_KEY, "running_style", "pace_type", "pace_advantage")
+    columns = ("running_style", "pace_type", "pace_advantage")
+    return _paced(spark, data_dir).select(*START_KEY, *columns)
 
 
 def previous_starts(spark: SparkSession, data_dir: str) -> DataFrame:

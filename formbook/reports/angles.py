@@ -6,11 +6,13 @@ Every function takes clean starts.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from formbook.features import form
 from formbook.features.cleaning import with_parentage
 from formbook.features.prerace import BET_COLUMNS, with_closing_rank
+from formbook.features.returns import COURSE_CONDITIONS
 from formbook.functions import returns
 from formbook.functions.columns import all_of, all_present, flag, named
 from formbook.functions.pace import performance
@@ -19,6 +21,7 @@ from formbook.operators.history import History, with_career_history
 from formbook.periods import DEFAULT_TRAIN_THROUGH
 from formbook.schemas import HORSE, JOCKEY
 
+CONTESTED_LEAD = 4
 DAYS_PER_MONTH = 30
 LONGEST_REST_MONTHS = 6
 NOTABLE_WEIGHT_CHANGE = 10
@@ -51,6 +54,27 @@ def draw_bias(starts: DataFrame) -> DataFrame:
     )
 
 
+def front_runner_bias(starts: DataFrame) -> DataFrame:
+    """How habitual front-runners fare on each course, by the number of them in the race.
+
+    Styles come from earlier days only, so unlike a race's own pace these groups can be bet on.
+    ``front_runners`` is 4 for four or more.
+    """
+    runs = starts.select(*BET_COLUMNS, "corner1", *COURSE_CONDITIONS)
+    leaders = with_career_history(runs, form.style_history()).where(
+        form.is_habitual_front_runner(form.front_run_share()) & F.col("odds").isNotNull()
+    )
+    races = leaders.groupBy("race_id", *COURSE_CONDITIONS).agg(*named(returns.bet_totals()))
+    contest = F.least("race_count", F.lit(CONTESTED_LEAD)).cast("int").alias("front_runners")
+    return (
+        races.where(all_present(*COURSE_CONDITIONS))
+        .groupBy(*COURSE_CONDITIONS, contest)
+        .agg(*(F.sum(name).alias(name) for name in returns.bet_totals()))
+        .withColumn("roi", returns.roi())
+        .drop("win_tenths")
+    )
+
+
 def layoff_weight_roi(starts: DataFrame) -> DataFrame:
     """Return by months of rest and by the trend in body weight since the last start."""
     runs = starts.select(*BET_COLUMNS, "body_weight")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from formbook.features.cleaning import payout_lines
 from formbook.features.returns import GROUND_CONDITIONS, MIN_SIRE_STARTS, SIRE_GROUP
-from formbook.features.starts import join_pedigree, typed_starts
+from formbook.features.starts import join_pedigree
 from formbook.functions import returns
 from formbook.functions.columns import all_present
 from formbook.functions.keys import is_known
@@ -93,8 +93,7 @@ def frequent_partnerships(results: DataFrame, min_percent: int = 5) -> DataFrame
 
 
 def sire_roi_intervals(
-    races: DataFrame,
-    results: DataFrame,
+    starts: DataFrame,
     pedigree: DataFrame,
     min_races: int = MIN_SIRE_STARTS,
     coverage: float = 0.9,
@@ -105,8 +104,8 @@ def sire_roi_intervals(
     A group is reduced to how often it paid each amount. Drawing from those counts is the same as
     resampling its starts, at a cost that depends on the number of different prices alone.
     """
-    starts = typed_starts(races, results).withColumn("paid", returns.win_payout())
-    per_horse = starts.groupBy(HORSE, *GROUND_CONDITIONS, "paid").count()
+    paid = returns.win_payout().alias("paid")
+    per_horse = starts.groupBy(HORSE, *GROUND_CONDITIONS, paid).count()
     outcomes = (
         join_pedigree(per_horse, pedigree)
         .where(all_present(*SIRE_GROUP))
@@ -135,8 +134,8 @@ def _bootstrap_ends(outcomes: Column, seed: Column, coverage: float, resamples:
     tails = [(1 - coverage) / 2, (1 + coverage) / 2]
 
     def ends_of(paid: np.ndarray, times: np.ndarray, group_seed: int) -> np.ndarray:
-        starts = times.sum()
-        draws = np.random.default_rng(abs(group_seed)).multinomial(starts, times / starts, resamples)
+        starts, generator = times.sum(), np.random.default_rng(abs(group_seed))
+        draws = generator.multinomial(starts, times / starts, resamples)
         return np.quantile(draws @ paid / starts, tails)
 
     @F.pandas_udf("array<double>")

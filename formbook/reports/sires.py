@@ -19,7 +19,7 @@ LEADING_RANKS = 10
 def _offspring_totals(
     starts: DataFrame, pedigree: DataFrame, conditions: Sequence[str], relatives: Sequence[str]
 ) -> DataFrame:
-    """Bet totals and horses per group. Totalling per horse first makes the horse count a plain one."""
+    """Bet totals and horses per group. Totalling per horse first avoids a distinct count."""
     careers = starts.groupBy(HORSE, *conditions).agg(*named(returns.bet_totals()))
     sired = with_parentage(careers, pedigree).where(F.col("sire_id").isNotNull())
     totals = sired.groupBy(*relatives, *conditions).agg(
@@ -32,7 +32,7 @@ def _offspring_totals(
 def sire_cross_roi(
     starts: DataFrame, pedigree: DataFrame, min_races: int = MIN_SIRE_STARTS
 ) -> DataFrame:
-    """The return of each cross of sire and broodmare sire per surface, beside the sire's overall."""
+    """The return of each cross of sire and broodmare sire per surface, beside the sire's own."""
     cross = ["sire_id", "broodmare_sire_id"]
     totals = with_group_values(
         _offspring_totals(starts, pedigree, ["track_type"], cross),
@@ -46,7 +46,7 @@ def sire_cross_roi(
 
 
 def leading_sires(starts: DataFrame, pedigree: DataFrame, ranks: int = LEADING_RANKS) -> DataFrame:
-    """The sires with most wins per year and surface, ties included, with their rank a year before."""
+    """The sires with most wins per year and surface, ties included, with last year's rank."""
     season = ["race_year", "track_type"]
     dated = starts.withColumn("race_year", F.year("race_date"))
     totals = _offspring_totals(dated, pedigree, season, ["sire_id"])

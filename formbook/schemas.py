@@ -17,6 +17,7 @@ HORSE = "ketto_toroku_bango"
 JOCKEY = "kishu_code"
 JOCKEY_NAME = "kishumei_ryakusho"
 TRAINER = "chokyoshi_code"
+TRAINER_NAME = "chokyoshimei_ryakusho"
 START_KEY = ("race_id", HORSE)
 
 RACE_COLUMNS = (
@@ -45,7 +46,7 @@ RESULT_COLUMNS = (
     JOCKEY,
     JOCKEY_NAME,
     TRAINER,
-    "chokyoshimei_ryakusho",
+    TRAINER_NAME,
     "kakutei_chakujun",
     "soha_time",
     "kohan_3f",

@@ -30,9 +30,9 @@ _READING = {
 def read_dump(spark: SparkSession, path: str, name: str, line_end: str = "\n") -> DataFrame:
     """The records of a dump of the named table, plus the column ``malformed_record``.
 
-    That column holds the raw text of a record with the wrong number of fields and is null otherwise.
-    A file whose header differs from the declared schema fails the read. Fields may span lines, so
-    each file is read by one task: a large table should be dumped as many files.
+    That column holds the raw text of a record with the wrong number of fields and is null
+    otherwise. A file whose header differs from the declared schema fails the read. Fields may span
+    lines, so each file is read by one task: a large table should be dumped as many files.
     """
     schema = StructType([*SCHEMAS[name], StructField(MALFORMED, StringType())])
     return spark.read.schema(schema).options(**_FORMAT, **_READING, lineSep=line_end).csv(path)

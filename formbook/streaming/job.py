@@ -28,7 +28,7 @@ def once_each(stream: DataFrame, *keys: str) -> DataFrame:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have queries that start inside keep their state in RocksDB, unless the session says otherwise.
+    """Keep the state of queries started inside in RocksDB, unless the session says otherwise.
 
     Results are corrected weeks later and no row is too late, so no watermark can evict state.
     """
@@ -45,8 +45,8 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 class LiveJob(ABC):
     """A streaming query over a data folder that keeps tables current in ``<output_dir>/<name>``.
 
-    Started again with the same ``output_dir``, a job carries on where it stopped. Without one it uses
-    a scratch folder that lasts as long as the application.
+    Started again with the same ``output_dir``, a job carries on where it stopped. Without one it
+    uses a scratch folder that lasts as long as the application.
     """
 
     name: str

@@ -74,7 +74,7 @@ class Stopped(Exception):
 
 @pytest.fixture
 def stop_at_publication(monkeypatch) -> Callable[[int], None]:
-    """Has the n-th table version from now fail after its files are written but before it is listed."""
+    """Fails the n-th table version from now, once its files are written but not yet listed."""
     publish = Versions.publish
 
     def arm(countdown: int) -> None:

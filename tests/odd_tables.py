@@ -165,14 +165,17 @@ def _feeds(rng: random.Random, results: list[dict]) -> tuple[list[dict], list[di
         for _ in range(rng.randint(1, 4)):
             issued = noon + timedelta(minutes=rng.choice([0, 0, 30, 75, 120, 40_000]))
             kind = rng.choice("UUUUXD")
-            amended = {"kakutei_chakujun": f"0{rng.randrange(5)}", JOCKEY: f"0001{rng.randrange(3)}"}
+            finish, jockey = f"0{rng.randrange(5)}", f"0001{rng.randrange(3)}"
+            amended = {"kakutei_chakujun": finish, JOCKEY: jockey}
             values = {} if kind == "D" else _with_odd_values(rng, {**start, **amended}, 0.08)
             header = {"update_id": len(updates), "issued_at": issued, "received_at": issued}
             updates.append({**values, **identity, **header, "change_kind": kind})
         for _ in range(rng.randint(0, 7)):
-            quoted = noon + timedelta(seconds=rng.choice([-7201, -7200, -2700, -300, -1, 0, 0, 1, 299]))
+            seconds = rng.choice([-7201, -7200, -2700, -300, -1, 0, 0, 1, 299])
+            quoted = noon + timedelta(seconds=seconds)
             delay = timedelta(seconds=rng.choice([0, 5, 5, 600, 600.001, 900_000]))
-            odds = rng.choice([*ODD_NUMBERS[:6], *(f"{rng.randint(11, 300):04d}" for _ in range(20))])
+            prices = [f"{rng.randint(11, 300):04d}" for _ in range(20)]
+            odds = rng.choice(ODD_NUMBERS[:6] + prices)
             header = {"tick_id": len(ticks), "quoted_at": quoted, "received_at": quoted + delay}
             ticks.append({**identity, **header, "umaban": start["umaban"], "tansho_odds": odds})
     for feed in (updates, ticks):

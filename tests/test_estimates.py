@@ -43,9 +43,8 @@ def test_distinct_horses_per_year_to_date_and_in_any_range(spark, odd_dir, tmp_p
 
 
 def test_sketches_stay_small_and_close_for_many_horses(spark):
-    rides = spark.range(1, 300_001).select(
-        F.lit("00007").alias(JOCKEY), F.lit("2020").alias(YEAR), F.col("id").cast("string").alias(HORSE)
-    )
+    ride = {JOCKEY: F.lit("00007"), YEAR: F.lit("2020"), HORSE: F.col("id").cast("string")}
+    rides = spark.range(1, 300_001).withColumns(ride)
     sketches = estimates.horse_sketches(rides)
     assert len(sketches.first().horses) <= 17_000
     estimate = estimates.distinct_horses_by_year(sketches).first().horses_in_year
@@ -75,7 +74,8 @@ def test_intervals_agree_with_resampling_the_starts(spark, odd_dir, configure):
 
     for *key, count, roi, std_error, low, high in map(dict.values, intervals.to_pylist()):
         paid = groups[tuple(key)]
-        assert (count, roi, std_error) == pytest.approx((len(paid), paid.mean(), paid.std() / count**0.5))
+        assert count == len(paid)
+        assert (roi, std_error) == pytest.approx((paid.mean(), paid.std() / count**0.5))
         means = np.random.default_rng(0).choice(paid, (5000, count)).mean(axis=1)
         for end, shares in ((low, [0.02, 0.08]), (high, [0.92, 0.98])):
             least, most = np.quantile(means, shares)

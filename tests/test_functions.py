@@ -40,11 +40,13 @@ def test_clock_seconds(check):
 
 def test_tenths_survive_the_trip_through_decimals(spark):
     back = parsing.to_tenths(parsing.from_tenths("id"))
-    assert spark.range(0, 2**31, 9973).union(spark.range(10_000)).where(back != F.col("id")).isEmpty()
+    tenths = spark.range(0, 2**31, 9973).union(spark.range(10_000))
+    assert tenths.where(back != F.col("id")).isEmpty()
 
 
 def test_race_date(check):
-    impossible = [("2023", "0229"), ("2023", "1301"), ("2023", "101"), ("23", "0101"), ("0000", "0101")]
+    impossible = [("2023", "0229"), ("2023", "1301"), ("2023", "101"), ("23", "0101")]
+    impossible += [("0000", "0101")]
     impossible += [("2023", "0101\n"), ("２０２３", "0101"), (None, "0101"), ("2023", None)]
     cases = {("2024", "0229"): date(2024, 2, 29)} | dict.fromkeys(impossible)
     check(keys.race_date(), "kaisai_nen string, kaisai_tsukihi string", cases)

@@ -116,7 +116,8 @@ def test_merges_in_any_order_touch_only_their_years(spark, odd_dir, tmp_path, st
 
 def test_a_repaired_pace_table_equals_a_rebuild(spark, odd_dir, tmp_path):
     merged = defined(odd_dir, "merge_result_updates").to_pylist()
-    merged_dir = write_tables(tmp_path / "data", races=read_tables(odd_dir)["races"], results=merged)
+    races = read_tables(odd_dir)["races"]
+    merged_dir = write_tables(tmp_path / "data", races=races, results=merged)
     before, after = (defined(folder, "pace_disadvantage") for folder in (odd_dir, merged_dir))
     expected = Counter(tuple(row.values()) for row in after.to_pylist())
     expected.subtract(tuple(row.values()) for row in before.to_pylist())
@@ -152,7 +153,8 @@ def test_the_sire_ledger_counts_each_load_once(spark, odd_dir, tmp_path, stop_at
 
 def test_the_command_line_passes_typed_arguments(spark, odd_dir, tmp_path):
     saved = str(tmp_path / "saved")
-    main(["sire-track-roi", odd_dir, "--years", "2010-2023", "--min-races", "20", "--save-to", saved])
+    options = ["--years", "2010-2023", "--min-races", "20", "--save-to", saved]
+    main(["sire-track-roi", odd_dir, *options])
     assert_same_rows(spark.read.parquet(saved), defined(odd_dir, "sire_track_roi"))
 
 

@@ -131,8 +131,18 @@ def test_value_bets_recomputed_from_the_candidates(forecasts):
         assert row.meets_goal == ((row.roi or 0) >= 110)
 
 
+def test_calibration_bands_cover_every_runner_and_hold_no_surprise(forecasts):
+    runners = forecasts.toPandas()
+    expected = runners.groupby(np.ceil(runners.win_probability * 20) / 20)
+    bands = evaluation.calibration(forecasts).orderBy("chance_up_to").toPandas()
+    assert list(bands.runner_count) == list(expected.size())
+    assert list(bands.win_count) == list(expected.won.sum())
+    np.testing.assert_allclose(bands.expected_wins, expected.win_probability.sum())
+    assert bands[bands.runner_count >= 100].surprise.abs().max() < 4
+
+
 def test_walk_forward_losses(examples):
-    runners = examples.select("race_id", F.year("race_date").alias("year"), "odds", "won").toPandas()
+    runners = examples.withColumn("year", F.year("race_date")).toPandas()
     years = evaluation.walk_forward_validation(examples, first_year=2023).collect()
     assert [row.test_year for row in years] == [2023, 2024]
     for row in years:
@@ -157,7 +167,8 @@ def test_donors_are_a_reassignment_without_fixed_points(features):
 def test_odds_matter_most(model, features, forecasts):
     runners = forecasts.toPandas()
     held_out = features.where((F.col("race_date") > CUTOFF) & F.col("odds").isNotNull()).toPandas()
-    groups = evaluation.feature_group_importance(model, features).toPandas().set_index("feature_group")
+    importance = evaluation.feature_group_importance(model, features)
+    groups = importance.toPandas().set_index("feature_group")
     assert groups.filled_count.to_dict() == {
         group: len(held_out.dropna(subset=list(names))) for group, names in FEATURE_GROUPS.items()
     }
@@ -167,7 +178,8 @@ def test_odds_matter_most(model, features, forecasts):
 
 
 def test_importance_is_null_without_held_out_races(model, features):
-    groups = evaluation.feature_group_importance(model, features.where(F.col("race_date") <= CUTOFF))
+    training = features.where(F.col("race_date") <= CUTOFF)
+    groups = evaluation.feature_group_importance(model, training)
     assert [(row.test_count, row.importance) for row in groups.collect()] == [(0, None)] * 8
 
 
@@ -230,7 +242,8 @@ def test_styles_are_tight_clusters_numbered_from_the_front(starts):
 def test_styles_of_few_different_horses(spark, positions, clusters):
     rows = [(f"H{n:02d}", corner, corner, 1, 10) for n, corner in enumerate(positions)] * 3
     schema = f"{HORSE} string, corner1 int, corner4 int, finish int, field_size int"
-    horses = styles.horse_style_clusters(spark.createDataFrame(rows, schema)).orderBy(HORSE).collect()
+    clustered = styles.horse_style_clusters(spark.createDataFrame(rows, schema))
+    horses = sorted(clustered.collect())
     assert [row.cluster_id for row in horses] == clusters
     assert [row.early_position for row in horses] == pytest.approx([n / 10 for n in positions])
 
@@ -244,19 +257,21 @@ def test_sire_aptitude_beats_the_overall_rate(spark, medium_dir, starts):
     runs = with_parentage(starts.dropna(subset="odds"), pedigree).toPandas()
     runs = runs.merge(cells, on=["sire_id", *CONDITIONS])
     training, later = runs[runs.race_date <= CUTOFF], runs[runs.race_date > CUTOFF]
-    assert (len(training), (training.finish <= 3).sum()) == tuple(cells[["race_count", "top3_count"]].sum())
+    assert cells.race_count.sum() == len(training)
+    assert cells.top3_count.sum() == (training.finish <= 3).sum()
     placed = (later.finish <= 3).astype(float)
     overall = (training.finish <= 3).mean()
     assert ((placed - later.estimated_rate) ** 2).mean() < ((placed - overall) ** 2).mean()
 
 
-def test_the_catalog_extends_the_feature_table_and_knows_no_outcomes(spark, odd_dir, before_2023_dir):
+def test_the_catalog_is_as_defined_and_knows_no_outcomes(spark, odd_dir, before_2023_dir):
     catalog = store_feature_catalog(spark, odd_dir)
     assert len(set(catalog.columns) - {*START_KEY, *CARD_COLUMNS}) >= 30
-    assert_same_rows(catalog.select(*FEATURE_TABLE_COLUMNS), defined(odd_dir, "start_feature_table"))
-    extras = defined(odd_dir, "catalog_extras")
+    headline, extras = defined(odd_dir, "start_feature_table"), defined(odd_dir, "catalog_extras")
+    assert_same_rows(catalog.select(*FEATURE_TABLE_COLUMNS), headline)
     assert set(catalog.columns) == {*FEATURE_TABLE_COLUMNS, *CARD_COLUMNS, *extras.column_names}
     assert_same_rows(catalog.select(*extras.column_names), extras)
 
     known = F.col("race_date") <= date(2023, 1, 1)
-    assert_same_rows(store_feature_catalog(spark, before_2023_dir).where(known), catalog.where(known))
+    that_morning = store_feature_catalog(spark, before_2023_dir)
+    assert_same_rows(that_morning.where(known), catalog.where(known))

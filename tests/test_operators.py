@@ -41,7 +41,8 @@ def test_a_crowding_note_survives_filters_joins_and_storage(spark, crowded):
 def test_previous_rows_of_crowded_keys_and_copies(spark, crowded):
     rng = random.Random(2)
     keys = ["hot"] * 6 + ["warm", "warm", None, None, *"abc"]
-    rows = [(rng.choice(keys), rng.choice([None, *range(30)]), rng.randrange(4)) for _ in range(200)]
+    days = [None, *range(30)]
+    rows = [(rng.choice(keys), rng.choice(days), rng.randrange(4)) for _ in range(200)]
     rows += [("hot", 7, 1)] * 300
     rng.shuffle(rows)
 
@@ -58,7 +59,8 @@ def test_previous_rows_of_crowded_keys_and_copies(spark, crowded):
 def test_standing_among_peers(spark, configure, limit):
     configure("spark.formbook.crowdedKeyRows", limit)
     rng = random.Random(3)
-    rows = [(rng.choice(["a"] * 9 + [None, *"bcd"]), rng.choice([None, 1, 2, 5])) for _ in range(60)]
+    keys = ["a"] * 9 + [None, *"bcd"]
+    rows = [(rng.choice(keys), rng.choice([None, 1, 2, 5])) for _ in range(60)]
 
     def standing(key, value):
         if key is None or value is None:
@@ -101,10 +103,12 @@ def test_history(spark, by_day):
     collected = followed.collect()
     assert len(collected) == len(rows)
     for row in collected:
-        earlier = sorted(r[1:] for r in rows if row.key and r[0] == row.key and r[1] < row.race_date)
+        own = [other[1:] for other in rows if row.key and other[0] == row.key]
+        earlier = sorted(other for other in own if other[0] < row.race_date)
         values = [value for *_, value in earlier if value is not None]
         assert row["sum"] == sum(values)
-        assert row.sum_10 == sum(v or 0 for day, _, v in earlier if (row.race_date - day).days <= 10)
+        since = row.race_date - timedelta(10)
+        assert row.sum_10 == sum(value or 0 for day, _, value in earlier if day >= since)
         assert row.last == (earlier[-1] if earlier else None)
         assert row.recent == (values[::-1][:5] or None)
 

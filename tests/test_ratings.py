@@ -49,7 +49,8 @@ def test_horse_ratings(spark, odd_dir, fields, ordinary_field):
                 gains[own[HORSE]].append(32 * np.mean(surprises))
         for horse, gained in gains.items():
             before, rating[horse] = rating[horse], rating[horse] + sum(gained)
-            expected[horse, quarter] = pytest.approx((len(gained), before, rating[horse]), rel=1e-12)
+            row = (len(gained), before, rating[horse])
+            expected[horse, quarter] = pytest.approx(row, rel=1e-12)
 
     rated = horse_ratings(RacingData(spark, odd_dir).clean_starts, ordinary_field).collect()
     assert len(rated) == len(expected)

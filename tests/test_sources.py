@@ -35,6 +35,7 @@ def test_missing_columns_are_named(spark, tmp_path):
 def test_unreadable_sources_fail(spark, tmp_path):
     with pytest.raises(AnalysisException):
         extracts.extract_races(spark, str(tmp_path))
+    # A corrupt file, made up for the test.
     (tmp_path / "races.parquet").write_text("not a Parquet file")
     with pytest.raises(SOURCE_ERRORS):
         extracts.extract_races(spark, str(tmp_path))
@@ -131,6 +132,7 @@ def dump(path: Path, header, *records):
 
 
 def test_malformed_records_are_set_aside_and_a_load_replaces_the_last(spark, tmp_path):
+    # Made-up records, two of them deliberately malformed.
     sound, short, long = ["2020", '""', *[""] * 24], ["2021"] * 25, ["2022"] * 27
     load_results_dump(spark, dump(tmp_path / "a.csv", RESULT_COLUMNS, ["2019"] * 26), str(tmp_path))
     second = dump(tmp_path / "b.csv", RESULT_COLUMNS, short, sound, long)

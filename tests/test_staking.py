@@ -6,6 +6,7 @@ from itertools import permutations
 import pytest
 
 from formbook.betting import staking
+from formbook.periods import parse_race_day
 from formbook.schemas import HORSE
 from formbook.storage.scratch import materialize
 from tests.building import frame, race_key
@@ -42,9 +43,10 @@ def ticket_chance(chances, bet_type, horses):
 @pytest.fixture(scope="module")
 def priced(spark):
     rows = [
-        (f"{day}0501", h, date(int(day[:4]), 1, 1), size, n, 0.8 / MARKET[h], f, MARKET[h], MODEL[h])
+        (f"{day}0501", horse, parse_race_day(day), size, number)
+        + (0.8 / MARKET[horse], finish, MARKET[horse], MODEL[horse])
         for day, (finishes, size) in RACES.items()
-        for n, (h, f) in enumerate(zip(MARKET, finishes), start=1)
+        for number, (horse, finish) in enumerate(zip(MARKET, finishes), start=1)
     ]
     schema = (
         f"race_id string, {HORSE} string, race_date date, field_size int, horse_number int, "

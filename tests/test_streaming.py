@@ -1,4 +1,4 @@
-"""Streaming jobs give their batch definitions' rows however the input is cut, ordered or restarted."""
+"""Streaming jobs give the same rows however their input is cut, ordered or interrupted."""
 
 import uuid
 from pathlib import Path

@@ -3,6 +3,7 @@
 import pytest
 
 from formbook.features import pace, returns
+from formbook.features.starts import typed_starts
 from formbook.schemas import HORSE, MissingColumnsError
 from formbook.sources.extracts import extract_pedigree, extract_races, extract_results
 from tests.building import frame, race, race_key, result
@@ -59,13 +60,18 @@ def pedigree(spark):
     return extract_pedigree(frame(spark, "pedigree", rows))
 
 
+@pytest.fixture(scope="module")
+def starts(races, results):
+    return typed_starts(races, results)
+
+
 def shown(table, *columns):
     rows = table.select(*columns).collect()
     return [tuple(round(v, 2) if isinstance(v, float) else v for v in row) for row in rows]
 
 
-def test_sire_table_comes_best_first(races, results, pedigree):
-    table = returns.sire_track_roi(races, results, pedigree, min_races=1)
+def test_sire_table_comes_best_first(starts, pedigree):
+    table = returns.sire_track_roi(starts, pedigree, min_races=1)
     measures = ("race_count", "win_count", "win_odds_sum", "avg_popularity", "roi")
     assert shown(table, "sire_name", "track_type", "track_condition", *measures) == [
         ("SB", "ダート", "稍重", 3, 1, 12.5, 3.67, 416.67),
@@ -77,8 +83,8 @@ def test_sire_table_comes_best_first(races, results, pedigree):
     ]
 
 
-def test_horse_table_leaves_out_the_regional_course(races, results):
-    table = returns.horse_course_roi(races, results)
+def test_horse_table_leaves_out_the_regional_course(starts):
+    table = returns.horse_course_roi(starts)
     assert shown(table, HORSE, "race_count", "roi", "avg_win_odds", "repeater_level") == [
         ("H1", 3, 283.33, 4.25, "STRONG_REPEATER"),
         ("H4", 3, 183.33, 5.5, "STRONG_REPEATER"),
@@ -86,25 +92,25 @@ def test_horse_table_leaves_out_the_regional_course(races, results):
     ]
 
 
-def test_jockey_table_keeps_groups_at_the_minimum(races, results):
-    table = returns.jockey_course_odds(races, results, min_rides=3)
+def test_jockey_table_keeps_groups_at_the_minimum(starts):
+    table = returns.jockey_course_odds(starts, min_rides=3)
     assert shown(table, "ride_count", "roi") == [(3, 283.33), (3, 183.33), *[(3, 0)] * 4]
-    assert returns.jockey_course_odds(races, results, min_rides=4).isEmpty()
+    assert returns.jockey_course_odds(starts, min_rides=4).isEmpty()
 
 
-def test_global_scope_credits_every_group_with_all_winners(races, results, pedigree):
-    horses = returns.horse_course_roi(races, results, win_odds_scope="global")
+def test_global_scope_credits_every_group_with_all_winners(starts, pedigree):
+    horses = returns.horse_course_roi(starts, win_odds_scope="global")
     assert shown(horses, "win_odds_sum", "roi") == [(26.5, 883.33)] * 6
-    sires = returns.sire_track_roi(races, results, pedigree, 1, win_odds_scope="global")
+    sires = returns.sire_track_roi(starts, pedigree, 1, win_odds_scope="global")
     assert shown(sires, "win_odds_sum") == [(26.5,)] * 6
-    rows = pace.pace_disadvantage(races, results, with_outcomes=True)
+    rows = pace.pace_disadvantage(starts, with_outcomes=True)
     assert shown(pace.pace_pattern_scores(rows, "global"), "win_odds_sum") == [(26.5,)] * 6
     with pytest.raises(ValueError, match="win_odds_scope"):
-        returns.horse_course_roi(races, results, win_odds_scope="everything")
+        returns.horse_course_roi(starts, win_odds_scope="everything")
 
 
-def test_pace_rows_come_by_horse_and_date(races, results):
-    rows = shown(pace.pace_disadvantage(races, results), *pace.PACE_COLUMNS)
+def test_pace_rows_come_by_horse_and_date(starts):
+    rows = shown(pace.pace_disadvantage(starts), *pace.PACE_COLUMNS)
     assert [row[5] for row in rows[:4]] == ["スロー", "ハイ", "スロー", "ハイ"]
     assert [f"{row[4]} {row[6]} {row[9]}" for row in rows] == [
         *("先行 有利 中立", "先行 不利 展開有利→好走", "先行 有利 展開不利→大敗", "先行 不利 展開有利→好走"),
@@ -116,12 +122,12 @@ def test_pace_rows_come_by_horse_and_date(races, results):
     ]
 
 
-def test_first_starts_can_be_left_out(races, results):
-    assert pace.pace_disadvantage(races, results, require_previous=True).count() == 18
+def test_first_starts_can_be_left_out(starts):
+    assert pace.pace_disadvantage(starts, require_previous=True).count() == 18
 
 
-def test_pattern_scores(races, results):
-    scores = pace.pace_pattern_scores(pace.pace_disadvantage(races, results, with_outcomes=True))
+def test_pattern_scores(starts):
+    scores = pace.pace_pattern_scores(pace.pace_disadvantage(starts, with_outcomes=True))
     counts = ("race_count", "win_count", "top3_count", "over_popularity_count")
     assert shown(scores, "prev_pattern", *counts, "win_odds_sum", "roi", "score") == [
         ("中立", 11, 1, 6, 6, 2.5, 22.73, -3.41),
@@ -133,13 +139,13 @@ def test_pattern_scores(races, results):
     ]
 
 
-def test_scores_name_the_outcomes_that_they_lack(races, results):
+def test_scores_name_the_outcomes_that_they_lack(starts):
     with pytest.raises(MissingColumnsError, match="finish, odds, popularity"):
-        pace.pace_pattern_scores(pace.pace_disadvantage(races, results))
+        pace.pace_pattern_scores(pace.pace_disadvantage(starts))
 
 
-def test_return_tables_name_the_inputs_that_they_lack(races, results, pedigree):
+def test_return_tables_name_the_inputs_that_they_lack(races, results, starts, pedigree):
     with pytest.raises(MissingColumnsError, match="kyori, track_code"):
-        returns.jockey_course_odds(races.drop("kyori", "track_code"), results)
+        typed_starts(races.drop("kyori", "track_code"), results)
     with pytest.raises(MissingColumnsError, match="pedigree: sire_id"):
-        returns.sire_track_roi(races, results, pedigree.drop("sire_id"))
+        returns.sire_track_roi(starts, pedigree.drop("sire_id"))
