@@ -5,7 +5,7 @@ row.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -147,8 +147,9 @@ def last_pattern() -> Column:
 
 
 def pattern_history() -> History:
-    """What :func:`prior_pattern_score` reads."""
-    return PATTERN_RECORD.history(pattern_beat_count=F.count_if(returns.beat_popularity()))
+    """What :func:`prior_pattern_score` reads. There are only six patterns."""
+    beat_count = F.count_if(returns.beat_popularity())
+    return replace(PATTERN_RECORD.history(pattern_beat_count=beat_count), few_keys=True)
 
 
 def prior_pattern_score() -> Column:

@@ -82,9 +82,9 @@ def typed_results(results: DataFrame) -> DataFrame:
 def join_results_races(results: DataFrame, races: DataFrame) -> DataFrame:
     """Every pairing of a result and a race row with the same key. A null matches nothing.
 
-    Two keys are equal if their IDs are and their parts are equally long. Testing the lengths
-    outside the join key leaves the rows partitioned by ``race_id``, so work per race needs no new
-    shuffle.
+    Two keys are equal if their IDs are and their parts are equally long. The lengths are compared
+    by difference to keep them out of the join key. That leaves the rows partitioned by ``race_id``,
+    so work per race needs no new shuffle.
     """
     results, races = _identified(results), _identified(races)
     lengths = {f"{name}_length": F.length(name) for name in RACE_KEY[:-1]}

@@ -19,8 +19,7 @@ CROWDED_ROWS_SETTING = "spark.formbook.crowdedKeyRows"
 _TASK_SHARE = 0.25
 _FEWEST_CROWDED_ROWS = 5_000
 
-# Keys are counted by hash bucket, so the check shuffles and returns a fixed number of counts at
-# most.
+# Keys are counted by hash bucket, so the check shuffles and collects a bounded number of counts.
 _BUCKETS = 2**16
 _NOTE = "crowded_buckets"
 

@@ -26,6 +26,8 @@ class History:
             ``race_date`` and ``race_id``.
         recent: Values by output name. Each gives an array of the latest ``RECENT_DEPTH`` that are
             not null, newest first, or null if there is none.
+        few_keys: The keys come from a short, fixed list, so that the history has a handful of rows
+            per calendar day and can be broadcast.
 
     Rows of one day are ordered by ``race_id``.
     """
@@ -35,6 +37,7 @@ class History:
     spans: Sequence[int] = ()
     last: Sequence[str] = ()
     recent: Mapping[str, Column] = field(default_factory=dict)
+    few_keys: bool = False
 
     def __or__(self, other: "History") -> "History":
         """Both histories of the same keys, computed in one pass."""
@@ -46,6 +49,7 @@ class History:
             list(dict.fromkeys([*self.spans, *other.spans])),
             list(dict.fromkeys([*self.last, *other.last])),
             {**self.recent, **other.recent},
+            self.few_keys or other.few_keys,
         )
 
     @property
@@ -122,7 +126,8 @@ def with_history(rows: DataFrame, *histories: History) -> DataFrame:
     """
     joined = rows
     for history in histories:
-        joined = joined.join(history.by_day(rows), [*history.keys, "race_date"], "left")
+        daily = F.broadcast(history.by_day(rows)) if history.few_keys else history.by_day(rows)
+        joined = joined.join(daily, [*history.keys, "race_date"], "left")
     totals = (name for history in histories for name in history.total_names)
     return joined.withColumns({name: or_zero(name) for name in totals})
 

@@ -12,8 +12,16 @@ from formbook.sources.parquet import FILES_PER_BATCH, stream_table
 from formbook.storage.scratch import briefly_materialized, scratch_folder
 
 _LANES = 256
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# Results are corrected weeks later and no row is too late, so no watermark can evict state. It is
+# kept on disk instead, and each batch checkpoints only its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def once_each(stream: DataFrame, *keys: str) -> DataFrame:
@@ -27,19 +35,16 @@ def once_each(stream: DataFrame, *keys: str) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of queries started inside in RocksDB, unless the session says otherwise.
-
-    Results are corrected weeks later and no row is too late, so no watermark can evict state.
-    """
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Give queries started inside those of ``_STATE_SETTINGS`` that the session leaves open."""
+    left_open = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in left_open:
+        spark.conf.set(key, _STATE_SETTINGS[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in left_open:
+            spark.conf.unset(key)
 
 
 class LiveJob(ABC):
@@ -84,7 +89,7 @@ class LiveJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        with _state_on_disk(self.spark):
+        with _state_settings(self.spark):
             return writer.start()
 
     def run(self, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

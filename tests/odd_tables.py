@@ -6,7 +6,15 @@ Everything here is made up for the tests, including the deliberately corrupted t
 import random
 from datetime import datetime, timedelta, timezone
 
-from formbook.schemas import HORSE, JOCKEY, JOCKEY_NAME, PAYOUT_AMOUNTS, RACE_KEY, TRAINER
+from formbook.schemas import (
+    HORSE,
+    JOCKEY,
+    JOCKEY_NAME,
+    PAYOUT_AMOUNTS,
+    RACE_KEY,
+    TRAINER,
+    TRAINER_NAME,
+)
 
 EVERYWHERE_HORSE = "9999999999"
 ODD_NUMBERS = [
@@ -76,7 +84,8 @@ def _race(rng: random.Random, key: dict, size: int) -> dict:
 
 
 def _field(rng: random.Random, key: dict, size: int) -> list[dict]:
-    horses = rng.sample(_HORSES, size)
+    # Horses with a low number tend to finish ahead, which form reveals and the odds don't.
+    horses = sorted(rng.sample(_HORSES, size), key=lambda horse: rng.gauss(int(horse[1:]), 12))
     if size > 4:
         horses[rng.randrange(size)] = EVERYWHERE_HORSE
     rows = []
@@ -96,7 +105,9 @@ def _field(rng: random.Random, key: dict, size: int) -> list[dict]:
             "corner_01_tsuka_juni": rng.choice([0, *range(1, size + 1)]),
             "corner_04_tsuka_juni": rng.randint(1, size),
         }
-        people = {JOCKEY: jockey, JOCKEY_NAME: f"Rider {jockey}", TRAINER: f"0000{place % 3 + 6}"}
+        trainer = rng.choice(["00006", "00007", "00008"])
+        people = {JOCKEY: jockey, JOCKEY_NAME: f"Rider {jockey}"}
+        people |= {TRAINER: trainer, TRAINER_NAME: f"Stable {trainer}"}
         text = {name: f"{value:02d}" for name, value in numbers.items()}
         rows.append({**key, HORSE: horse, "bamei": f"Horse {horse}  ", **people, **text})
     return rows

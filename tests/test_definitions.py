@@ -9,7 +9,10 @@ from formbook import plans
 from formbook.jobs import features as feature_jobs
 from formbook.jobs import ingest, updates
 from formbook.plans import betting, extracts, features, reports, steps
+from formbook.sources.parquet import read_table, table_path
+from tests.building import write_tables
 from tests.comparing import assert_same_rows, defined
+from tests.odd_tables import odd_tables
 
 _PLANS = {
     name: function
@@ -66,6 +69,22 @@ def test_on_empty_tables(spark, empty_dir, name):
     assert_same_rows(QUERIES[name](spark, empty_dir), defined(empty_dir, name))
 
 
+@pytest.mark.parametrize("name", ["sire_track_roi", "pace_disadvantage"])
+def test_input_order_and_files_change_neither_values_nor_order(spark, odd_dir, tmp_path, name):
+    for table in ("races", "results", "pedigree"):
+        scattered = read_table(spark, odd_dir, table).repartition(7)
+        scattered.write.parquet(table_path(str(tmp_path), table))
+    assert QUERIES[name](spark, str(tmp_path)).collect() == QUERIES[name](spark, odd_dir).collect()
+
+
+def test_a_much_repeated_race_row_multiplies_its_starts(spark, crowded, tmp_path):
+    tables = odd_tables()
+    tables["races"] += [row for row in tables["races"] if row["kaisai_nen"] == "2020"][:1] * 30
+    data_dir = write_tables(tmp_path, **tables)
+    expected = defined(data_dir, "pace_disadvantage")
+    assert_same_rows(features.pace_disadvantage(spark, data_dir), expected)
+
+
 def test_value_audit_lists_every_column_of_empty_tables(spark, empty_dir):
     audit = reports.source_value_audit(spark, empty_dir).collect()
     assert [(row.row_count, row.min_number) for row in audit] == [(0, None)] * 8

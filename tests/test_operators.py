@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formbook.operators import groups
-from formbook.operators.crowding import crowding_test, with_crowding_noted
+from formbook.operators.crowding import CROWDED_ROWS_SETTING, crowding_test, with_crowding_noted
 from formbook.operators.history import History, with_history
 from formbook.operators.lineage import descendant_totals
 from formbook.operators.sequences import with_previous_row
@@ -57,7 +57,7 @@ def test_previous_rows_of_crowded_keys_and_copies(spark, crowded):
 
 @pytest.mark.parametrize("limit", [5, 10_000], ids=["crowded", "ordinary"])
 def test_standing_among_peers(spark, configure, limit):
-    configure("spark.formbook.crowdedKeyRows", limit)
+    configure(CROWDED_ROWS_SETTING, limit)
     rng = random.Random(3)
     keys = ["a"] * 9 + [None, *"bcd"]
     rows = [(rng.choice(keys), rng.choice([None, 1, 2, 5])) for _ in range(60)]

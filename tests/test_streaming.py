@@ -79,11 +79,12 @@ def test_ingest_stores_each_different_row_once_and_unchanged(spark, odd_dir, lan
     assert_same_rows(stored, read_table(spark, odd_dir, "results").distinct())
 
 
-def test_every_tick_is_counted_or_set_aside(spark, odd_dir):
-    job = odds.OddsWindows(spark, odd_dir)
+def test_every_tick_is_counted_or_set_aside(spark, odd_dir, tmp_path):
+    job = odds.OddsWindows(spark, odd_dir, str(tmp_path))
     (counted,) = job.run().agg(F.sum("tick_count")).first()
     set_aside = dict(job.set_aside.read().groupBy("reason").count().collect())
     assert set(set_aside) == {"late", "unreadable"}
+    assert list(tmp_path.rglob("*.changelog")), "state is checkpointed by RocksDB changelog"
     ticks = run_sql(odd_dir, "SELECT DISTINCT tick_id FROM odds_ticks").num_rows
     assert counted + sum(set_aside.values()) == ticks
 
