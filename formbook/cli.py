@@ -47,14 +47,20 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    option = f"--{parameter.name.replace('_', '-')}"
+    def read(text: str) -> object:
+        try:
+            return _READERS[parameter.annotation](text)
+        except ValueError as error:
+            raise argparse.ArgumentTypeError(str(error)) from error
+
+    option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
     if parameter.annotation is bool:
         parser.add_argument(option, action="store_true")
-    elif parameter.default is parameter.empty:
-        parser.add_argument(parameter.name, type=_READERS[parameter.annotation])
+    elif default is parameter.empty:
+        parser.add_argument(parameter.name, type=read)
     elif parameter.annotation in _READERS:
-        reader, default = _READERS[parameter.annotation], parameter.default
-        parser.add_argument(option, type=reader, default=default, help=f"default: {default}")
+        hint = None if default is None else f"default: {default}"
+        parser.add_argument(option, type=read, default=default, help=hint)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -8,16 +8,47 @@ from formbook.features.cleaning import clean_starts
 from formbook.features.starts import typed_starts, typed_starts_for_windows
 from formbook.features.table import start_feature_table
 from formbook.periods import YearRange
-from formbook.sources.extracts import Extracts
+from formbook.sources.extracts import extract
 from formbook.sources.parquet import read_table
+from formbook.sources.stored import StoredExtract
 
 
-class RacingData(Extracts):
-    """A data folder's extracts and the tables built on them; all years unless a range is given."""
+class RacingData:
+    """A data folder's extracts and the tables built on them, each opened when first asked for.
+
+    The folder holds the raw tables or the output of an extraction job. All years count unless a
+    range is given.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, years: YearRange | None = None):
-        open_once = cache(partial(read_table, spark, data_dir))
-        super().__init__(lambda name, _: open_once(name), years)
+        self._stored = partial(StoredExtract, spark, data_dir)
+        self._raw = cache(partial(read_table, spark, data_dir))
+        self._years = years
+
+    def extract(self, name: str, years: YearRange | None) -> DataFrame:
+        """The named extract for any year range."""
+        stored = self._stored(name)
+        return stored.read(years) if stored.table.exists else extract(name, self._raw(name), years)
+
+    @cached_property
+    def races(self) -> DataFrame:
+        """Race conditions."""
+        return self.extract("races", self._years)
+
+    @cached_property
+    def results(self) -> DataFrame:
+        """Every start's raw columns."""
+        return self.extract("results", self._years)
+
+    @cached_property
+    def payouts(self) -> DataFrame:
+        """Every race's raw payout slots."""
+        return self.extract("payouts", self._years)
+
+    @cached_property
+    def pedigree(self) -> DataFrame:
+        """Every horse with its relatives."""
+        return self.extract("pedigree", self._years)
 
     @cached_property
     def starts(self) -> DataFrame:

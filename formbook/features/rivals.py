@@ -1,6 +1,6 @@
 """Each horse's earlier head-to-head record against the rivals that it meets in a race."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.columns import or_zero
@@ -10,8 +10,7 @@ from formbook.operators.history import History, with_history
 from formbook.schemas import HORSE, START_KEY
 from formbook.storage.scratch import materialize_measuring
 
-# More than any real field. It only chooses how a race's rivals are found, never which of them
-# count.
+# More than any real field. It chooses how rivals are found, never which of them count.
 ORDINARY_FIELD = 40
 
 
@@ -52,25 +51,24 @@ def rival_record_before_race(starts: DataFrame, ordinary_field: int = ORDINARY_F
     )
     rematches = records.where(F.greatest(*outcomes) > 0)
 
-    def side(horse: str, ahead: str, behind: str) -> Column:
-        return F.struct(
-            F.col(horse).alias(HORSE),
-            F.col(ahead).alias("ahead_count"),
-            F.col(behind).alias("behind_count"),
-        )
-
-    both_sides = F.array(
-        side(HORSE, "ahead_count", "behind_count"), side("rival", "behind_count", "ahead_count")
-    )
     counts = {"rivals_met": F.count("*"), **{name: F.sum(name) for name in outcomes}}
-    totals = lookup_table(
-        rematches.select("race_id", F.inline(both_sides), "level_count"), START_KEY, **counts
-    )
+    totals = lookup_table(_from_both_sides(rematches), START_KEY, **counts)
     return runs.join(totals, list(START_KEY), "left").select(
         *START_KEY, *(or_zero(name).alias(name) for name in counts)
     )
 
 
+def _from_both_sides(records: DataFrame) -> DataFrame:
+    """Each record of two horses once for the first and once, mirrored, for its rival."""
+    own = F.struct(HORSE, "ahead_count", "behind_count")
+    mirrored = F.struct(
+        F.col("rival").alias(HORSE),
+        F.col("behind_count").alias("ahead_count"),
+        F.col("ahead_count").alias("behind_count"),
+    )
+    return records.select("race_id", F.inline(F.array(own, mirrored)), "level_count")
+
+
 def _encounters(runs: DataFrame, shared: list[str]) -> DataFrame:
     """Two horses of one race, the smaller ID first, with the places by which it beat the other."""
     rivals = runs.select(*shared, HORSE, "finish").toDF(*shared, "rival", "rival_finish")

@@ -3,8 +3,7 @@
 Each takes a raw table from any Spark source and returns its values as text, repeats included.
 """
 
-from collections.abc import Callable, Iterable
-from functools import cached_property
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,40 +80,9 @@ def extract_pedigree(pedigree: DataFrame, horse_ids: HorseIds = None) -> DataFra
     return for_horses(_declared(pedigree, "pedigree"), horse_ids).select(columns)
 
 
-class Extracts:
-    """The extracts of one source for a year range. A table is opened when first asked for.
+DATED_EXTRACTS = {"races": extract_races, "results": extract_results, "payouts": extract_payouts}
 
-    ``read`` returns a raw table given its name and the year range, which it may use to fetch less.
-    """
 
-    def __init__(
-        self,
-        read: Callable[[str, YearRange | None], DataFrame],
-        years: YearRange | None = DEFAULT_YEARS,
-    ):
-        self._read = read
-        self.years = years
-
-    def within(self, years: YearRange) -> "Extracts":
-        """The same source for another year range."""
-        return Extracts(self._read, years)
-
-    @cached_property
-    def races(self) -> DataFrame:
-        """See :func:`extract_races`."""
-        return extract_races(self._read("races", self.years), self.years)
-
-    @cached_property
-    def results(self) -> DataFrame:
-        """See :func:`extract_results`."""
-        return extract_results(self._read("results", self.years), self.years)
-
-    @cached_property
-    def payouts(self) -> DataFrame:
-        """See :func:`extract_payouts`."""
-        return extract_payouts(self._read("payouts", self.years), self.years)
-
-    @cached_property
-    def pedigree(self) -> DataFrame:
-        """See :func:`extract_pedigree`."""
-        return extract_pedigree(self._read("pedigree", self.years))
+def extract(name: str, raw: DataFrame, years: YearRange | None) -> DataFrame:
+    """The extract of the raw table of that name. The pedigree has no years and comes whole."""
+    return DATED_EXTRACTS[name](raw, years) if name in DATED_EXTRACTS else extract_pedigree(raw)

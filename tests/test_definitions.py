@@ -1,6 +1,7 @@
 """Every batch query against its plain SQL definition."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -47,11 +48,24 @@ SENSITIVE_TO_CROWDING = [
 ]
 
 
+@pytest.fixture(scope="module")
+def odd_results(spark, odd_dir, request):
+    """The outcomes of the selected queries, run a few at a time since each leaves cores idle."""
+    selected = [item for item in request.session.items if item.originalname == "test_on_odd_rows"]
+    names = [item.callspec.params["name"] for item in selected]
+
+    def run(name):
+        return QUERIES[name](spark, odd_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_rows(spark, odd_dir, name):
+def test_on_odd_rows(odd_dir, odd_results, name):
     expected = defined(odd_dir, name)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, odd_dir), expected)
+    assert_same_rows(odd_results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", HEADLINE)

@@ -8,15 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from formbook.cli import commands, main
+from formbook.dataset import RacingData
 from formbook.jobs import features, ingest, updates
-from formbook.periods import YearRange
+from formbook.periods import DEFAULT_YEARS, YearRange
 from formbook.schemas import HORSE, RESULT_COLUMNS, MissingColumnsError
 from formbook.sources.parquet import read_table
+from formbook.sources.stored import StoredExtract
 from formbook.storage.tables import StoredTable
 from tests.building import arrow_table, race, race_key, read_tables, result, write_tables
 from tests.comparing import assert_same_rows, defined
 from tests.conftest import Stopped
 
+EXTRACTS = ("races", "results", "payouts", "pedigree")
+
 
 def stored_parts(spark, folder: Path) -> dict:
     tables = {path.name: StoredTable(spark, str(path)) for path in folder.iterdir()}
@@ -33,7 +37,8 @@ def test_extraction_resumes_and_extends_without_repeating_years(
     with pytest.raises(Stopped):
         ingest.extract_data(spark, odd_dir, out)
     with pytest.raises(FileNotFoundError):
-        ingest.StoredExtracts(spark, out)
+        for name in EXTRACTS:
+            StoredExtract(spark, out, name).read(DEFAULT_YEARS)
 
     assert_same_rows(ingest.extract_data(spark, odd_dir, out), defined(odd_dir, "extract_data"))
     finished = stored_parts(spark, tmp_path)
@@ -41,9 +46,9 @@ def test_extraction_resumes_and_extends_without_repeating_years(
     ingest.extract_data(spark, odd_dir, out)
     assert stored_parts(spark, tmp_path) == finished
 
-    extracts = ingest.StoredExtracts(spark, out)
-    for name in ("races", "results", "payouts", "pedigree"):
-        assert_same_rows(getattr(extracts, name), defined(odd_dir, f"extract_{name}"))
+    for name in EXTRACTS:
+        stored = RacingData(spark, out).extract(name, DEFAULT_YEARS)
+        assert_same_rows(stored, defined(odd_dir, f"extract_{name}"))
 
 
 def test_feature_generation_resumes_from_stored_extracts(
@@ -53,11 +58,11 @@ def test_feature_generation_resumes_from_stored_extracts(
     ingest.extract_data(spark, odd_dir, extracts)
     stop_at_publication(3)
     with pytest.raises(Stopped):
-        features.generate_features(spark, extracts, str(out), from_extracts=True)
+        features.generate_features(spark, extracts, str(out))
     finished = stored_parts(spark, out)
     assert len(finished) == 6
 
-    totals = features.generate_features(spark, extracts, str(out), from_extracts=True)
+    totals = features.generate_features(spark, extracts, str(out))
     assert_same_rows(totals, defined(odd_dir, "generate_features"))
     for name, parts in stored_parts(spark, out).items():
         assert parts == finished.get(name, parts)
@@ -109,9 +114,11 @@ def test_merges_in_any_order_touch_only_their_years(spark, odd_dir, tmp_path, st
     results.merge(messages.where(newest_of_2022))
     assert [year for year in loaded if results.table.parts[year] != loaded[year]] == ["2022"]
 
-    for late in (messages.where(~newest_of_2022), messages):
-        results.merge(late)
-        assert_same_rows(results.read(), defined(odd_dir, "merge_result_updates"))
+    results.merge(messages.where(~newest_of_2022))
+    assert_same_rows(results.read(), defined(odd_dir, "merge_result_updates"))
+    merged = results.table.parts
+    results.merge(messages)
+    assert results.table.parts == merged
 
 
 def test_a_repaired_pace_table_equals_a_rebuild(spark, odd_dir, tmp_path):
@@ -166,3 +173,4 @@ def test_the_command_line_explains_itself_and_refuses_bad_years(capsys):
     assert all(name in listing for name in commands())
     with pytest.raises(SystemExit, match="2"):
         main(["extract-data", "anywhere", "--years", "2023-2010"])
+    assert "is reversed" in capsys.readouterr().err

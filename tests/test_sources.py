@@ -88,7 +88,7 @@ def database(spark, odd_dir, tmp_path_factory):
 
 
 def test_a_database_is_read_in_one_piece_per_year(spark, database, odd_dir):
-    races = database.extracts(spark, DEFAULT_YEARS).races
+    races = database.extract(spark, "races", DEFAULT_YEARS)
     assert races.rdd.getNumPartitions() == 14
     assert_same_rows(races, defined(odd_dir, "extract_races"))
 
@@ -96,14 +96,14 @@ def test_a_database_is_read_in_one_piece_per_year(spark, database, odd_dir):
 def test_more_pieces_give_the_same_rows(spark, database, odd_dir):
     years = YearRange(2021, 2022)
     monthly = Database(database.url, table_names=database.table_names, by_month=True)
-    fetched, expected = monthly.extracts(spark, years), RacingData(spark, odd_dir, years)
-    assert fetched.results.rdd.getNumPartitions() == 24
-    assert_same_rows(fetched.results, expected.results)
-    assert_same_rows(fetched.pedigree, expected.pedigree)
+    results, expected = monthly.extract(spark, "results", years), RacingData(spark, odd_dir, years)
+    assert results.rdd.getNumPartitions() == 24
+    assert_same_rows(results, expected.results)
+    assert_same_rows(monthly.extract(spark, "pedigree", years), expected.pedigree)
 
 
 def test_a_padded_year_is_beyond_the_last_year(spark, database):
-    races = database.extracts(spark, YearRange(2021, 2021)).races
+    races = database.extract(spark, "races", YearRange(2021, 2021))
     assert {row.kaisai_nen for row in races.collect()} == {"2021"}
 
 
