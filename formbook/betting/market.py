@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from formbook.functions import returns
 from formbook.functions.columns import named
 from formbook.functions.parsing import to_tenths
-from formbook.operators.crowding import crowding_test, route
-from formbook.operators.groups import with_overall_position, with_peer_values
+from formbook.operators.crowding import route
+from formbook.operators.groups import lookup_table, with_overall_position, with_peer_values
 from formbook.schemas import HORSE, START_KEY
 from formbook.storage.scratch import materialize
 
@@ -75,7 +75,7 @@ def place_chances(runners: DataFrame, weight: Column) -> DataFrame:
         return large.join(_chances_by_price(prices), price).select(columns)
 
     weighed = runners.select(*START_KEY, weight.alias("weight"))
-    return route(weighed, crowding_test(weighed, "race_id"), carrying_ids, joining_back)
+    return route(weighed, "race_id", carrying_ids, joining_back)
 
 
 def _over_field(term: Callable[[Column], Column]) -> Column:
@@ -163,14 +163,33 @@ def _contending_orders(tickets: int) -> list[list[int]]:
     return [list(order) for order in orders if outranked_by(order) < tickets]
 
 
+def _favourites(runners: DataFrame, count: int) -> DataFrame:
+    """Each race's best-backed runners with their ``rank`` and their ``market_chance``."""
+    rank = F.row_number().over(Window.partitionBy("race_id").orderBy("odds", HORSE))
+
+    def best_backed(field: DataFrame) -> DataFrame:
+        return field.withColumn("rank", rank).where(F.col("rank") <= count)
+
+    def of_crowded_races(field: DataFrame) -> DataFrame:
+        # Taken straight from a stored table, both the ranks and the totals are reduced map-side.
+        pools = lookup_table(field, ["race_id"], pool=F.sum(1 / F.col("odds")))
+        chance = 1 / F.col("odds") / F.col("pool")
+        pooled = best_backed(field).join(pools, "race_id")
+        return pooled.withColumn("market_chance", chance).drop("pool")
+
+    return route(
+        runners,
+        "race_id",
+        ordinary=lambda field: best_backed(with_market_chance(field)),
+        crowded=of_crowded_races,
+    )
+
+
 def trifecta_probabilities(starts: DataFrame, tickets: int = TRIFECTA_TICKETS) -> DataFrame:
     """Each race's likeliest trifecta tickets, with the payout at which each would break even."""
-    runners = with_market_chance(_priced(starts, HORSE))
-    betting_order = Window.partitionBy("race_id").orderBy("odds", HORSE)
     entry = F.struct("rank", HORSE, "market_chance")
     fields = (
-        runners.withColumn("rank", F.row_number().over(betting_order))
-        .where(F.col("rank") <= tickets + 2)
+        _favourites(_priced(starts, HORSE), tickets + 2)
         .groupBy("race_id")
         .agg(F.sort_array(F.collect_list(entry)).alias("field"))
     )

@@ -14,7 +14,7 @@ from formbook.features.starts import RACE_INPUTS
 from formbook.functions import keys, labels
 from formbook.functions.columns import all_of, all_present, named
 from formbook.functions.parsing import clock_seconds, from_tenths, positive_number
-from formbook.operators.crowding import crowding_test, with_crowding_noted
+from formbook.operators.crowding import is_crowded, with_crowding_noted
 from formbook.operators.groups import lookup_table
 from formbook.schemas import (
     COURSE,
@@ -100,7 +100,7 @@ def clean_starts(races: DataFrame, results: DataFrame) -> DataFrame:
         .withColumns({name: convert(name) for name, convert in _UNITS.items()})
     )
     runners = with_crowding_noted(runners, *START_KEY)
-    if crowding_test(runners, "race_id") is None:
+    if not is_crowded(runners, "race_id"):
         # One shuffle then serves the merge, the join and any window over a race. Otherwise copies
         # are merged map-side and the join gets a shuffle of its own, which Spark can split.
         runners = runners.repartition("race_id")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.columns import or_zero
-from formbook.operators.crowding import crowding_test, route
+from formbook.operators.crowding import route
 from formbook.operators.groups import lookup_table, with_peer_values
 from formbook.operators.history import History, with_history
 from formbook.schemas import HORSE, START_KEY
@@ -45,7 +45,7 @@ def rival_record_before_race(starts: DataFrame, ordinary_field: int = ORDINARY_F
     record = History([HORSE, "rival"], outcomes)
     records = route(
         encounters,
-        crowding_test(runs, HORSE),
+        HORSE,
         ordinary=record.over_rows,
         crowded=lambda frequent: with_history(frequent, record),
     )

@@ -14,7 +14,7 @@ from formbook.functions.columns import all_of, all_present, named
 from formbook.functions.pace import up_rate
 from formbook.functions.parsing import from_tenths, number
 from formbook.functions.returns import outcome_flags
-from formbook.operators.crowding import crowding_test, with_crowding_noted
+from formbook.operators.crowding import is_crowded, with_crowding_noted
 from formbook.operators.groups import lookup_table
 from formbook.schemas import (
     HORSE,
@@ -104,7 +104,7 @@ def typed_starts_for_windows(races: DataFrame, results: DataFrame) -> DataFrame:
     The results alone show which those are, unless a much-repeated race row multiplies its starts.
     """
     races, results = labelled_races(races), typed_results(results)
-    if crowding_test(races, "race_id") is None:
+    if not is_crowded(races, "race_id"):
         return join_results_races(with_crowding_noted(results, *START_KEY), races)
     return with_crowding_noted(join_results_races(results, races), *START_KEY)
 

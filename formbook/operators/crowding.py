@@ -6,7 +6,7 @@ of a table. Operators therefore check first, and send just those rows a way that
 many tasks. Both ways give the same rows; the check only decides how the work is divided.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,33 +46,39 @@ def _measure(rows: DataFrame, keys: Sequence[str]) -> list[list[int]]:
     return [sorted(crowded.bucket[crowded.key == position]) for position in range(len(keys))]
 
 
+def _noted(rows: DataFrame, buckets: Mapping[str, list[int]]) -> DataFrame:
+    notes = {key: F.col(key).alias(key, metadata={_NOTE: found}) for key, found in buckets.items()}
+    return rows.select(*(notes.get(name, name) for name in rows.columns))
+
+
 def with_crowding_noted(rows: DataFrame, *keys: str) -> DataFrame:
-    """Check the key columns now, in one pass, and keep the result in their column metadata.
+    """Check those key columns that have no note yet, in one pass, and note what was found.
 
-    The note travels with a column through filters, joins and stored tables, which spares later
-    operators their own check.
+    The note is column metadata. It travels with the column through filters, joins and stored
+    tables, which spares later operators their own check.
     """
-    noted = zip(keys, _measure(rows, keys))
-    aliases = {key: F.col(key).alias(key, metadata={_NOTE: buckets}) for key, buckets in noted}
-    return rows.select(*(aliases.get(name, name) for name in rows.columns))
+    unchecked = [key for key in keys if _NOTE not in rows.schema[key].metadata]
+    return _noted(rows, dict(zip(unchecked, _measure(rows, unchecked)))) if unchecked else rows
+
+
+def _crowded_buckets(rows: DataFrame, key: str) -> list[int]:
+    return with_crowding_noted(rows, key).schema[key].metadata[_NOTE]
 
 
-def crowding_test(rows: DataFrame, key: str) -> Column | None:
-    """A condition that holds for the rows of every crowded key, or None if there is no such key."""
-    buckets = rows.schema[key].metadata.get(_NOTE)
-    if buckets is None:
-        (buckets,) = _measure(rows, [key])
-    return _bucket(key).isin(buckets) if buckets else None
+def is_crowded(rows: DataFrame, key: str) -> bool:
+    """Whether any value of the key column is crowded."""
+    return bool(_crowded_buckets(rows, key))
 
 
-def route(
-    rows: DataFrame, is_crowded: Column | None, ordinary: Transform, crowded: Transform
-) -> DataFrame:
-    """Apply ``crowded`` to the rows that pass a :func:`crowding_test`, ``ordinary`` to the rest.
+def route(rows: DataFrame, key: str, ordinary: Transform, crowded: Transform) -> DataFrame:
+    """Apply ``crowded`` to the rows of crowded keys and ``ordinary`` to the rest.
 
     ``crowded`` gets its rows as a stored table, which it may read more than once.
     """
-    if is_crowded is None:
-        return ordinary(rows)
-    stored = materialize(rows.where(is_crowded).hint("rebalance"))
-    return ordinary(rows.where(~is_crowded)).unionByName(crowded(stored))
+    buckets = _crowded_buckets(rows, key)
+    if not buckets:
+        return ordinary(_noted(rows, {key: []}))
+    in_crowd = _bucket(key).isin(buckets)
+    stored = materialize(rows.where(in_crowd).hint("rebalance"))
+    both = ordinary(_noted(rows.where(~in_crowd), {key: []})).unionByName(crowded(stored))
+    return _noted(both, {key: buckets})

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.functions.columns import all_present, named
-from formbook.operators.crowding import crowding_test, route
+from formbook.operators.crowding import route
 
 
 def lookup_table(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column) -> DataFrame:
@@ -37,7 +37,7 @@ def with_peer_values(rows: DataFrame, key: str, /, **aggregates: Column) -> Data
     values = {name: F.when(keyed, value.over(group)) for name, value in aggregates.items()}
     return route(
         rows,
-        crowding_test(rows, key),
+        key,
         ordinary=lambda small: small.withColumns(values),
         crowded=lambda large: with_group_values(large, [key], **aggregates),
     )
@@ -67,7 +67,7 @@ def with_peer_standing(rows: DataFrame, key: str, value: str) -> DataFrame:
     standing = {name: F.when(all_present(key, value), count) for name, count in counts.items()}
     return route(
         rows,
-        crowding_test(rows, key),
+        key,
         ordinary=lambda small: small.withColumns(standing),
         crowded=lambda large: with_standing(large, [key], value),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.functions.columns import all_present, named, or_zero
-from formbook.operators.crowding import crowding_test, route
+from formbook.operators.crowding import route
 from formbook.schemas import HORSE
 
 RECENT_DEPTH = 5
@@ -140,6 +140,4 @@ def with_career_history(rows: DataFrame, *histories: History) -> DataFrame:
             careers = history.over_rows(careers)
         return careers
 
-    return route(
-        rows, crowding_test(rows, HORSE), by_window, lambda hot: with_history(hot, *histories)
-    )
+    return route(rows, HORSE, by_window, lambda crowded: with_history(crowded, *histories))

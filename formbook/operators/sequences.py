@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formbook.operators.crowding import crowding_test, route
+from formbook.operators.crowding import is_crowded, route, with_crowding_noted
 from formbook.storage.scratch import materialize
 
 
@@ -23,11 +23,11 @@ def with_previous_row(
     of the piece before it.
     """
     window_keys, carried = [key], F.lit(None)
-    is_crowded = crowding_test(rows, key)
-    if is_crowded is not None:
+    rows = with_crowding_noted(rows, key)
+    if is_crowded(rows, key):
         rows = route(
             rows,
-            is_crowded,
+            key,
             ordinary=lambda whole: whole.withColumns({"_piece": F.lit(0), "_carried": F.lit(None)}),
             crowded=partial(_cut_into_pieces, key=key, order=order, values=values),
         )

@@ -45,6 +45,7 @@ SENSITIVE_TO_CROWDING = [
     "rival_record_before_race",
     "start_feature_table",
     "market_place_chances",
+    "trifecta_probabilities",
 ]
 
 

@@ -6,10 +6,11 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.operators import groups
-from formbook.operators.crowding import CROWDED_ROWS_SETTING, crowding_test, with_crowding_noted
+from formbook.operators.crowding import CROWDED_ROWS_SETTING, is_crowded, route, with_crowding_noted
 from formbook.operators.history import History, with_history
 from formbook.operators.lineage import descendant_totals
 from formbook.operators.sequences import with_previous_row
@@ -27,15 +28,16 @@ def nulls_last(row):
 def test_only_large_keys_are_crowded(spark, crowded):
     keys = ["hot"] * 100 + [None] * 50 + [f"k{number}" for number in range(40)] * 3
     rows = stored(spark, [(key,) for key in keys], "key string")
-    found = rows.where(crowding_test(rows, "key")).distinct().collect()
-    assert {key for (key,) in found} == {"hot", None}
-    assert crowding_test(rows.where("key like 'k%'"), "key") is None
+    found = route(rows, "key", ordinary=lambda rest: rest.limit(0), crowded=DataFrame.distinct)
+    assert {key for (key,) in found.collect()} == {"hot", None}
+    assert is_crowded(found, "key")
+    assert not is_crowded(rows.where("key like 'k%'"), "key")
 
 
 def test_a_crowding_note_survives_filters_joins_and_storage(spark, crowded):
     rows = with_crowding_noted(spark.range(100).select(F.lit("hot").alias("key"), "id"), "key")
     few = materialize(rows.where("id < 3").join(spark.range(5), "id"))
-    assert crowding_test(few, "key") is not None
+    assert is_crowded(few, "key")
 
 
 def test_previous_rows_of_crowded_keys_and_copies(spark, crowded):

@@ -16,7 +16,7 @@ from tests.comparing import assert_same_rows, defined, run_sql
 # Each job with its definition and the number of tables that a batch publishes.
 JOBS = {
     "stream_results_ingest": (results.ResultsIngest, 3),
-    "stream_sire_track_roi": (results.SireTrackRoi, 1),
+    "stream_sire_track_roi": (results.SireTrackRoi, 2),
     "stream_horse_last_start": (results.HorseLastStart, 1),
     "stream_current_results": (corrections.CurrentResults, 1),
     "stream_jockey_roi": (corrections.JockeyRoi, 2),
