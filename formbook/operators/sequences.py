@@ -1,11 +1,16 @@
-"""Each row's predecessor within its key, also when one key holds a large share of the rows."""
+"""Each row's predecessor or number within its key, also when one key holds most of the rows.
 
-from collections.abc import Sequence
+A crowded key is cut into consecutive pieces that run in separate tasks, each given what it needs to
+know about the pieces before it.
+"""
+
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formbook.functions.columns import or_zero
 from formbook.operators.crowding import is_crowded, route, with_crowding_noted
 from formbook.storage.scratch import materialize
 
@@ -18,18 +23,17 @@ def with_previous_row(
     Rows are ordered by ``order``, ascending with nulls last. The first row of a key and rows with a
     null key get null. With ``sort`` the result comes ordered by key and ``order``, from the same
     shuffle that feeds the window.
-
-    A crowded key is cut into consecutive pieces that run in separate tasks, each given the last row
-    of the piece before it.
     """
     window_keys, carried = [key], F.lit(None)
     rows = with_crowding_noted(rows, key)
     if is_crowded(rows, key):
+        position = F.struct(*(part for name in order for part in (F.isnull(name), F.col(name))))
+        last_row = F.max_by(F.struct(*values), position)
         rows = route(
             rows,
             key,
             ordinary=lambda whole: whole.withColumns({"_piece": F.lit(0), "_carried": F.lit(None)}),
-            crowded=partial(_cut_into_pieces, key=key, order=order, values=values),
+            crowded=partial(_in_pieces, key=key, order=order, summary=last_row, carry=F.last),
         )
         window_keys, carried = [key, "_piece"], F.col("_carried")
     if sort:
@@ -43,23 +47,38 @@ def with_previous_row(
     return rows.drop("_piece", "_carried")
 
 
+def with_row_number(rows: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
+    """Add each row's number within its key, counted from 1 in ascending ``order``."""
+
+    def number_within(*keys: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*keys).orderBy(*_ascending(order)))
+
+    def piece_by_piece(crowded: DataFrame) -> DataFrame:
+        pieces = _in_pieces(crowded, key, order, summary=F.count("*"), carry=F.sum)
+        number = number_within(key, "_piece") + or_zero("_carried")
+        return pieces.select(*rows.columns, number.cast("int").alias(name))
+
+    return route(rows, key, lambda rest: rest.withColumn(name, number_within(key)), piece_by_piece)
+
+
 def _ascending(names: Sequence[str]) -> list[Column]:
     return [F.asc_nulls_last(name) for name in names]
 
 
-def _cut_into_pieces(
-    rows: DataFrame, key: str, order: Sequence[str], values: Sequence[str]
+def _in_pieces(
+    rows: DataFrame, key: str, order: Sequence[str], summary: Column, carry: Callable[[str], Column]
 ) -> DataFrame:
-    # A row number comes last in the range so that even identical rows can be parted; it is the same
-    # on a retry because the rows come straight from a stored table. Range bounds are sampled, so
-    # the pieces are stored too before anything reads them twice.
-    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
-    ranged = numbered.repartitionByRange(*_ascending([key, *order, "_row"])).drop("_row")
+    """Add ``_piece``, and as ``_carried`` the ``carry`` of the key's earlier pieces' summaries."""
+    # A row ID comes last in the range so that even identical rows can be parted; it is the same on
+    # a retry because the rows come straight from a stored table. Range bounds are sampled, so the
+    # pieces are stored too before anything reads them twice.
+    identified = rows.withColumn("_row", F.monotonically_increasing_id())
+    ranged = identified.repartitionByRange(*_ascending([key, *order, "_row"])).drop("_row")
     pieces = materialize(ranged.withColumn("_piece", F.spark_partition_id()))
 
-    position = F.struct(*(part for name in order for part in (F.isnull(name), F.col(name))))
-    ends = pieces.groupBy(key, "_piece").agg(F.max_by(F.struct(*values), position).alias("_end"))
-    end_before = F.lag("_end").over(Window.partitionBy(key).orderBy("_piece"))
-    handovers = ends.select(key, "_piece", end_before.alias("_carried")).dropna()
+    earlier = Window.partitionBy(key).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    summaries = pieces.groupBy(key, "_piece").agg(summary.alias("_summary"))
+    whose = F.struct(key, "_piece").alias("_whose")
+    handovers = summaries.select(whose, carry("_summary").over(earlier).alias("_carried")).dropna()
     # Only a key that straddles two ranges hands anything over: at most one row per partition.
-    return pieces.join(F.broadcast(handovers), [key, "_piece"], "left")
+    return pieces.select("*", whose).join(F.broadcast(handovers), "_whose", "left").drop("_whose")

@@ -121,7 +121,7 @@ def test_merges_in_any_order_touch_only_their_years(spark, odd_dir, tmp_path, st
     assert results.table.parts == merged
 
 
-def test_a_repaired_pace_table_equals_a_rebuild(spark, odd_dir, tmp_path):
+def test_a_repaired_pace_table_equals_a_rebuild(spark, odd_dir, crowded, tmp_path):
     merged = defined(odd_dir, "merge_result_updates").to_pylist()
     races = read_tables(odd_dir)["races"]
     merged_dir = write_tables(tmp_path / "data", races=races, results=merged)

@@ -13,7 +13,7 @@ from formbook.operators import groups
 from formbook.operators.crowding import CROWDED_ROWS_SETTING, is_crowded, route, with_crowding_noted
 from formbook.operators.history import History, with_history
 from formbook.operators.lineage import descendant_totals
-from formbook.operators.sequences import with_previous_row
+from formbook.operators.sequences import with_previous_row, with_row_number
 from formbook.storage.scratch import materialize
 
 
@@ -57,6 +57,14 @@ def test_previous_rows_of_crowded_keys_and_copies(spark, crowded):
     assert list(map(tuple, linked.select(*table.columns, "previous.value").collect())) == expected
 
 
+def test_row_numbers_of_crowded_keys(spark, crowded):
+    sizes = {"hot": 300, None: 100, "warm": 30, "a": 3, "b": 1}
+    rows = [(key, value) for key, size in sizes.items() for value in range(size)]
+    random.Random(7).shuffle(rows)
+    numbered = with_row_number(stored(spark, rows, "key string, value int"), "key", ["value"], "n")
+    assert Counter(map(tuple, numbered.collect())) == Counter((*row, row[1] + 1) for row in rows)
+
+
 @pytest.mark.parametrize("limit", [5, 10_000], ids=["crowded", "ordinary"])
 def test_standing_among_peers(spark, configure, limit):
     configure(CROWDED_ROWS_SETTING, limit)
