@@ -87,7 +87,7 @@ def join_results_races(results: DataFrame, races: DataFrame) -> DataFrame:
     so work per race needs no new shuffle.
     """
     results, races = _identified(results), _identified(races)
-    lengths = {f"{name}_length": F.length(name) for name in RACE_KEY[:-1]}
+    lengths = {f"{name}_length": F.octet_length(name) for name in RACE_KEY[:-1]}
     same_parts = all_of(length - F.col(name) == 0 for name, length in lengths.items())
     joined = results.join(races.withColumns(lengths).drop(*RACE_KEY), "race_id")
     return joined.where(same_parts).drop(*lengths)

@@ -39,5 +39,7 @@ def stream_table(
             raise
     # A file stream takes a folder or a pattern; as a pattern, the table may also be one file.
     literal_dir = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir))
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark would ignore a file that is dated a week before the newest it has seen.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**options)
     return reader.parquet(f"{literal_dir}/{{{name}.parquet}}")

@@ -1,5 +1,7 @@
 """Streaming jobs give the same rows however their input is cut, ordered or interrupted."""
 
+import os
+import time
 import uuid
 from pathlib import Path
 
@@ -38,12 +40,15 @@ def landing(odd_dir, tmp_path) -> Path:
     return tmp_path / "landing"
 
 
-def deliver(source_dir: str, landing: Path, start: float, end: float) -> None:
+def deliver(source_dir: str, landing: Path, start: float, end: float, age_days: int = 0) -> None:
     """Add one file to each feed, holding that stretch of its rows."""
     for name in FEEDS:
         rows = pq.read_table(f"{source_dir}/{name}.parquet")
         stretch = rows[int(start * len(rows)) : int(end * len(rows))]
-        pq.write_table(stretch, landing / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet")
+        path = landing / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet"
+        pq.write_table(stretch, path)
+        dated = time.time() - age_days * 86_400
+        os.utime(path, (dated, dated))
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -61,7 +66,7 @@ def test_batches_and_a_stop_change_nothing(
     stop_at_publication(publications)
     with pytest.raises(StreamingQueryException, match="Stopped"):
         run()
-    deliver(odd_dir, landing, 0.3, 0.6)
+    deliver(odd_dir, landing, 0.3, 0.6, age_days=30)
 
     expected = defined(odd_dir, name)
     assert expected.num_rows > 0
