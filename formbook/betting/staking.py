@@ -101,7 +101,10 @@ def with_stakes(tickets: DataFrame, rules: StakingRules) -> DataFrame:
 
 
 def staking_summary(tickets: DataFrame) -> DataFrame:
-    """Per year and bet type, and over ``ALL`` types: what was staked, expected and returned."""
+    """Per year and bet type, and over ``ALL`` types: what was staked, expected and returned.
+
+    ``flat_roi`` is the return of buying every ticket considered, which shows what declining saved.
+    """
     bought = F.col("stake") > 0
     levels = [["race_year", "bet_type"], ["race_year"]]
     totals = (
@@ -109,6 +112,8 @@ def staking_summary(tickets: DataFrame) -> DataFrame:
         .groupingSets(levels, "race_year", "bet_type")
         .agg(
             F.count("*").alias("ticket_count"),
+            F.avg("paid").alias("flat_roi"),
+            F.max("expected_return").alias("best_expected_return"),
             F.count_if(bought).alias("bet_count"),
             F.count_if(bought & (F.col("paid") > 0)).alias("hit_count"),
             F.sum("stake").alias("staked"),

@@ -47,7 +47,7 @@ def jockey_effects(
         # By how much the diagonal outweighs the rest of its row, which bounds the error.
         (penalty * (1 + F.sum(share))).alias("dominance"),
     )
-    return _solve(equations, links, penalty, tolerance).select(
+    return _solve(materialize(equations), links, penalty, tolerance).select(
         JOCKEY, "ride_count", "mean_score", (PAR_SCORE + F.col("effect")).alias("adjusted_score")
     )
 

@@ -102,4 +102,5 @@ def test_a_race_never_takes_more_than_its_share_and_totals_add_up(priced):
         assert 0 < total.staked == sum(row.stake for row in year)
         assert total.staked <= rules.max_race_share * rules.bankroll
         assert total.returned == sum(row.stake // 100 * row.paid for row in year)
+        assert total.flat_roi == pytest.approx(sum(row.paid for row in year) / len(year))
         assert total.roi == pytest.approx(100 * total.returned / total.staked)
