@@ -15,6 +15,11 @@ class Folder:
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The visible entries in name order; none if the folder doesn't exist yet."""
         if not self._files.exists(self._path):
@@ -31,12 +36,16 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, document: Any) -> None:
-        """Add a document so that readers see all of it or none. The name must be free."""
+        """:meth:`create` for a JSON document."""
+        self.create(name, json.dumps(document, ensure_ascii=False).encode())
+
+    def create(self, name: str, content: bytes) -> None:
+        """Add a small file so that readers see all of it or none. The name must be free."""
         target = self._new_path(self._path, name)
         draft = self._new_path(self._path, f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(json.dumps(document, ensure_ascii=False).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
