@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formbook.llm.workspace import stored, stored_with_ids
+from formbook.llm.workspace import stored_with_ids
 from formbook.operators.groups import lookup_table
 
 BASE_KINDS = ("assign", "access", "hex")
@@ -42,7 +42,7 @@ _DETECTORS = (
     ),
     _Detector("url", r"://[^\s/:@]+:([^\s/@]+)@", group=1, shortest=6),
     _Detector("bearer", r"Bearer ([\w.~+/=-]+)", group=1, shortest=16),
-    _Detector("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]+)", group=1),
+    _Detector("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([\w+/=\s]+)", group=1),
 )
 
 _PLACEHOLDER = "(?i)example|sample|dummy|changeme|placeholder|redacted|your[_-]|x{5}|123456|abcdef"

@@ -74,8 +74,8 @@ def near_duplicate_vectors(
         found = store(map_groups(pairs, ["pair"], compare, "node long, root long, nearby long"))
 
         classes = with_component_id(nodes, roots(found.select("node", "root"), store))
-        classes = classes.join(lookup_table(found, ["node"], nearby=F.sum("nearby")), "node", "left")
-        result = rows.join(classes, "vector", "left").select(
+        counts = lookup_table(found, ["node"], nearby=F.sum("nearby"))
+        result = rows.join(classes.join(counts, "node", "left"), "vector", "left").select(
             "vec_id",
             (or_zero(F.col("copies") - 1) + or_zero("nearby")).alias("n_links"),
             F.coalesce("component_id", "vec_id").alias("component_id"),

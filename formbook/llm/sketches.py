@@ -5,7 +5,7 @@ Shingles that two sets share cancel, and any other changes one block. The Hammin
 sketches, counted in blocks, is therefore at most the symmetric difference of their sets.
 
 Sketches of one length can be compared, so sets are sorted into size bands that double, and a pair
-meets in the band of its larger set. A set near the top of its band is sketched for the next as well.
+meets in the band of its larger set. A set near the top of its band is sketched for the next too.
 """
 
 from dataclasses import dataclass

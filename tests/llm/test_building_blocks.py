@@ -18,7 +18,7 @@ from formbook.llm.shingles import shingles
 from formbook.llm.workspace import workspace
 from tests.llm.corpora import component_ids, shingle_list
 
-WORDS = ["a", "A", "a\x00", "é", "É", "longer-than-8", "longer-than-9", "12345678", " ", "\n", "\xa0"]
+WORDS = ["a", "A", "a\x00", "é", "É", "long-word-1", "long-word-2", "12345678", " ", "\n", "\xa0"]
 TEXTS = st.none() | st.lists(st.sampled_from(WORDS), max_size=12).map(" ".join)
 
 

@@ -10,7 +10,8 @@ from tests.llm.corpora import ODD_TEXTS, with_clashing_columns
 
 FRAGMENTS = [
     *"=: \"'\n😀é-ſK",
-    *("token", "token=", "API_KEY: ", "apikey", "PassWd", "secret", "AKIA", "Q7ZP2M4X", "0a1b2c3d4e5f"),
+    *("token", "token=", "API_KEY: ", "apikey", "PassWd", "secret"),
+    *("AKIA", "Q7ZP2M4X", "0a1b2c3d4e5f"),
 ]
 
 
@@ -24,8 +25,12 @@ def random_key(rng, length: int = 24) -> str:
 
 
 def base_spans(text: str) -> list[str]:
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    names = "(?ai)(password|passwd|secret|token|api_?key)"
+    rules = [
+        ("assign", names + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     found = [
         (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, shortest) in enumerate(rules)

@@ -9,7 +9,15 @@ import pytest
 from formbook.llm import jaccard
 from formbook.llm.jaccard import jaccard_components
 from formbook.llm.sketches import bands
-from tests.llm.corpora import ODD_TEXTS, bag, component_ids, edited, prose, shingle_list, texts_table
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    bag,
+    component_ids,
+    edited,
+    prose,
+    shingle_list,
+    texts_table,
+)
 
 
 def all_pairs(rows: list[tuple], percent: int = 80, width: int = 5) -> Counter:

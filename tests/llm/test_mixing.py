@@ -54,9 +54,10 @@ def test_each_source_gives_its_reshared_target(rows, mix):
     weights = {source: 1 + at % 3 for at, source in enumerate(in_order)}
     targets = reshared_targets(sizes, weights, sizes.total())
 
-    assert Counter((it.doc_id, it.size) for it in usage) == Counter((n, size(t)) for n, _, t in rows)
+    assert Counter(row[:2] for row in usage) == Counter((n, size(t)) for n, _, t in rows)
     for row in usage:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         epochs = row.target / (row.source_size or 1)
         assert int(epochs) * row.size <= row.taken <= min(3, int(epochs) + 1) * row.size
         taken[row.source] += row.taken

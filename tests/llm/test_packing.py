@@ -69,7 +69,8 @@ def test_underfull_bins_merge_on_their_way_up(spark):
 
 def test_lengths_that_fit_nowhere_get_no_place(spark):
     found = pack(lengths_table(spark, [None, -1, 11, 10, 0]), capacity=10).collect()
-    assert {row.length: row.offset for row in found} == {None: None, -1: None, 11: None, 10: 0, 0: 10}
+    offsets = {row.length: row.offset for row in found}
+    assert offsets == {None: None, -1: None, 11: None, 10: 0, 0: 10}
 
 
 def test_an_empty_table_gives_no_sequences(spark, vocabulary):

@@ -27,7 +27,7 @@ def base_spans(text: str) -> list[str]:
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda it: max(map(int, it.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda it: 16 <= len(digits(it)) <= 19 and luhn(digits(it))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda it: 15 < len(digits(it)) < 20 and luhn(digits(it))),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda it: 8 <= len(digits(it)) <= 15),
     }
     return [

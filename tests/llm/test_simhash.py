@@ -74,7 +74,8 @@ def test_classes_count_copies_and_repeated_rows(spark, rng):
     degrees, ids = Counter(end for link in links for end in link), [row[0] for row in rows]
     expected = zip(ids, map(degrees.__getitem__, range(len(rows))), component_ids(ids, links))
 
-    found = with_fingerprint_classes(with_clashing_columns(spark.createDataFrame(rows, FINGERPRINTS)))
+    table = with_clashing_columns(spark.createDataFrame(rows, FINGERPRINTS))
+    found = with_fingerprint_classes(table)
     assert bag(found.select("doc_id", "n_links", "component_id")) == Counter(expected)
     assert found.first()["node"] == "clash"
 

@@ -54,7 +54,8 @@ def page(rng, layout: str, paragraphs: list[str]) -> tuple[str, str]:
 
 
 def table(spark, rows: list[tuple]):
-    return with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    schema = "page_id long, url string, html string"
+    return with_clashing_columns(spark.createDataFrame(rows, schema))
 
 
 def test_templates_find_the_article_where_markup_does_not_tell(spark, rng):
@@ -62,8 +63,8 @@ def test_templates_find_the_article_where_markup_does_not_tell(spark, rng):
     for layout in LAYOUTS:
         for number in range(30):
             paragraphs = [prose(rng, rng.randint(20, 80)) for _ in range(rng.randint(1, 6))]
-            paragraphs = ["Just this."] if number == 1 else paragraphs + [refrain] * (number % 3 == 0)
-            html, article = page(rng, layout, paragraphs)
+            paragraphs += [refrain] * (number % 3 == 0)
+            html, article = page(rng, layout, ["Just this."] if number == 1 else paragraphs)
             url = f"https://{layout.upper() if number % 2 else layout}.example:80/{number}"
             expected[len(rows), url, article] += 1
             rows.append((len(rows), url, html))
@@ -103,7 +104,7 @@ def test_an_empty_table(spark):
         ("<article><h1>T</h1><p><b>one<br><p>two</p><ul><li>x<li>y</ul>", "T\none\ntwo\nx\ny"),
         ("<div class=ad>Buy</div><article></article><footer>Us</footer>", ""),
         ("<form><h1>T</h1><p>A page inside a form.</p></form>", "T\nA page inside a form."),
-        ("<div><p>Read</p><form><p>Name<input></form><p hidden>x</p><p>on<button>Go</div>", "Read\non"),
+        ("<div><p>a</p><form><p>Name<input></form><p hidden>x</p><p>b<button>Go</div>", "a\nb"),
         ("<div class=a>tie</div><div class=b>eit</div>", "tie"),
         ("<p>1 < 2 <![odd]></span></div>still", "1 < 2 still"),
     ],

@@ -29,7 +29,7 @@ def read(content: bytearray, *positions: int) -> list[list[int]]:
     return [ids.tolist() for ids in documents]
 
 
-def test_a_corpus_reads_back_whole_and_in_part(spark, scattered, vocabulary, plain_ids, rng, tmp_path):
+def test_reading_back_all_or_some(spark, scattered, vocabulary, plain_ids, rng, tmp_path):
     texts = [*ODD_TEXTS, *(prose(rng, rng.randrange(200)) for _ in range(150))]
     rows = list(zip(rng.sample(range(-50, 1000), len(texts)), texts))
     rows += [rows[20], (rows[21][0], "a second text"), (None, "no ID")]

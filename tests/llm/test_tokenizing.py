@@ -22,7 +22,7 @@ def encoded(vocabulary: Vocabulary, texts: list) -> list[list[int]]:
 
 
 @pytest.mark.parametrize("memory_bytes", [2**26, 2000])
-def test_awkward_texts_get_the_tokenizers_ids(vocabulary, plain_ids, rng, monkeypatch, memory_bytes):
+def test_awkward_texts_get_the_same_ids(vocabulary, plain_ids, rng, monkeypatch, memory_bytes):
     monkeypatch.setattr(tokenizing, "_MEMORY_BYTES", memory_bytes)
     monkeypatch.setattr(tokenizing, "_SLICE_BYTES", 50_000)
     texts = ["".join(rng.choices(FRAGMENTS, k=rng.randrange(25))) for _ in range(4000)]
