@@ -6,12 +6,13 @@ readable, and nothing is ever overwritten or removed.
 """
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterable
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from formbook.storage.files import Folder, Versions
 
@@ -19,9 +20,9 @@ from formbook.storage.files import Folder, Versions
 class StoredTable:
     """A table in ``folder``, kept in parts that can be read and replaced on their own.
 
-    ``part`` labels each row with its part, usually its year. ``few_files`` spends a shuffle on
-    sizing the files, which pays for small writes. Keyword arguments of a write are notes that are
-    published with the rows, which is how a job records what it has finished.
+    ``part`` labels each row with its part, usually its year. A write in parts spends a shuffle on
+    sizing its files, and so does any other with ``few_files``. Keyword arguments of a write are
+    notes that are published with the rows, which is how a job records what it has finished.
 
     An instance sees the version that was current when it was made, plus its own writes. If another
     job publishes in between, the next write fails instead of undoing that job's change.
@@ -33,7 +34,7 @@ class StoredTable:
         self.spark = spark
         self.folder = folder
         self._part = F.lit("all") if part is None else part
-        self._few_files = few_files
+        self._few_files = few_files or part is not None
         self._versions = Versions(spark, folder)
         self._current = self._versions.latest()
 
@@ -56,51 +57,84 @@ class StoredTable:
         """The labels of the parts that the rows belong in."""
         return sorted(label for (label,) in rows.select(self._part).distinct().collect())
 
+    def folders(self, parts: Collection[str] | None = None) -> list[str]:
+        """The folders of the whole table or of the named parts. They change when the rows do."""
+        labels = self.parts if parts is None else parts
+        return [name for label in labels for name in self.parts.get(label, [])]
+
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The rows of the whole table or of the named parts."""
-        if self._current is None:
-            raise FileNotFoundError(f"no table has been published in {self.folder}")
-        schema = StructType.fromJson(self._current["schema"])
-        labels = self.parts if parts is None else parts
-        paths = [f"{self.folder}/{name}" for label in labels for name in self.parts.get(label, [])]
-        if not paths:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(0).select(*nulls)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self._rows(self.folders(parts))
 
     def replace(self, rows: DataFrame, parts: Collection[str] | None = None, **notes: Any) -> None:
         """Publish the rows in place of the whole table, or of the named parts only."""
-        kept = [] if parts is None else [label for label in self.parts if label not in parts]
-        self._publish(rows, kept, notes)
+        others = () if parts is None else (label for label in self.parts if label not in parts)
+        self._publish(rows, {label: self.parts[label] for label in others}, notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Publish the rows in addition to those already stored."""
         self._publish(rows, self.parts, notes)
 
+    def merge_recent(self, merge: Callable[[DataFrame], DataFrame], most: int) -> None:
+        """Where a part ends in more than ``most`` folders of one level, merge those into one.
+
+        That folder is a level higher, and is left alone until as many of its own level follow. A
+        row is therefore rewritten a logarithmic number of times.
+        """
+        for level in count():
+            due = {
+                label: recent
+                for label, names in self.parts.items()
+                if len(recent := [name for name in names if _level(name) <= level]) > most
+            }
+            if not due:
+                return
+            rows = self._rows(name for recent in due.values() for name in recent)
+            older = {label: self.parts[label][: -len(recent)] for label, recent in due.items()}
+            self._publish(merge(rows), self.parts | older, {}, level + 1)
+
     def superseded_folders(self) -> list[str]:
         """The data folders that this version doesn't use, for a retention job to expire."""
-        in_use = {name for names in self.parts.values() for name in names}
+        in_use = set(self.folders())
         writes = Folder(self.spark, f"{self.folder}/data").names()
         written = (name for write in writes for name in self._written(f"data/{write}").values())
         return [f"{self.folder}/{name}" for name in written if name not in in_use]
 
+    def _rows(self, folders: Iterable[str]) -> DataFrame:
+        if self._current is None:
+            raise FileNotFoundError(f"no table has been published in {self.folder}")
+        schema = StructType.fromJson(self._current["schema"])
+        paths = [f"{self.folder}/{name}" for name in folders]
+        if not paths:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self.spark.range(0).select(*nulls)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def _written(self, write: str) -> dict[str, str]:
         names = Folder(self.spark, f"{self.folder}/{write}").names()
         return {name.removeprefix("part="): f"{write}/{name}" for name in names}
 
-    def _publish(self, rows: DataFrame, kept: Collection[str], notes: dict[str, Any]) -> None:
-        write = f"data/{uuid.uuid4().hex}"
+    def _publish(
+        self, rows: DataFrame, kept: dict[str, list[str]], notes: dict[str, Any], level: int = 0
+    ) -> None:
+        write = f"data/{uuid.uuid4().hex}-{level}"
         labelled = rows.withColumn("part", self._part)
         if self._few_files:
             labelled = labelled.hint("rebalance", "part")
         labelled.write.partitionBy("part").parquet(f"{self.folder}/{write}")
-        parts = {label: list(self.parts[label]) for label in kept}
+        parts = {label: list(names) for label, names in kept.items() if names}
         for label, name in self._written(write).items():
             parts.setdefault(label, []).append(name)
-        version = {"schema": rows.schema.jsonValue(), "parts": parts, "notes": self.notes | notes}
+        # Column metadata stays behind: a job's note on crowded keys mustn't mislead a later job.
+        schema = StructType([StructField(field.name, field.dataType) for field in rows.schema])
+        version = {"schema": schema.jsonValue(), "parts": parts, "notes": self.notes | notes}
         self._current = self._versions.publish(version, after=self._current)
 
 
+def _level(folder: str) -> int:
+    return int(folder.split("/")[1].partition("-")[2] or 0)
+
+
 def publish(rows: DataFrame, folder: str, part: Column | None = None) -> DataFrame:
     """Store the rows in place of whatever table ``folder`` held, and read them back."""
     table = StoredTable(rows.sparkSession, folder, part)

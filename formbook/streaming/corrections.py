@@ -9,7 +9,7 @@ from formbook.dataset import RacingData
 from formbook.features.changes import message
 from formbook.features.starts import labelled_races, result_numbers
 from formbook.functions import keys, pace, returns
-from formbook.functions.columns import named
+from formbook.functions.columns import all_of, named
 from formbook.functions.parsing import from_tenths
 from formbook.schemas import DELETE, HORSE, JOCKEY, START_KEY, YEAR
 from formbook.streaming.job import LiveJob, once_each
@@ -74,7 +74,8 @@ class JockeyRoi(_ChangeFeedJob):
     @staticmethod
     def _add_up(totals: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in returns.bet_totals())
-        return totals.groupBy(YEAR, JOCKEY).agg(*sums).where(F.col("race_count") != 0)
+        cancelled = all_of(F.col(name) == 0 for name in returns.bet_totals())
+        return totals.groupBy(YEAR, JOCKEY).agg(*sums).where(~cancelled)
 
     @staticmethod
     def _totals(rides: DataFrame, sign: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,11 +80,8 @@ class LiveJob(ABC):
         self, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
     ) -> StreamingQuery:
         """Run at an interval such as ``"1 minute"``, or else until the files present are read."""
-        streams = [
-            stream_table(self.spark, self.data_dir, name, files_per_batch) for name in self.sources
-        ]
         writer = (
-            self.changes(*streams)
+            self._plan(files_per_batch)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._process)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
@@ -93,13 +91,24 @@ class LiveJob(ABC):
             return writer.start()
 
     def run(self, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """:meth:`start` the job, wait until it ends and return :meth:`table`."""
+        """:meth:`start` the job, wait until it ends and return :meth:`table`.
+
+        Before the first file has arrived, the tables are published empty.
+        """
         query = self.start(every, files_per_batch)
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        return self.table()
+        try:
+            return self.table()
+        except FileNotFoundError:
+            self.store(self.spark.createDataFrame([], self._plan(files_per_batch).schema), -1)
+            return self.table()
+
+    def _plan(self, files_per_batch: int) -> DataFrame:
+        read = partial(stream_table, self.spark, self.data_dir, files_per_batch=files_per_batch)
+        return self.changes(*map(read, self.sources))
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         # Writing the batch out runs the stateful plan exactly once, however many tables read it or

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formbook.functions.keys import year_label
+from formbook.operators.crowding import is_crowded, with_crowding_noted
 from formbook.storage.scratch import briefly_materialized, materialize
 from formbook.storage.tables import StoredTable
 from formbook.streaming.sinks import KeyedTable
@@ -78,6 +79,30 @@ def test_upserts_replays_and_compaction(spark, tmp_path, rows):
     assert len(keyed.stored.parts["all"]) == 2
 
 
+def test_small_batches_merge_with_each_other_and_leave_the_base_alone(spark, tmp_path, rows):
+    keyed = KeyedTable(spark, str(tmp_path), ["kaisai_nen"], max_additions=2)
+    for batch_id in range(9):
+        keyed.upsert(rows((f"old{batch_id}", 1)), batch_id)
+    (base,) = keyed.stored.folders()
+    for batch_id in range(9, 15):
+        keyed.upsert(rows((f"old{batch_id - 9}", 0)), batch_id, stands=False)
+    assert keyed.stored.folders()[0] == base and len(keyed.stored.folders()) == 3
+    assert contents(keyed.rows()) == {("old6", 1), ("old7", 1), ("old8", 1)}
+
+
+def test_a_small_year_is_one_file_however_many_tasks_hold_it(spark, table):
+    year = (2020 + F.col("id") % 3).cast("string").alias("kaisai_nen")
+    table().replace(spark.range(0, 240, numPartitions=24).select(year))
+    assert len(table().read().inputFiles()) == 3
+
+
+def test_a_published_table_forgets_that_its_keys_were_ordinary(spark, table, rows, crowded):
+    table().replace(with_crowding_noted(rows(("2020", 1)), "kaisai_nen"))
+    stored, hot = table().read(), rows(*[("2021", 1)] * 30)
+    assert is_crowded(stored.union(hot), "kaisai_nen")
+    assert is_crowded(hot.union(stored), "kaisai_nen")
+
+
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark, configure, tmp_path):
     configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
     configure("spark.checkpoint.dir", tmp_path)

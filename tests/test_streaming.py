@@ -73,6 +73,11 @@ def test_batches_and_a_stop_change_nothing(
     assert_same_rows(run(), expected)
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_before_the_first_file_the_table_is_empty(spark, empty_dir, landing, name):
+    assert_same_rows(JOBS[name][0](spark, str(landing)).run(), defined(empty_dir, name))
+
+
 def test_ingest_stores_each_different_row_once_and_unchanged(spark, odd_dir, landing):
     deliver(odd_dir, landing, 0.0, 0.7)
     deliver(odd_dir, landing, 0.4, 1.0)
