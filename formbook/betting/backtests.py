@@ -9,10 +9,15 @@ from formbook.functions import returns
 from formbook.functions.columns import all_present, named, or_zero
 from formbook.functions.parsing import to_tenths
 from formbook.functions.returns import GOAL_ROI, STAKE
-from formbook.schemas import COURSE, HORSE, JOCKEY
+from formbook.operators.crowding import route
+from formbook.operators.sequences import with_row_number
+from formbook.schemas import COURSE, HORSE, JOCKEY, START_KEY
+from formbook.storage.scratch import materialize
 
 VALUE_THRESHOLDS = (0, 80, 90, 100, 110, 120)
 
+_MEETING = (JOCKEY, "race_date", COURSE)
+
 
 def roi_rule_backtest(features: DataFrame) -> DataFrame:
     """Year by year, the return of backing every start that a feature's past record recommends.
@@ -66,13 +71,13 @@ def value_bet_backtest(
 def jockey_bet_drawdown(starts: DataFrame) -> DataFrame:
     """Profit, deepest fall and longest losing run of a win bet of 100 on each of a jockey's rides.
 
-    Bets are first summarized per meeting, one day at one course, and the summaries are chained. No
-    task sees more of a jockey than one meeting's rides, or one row per meeting.
+    Bets are first summarized per meeting, one day at one course, and the summaries are chained. A
+    crowded meeting is summarized in consecutive pieces, so no task sees many rides of a jockey.
     """
-    meetings = _meeting_summaries(starts.where(all_present("odds", JOCKEY)))
+    meetings = _meeting_summaries(_in_pieces(starts.where(all_present("odds", JOCKEY))))
     earlier = (
         Window.partitionBy(JOCKEY)
-        .orderBy("race_date", COURSE)
+        .orderBy("race_date", COURSE, "piece")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     opening, bets_before = F.col("opening"), F.col("bets_before")
@@ -96,9 +101,22 @@ def jockey_bet_drawdown(starts: DataFrame) -> DataFrame:
     )
 
 
+def _in_pieces(bets: DataFrame) -> DataFrame:
+    """Add ``piece``, which cuts a jockey's rides at a crowded meeting into consecutive runs."""
+
+    def cut(crowded: DataFrame) -> DataFrame:
+        numbered = with_row_number(crowded, "meeting", START_KEY, "piece")
+        # There are then about as many pieces as a piece has rides, so neither window grows large.
+        return numbered.withColumn("piece", F.sqrt("piece").cast("int"))
+
+    meeting = F.xxhash64(*_MEETING).alias("meeting")
+    rides = materialize(bets.select(*START_KEY, *_MEETING, "finish", "odds", meeting))
+    return route(rides, "meeting", lambda few: few.withColumn("piece", F.lit(0)), cut)
+
+
 def _meeting_summaries(bets: DataFrame) -> DataFrame:
     """Per jockey and meeting, with balances and bet numbers counted from the meeting's start."""
-    meeting = (JOCKEY, "race_date", COURSE)
+    meeting = (*_MEETING, "piece")
     so_far = Window.partitionBy(*meeting).orderBy("race_id", HORSE)
     winning_bet = F.when(returns.won(), F.col("bet"))
     tracked = (

@@ -15,12 +15,20 @@ from formbook.functions import returns
 from formbook.functions.columns import named
 from formbook.functions.parsing import to_tenths
 from formbook.operators.crowding import route
-from formbook.operators.groups import lookup_table, with_overall_position, with_peer_values
+from formbook.operators.groups import (
+    in_tile_pairs,
+    lookup_table,
+    tile_join,
+    with_group_values,
+    with_overall_position,
+    with_peer_values,
+)
 from formbook.schemas import HORSE, START_KEY
-from formbook.storage.scratch import materialize
+from formbook.storage.scratch import materialize, materialize_measuring
 
 ODDS_BANDS = 20
 TRIFECTA_TICKETS = 10
+BLOCK_PRICES = 128
 
 
 def with_race_share(rows: DataFrame, weight: Column, name: str) -> DataFrame:
@@ -57,25 +65,28 @@ def odds_calibration(starts: DataFrame, bands: int = ODDS_BANDS) -> DataFrame:
     )
 
 
-def place_chances(runners: DataFrame, weight: Column) -> DataFrame:
+def place_chances(
+    runners: DataFrame, weight: Column, block_prices: int = BLOCK_PRICES
+) -> DataFrame:
     """Each start's ``win_chance``, ``top2_chance`` and ``top3_chance`` from a relative weight.
 
-    Horses of equal weight are worked out together, so the effort for a race depends on its number
-    of different prices, and no finishing order is ever listed.
+    Horses of equal weight are worked out together, and no finishing order is ever listed. A field
+    of more than ``block_prices`` is cut into blocks of prices, which meet pairwise in many tasks.
     """
     price, horses = ["race_id", "weight"], F.count("*").alias("horses")
     columns = [*START_KEY, "win_chance", "top2_chance", "top3_chance"]
-
-    def carrying_ids(small: DataFrame) -> DataFrame:
-        prices = small.groupBy(price).agg(horses, F.collect_list(HORSE).alias("ids"))
-        return _chances_by_price(prices).withColumn(HORSE, F.explode("ids")).select(columns)
-
-    def joining_back(large: DataFrame) -> DataFrame:
-        prices = large.groupBy(price).agg(horses)
-        return large.join(_chances_by_price(prices), price).select(columns)
-
     weighed = runners.select(*START_KEY, weight.alias("weight"))
-    return route(weighed, "race_id", carrying_ids, joining_back)
+    sized = with_peer_values(weighed, "race_id", runners=F.count("*"))
+    oversized = F.col("runners") > block_prices
+    sized, found = materialize_measuring(sized, oversized=F.count_if(oversized))
+
+    prices = sized.where(~oversized).groupBy(price).agg(horses, F.collect_list(HORSE).alias("ids"))
+    chances = _chances_by_price(prices).withColumn(HORSE, F.explode("ids")).select(columns)
+    if not found["oversized"]:
+        return chances
+    large = sized.where(oversized)
+    by_price = _chances_by_blocks(large.groupBy(price).agg(horses), block_prices)
+    return chances.union(large.join(by_price, price).select(columns))
 
 
 def _over_field(term: Callable[[Column], Column]) -> Column:
@@ -104,12 +115,14 @@ def _with_first_two(own: Column) -> Column:
     return own.withField("first_two", F.when(F.col("runners") > 3, _over_field(paired_with)))
 
 
+def _field_totals() -> dict[str, Column]:
+    return {"pool": F.sum(F.col("weight") * F.col("horses")), "runners": F.sum("horses")}
+
+
 def _chances_by_price(prices: DataFrame) -> DataFrame:
     entry = F.struct(*prices.drop("race_id").columns)
     races = prices.groupBy("race_id").agg(
-        F.sort_array(F.collect_list(entry)).alias("field"),
-        F.sum(F.col("weight") * F.col("horses")).alias("pool"),
-        F.sum("horses").alias("runners"),
+        F.sort_array(F.collect_list(entry)).alias("field"), *named(_field_totals())
     )
     field = F.transform("field", _with_first_two)
     led = races.withColumn("field", F.transform("field", _with_first)).withColumn("field", field)
@@ -119,12 +132,37 @@ def _chances_by_price(prices: DataFrame) -> DataFrame:
             "any_first_two": _over_field(lambda entry: entry["horses"] * entry["first_two"]) / 2,
         }
     )
+    return _with_chances(totalled.select("*", F.inline_outer("field")))
+
+
+def _chances_by_blocks(prices: DataFrame, block_prices: int) -> DataFrame:
+    count = F.ceil(F.count("*") / block_prices)
+    prices = with_group_values(prices, ["race_id"], blocks=count, **_field_totals())
+    race, block = ["race_id", "pool", "runners"], F.pmod(F.xxhash64("weight"), "blocks")
+    entries = F.collect_list(_with_first(F.struct("weight", "horses"))).alias("field")
+    blocks = materialize(prices.groupBy(*race, block.alias("block")).agg(entries))
+
+    tiles = in_tile_pairs(blocks, ["race_id"], "block", tile_rows=2).drop("block")
+    pairs = tile_join(tiles.withColumnRenamed("field", "own"), tiles, race)
+    parts = pairs.select(*race, F.inline(F.transform("own", _with_first_two)))
+    by_price = parts.groupBy(*race, "weight", "horses", "first")
+    led = by_price.agg(F.sum("first_two").alias("first_two"))
+    totalled = with_group_values(
+        materialize(led),
+        ["race_id"],
+        any_first=F.sum(F.col("horses") * F.col("first")),
+        any_first_two=F.sum(F.col("horses") * F.col("first_two")) / 2,
+    )
+    return _with_chances(totalled)
+
+
+def _with_chances(prices: DataFrame) -> DataFrame:
     weight = F.col("weight")
     win = weight / F.col("pool")
     top2 = win + weight * (F.col("any_first") - F.col("first"))
     top3 = top2 + weight * (F.col("any_first_two") - F.col("first_two"))
     certain = F.lit(1.0)
-    return totalled.select("*", F.inline_outer("field")).withColumns(
+    return prices.withColumns(
         {
             "win_chance": win,
             "top2_chance": F.least(top2, certain),

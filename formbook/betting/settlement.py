@@ -1,16 +1,21 @@
 """Place and combination bets on clean starts, settled with the payouts that were actually made."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formbook.betting.market import with_market_chance
 from formbook.features.cleaning import payout_lines
 from formbook.features.returns import MIN_JOCKEY_RIDES
-from formbook.functions.columns import all_of, all_present, or_zero
+from formbook.functions.columns import all_of, all_present, named, or_zero
+from formbook.functions.returns import STAKE
 from formbook.operators.groups import lookup_table
 from formbook.schemas import HORSE, JOCKEY, PAYOUT_SLOTS, START_KEY
 from formbook.storage.scratch import materialize
 
+WIN = "tansho"
 PLACE = "fukusho"
+BRACKETS = "wakuren"
+WIDE = "wide"
 
 # Combination bets: how many of the first places a ticket names, and whether their order matters.
 COMBINATIONS = {
@@ -20,22 +25,103 @@ COMBINATIONS = {
     "sanrentan": (3, True),
 }
 
+# For each bet type, the positions that its slots pay, slot by slot.
+PAID_POSITIONS = {
+    **{name: [[slot + 1] for slot in range(PAYOUT_SLOTS[name])] for name in (WIN, PLACE)},
+    **{name: [list(range(1, horses + 1))] for name, (horses, _) in COMBINATIONS.items()},
+    BRACKETS: [[1, 2]],
+    WIDE: [[1, 2], [1, 3], [2, 3], [1, 4], [2, 4], [1, 5], [2, 5]],
+}
 
-def with_place_return(starts: DataFrame, payouts: DataFrame) -> DataFrame:
-    """Add ``place_return``: what a place bet of 100 paid, or null if the race paid no places.
 
-    Place slots follow the finishing order, and horse number within a dead heat.
+def with_position(starts: DataFrame) -> DataFrame:
+    """The starts in the paying places, each with its ``position``.
+
+    That is the finish, counted on by horse number within a dead heat.
     """
     slots = PAYOUT_SLOTS[PLACE]
     dead_heat = Window.partitionBy("race_id", "finish").orderBy(
         F.asc_nulls_last("horse_number"), HORSE
     )
-    placed = (
+    return (
         starts.where(F.col("finish") <= slots)
-        .withColumn("turn", F.row_number().over(dead_heat))
-        .where(F.col("turn") <= slots)
-        .select(*START_KEY, (F.col("finish") + F.col("turn") - 1).alias("slot"))
+        .withColumn("position", F.row_number().over(dead_heat))
+        .where(F.col("position") <= slots)
+        .withColumn("position", F.col("finish") + F.col("position") - 1)
+    )
+
+
+def winning_tickets(starts: DataFrame, payouts: DataFrame) -> DataFrame:
+    """Each payout slot with the horse or bracket numbers that it pays, as ``selection``.
+
+    ``status`` is ``named`` then. It is ``extra_slot`` for the further slots of a dead heat, whose
+    order isn't known, and ``incomplete`` where the results don't show one number for each position.
+    """
+    holder = F.struct("position", "horse_number", "bracket")
+    podiums = lookup_table(with_position(starts), ["race_id"], holders=F.collect_list(holder))
+    bet_type = F.col("bet_type")
+
+    def number_at(position: Column) -> Column:
+        held = F.filter("holders", lambda start: start["position"] == position)
+        numbers = F.when(bet_type == BRACKETS, held["bracket"]).otherwise(held["horse_number"])
+        return F.when(F.size(numbers) == 1, F.get(numbers, 0))
+
+    by_type = (F.when(bet_type == name, F.lit(paid)) for name, paid in PAID_POSITIONS.items())
+    positions = F.try_element_at(F.coalesce(*by_type), "slot")
+    lines = payout_lines(payouts).join(podiums, "race_id", "left")
+    lines = lines.withColumn("numbers", F.transform(positions, number_at))
+    status = F.when(F.isnull("numbers"), "extra_slot")
+    status = status.when(F.exists("numbers", F.isnull), "incomplete")
+    in_order = bet_type.isin([name for name, (_, ordered) in COMBINATIONS.items() if ordered])
+    numbers = F.when(in_order, F.col("numbers")).otherwise(F.sort_array("numbers"))
+    return lines.select(
+        *("race_id", "bet_type", "slot", "amount"),
+        status.otherwise("named").alias("status"),
+        F.when(status.isNull(), F.array_join(numbers, "-")).alias("selection"),
     )
+
+
+def bracket_quinella_tickets(starts: DataFrame, payouts: DataFrame) -> DataFrame:
+    """Every pair of brackets with its chance by the win odds, and what 100 on it returned.
+
+    The chances of all pairs of runners factor into sums per bracket, so no runners are paired.
+    """
+    starts = materialize(starts.select(*START_KEY, "horse_number", "bracket", "finish", "odds"))
+    chance = F.col("market_chance")
+    lead = F.try_divide(chance, 1 - chance)
+    sums = {"runners": F.count("*"), "share": F.sum(chance), "lead": F.sum(lead)}
+    totals = F.struct(*named(sums), F.sum(lead * chance).alias("itself"))
+    runners = with_market_chance(starts.dropna(subset="odds")).dropna(subset="bracket")
+    brackets = runners.groupBy("race_id", "bracket").agg(totals)
+    low, high = (brackets.toDF("race_id", f"{end}_bracket", end) for end in ("low", "high"))
+    pairs = low.join(high, "race_id").where(
+        "low_bracket < high_bracket OR low_bracket = high_bracket AND low.runners > 1"
+    )
+    probability = F.expr(
+        "low.lead * high.share + if(low_bracket < high_bracket, high.lead * low.share, -low.itself)"
+    )
+
+    first_slot = F.col("slot") == 1
+    pools = lookup_table(
+        winning_tickets(starts, payouts).where(F.col("bet_type") == BRACKETS),
+        ["race_id"],
+        amount=F.min(F.when(first_slot, F.col("amount"))),
+        selection=F.when(F.count("*") == 1, F.min("selection")),
+    )
+    is_hit = F.col("selection") == F.concat_ws("-", "low_bracket", "high_bracket")
+    status = F.when(F.isnull("amount"), "no_payout").when(F.isnull("selection"), "unsettled")
+    return pairs.join(pools, "race_id", "left").select(
+        *("race_id", "low_bracket", "high_bracket"),
+        probability.alias("probability"),
+        F.try_divide(F.lit(STAKE), probability).alias("fair_amount"),
+        status.when(is_hit, "hit").otherwise("miss").alias("status"),
+        F.when(is_hit, F.col("amount")).when(~is_hit, 0).alias("returned"),
+    )
+
+
+def with_place_return(starts: DataFrame, payouts: DataFrame) -> DataFrame:
+    """Add ``place_return``: what a place bet of 100 paid, or null if the race paid no places."""
+    placed = with_position(starts).select(*START_KEY, F.col("position").alias("slot"))
     by_slot = F.map_from_entries(F.collect_list(F.struct("slot", "amount")))
     amounts = lookup_table(payout_lines(payouts, [PLACE]), ["race_id"], amounts=by_slot)
     paid = F.when(F.col("amounts").isNotNull(), or_zero(F.try_element_at("amounts", "slot")))

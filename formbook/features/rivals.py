@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from formbook.functions.columns import or_zero
 from formbook.operators.crowding import route
-from formbook.operators.groups import lookup_table, with_peer_values
+from formbook.operators.groups import in_tile_pairs, lookup_table, tile_join, with_peer_values
 from formbook.operators.history import History, with_history
 from formbook.schemas import HORSE, START_KEY
 from formbook.storage.scratch import materialize_measuring
 
 # More than any real field. It chooses how rivals are found, never which of them count.
 ORDINARY_FIELD = 40
+_FIELDS_PER_TILE = 4
 
 
 def rival_record_before_race(starts: DataFrame, ordinary_field: int = ORDINARY_FIELD) -> DataFrame:
@@ -21,7 +22,8 @@ def rival_record_before_race(starts: DataFrame, ordinary_field: int = ORDINARY_F
     the rivals with a meeting; the other three counts say how the meetings ended for the horse.
 
     In an ordinary field a start has a fixed, small number of rivals, and each is looked up. In an
-    oversized one only horses that also share another race are paired, which is all that can count.
+    oversized one only horses that also share another race are paired, which is all that can count,
+    and in tiles, so that many tasks share the work.
     """
     sized = with_peer_values(
         starts.select(*START_KEY, "race_date", "finish"), "race_id", runners=F.count("*")
@@ -29,11 +31,15 @@ def rival_record_before_race(starts: DataFrame, ordinary_field: int = ORDINARY_F
     oversized = F.col("runners") > ordinary_field
     runs, found = materialize_measuring(sized, oversized=F.count_if(oversized))
 
-    encounters = _encounters(runs.where(~oversized), ["race_id"])
+    ordinary = runs.where(~oversized)
+    encounters = _encounters(ordinary.join(_as_rivals(ordinary), "race_id"))
     if found["oversized"]:
         elsewhere = runs.select(HORSE, F.col("race_id").alias("other_race"))
         linked = runs.where(oversized).join(elsewhere, HORSE).where("other_race != race_id")
-        encounters = encounters.union(_encounters(linked, ["race_id", "other_race"]).distinct())
+        shared = ["race_id", "other_race"]
+        tiles = in_tile_pairs(linked, shared, HORSE, _FIELDS_PER_TILE * ordinary_field)
+        met = _encounters(tile_join(tiles, _as_rivals(tiles), shared))
+        encounters = encounters.union(met.distinct())
 
     margin = F.col("margin")
     outcomes = {
@@ -69,9 +75,13 @@ def _from_both_sides(records: DataFrame) -> DataFrame:
     return records.select("race_id", F.inline(F.array(own, mirrored)), "level_count")
 
 
-def _encounters(runs: DataFrame, shared: list[str]) -> DataFrame:
+def _as_rivals(runs: DataFrame) -> DataFrame:
+    renamed = runs.withColumnsRenamed({HORSE: "rival", "finish": "rival_finish"})
+    return renamed.drop("race_date", "runners")
+
+
+def _encounters(pairs: DataFrame) -> DataFrame:
     """Two horses of one race, the smaller ID first, with the places by which it beat the other."""
-    rivals = runs.select(*shared, HORSE, "finish").toDF(*shared, "rival", "rival_finish")
     margin = (F.col("rival_finish") - F.col("finish")).alias("margin")
-    met = runs.join(rivals, shared).where(F.col(HORSE) < F.col("rival"))
+    met = pairs.where(F.col(HORSE) < F.col("rival"))
     return met.select("race_id", "race_date", HORSE, "rival", margin)

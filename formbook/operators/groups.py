@@ -43,6 +43,27 @@ def with_peer_values(rows: DataFrame, key: str, /, **aggregates: Column) -> Data
     )
 
 
+def in_tile_pairs(rows: DataFrame, keys: Sequence[str], by: str, tile_rows: int) -> DataFrame:
+    """Deal each group into tiles, and repeat each row with its ``tile`` for every ``other_tile``.
+
+    Joined to itself with those two swapped, the result pairs all rows of a group exactly once,
+    while no join key has more than about ``tile_rows`` rows on either side.
+    """
+    sized = with_group_values(rows, keys, _tiles=F.ceil(F.count("*") / tile_rows))
+    tile = F.pmod(F.xxhash64(by), "_tiles").alias("tile")
+    other = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)).alias("other_tile")
+    return sized.select(*rows.columns, tile, other)
+
+
+def tile_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join two views of :func:`in_tile_pairs`, spread over all shuffle partitions."""
+    on = [*keys, "tile", "other_tile"]
+    swapped = right.withColumns({"tile": F.col("other_tile"), "other_tile": F.col("tile")})
+    # The work lies in the output, so Spark mustn't merge partitions for their small input.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return left.repartition(partitions, *on).join(swapped, on)
+
+
 def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct non-null value.
 

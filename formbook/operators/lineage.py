@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.functions.columns import or_zero
+from formbook.operators.groups import lookup_table
 from formbook.storage.scratch import materialize, materialize_measuring
 
 
@@ -126,14 +127,18 @@ def _loop_totals(nodes: DataFrame, gathered: DataFrame, measures: Sequence[str])
         .groupBy("loop", "place", "node")
         .agg(F.max("generations").alias("height"), *_sums(measures))
     )
-    # Places fall by one with each step up, so a member with a smaller place is a full lap further.
-    loop = Window.partitionBy("loop")
-    smaller_places = loop.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    # A long loop is walked in stretches, each told the deepest point of the stretches before it.
     depth = F.col("height") + F.col("place")
-    lapped = F.max(depth).over(smaller_places) + F.count("*").over(loop)
-    generations = F.greatest(F.max(depth).over(loop), lapped) - F.col("place")
-    return trees.select(
-        "node",
-        generations.cast("int").alias("generations"),
-        *(F.sum(name).over(loop).alias(name) for name in measures),
-    )
+    trees = materialize(trees.withColumns({"depth": depth, "stretch": F.floor(F.sqrt("place"))}))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    across = F.max(F.max("depth")).over(earlier.partitionBy("loop").orderBy("stretch"))
+    stretches = trees.groupBy("loop", "stretch").agg(across.alias("across"))
+    within = F.max("depth").over(earlier.partitionBy("loop", "stretch").orderBy("place"))
+    placed = trees.drop(*measures).join(stretches, ["loop", "stretch"]).withColumn("within", within)
+
+    totals = {name: F.sum(name) for name in measures}
+    loops = lookup_table(trees, ["loop"], lap=F.count("*"), deepest=F.max("depth"), **totals)
+    # Places fall by one with each step up, so a member with a smaller place is a full lap further.
+    lapped = F.greatest("across", "within") + F.col("lap")
+    generations = (F.greatest("deepest", lapped) - F.col("place")).cast("int")
+    return placed.join(loops, "loop").select("node", generations.alias("generations"), *measures)

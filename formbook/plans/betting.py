@@ -33,6 +33,18 @@ def favourites_combination_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     return settlement.favourites_combination_roi(data.clean_starts, data.payouts)
 
 
+def winning_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The horse or bracket numbers that each payout slot pays."""
+    data = RacingData(spark, data_dir)
+    return settlement.winning_tickets(data.clean_starts, data.payouts)
+
+
+def bracket_quinella_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bracket quinella ticket, priced from the win odds and settled with actual payouts."""
+    data = RacingData(spark, data_dir)
+    return settlement.bracket_quinella_tickets(data.clean_starts, data.payouts)
+
+
 def roi_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether betting on each feature's past return would have reached the goal, year by year."""
     return backtests.roi_rule_backtest(RacingData(spark, data_dir).labelled_features)

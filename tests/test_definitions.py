@@ -7,9 +7,12 @@ from pathlib import Path
 import pytest
 
 from formbook import plans
+from formbook.betting.market import place_chances
+from formbook.dataset import RacingData
 from formbook.jobs import features as feature_jobs
 from formbook.jobs import ingest, updates
 from formbook.plans import betting, extracts, features, reports, steps
+from formbook.schemas import HORSE, RACE_KEY
 from formbook.sources.parquet import read_table, table_path
 from tests.building import write_tables
 from tests.comparing import assert_same_rows, defined
@@ -46,7 +49,14 @@ SENSITIVE_TO_CROWDING = [
     "start_feature_table",
     "market_place_chances",
     "trifecta_probabilities",
+    "jockey_bet_drawdown",
 ]
+# Queries that promise an order, with its leading columns.
+SORTED = {
+    **dict.fromkeys(("extract_races", "extract_payouts", "race_calendar"), (RACE_KEY, "ascending")),
+    "careers_in_order": ((HORSE, "race_date", "race_id"), "ascending"),
+    "conditions_by_return": (("roi",), "descending"),
+}
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +84,19 @@ def test_on_realistic_rows(spark, medium_dir, name):
     assert_same_rows(QUERIES[name](spark, medium_dir), defined(medium_dir, name))
 
 
+@pytest.mark.parametrize("name", SORTED)
+def test_rows_come_in_the_promised_order(spark, odd_dir, name):
+    columns, direction = SORTED[name]
+    keys = QUERIES[name](spark, odd_dir).toArrow().select(list(columns))
+    assert keys.equals(keys.sort_by([(column, direction) for column in columns]))
+
+
+def test_place_chances_are_the_same_in_blocks(spark, odd_dir):
+    priced = RacingData(spark, odd_dir).clean_starts.dropna(subset="odds")
+    chances = place_chances(priced, 1 / priced.odds, block_prices=2)
+    assert_same_rows(chances, defined(odd_dir, "market_place_chances"))
+
+
 @pytest.mark.parametrize("name", SENSITIVE_TO_CROWDING)
 def test_crowded_keys_give_the_same_rows(spark, odd_dir, crowded, name):
     assert_same_rows(QUERIES[name](spark, odd_dir), defined(odd_dir, name))
