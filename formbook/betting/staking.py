@@ -1,42 +1,22 @@
 """A staking strategy: which tickets to buy with a model's chances, and for how much.
 
-In each race the horses that the model likes most against the market are combined into tickets of
-every bet type. Only win odds are known before a race, so any other ticket's payout is estimated
-from the market's chance of it and from what that pool paid back in the training years. Tickets that
-are expected to reach the return goal are bought with a fractional Kelly stake.
+A bet type is played only if buying its value tickets paid in the last training years, each scored
+by a model of the years before it, and those years also set its threshold. Later tickets that reach
+the threshold are bought with a fractional Kelly stake.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
-from itertools import combinations, permutations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from formbook.betting.market import order_chance, place_chances
-from formbook.betting.settlement import COMBINATIONS, PLACE, with_place_return
-from formbook.features.cleaning import payout_lines
-from formbook.functions.columns import all_of, named, or_zero
+from formbook.functions.columns import or_zero
 from formbook.functions.labels import ALL
 from formbook.functions.returns import GOAL_ROI, STAKE, percent
-from formbook.operators.groups import lookup_table, with_peer_values
-from formbook.schemas import HORSE, START_KEY
-from formbook.storage.scratch import materialize
-
-WIN = "tansho"
-# A field smaller than this pays two places instead of three.
-THREE_PLACE_FIELD = 8
-
-_RUNNER_COLUMNS = (
-    *START_KEY,
-    "race_date",
-    "field_size",
-    "horse_number",
-    "odds",
-    "finish",
-    "market_chance",
-    "win_probability",
-)
+from formbook.operators.groups import lookup_table, with_group_values, with_peer_values
+
+DECISIONS = ("bet", "no_value", "no_payout", "incomplete_field")
 
 
 @dataclass(frozen=True)
@@ -45,65 +25,85 @@ class StakingRules:
 
     Attributes:
         bankroll: Stakes are shares of this fixed amount, so no race depends on an earlier one.
-        selections: How many horses of a race go into its tickets.
-        min_expected_return: The least expected return per 100 at which a ticket is bought.
+        thresholds: The least expected returns per 100 among which each bet type's is chosen.
+        trial_years: How many of the last training years that choice is made on.
+        min_hits: How many winning tickets a threshold needs in those years to be believed.
         kelly_fraction: The share of the Kelly stake that is bet, to allow for errors in the model.
         max_race_share: The most of the bankroll that is staked on one race.
     """
 
     bankroll: int = 1_000_000
-    selections: int = 4
-    min_expected_return: float = GOAL_ROI
+    thresholds: Sequence[int] = (GOAL_ROI, 120, 140, 170, 200)
+    trial_years: int = 3
+    min_hits: int = 5
     kelly_fraction: float = 0.25
     max_race_share: float = 0.02
 
 
-def price_tickets(
-    runners: DataFrame, payouts: DataFrame, train_through: date, selections: int
-) -> DataFrame:
-    """The tickets on offer after ``train_through``, each with its chance, payout and settlement.
+def whole_fields(runners: DataFrame) -> DataFrame:
+    """The runners of the races whose priced runners make up the official field.
 
-    ``runners`` are the scored starts of all years: clean starts with odds, ``market_chance`` and
-    ``win_probability``. ``paid`` is what 100 on the ticket really returned; a winning ticket in a
-    dead heat gets the smallest of its pool's amounts.
+    Chances are shares of a race, so runners missing from the data would look like value.
     """
-    settled = materialize(_settled_tickets(_shortlists(runners, payouts, selections), payouts))
-    learned = F.col("race_date") <= train_through
-    paybacks = (
-        settled.where(learned & (F.col("paid") > 0))
-        .groupBy("bet_type")
-        .agg(F.avg(F.col("paid") * F.col("market_chance")).alias("payback"))
-    )
-    payout = F.coalesce(STAKE * F.col("odds"), F.try_divide("payback", "market_chance"))
-    # There is one payback per bet type.
-    later = settled.where(~learned).join(F.broadcast(paybacks), "bet_type", "left")
-    return later.select(
-        "race_id", "race_date", "bet_type", "horses", "chance", payout.alias("payout"), "paid"
+    counted = with_peer_values(runners, "race_id", priced=F.count("*"))
+    return counted.where(F.col("priced") == F.col("field_size")).drop("priced")
+
+
+def try_thresholds(tickets: DataFrame, rules: StakingRules) -> DataFrame:
+    """The return of 100 on each trial ticket that reaches a threshold, and which one is ``chosen``.
+
+    A threshold qualifies if it reached the goal and would still have broken even with one standard
+    error less. The safest qualifying one of each bet type is chosen; a type may have none.
+    """
+    tried = tickets.withColumn("threshold", F.explode(F.lit(list(rules.thresholds))))
+    bought = tried.where(F.col("chance") * F.col("payout") >= F.col("threshold"))
+    trials = bought.groupBy("bet_type", "threshold").agg(
+        F.count("*").alias("bet_count"),
+        F.count_if(F.col("paid") > 0).alias("hit_count"),
+        F.avg("paid").alias("roi"),
+        (F.avg("paid") - F.stddev_pop("paid") / F.sqrt(F.count("*"))).alias("cautious_roi"),
     )
+    paid_off = (F.col("roi") >= GOAL_ROI) & (F.col("cautious_roi") >= STAKE)
+    qualifies = paid_off & (F.col("hit_count") >= rules.min_hits)
+    safest = Window.partitionBy("bet_type").orderBy(~qualifies, F.desc("cautious_roi"), "threshold")
+    return trials.withColumn("chosen", qualifies & (F.row_number().over(safest) == 1))
 
 
-def with_stakes(tickets: DataFrame, rules: StakingRules) -> DataFrame:
+def with_stakes(tickets: DataFrame, trials: DataFrame, rules: StakingRules) -> DataFrame:
     """Add each priced ticket's ``expected_return`` and its ``stake``, a multiple of 100 or 0."""
+    # There is at most one chosen threshold per bet type.
+    chosen = F.broadcast(trials.where("chosen").select("bet_type", "threshold"))
     expected = F.col("chance") * F.col("payout")
     kelly = F.try_divide(expected - STAKE, F.col("payout") - STAKE)
-    worthwhile = (expected >= rules.min_expected_return) & (expected > STAKE)
-    wanted = tickets.withColumns(
-        {
-            "expected_return": expected,
-            "share": or_zero(F.when(worthwhile, kelly * rules.kelly_fraction)),
-        }
+    worthwhile = (expected >= F.col("threshold")) & (expected > STAKE)
+    wanted = tickets.join(chosen, "bet_type", "left").select(
+        *tickets.columns,
+        expected.alias("expected_return"),
+        or_zero(F.when(worthwhile, kelly * rules.kelly_fraction)).alias("share"),
     )
-    # The number of tickets in a race is fixed by the number of selections.
-    race_share = F.sum("share").over(Window.partitionBy("race_id"))
-    scale = F.least(F.try_divide(F.lit(rules.max_race_share), race_share), F.lit(1.0))
+    shared = with_group_values(wanted, ["race_id"], race_share=F.sum("share"))
+    scale = F.least(F.try_divide(F.lit(rules.max_race_share), "race_share"), F.lit(1.0))
     stake = F.floor(F.col("share") * scale * rules.bankroll / STAKE) * STAKE
-    return wanted.withColumn("stake", stake).drop("share")
+    return shared.withColumn("stake", stake).drop("share", "race_share")
+
+
+def race_decisions(runners: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Every race of the runners with what was ``staked`` on it, or why nothing was."""
+    is_whole = F.count("*").eqNullSafe(F.min("field_size")).alias("is_whole")
+    races = runners.groupBy("race_id", "race_date").agg(is_whole)
+    races = races.join(lookup_table(tickets, ["race_id"], staked=F.sum("stake")), "race_id", "left")
+    bet, no_value, no_payout, incomplete_field = DECISIONS
+    decision = F.when(F.col("staked") > 0, bet).when(F.col("staked") == 0, no_value)
+    decision = decision.when(F.col("is_whole"), no_payout).otherwise(incomplete_field)
+    staked = or_zero("staked").alias("staked")
+    return races.select("race_id", "race_date", decision.alias("decision"), staked)
 
 
-def staking_summary(tickets: DataFrame) -> DataFrame:
+def staking_summary(tickets: DataFrame, decisions: DataFrame) -> DataFrame:
     """Per year and bet type, and over ``ALL`` types: what was staked, expected and returned.
 
     ``flat_roi`` is the return of buying every ticket considered, which shows what declining saved.
+    The ``ALL`` rows also account for every race of the year by its decision.
     """
     bought = F.col("stake") > 0
     levels = [["race_year", "bet_type"], ["race_year"]]
@@ -123,96 +123,15 @@ def staking_summary(tickets: DataFrame) -> DataFrame:
             ),
         )
     )
+    races = decisions.groupBy(F.year("race_date").alias("race_year")).agg(
+        F.lit(ALL).alias("bet_type"),
+        F.count("*").alias("race_count"),
+        *(F.count_if(F.col("decision") == name).alias(f"{name}_races") for name in DECISIONS),
+    )
     return (
         totals.fillna({"bet_type": ALL})
+        .join(races, ["race_year", "bet_type"], "full")
+        .fillna(0, ["ticket_count", "bet_count", "hit_count", "staked", "returned"])
         .withColumn("roi", percent("returned", "staked"))
         .withColumn("meets_goal", or_zero("roi") >= GOAL_ROI)
     )
-
-
-def _shortlists(runners: DataFrame, payouts: DataFrame, selections: int) -> DataFrame:
-    """One row per race and ticket, with its ``bet_type`` and its ``picks`` in ticket order."""
-    # Chances are shares of a race, so runners missing from the data would look like value. Only
-    # races whose recorded runners make up the official field are bet on.
-    counted = with_peer_values(runners.select(*_RUNNER_COLUMNS), "race_id", priced=F.count("*"))
-    runners = materialize(counted.where(F.col("priced") == F.col("field_size")))
-    most_underrated = Window.partitionBy("race_id").orderBy(
-        F.col("market_chance") - F.col("win_probability"), HORSE
-    )
-    selected = (
-        with_place_return(runners, payouts)
-        .withColumn("rank", F.row_number().over(most_underrated))
-        .where(F.col("rank") <= selections)
-        .transform(_with_place_chance, runners, "win_probability")
-        .transform(_with_place_chance, runners, "market_chance")
-    )
-    entry = F.struct(
-        "rank",
-        HORSE,
-        "odds",
-        "finish",
-        "place_return",
-        "win_probability",
-        "market_chance",
-        "place_win_probability",
-        "place_market_chance",
-    )
-    fields = selected.groupBy("race_id", "race_date").agg(
-        F.sort_array(F.collect_list(entry)).alias("field")
-    )
-
-    shapes = {WIN: (1, True), PLACE: (1, True), **COMBINATIONS}
-    menu = [
-        F.struct(F.lit(bet_type).alias("bet_type"), F.lit(list(ranks)).alias("ranks"))
-        for bet_type, (horses, ordered) in shapes.items()
-        for ranks in (permutations if ordered else combinations)(range(selections), horses)
-    ]
-    tickets = fields.select("*", F.inline(F.array(*menu)))
-    return tickets.where(F.array_max("ranks") < F.size("field")).select(
-        "race_id",
-        "race_date",
-        "bet_type",
-        F.transform("ranks", lambda rank: F.get("field", rank)).alias("picks"),
-    )
-
-
-def _with_place_chance(selected: DataFrame, runners: DataFrame, win_chance: str) -> DataFrame:
-    pays_two = F.col("field_size") < THREE_PLACE_FIELD
-    chance = F.when(pays_two, F.col("top2_chance")).otherwise(F.col("top3_chance"))
-    placed = selected.join(place_chances(runners, F.col(win_chance)), list(START_KEY))
-    return placed.select(*selected.columns, chance.alias(f"place_{win_chance}"))
-
-
-def _settled_tickets(tickets: DataFrame, payouts: DataFrame) -> DataFrame:
-    bet_type, first = F.col("bet_type"), F.get("picks", 0)
-    by_finishing_order = {WIN: (1, True), **COMBINATIONS}
-
-    def ticket_chance(win_chance: str) -> Column:
-        chance = F.when(bet_type == PLACE, first[f"place_{win_chance}"])
-        for name, (horses, ordered) in by_finishing_order.items():
-            chances = [F.get("picks", place)[win_chance] for place in range(horses)]
-            orders = [chances] if ordered else permutations(chances)
-            chance = chance.when(bet_type == name, sum(order_chance(*order) for order in orders))
-        return chance
-
-    paid = F.when(bet_type == PLACE, first["place_return"])
-    for name, (horses, ordered) in by_finishing_order.items():
-        finishes = F.col("picks.finish") if ordered else F.sort_array("picks.finish")
-        # Horses in a dead heat share the better place, so a place may be filled from above.
-        came_in = all_of(F.get(finishes, place) <= place + 1 for place in range(horses))
-        paid = paid.when((bet_type == name) & came_in, F.col("amount"))
-
-    pools = lookup_table(
-        payout_lines(payouts, [PLACE, *by_finishing_order]),
-        ["race_id", "bet_type"],
-        amount=F.min("amount"),
-    )
-    columns = {
-        "horses": F.col("picks")[HORSE],
-        "odds": F.when(bet_type == WIN, first["odds"]),
-        "chance": ticket_chance("win_probability"),
-        "market_chance": ticket_chance("market_chance"),
-        "paid": or_zero(paid),
-    }
-    offered = tickets.join(pools, ["race_id", "bet_type"])
-    return offered.select("race_id", "race_date", "bet_type", *named(columns))

@@ -11,15 +11,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from formbook.jobs import daily, ingest, models, updates, workflow
 from formbook.jobs import features as feature_jobs
-from formbook.jobs import ingest, models, updates
 from formbook.periods import YearRange
 from formbook.plans import betting, extracts, features, ratings, reports, steps
 from formbook.session import build_session
-from formbook.streaming import corrections, odds, results
+from formbook.streaming import corrections, odds, predictions, results
 
-_JOBS = (ingest, feature_jobs, updates, models)
-_STREAMS = (results, corrections, odds)
+_JOBS = (workflow, ingest, feature_jobs, updates, daily, models)
+_STREAMS = (results, corrections, odds, predictions)
 _QUERIES = (extracts, features, reports, betting, ratings, steps)
 
 # How the text of an argument becomes a value, by the parameter's annotation.

@@ -1,6 +1,7 @@
 """The shared inputs of the named queries and jobs."""
 
 from functools import cache, cached_property, partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,27 +9,63 @@ from formbook.features.cleaning import clean_starts
 from formbook.features.starts import typed_starts, typed_starts_for_windows
 from formbook.features.table import start_feature_table
 from formbook.periods import YearRange
-from formbook.sources.extracts import extract
-from formbook.sources.parquet import read_table
-from formbook.sources.stored import StoredExtract
+from formbook.sources.extracts import DATED_EXTRACTS, extract
+from formbook.sources.parquet import read_table, table_stamp
+from formbook.sources.stored import StoredExtract, StoredResults, year_parts
+
+# What settles a bet on a start, and is therefore no part of its features.
+LABEL_COLUMNS = ("finish", "horse_number", "bracket")
 
 
 class RacingData:
     """A data folder's extracts and the tables built on them, each opened when first asked for.
 
     The folder holds the raw tables or the output of an extraction job. All years count unless a
-    range is given.
+    range is given. If corrections have been merged into a copy of these very results, that copy is
+    read in their place, unless ``corrected`` is turned off.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, years: YearRange | None = None):
-        self._stored = partial(StoredExtract, spark, data_dir)
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        years: YearRange | None = None,
+        corrected: bool = True,
+    ):
+        self._stored = cache(partial(StoredExtract, spark, data_dir))
         self._raw = cache(partial(read_table, spark, data_dir))
+        self._raw_stamp = cache(partial(table_stamp, spark, data_dir))
+        self._merged = StoredResults(spark, f"{data_dir}/current_results") if corrected else None
         self._years = years
 
     def extract(self, name: str, years: YearRange | None) -> DataFrame:
         """The named extract for any year range."""
         stored = self._stored(name)
-        return stored.read(years) if stored.table.exists else extract(name, self._raw(name), years)
+        rows = stored.read(years) if stored.table.exists else extract(name, self._raw(name), years)
+        return self._merged.read(years) if self._is_corrected(name) else rows
+
+    def stamp(self, *names: str) -> str:
+        """A value that changes whenever the named extracts, or the year range, may have."""
+        return _digest([str(self._years), *(self._state(name, self._years) for name in names)])
+
+    @property
+    def plain_results_stamp(self) -> str:
+        """The stamp that a corrected copy of this folder's results must have been built from."""
+        return _digest(self._plain_state("results", None))
+
+    def _is_corrected(self, name: str) -> bool:
+        if name != "results" or not (self._merged and self._merged.table.exists):
+            return False
+        return self._merged.table.notes.get("built_from") == self.plain_results_stamp
+
+    def _state(self, name: str, years: YearRange | None) -> list[str]:
+        if self._is_corrected(name):
+            return self._merged.table.folders(year_parts(years))
+        return self._plain_state(name, years if name in DATED_EXTRACTS else None)
+
+    def _plain_state(self, name: str, years: YearRange | None) -> list[str]:
+        table = self._stored(name).table
+        return table.folders(year_parts(years)) if table.exists else [self._raw_stamp(name)]
 
     @cached_property
     def races(self) -> DataFrame:
@@ -67,5 +104,9 @@ class RacingData:
 
     @cached_property
     def labelled_features(self) -> DataFrame:
-        """The feature table with the columns that settle a bet: finish and horse number."""
-        return start_feature_table(self.clean_starts, self.pedigree, ["finish", "horse_number"])
+        """The feature table with the columns that settle a bet."""
+        return start_feature_table(self.clean_starts, self.pedigree, LABEL_COLUMNS)
+
+
+def _digest(state: list) -> str:
+    return sha256(repr(state).encode()).hexdigest()

@@ -21,10 +21,10 @@ from formbook.features.returns import (
 )
 from formbook.functions import returns
 from formbook.functions.columns import named
+from formbook.operators.crowding import with_crowding_noted
 from formbook.operators.groups import with_peer_values
-from formbook.operators.history import History
+from formbook.operators.history import History, with_history_by_start
 from formbook.schemas import HORSE, JOCKEY, START_KEY, TRAINER
-from formbook.storage.scratch import materialize
 
 CAREER = BetRecord("lifetime", (HORSE,), MIN_HORSE_STARTS)
 JOCKEY_OVERALL = BetRecord("jockey_overall", (JOCKEY,), MIN_JOCKEY_RIDES)
@@ -59,16 +59,18 @@ def feature_catalog(starts: DataFrame, pedigree: DataFrame, payouts: DataFrame)
     """One row per clean start with every feature of horse, bloodline, people, draw and field.
 
     A feature is null where its history is too short. No outcome of the start's own day or a later
-    one can change its row.
+    one can change its row. The starts are read several times, so they should be a stored table.
     """
-    settled = with_place_return(materialize(starts), payouts)
+    settled = with_place_return(with_crowding_noted(starts, *START_KEY), payouts)
     careers = table.with_career_features(settled, _horse_history(), **_horse_features())
     histories = [
         *(_person_history(record) for record in (JOCKEY_OVERALL, TRAINER_OVERALL)),
         *(record.history() for record in PLAIN_RECORDS),
     ]
     fields = _with_field_features(with_parentage(careers, pedigree))
-    features = table.with_record_features(fields, *histories, **_record_features())
+    features = table.with_record_features(
+        fields, *histories, look_back=with_history_by_start, **_record_features()
+    )
     inputs = {*settled.columns, *PARENTAGE_COLUMNS}
     derived = [name for name in features.columns if name not in inputs]
     return features.select(*START_KEY, *CARD_COLUMNS, *derived)

@@ -1,6 +1,6 @@
 """The feature table: headline features and recent form in one row per start."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from formbook.features.cleaning import with_parentage
 from formbook.features.form import form_history, form_measures
 from formbook.features.prerace import HORSE_RECORD, JOCKEY_RECORD, SIRE_RECORD
 from formbook.functions.columns import named
+from formbook.operators.crowding import with_crowding_noted
 from formbook.operators.history import History, with_career_history, with_history
 from formbook.schemas import HORSE, START_KEY
 from formbook.storage.scratch import materialize
@@ -37,9 +38,15 @@ FEATURE_TABLE_COLUMNS = (
     "avg_finish_5",
 )
 
+# Gives rows the columns of some histories, as ``with_history`` does.
+LookBack = Callable[..., DataFrame]
+
 
 def with_career_features(
-    starts: DataFrame, more_history: History = History([HORSE]), **more_features: Column
+    starts: DataFrame,
+    more_history: History = History([HORSE]),
+    look_back: LookBack = with_career_history,
+    **more_features: Column,
 ) -> DataFrame:
     """Add the features that come from the horse's own earlier starts, and any others asked for."""
     own = History([HORSE], ground_totals(), last=["closing_rank"])
@@ -52,13 +59,17 @@ def with_career_features(
         "last_closing_rank": F.col("last.closing_rank"),
         **more_features,
     }
+    starts = with_crowding_noted(starts, *START_KEY)
     judged = prerace.with_closing_rank(prerace.with_pace_advantage(starts))
-    followed = with_career_history(judged, career, HORSE_RECORD.history())
+    followed = look_back(judged, career, HORSE_RECORD.history())
     return followed.select(*starts.columns, *named(features))
 
 
 def with_record_features(
-    careers: DataFrame, *more_histories: History, **more_features: Column
+    careers: DataFrame,
+    *more_histories: History,
+    look_back: LookBack = with_history,
+    **more_features: Column,
 ) -> DataFrame:
     """Add the features that come from the betting record of other horses' similar starts.
 
@@ -73,20 +84,26 @@ def with_record_features(
         "pace_score": prerace.prior_pattern_score(),
         **more_features,
     }
-    followed = with_history(careers, *histories, *more_histories)
+    followed = look_back(careers, *histories, *more_histories)
     return followed.select(*careers.columns, *named(features))
 
 
 def start_feature_table(
-    starts: DataFrame, pedigree: DataFrame, keep: Sequence[str] = ()
+    starts: DataFrame,
+    pedigree: DataFrame,
+    keep: Sequence[str] = (),
+    careers_from: LookBack = with_career_history,
+    records_from: LookBack = with_history,
 ) -> DataFrame:
     """One row per clean start, holding only what was known before the race.
 
     Missing features are null. ``keep`` appends columns of the starts, such as the finish as the
-    label for a model or backtest.
+    label for a model or backtest. History comes from the starts themselves, unless the last two
+    arguments supply more.
     """
-    careers = with_parentage(with_career_features(starts), pedigree)
+    careers = with_parentage(with_career_features(starts, look_back=careers_from), pedigree)
     record_inputs = (*SIRE_RECORD.keys, *JOCKEY_RECORD.keys, "finish", "popularity")
     wanted = {*FEATURE_TABLE_COLUMNS, *record_inputs, *keep}
-    features = with_record_features(careers.drop(*set(careers.columns) - wanted))
+    narrow = careers.drop(*set(careers.columns) - wanted)
+    features = with_record_features(narrow, look_back=records_from)
     return features.select(*FEATURE_TABLE_COLUMNS, *keep)

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from formbook.functions.columns import ColumnOrName, as_column
 from formbook.schemas import HORSE, MONTH_DAY, RACE_KEY, YEAR
 
+OTHER_YEARS = "other"
+
 _FOUR_DIGITS = r"\A[0-9]{4}\z"
 
 
@@ -41,7 +43,7 @@ def known_id(identifier: ColumnOrName) -> Column:
 def year_label(year: ColumnOrName = YEAR) -> Column:
     """A folder name for a raw year: the year itself, or ``other`` if it is null or malformed."""
     year = as_column(year)
-    return F.when(year.rlike(_FOUR_DIGITS), year).otherwise("other")
+    return F.when(year.rlike(_FOUR_DIGITS), year).otherwise(OTHER_YEARS)
 
 
 def race_year_label() -> Column:

@@ -1,21 +1,24 @@
 """Jobs that build and publish feature tables.
 
 Without an ``output_dir`` a job writes to a scratch folder that lasts as long as the application.
+A table that an earlier run built from the same input is kept.
 """
 
 from collections.abc import Callable
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.dataset import RacingData
-from formbook.features import aptitude, catalog, cleaning, pace, returns, table
+from formbook.derived import DerivedTables
+from formbook.features import aptitude, pace, returns
 from formbook.features.starts import typed_starts_for_windows
-from formbook.functions.keys import race_year_label, year_label
+from formbook.functions.keys import year_label
 from formbook.functions.parsing import from_tenths, to_tenths
-from formbook.periods import DEFAULT_YEARS, YearRange
-from formbook.reports import estimates
+from formbook.periods import DEFAULT_TRAIN_THROUGH, DEFAULT_YEARS, YearRange
+from formbook.reports import drift, estimates
 from formbook.session import side_by_side
 from formbook.storage.scratch import materialize, scratch_folder
 from formbook.storage.tables import StoredTable, publish
@@ -47,8 +50,9 @@ def generate_features(
         "wet_track_aptitude": aptitude.wet_track_aptitude,
     }
     tables = {name: StoredTable(spark, f"{output_dir}/{name}") for name in builders}
-    built_from = {"data_dir": str(data_dir), "years": str(years)}
-    pending = [name for name in tables if rebuild or tables[name].notes != built_from]
+    built_from = {"built_from": data.stamp("races", "results", "pedigree")}
+    current = {name for name in tables if built_from.items() <= tables[name].notes.items()}
+    pending = [name for name in tables if rebuild or name not in current]
     if pending:
         shared = materialize(typed_starts_for_windows(races, results))
         side_by_side(
@@ -73,34 +77,34 @@ def store_clean_starts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store ``clean_starts`` by year, and the rows it leaves out as ``rejected_results``."""
-    output_dir = output_dir or scratch_folder(spark)
-    data = RacingData(spark, data_dir)
-    rejected = cleaning.rejected_results(data.races, data.results)
-    outputs = [
-        (data.clean_starts, f"{output_dir}/clean_starts", race_year_label()),
-        (rejected, f"{output_dir}/rejected_results", F.col("reason")),
-    ]
-    return side_by_side(spark, lambda output: publish(*output), outputs)[0]
+    tables = DerivedTables(spark, data_dir, output_dir)
+    steps = [tables.clean_starts, tables.rejected_results]
+    return side_by_side(spark, lambda step: step(), steps)[0]
 
 
 def store_feature_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store ``start_feature_table`` by year: the headline pre-race features of every start."""
-    data = RacingData(spark, data_dir)
-    features = table.start_feature_table(data.clean_starts, data.pedigree)
-    output_dir = output_dir or scratch_folder(spark)
-    return publish(features, f"{output_dir}/start_feature_table", race_year_label())
+    return DerivedTables(spark, data_dir, output_dir).start_features()
 
 
 def store_feature_catalog(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store ``feature_catalog`` by year: all pre-race features of every start."""
-    data = RacingData(spark, data_dir)
-    features = catalog.feature_catalog(data.clean_starts, data.pedigree, data.payouts)
-    output_dir = output_dir or scratch_folder(spark)
-    return publish(features, f"{output_dir}/feature_catalog", race_year_label())
+    return DerivedTables(spark, data_dir, output_dir).catalog()
+
+
+def feature_drift(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    train_through: date = DEFAULT_TRAIN_THROUGH,
+) -> DataFrame:
+    """Show how far each numeric model input has moved from the training years in later ones."""
+    features = DerivedTables(spark, data_dir, output_dir).start_features()
+    return drift.feature_drift(features, train_through)
 
 
 def store_horse_sketches(

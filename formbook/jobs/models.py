@@ -1,8 +1,9 @@
 """Jobs that train, store, test and apply models.
 
-Jobs that share an ``output_dir`` share the win model in it: those that only apply the model train
-one, up to ``train_through``, just if none is stored. Without an ``output_dir``, a job writes to a
-scratch folder that lasts as long as the application.
+Jobs that share an ``output_dir`` share the start features and the win model in it. The features are
+built again only if their input has changed. Jobs that only apply the model train one, up to
+``train_through``, just if none is stored. Without an ``output_dir``, a job writes to a scratch
+folder that lasts as long as the application.
 """
 
 from collections.abc import Sequence
@@ -13,40 +14,91 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.betting import backtests, staking
+from formbook.betting.market import with_race_share
+from formbook.betting.tickets import price_tickets
 from formbook.dataset import RacingData
+from formbook.derived import DerivedTables
 from formbook.functions.keys import race_year_label
-from formbook.models import evaluation, race_time, top_three, win
+from formbook.models import evaluation, race_time, selection, top_three, win
 from formbook.models.fitting import FittedModel, Recipe
-from formbook.periods import DEFAULT_RACE_DAY, DEFAULT_TRAIN_THROUGH, parse_race_day
+from formbook.periods import DEFAULT_RACE_DAY, DEFAULT_TRAIN_THROUGH, YearRange, parse_race_day
+from formbook.schemas import START_KEY
+from formbook.storage.files import Versions
 from formbook.storage.scratch import materialize, scratch_folder
 from formbook.storage.tables import StoredTable, publish
 
 
-class _WinModelRun:
+class WinModelRun:
     """The features, examples and stored model that the win model's jobs all start from."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None,
+        years: YearRange | None = None,
+    ):
         self.spark = spark
-        self.data = RacingData(spark, data_dir)
-        self.output_dir = output_dir or scratch_folder(spark)
+        self.tables = DerivedTables(spark, data_dir, output_dir, years)
+        self.output_dir = self.tables.folder
         self._model_dir = f"{self.output_dir}/win_model"
 
+    @cached_property
+    def features(self) -> DataFrame:
+        """The start features with their labels."""
+        return self.tables.labelled_features()
+
     @cached_property
     def examples(self) -> DataFrame:
-        return materialize(win.win_examples(self.data.labelled_features))
+        """The runners with odds, ready to be learned or scored."""
+        return materialize(win.win_examples(self.features))
 
     @cached_property
     def stored_model(self) -> FittedModel | None:
+        """The model that the folder held when it was first asked for."""
         return FittedModel.load(self.spark, self._model_dir)
 
+    @property
+    def _card(self) -> dict:
+        return Versions(self.spark, self._model_dir).latest() or {}
+
+    @property
+    def _stamp(self) -> str:
+        return self.tables.stamp("start_feature_table")
+
     def train(self, train_through: date, recipe: Recipe = win.DEFAULT_RECIPE) -> FittedModel:
+        """Fit a model and store it as the newest."""
         model = win.fit_win_model(self.examples, train_through, recipe)
-        model.save(self.spark, self._model_dir)
+        model.save(self.spark, self._model_dir, built_from=self._stamp)
         return model
 
     def stored_or_trained(self, train_through: date) -> FittedModel:
+        """The stored model, whatever it learned from, or else a new one."""
         return self.stored_model or self.train(train_through)
 
+    def up_to_date(self, train_through: date) -> FittedModel:
+        """The stored model if it learned from these features up to this day, or else a new one."""
+        wanted = {"built_from": self._stamp, "train_through": train_through.isoformat()}
+        is_current = wanted.items() <= self._card.items()
+        return self.stored_model if is_current else self.train(train_through)
+
+    def predict(self, model: FittedModel, day: date) -> DataFrame:
+        """The day's ``predictions`` by the newest model, redone if it or the features changed."""
+        label, made_from = f"{day:%Y%m%d}", [self._stamp, self._card["version"]]
+        by_day = F.substring("race_id", 1, len(label))
+        predictions = StoredTable(self.spark, f"{self.output_dir}/predictions", by_day)
+        if predictions.notes.get(label) != made_from:
+            runners = win.win_examples(self.features.where(F.col("race_date") == day))
+            predictions.replace(win.rank_runners(model, runners), [label], **{label: made_from})
+        return predictions.read([label])
+
+
+def day_after_training(race_day: str, train_through: date) -> date:
+    """Read a race day, and refuse it if a model has learned from it."""
+    if (day := parse_race_day(race_day)) <= train_through:
+        raise ValueError(f"{day} is inside the training period, which ends on {train_through}")
+    return day
+
 
 def train_win_model(
     spark: SparkSession,
@@ -55,7 +107,7 @@ def train_win_model(
     train_through: date = DEFAULT_TRAIN_THROUGH,
 ) -> DataFrame:
     """Train and store ``win_model``, and score every later runner with it."""
-    run = _WinModelRun(spark, data_dir, output_dir)
+    run = WinModelRun(spark, data_dir, output_dir)
     return win.held_out_forecasts(run.train(train_through), run.examples)
 
 
@@ -67,7 +119,7 @@ def tune_win_model(
     recipes: Sequence[Recipe] = evaluation.CANDIDATE_RECIPES,
 ) -> DataFrame:
     """Compare model families and settings on validation years; store the best as ``win_model``."""
-    run = _WinModelRun(spark, data_dir, output_dir)
+    run = WinModelRun(spark, data_dir, output_dir)
     trials = evaluation.compare_recipes(run.examples, train_through, recipes)
     ranked = materialize(trials).orderBy("validation_log_loss", "recipe")
     leader = ranked.first()
@@ -89,21 +141,34 @@ def predict_race_day(
     A model is trained, up to ``train_through``, only if none is stored. The day must be later than
     the model's training period. Other days' stored predictions are left alone.
     """
-    day = parse_race_day(race_day)
-    run = _WinModelRun(spark, data_dir, output_dir)
+    run = WinModelRun(spark, data_dir, output_dir)
     learned_through = run.stored_model.train_through if run.stored_model else train_through
-    if day <= learned_through:
-        raise ValueError(f"{day} is inside the training period, which ends on {learned_through}")
+    day = day_after_training(race_day, learned_through)
+    return run.predict(run.stored_or_trained(train_through), day)
+
+
+def train_catalog_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    train_through: date = DEFAULT_TRAIN_THROUGH,
+) -> DataFrame:
+    """Choose among all catalog features, store ``catalog_model`` and score every later runner.
 
-    on_day = F.col("race_date") == day
-    if run.stored_model:
-        runners = win.win_examples(run.data.labelled_features.where(on_day))
-    else:
-        runners = run.examples.where(on_day)
-    ranked = win.rank_runners(run.stored_or_trained(train_through), runners)
-    predictions = StoredTable(spark, f"{run.output_dir}/predictions", F.substring("race_id", 1, 8))
-    predictions.replace(ranked, [race_day])
-    return predictions.read([race_day])
+    Each feature's measured worth, and whether it was kept, is stored as ``feature_worth``.
+    """
+    tables = DerivedTables(spark, data_dir, output_dir)
+    catalog, finishes = tables.catalog(), tables.labels().select(*START_KEY, "finish")
+    examples = materialize(win.win_examples(catalog.join(finishes, list(START_KEY))))
+    candidates = selection.candidate_inputs(catalog, train_through)
+    worth = selection.feature_worth(examples, candidates, train_through)
+    kept = publish(worth, f"{tables.folder}/feature_worth").where("kept").collect()
+
+    inputs = dict(item for row in sorted(kept) for item in candidates[row.feature].items())
+    examples = examples.withColumns(inputs)
+    model = FittedModel.fit(examples, list(inputs), win.DEFAULT_RECIPE, train_through)
+    model.save(spark, f"{tables.folder}/catalog_model")
+    return win.held_out_forecasts(model, examples, "market_chance")
 
 
 def value_bet_backtest(
@@ -113,7 +178,7 @@ def value_bet_backtest(
     train_through: date = DEFAULT_TRAIN_THROUGH,
 ) -> DataFrame:
     """Backtest win bets on the model's value picks, storing the runners as ``value_candidates``."""
-    run = _WinModelRun(spark, data_dir, output_dir)
+    run = WinModelRun(spark, data_dir, output_dir)
     forecasts = win.held_out_forecasts(run.stored_or_trained(train_through), run.examples)
     candidates = publish(forecasts, f"{run.output_dir}/value_candidates", race_year_label())
     return backtests.value_bet_backtest(candidates)
@@ -126,20 +191,32 @@ def staking_strategy(
     train_through: date = DEFAULT_TRAIN_THROUGH,
     rules: staking.StakingRules = staking.StakingRules(),
 ) -> DataFrame:
-    """Choose and settle bets for the held-out years, store them as ``tickets`` and total them."""
-    run = _WinModelRun(spark, data_dir, output_dir)
+    """Choose and settle bets for the held-out years, and total them.
+
+    Stores the thresholds tried on the training years as ``staking_trials``, all priced ``tickets``,
+    and in ``race_decisions`` what was done in each held-out race and why.
+    """
+    run = WinModelRun(spark, data_dir, output_dir)
     model = run.stored_or_trained(train_through)
-    runners = win.with_win_probability(model, run.examples)
-    priced = staking.price_tickets(runners, run.data.payouts, model.train_through, rules.selections)
-    staked = staking.with_stakes(priced, rules)
-    return staking.staking_summary(publish(staked, f"{run.output_dir}/tickets", race_year_label()))
+    scored = materialize(evaluation.honest_strengths(run.examples, model, rules.trial_years))
+    fields = with_race_share(staking.whole_fields(scored), F.col("strength"), "win_probability")
+    payouts, lowest = run.tables.data.payouts, min(rules.thresholds)
+    priced = materialize(price_tickets(materialize(fields), payouts, model.train_through, lowest))
+
+    held_out, folder = F.col("race_date") > model.train_through, run.output_dir
+    trials = staking.try_thresholds(priced.where(~held_out), rules)
+    trials = publish(trials, f"{folder}/staking_trials")
+    tickets = staking.with_stakes(priced.where(held_out), trials, rules)
+    tickets = publish(tickets, f"{folder}/tickets", race_year_label())
+    decisions = staking.race_decisions(scored.where(held_out), tickets)
+    return staking.staking_summary(tickets, publish(decisions, f"{folder}/race_decisions"))
 
 
 def walk_forward_validation(
     spark: SparkSession, data_dir: str, first_year: int = evaluation.FIRST_TEST_YEAR
 ) -> DataFrame:
     """Retrain the win model year after year and compare its forecasts with the market's."""
-    examples = _WinModelRun(spark, data_dir, None).examples
+    examples = WinModelRun(spark, data_dir, None).examples
     return evaluation.walk_forward_validation(examples, first_year)
 
 
@@ -150,7 +227,7 @@ def feature_group_importance(
     train_through: date = DEFAULT_TRAIN_THROUGH,
 ) -> DataFrame:
     """Measure how much each group of features adds to the win model on held-out races."""
-    run = _WinModelRun(spark, data_dir, output_dir)
+    run = WinModelRun(spark, data_dir, output_dir)
     return evaluation.feature_group_importance(run.stored_or_trained(train_through), run.examples)
 
 
@@ -161,7 +238,7 @@ def win_model_calibration(
     train_through: date = DEFAULT_TRAIN_THROUGH,
 ) -> DataFrame:
     """Check on held-out races whether runners win as often as the win model says."""
-    run = _WinModelRun(spark, data_dir, output_dir)
+    run = WinModelRun(spark, data_dir, output_dir)
     forecasts = win.held_out_forecasts(run.stored_or_trained(train_through), run.examples)
     return evaluation.calibration(forecasts).orderBy("chance_up_to")
 
@@ -173,7 +250,7 @@ def train_top_three_model(
     train_through: date = DEFAULT_TRAIN_THROUGH,
 ) -> DataFrame:
     """Train and store ``top_three_model``, which uses no odds, and score every later start."""
-    features = RacingData(spark, data_dir).labelled_features
+    features = DerivedTables(spark, data_dir, output_dir).labelled_features()
     examples = materialize(top_three.top_three_examples(features))
     model = top_three.fit_top_three_model(examples, train_through)
     model.save(spark, f"{output_dir or scratch_folder(spark)}/top_three_model")

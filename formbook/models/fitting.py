@@ -120,8 +120,8 @@ class FittedModel:
         value = vector_to_array(F.col("probability"))[1] if from_trees else F.col("prediction")
         return scored.select(*rows.columns, value.alias(name))
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Publish the model as the newest version in ``folder``. Earlier versions stay."""
+    def save(self, spark: SparkSession, folder: str, **notes: str) -> None:
+        """Publish the model and any notes as the newest version in ``folder``; older ones stay."""
         predictor_path = None
         if self.predictor is not None:
             predictor_path = f"predictors/{uuid.uuid4().hex}"
@@ -131,6 +131,7 @@ class FittedModel:
             "features": self.scales,
             "train_through": self.train_through.isoformat(),
             "predictor": predictor_path,
+            **notes,
         }
         versions = Versions(spark, folder)
         versions.publish(card, after=versions.latest())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from formbook.functions.columns import all_present, named, or_zero
 from formbook.operators.crowding import route
-from formbook.schemas import HORSE
+from formbook.schemas import HORSE, START_KEY
 
 RECENT_DEPTH = 5
 
@@ -83,8 +83,44 @@ class History:
         sums = {name: F.sum(name) for name in self.totals}
         return self._looking_back(days, sums, F.col("last")).drop("race_id")
 
+    def closing(self, rows: DataFrame, opening: DataFrame | None) -> DataFrame:
+        """One row per key with all that later days need to know of these rows and earlier ones.
+
+        ``opening`` is the same for the rows before these. A history with spans can't be carried.
+        """
+        if self.spans:
+            raise ValueError("totals over spans of days can't be carried forward")
+        rows = rows.where(all_present(*self.keys, "race_date"))
+        found, merged = dict(self.totals), {name: F.sum(name) for name in self.totals}
+        if self.last:
+            found["last"], merged["last"] = F.max(self._stamped(*self.last)), F.max("last")
+        states = rows.groupBy(*self.keys).agg(*named(found))
+        for name, value in self.recent.items():
+            entry = self._stamped(value.alias("value"))
+            newness = F.row_number().over(Window.partitionBy(*self.keys).orderBy(entry.desc()))
+            latest = rows.where(value.isNotNull()).withColumn("_newness", newness)
+            latest = latest.where(F.col("_newness") <= RECENT_DEPTH)
+            states = states.unionByName(latest.select(*self.keys, F.array(entry).alias(name)), True)
+            newest_first = F.sort_array(F.flatten(F.collect_list(name)), asc=False)
+            merged[name] = F.slice(newest_first, 1, RECENT_DEPTH)
+        states = states if opening is None else states.unionByName(opening)
+        return states.groupBy(*self.keys).agg(*named(merged))
+
+    def continued(self, followed: DataFrame, opening: DataFrame) -> DataFrame:
+        """Extend the history that the rows have by the :meth:`closing` of all earlier rows."""
+        state = F.struct(*opening.drop(*self.keys).columns).alias("_opening")
+        earlier = F.col("_opening")
+        columns = {name: F.col(name) + or_zero(earlier[name]) for name in self.totals}
+        if self.last:
+            columns["last"] = F.coalesce("last", earlier["last"])
+        for name in self.recent:
+            both = F.flatten(F.array_compact(F.array(name, earlier[name]["value"])))
+            columns[name] = F.when(F.size(both) > 0, F.slice(both, 1, RECENT_DEPTH))
+        joined = followed.join(opening.select(*self.keys, state), list(self.keys), "left")
+        return joined.withColumns(columns).drop("_opening")
+
     @staticmethod
-    def _stamped(*columns: str) -> Column:
+    def _stamped(*columns: Column | str) -> Column:
         return F.struct("race_date", "race_id", *columns)
 
     def _looking_back(
@@ -132,6 +168,20 @@ def with_history(rows: DataFrame, *histories: History) -> DataFrame:
     return joined.withColumns({name: or_zero(name) for name in totals})
 
 
+def with_history_by_start(starts: DataFrame, *histories: History) -> DataFrame:
+    """:func:`with_history` for wide rows, one per start, and many histories.
+
+    Only keys travel to each history, and the wide rows are shuffled once to meet them all.
+    """
+    joined = starts
+    for history in histories:
+        day = [*history.keys, "race_date"]
+        found = starts.select(*START_KEY, *day).join(history.by_day(starts), day).drop(*day)
+        joined = joined.join(found, list(START_KEY), "left")
+    totals = (name for history in histories for name in history.total_names)
+    return joined.withColumns({name: or_zero(name) for name in totals})
+
+
 def with_career_history(rows: DataFrame, *histories: History) -> DataFrame:
     """Add histories whose keys include the horse, all from one shuffle unless an ID is crowded."""
 

@@ -1,6 +1,7 @@
 """Year ranges and race days as job arguments."""
 
 import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
 
@@ -35,6 +36,20 @@ class YearRange:
     def __str__(self) -> str:
         return f"{self.first}-{self.last}"
 
+    def __iter__(self) -> Iterator[int]:
+        return iter(range(self.first, self.last + 1))
+
+    @classmethod
+    def joined(cls, ranges: Iterable["YearRange"]) -> list["YearRange"]:
+        """The same years in as few ranges as possible."""
+        merged = []
+        for years in sorted(ranges, key=lambda years: years.first):
+            if merged and years.first <= merged[-1].last + 1:
+                earlier = merged.pop()
+                years = cls(earlier.first, max(earlier.last, years.last))
+            merged.append(years)
+        return merged
+
     def covers(self, other: "YearRange") -> bool:
         """Whether ``other`` lies wholly inside this range."""
         return self.first <= other.first and other.last <= self.last

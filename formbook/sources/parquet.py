@@ -4,6 +4,7 @@ import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formbook.schemas import SCHEMAS, require_columns
 
@@ -27,6 +28,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path).select(SCHEMAS[name].names)
 
 
+def table_stamp(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A value that changes when a file of the table does. Lists the files without reading them."""
+    files = spark.read.load(table_path(data_dir, name), "binaryFile", recursiveFileLookup=True)
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

@@ -1,39 +1,121 @@
 """Extracts that have been copied from their source into stored tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from formbook.features import changes
 from formbook.functions.columns import all_of
-from formbook.functions.keys import year_label
+from formbook.functions.keys import OTHER_YEARS, year_label
 from formbook.periods import YearRange
-from formbook.sources.extracts import DATED_EXTRACTS, in_years
+from formbook.schemas import SCHEMAS, YEAR
+from formbook.sources.extracts import DATED_EXTRACTS, extract_results, in_years
+from formbook.storage.scratch import materialize
 from formbook.storage.tables import StoredTable
 
 
+def year_parts(years: YearRange | None) -> list[str] | None:
+    """The parts that can hold rows of a year range; a malformed year may sort into it."""
+    return [*map(str, years), OTHER_YEARS] if years else None
+
+
 class StoredExtract:
-    """One extract in ``<folder>/<name>``. A dated one is kept by year and knows which it holds."""
+    """One extract in ``<folder>/<name>``, which knows the years it has been extracted for."""
 
     def __init__(self, spark: SparkSession, folder: str, name: str):
         self._dated = name in DATED_EXTRACTS
         self.table = StoredTable(spark, f"{folder}/{name}", year_label() if self._dated else None)
 
+    def _noted(self, *notes: str) -> list[YearRange]:
+        return [YearRange.parse(text) for note in notes for text in self.table.notes.get(note, [])]
+
     @property
     def _finished(self) -> list[YearRange]:
-        return [YearRange.parse(text) for text in self.table.notes.get("finished_years", [])]
+        return self._noted("finished_years")
 
-    def holds(self, years: YearRange) -> bool:
-        """Whether all that the source had for these years is stored."""
+    @property
+    def _held(self) -> list[YearRange]:
+        return self._noted("finished_years", "loaded_years")
+
+    def is_finished(self, years: YearRange) -> bool:
+        """Whether all that the source had for these years has been extracted."""
+        return any(done.covers(years) for done in YearRange.joined(self._finished))
+
+    def store(
+        self, source: Callable[[YearRange], DataFrame], years: YearRange, again: bool = False
+    ) -> None:
+        """Put the source's rows in place of the unfinished years, or ``again`` of all these years.
+
+        An extract without years is replaced whole.
+        """
+        finished = list(map(str, YearRange.joined([*self._finished, years])))
         if not self._dated:
-            return self.table.exists
-        return all(any(done.covers(step) for done in self._finished) for step in years.steps(1))
+            self.table.replace(source(years), finished_years=finished)
+            return
+
+        # Malformed years that sort between this range and an adjoining one make the two one range.
+        first = years.first - any(held.last == years.first - 1 for held in self._held)
+        last = years.last + any(held.first == years.last + 1 for held in self._held)
+        between = (F.col(YEAR) > str(first)) & (F.col(YEAR) < str(last))
+        skipped = [] if again else self._finished
+        wanted = (years.condition() | between) & all_of(~done.condition() for done in skipped)
 
-    def add(self, rows: DataFrame, years: YearRange) -> None:
-        """Store the extract of these years, except for the years that are stored already."""
-        new = all_of(~done.condition() for done in self._finished)
-        finished = [str(done) for done in (*self._finished, years)]
-        self.table.append(rows.where(new), finished_years=finished)
+        rows = source(YearRange(first, last)).where(wanted)
+        if OTHER_YEARS in self.table.parts:
+            rows = rows.unionByName(self.table.read([OTHER_YEARS]).where(~wanted.eqNullSafe(True)))
+        parts = set(year_parts(years)) - {str(year) for done in skipped for year in done}
+        self.table.replace(rows, parts, finished_years=finished)
+
+    def load(self, rows: DataFrame) -> None:
+        """Put a whole export in place of all stored rows. It holds its first to its last year."""
+        labels = (label for label in self.table.parts_of(rows) if label != OTHER_YEARS)
+        years = [label for label in labels if not label.startswith("0")]
+        loaded = [f"{years[0]}-{years[-1]}"] if years else []
+        self.table.replace(rows, finished_years=[], loaded_years=loaded)
 
     def read(self, years: YearRange | None) -> DataFrame:
         """The rows of a year range, which must be wholly stored, or else all stored rows."""
-        if years and not self.holds(years):
+        if not (years and self._dated):
+            return self.table.read()
+        if not any(held.covers(years) for held in YearRange.joined(self._held)):
             raise FileNotFoundError(f"{self.table.folder} doesn't hold all of {years}")
-        return in_years(self.table.read(), years if self._dated else None)
+        return in_years(self.table.read(year_parts(years)), years)
+
+
+class StoredResults:
+    """A copy of the results, kept by year, that change messages are merged into.
+
+    Each changed start keeps the header of its message, and a deleted one stays as a marker, so a
+    late message can't undo a newer one from an earlier merge.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = StoredTable(spark, folder, year_label())
+
+    def load(self, results: DataFrame, **notes: str) -> None:
+        """Start over from a full export. Messages that were merged before still apply."""
+        types = SCHEMAS["result_updates"]
+        header = {name: F.lit(None).cast(types[name].dataType) for name in changes.MESSAGE_HEADER}
+        rows = extract_results(results, years=None).withColumns(header)
+        if self.table.exists:
+            rows = changes.overlay_messages(rows, self.table.read().dropna(subset="update_id"))
+        self.table.replace(rows, **notes)
+
+    def merge(self, updates: DataFrame) -> None:
+        """Apply the messages, rewriting only the years in which one is newer than what is stored.
+
+        The whole feed can therefore be merged again and again at little cost.
+        """
+        merged = self.table.read(self.table.parts_of(updates)).where(F.col("update_id").isNotNull())
+        headers = merged.select(*changes.RAW_START_KEY, changes.message().alias("merged"))
+        compared = changes.latest_messages(updates).join(headers, changes.RAW_START_KEY, "left")
+        is_news = F.col("merged").isNull() | (changes.message() > F.col("merged"))
+        news = materialize(compared.where(is_news).drop("merged"))
+        years = self.table.parts_of(news)
+        if years:
+            self.table.replace(changes.overlay_messages(self.table.read(years), news), years)
+
+    def read(self, years: YearRange | None = None) -> DataFrame:
+        """The results of a year range, or of all years, as they stand."""
+        return changes.without_deletes(in_years(self.table.read(year_parts(years)), years))

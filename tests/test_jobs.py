@@ -1,6 +1,7 @@
 """Batch jobs: what they store, and how they behave when stopped and run again."""
 
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 
 from formbook.cli import commands, main
 from formbook.dataset import RacingData
-from formbook.jobs import features, ingest, updates
+from formbook.features import pace
+from formbook.jobs import daily, features, ingest, updates
 from formbook.periods import DEFAULT_YEARS, YearRange
-from formbook.schemas import HORSE, RESULT_COLUMNS, MissingColumnsError
+from formbook.schemas import HORSE, RESULT_COLUMNS, YEAR, MissingColumnsError
+from formbook.sources.csv_dump import write_dump
 from formbook.sources.parquet import read_table
 from formbook.sources.stored import StoredExtract
 from formbook.storage.tables import StoredTable
@@ -51,6 +54,65 @@ def test_extraction_resumes_and_extends_without_repeating_years(
         assert_same_rows(stored, defined(odd_dir, f"extract_{name}"))
 
 
+def seasons(folder: Path, years: list[str], finish: int = 1) -> str:
+    """A source with one race and one horse of its own for each year."""
+    return write_tables(
+        folder,
+        races=[race(race_key("20200105") | {YEAR: year}) for year in years],
+        results=[result(race_key("20200105") | {YEAR: year}, year, finish) for year in years],
+        pedigree=[{HORSE: year} for year in years],
+    )
+
+
+def test_a_folder_grows_by_adjoining_years_and_takes_a_year_again(spark, tmp_path):
+    out, all_years = str(tmp_path / "out"), ["2022", "2022 ", "2023", "2023 ", "2024"]
+    ingest.extract_data(spark, seasons(tmp_path / "a", all_years[:4]), out, YearRange(2022, 2023))
+    ingest.extract_data(spark, seasons(tmp_path / "b", all_years), out, YearRange(2024, 2024))
+    data = RacingData(spark, out, YearRange(2022, 2024))
+    assert sorted(row[YEAR] for row in data.results.collect()) == all_years
+    assert sorted(row[HORSE] for row in data.pedigree.collect()) == all_years
+    opened = RacingData(spark, out, YearRange(2023, 2023)).results.inputFiles()
+    assert {Path(file).parent.name for file in opened} == {"part=2023", "part=other"}
+
+    corrected = seasons(tmp_path / "c", [*all_years, "2023"], finish=2)
+    report = ingest.refresh_extracts(spark, corrected, out, YearRange(2023, 2023)).collect()
+    assert {row[:2]: row[2:] for row in report if row[2:] != (1, 0, 0, 1)} == {
+        ("races", "2023"): (1, 1, 0, 2),
+        ("results", "2023"): (1, 2, 1, 2),
+        ("pedigree", "ALL"): (5, 1, 0, 6),
+    }
+    assert RacingData(spark, out, YearRange(2022, 2024)).results.count() == 6
+
+
+def test_dumps_and_extracts_replace_each_other(spark, tmp_path):
+    source, out = seasons(tmp_path / "data", ["2022", "2022 ", "2023"]), str(tmp_path / "out")
+    years, dump = YearRange(2022, 2023), str(tmp_path / "dump")
+    dumped = read_table(spark, source, "results").withColumn("bamei", F.lit("dumped"))
+    write_dump(dumped, dump)
+    for _ in range(2):
+        ingest.load_results_dump(spark, dump, out)
+        assert_same_rows(RacingData(spark, out, years).results, dumped)
+        ingest.extract_data(spark, source, out, years)
+        assert_same_rows(RacingData(spark, out, years).results, RacingData(spark, source).results)
+
+
+def test_added_race_days_equal_a_full_rebuild(spark, odd_dir, tmp_path, stop_at_publication):
+    out, tables = str(tmp_path / "out"), read_tables(odd_dir)
+    history = set(daily.refresh_start_features(spark, odd_dir, out, "20221231").inputFiles())
+    for name in ("races", "results"):
+        tables[name] = [row for row in tables[name] if (row[YEAR] or "") >= "2023"]
+    latest_dir = write_tables(tmp_path / "latest", **tables)
+    stop_at_publication(4)
+    with pytest.raises(Stopped):
+        daily.refresh_start_features(spark, latest_dir, out, "20230101")
+    for day in ("20230101", "20230101", "20991231"):
+        table = daily.refresh_start_features(spark, latest_dir, out, day)
+    assert_same_rows(table.drop("load_number"), defined(odd_dir, "start_feature_table"))
+    assert history < set(table.inputFiles())
+    with pytest.raises(ValueError, match="already run through"):
+        daily.refresh_start_features(spark, latest_dir, out, "20230102")
+
+
 def test_feature_generation_resumes_from_stored_extracts(
     spark, odd_dir, tmp_path, stop_at_publication
 ):
@@ -138,6 +200,32 @@ def test_a_repaired_pace_table_equals_a_rebuild(spark, odd_dir, crowded, tmp_pat
     assert_same_rows(updates.StoredPace(spark, str(out / "current_pace")).read(), after)
 
 
+def test_a_pace_repair_links_only_a_start_and_its_neighbours(spark, tmp_path, monkeypatch):
+    keys = [race_key(f"202001{day:02d}") for day in range(1, 29)]
+    sent = dict.fromkeys(("issued_at", "received_at"), datetime(2020, 2, 1))
+    message = result(keys[10], "A", 9, update_id=1, change_kind="U", **sent)
+    career = {"races": map(race, keys), "results": [result(key, "A", 1) for key in keys]}
+    data_dir = write_tables(tmp_path / "data", result_updates=[message], **career)
+    linked, link = [], pace.with_previous_start
+
+    def counted(rows, *options):
+        linked.append(rows.count())
+        return link(rows, *options)
+
+    monkeypatch.setattr(pace, "with_previous_start", counted)
+    for changes in (2, 0):
+        assert updates.refresh_pace_after_updates(spark, data_dir, str(tmp_path)).count() == changes
+    assert linked == [28, 3]
+
+
+def test_the_sire_ledger_fills_a_gap_and_refuses_earlier_years(spark, odd_dir, tmp_path):
+    updates.extend_sire_roi(spark, odd_dir, str(tmp_path), YearRange(2010, 2018))
+    published = updates.extend_sire_roi(spark, odd_dir, str(tmp_path), YearRange(2023, 2023))
+    assert_same_rows(published.drop("through_year"), defined(odd_dir, "sire_track_roi"))
+    with pytest.raises(ValueError, match="begins with 2010"):
+        updates.extend_sire_roi(spark, odd_dir, str(tmp_path), YearRange(2009, 2023))
+
+
 def test_the_sire_ledger_counts_each_load_once(spark, odd_dir, tmp_path, stop_at_publication):
     out = str(tmp_path / "out")
     updates.extend_sire_roi(spark, odd_dir, out, YearRange(2010, 2021))

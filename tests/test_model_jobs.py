@@ -1,9 +1,12 @@
 """The model jobs from end to end on the odd tables, where form predicts results and odds don't."""
 
+import re
+
 import numpy as np
 import pytest
 
 from formbook.jobs import models as jobs
+from formbook.jobs.features import feature_drift
 from formbook.models.fitting import FittedModel
 from formbook.periods import DEFAULT_TRAIN_THROUGH
 from formbook.schemas import START_KEY
@@ -59,6 +62,43 @@ def test_stored_tickets_add_up_to_the_staking_summary(spark, odd_dir, out, forec
     assert (tickets.expected_return[tickets.stake > 0] >= 110).all()
     assert years.staked.sum() == tickets.stake.sum() > 0
     assert years.returned.sum() == (tickets.stake // 100 * tickets.paid).sum()
+    assert years.race_count.sum() == len(forecasts["race_id"].unique())
+
+
+def test_a_prediction_rebuilds_nothing_that_is_stored(spark, odd_dir, out, forecasts, monkeypatch):
+    monkeypatch.delattr("formbook.features.table.with_career_features")
+    monkeypatch.delattr(FittedModel, "fit")
+    ranked = keyed(jobs.predict_race_day(spark, odd_dir, out).toPandas())
+    expected = keyed(forecasts.to_pandas()).win_probability[ranked.index]
+    assert len(ranked) > 0
+    np.testing.assert_allclose(ranked.win_probability, expected)
+
+
+def test_drift_is_close_to_the_exact_distance(spark, odd_dir, out, forecasts):
+    table = defined(odd_dir, "start_feature_table").to_pandas()
+    years = table.race_date.map(lambda day: max(day.year, DEFAULT_TRAIN_THROUGH.year))
+    report = feature_drift(spark, odd_dir, out).collect()
+    assert len(report) == 12 * (years.nunique() - 1)
+    for row in report:
+        sides = [table[row.feature_name][years == year] for year in (years.min(), row.race_year)]
+        assert row[2:6] == tuple(n for side in sides for n in (side.count(), side.isna().sum()))
+        base, later = (side.dropna().round(6) for side in sides)
+        if base.empty or later.empty:
+            assert row.max_gap is None
+            continue
+        gap = max(abs((base <= x).mean() - (later <= x).mean()) for x in {*base, *later})
+        assert row.max_gap == pytest.approx(gap, abs=0.001)
+        assert (row.base_mean, row.year_mean) == pytest.approx([side.mean() for side in sides])
+
+
+def test_the_catalog_model_keeps_the_features_that_explain_the_market_errors(spark, odd_dir, out):
+    runners = jobs.train_catalog_model(spark, odd_dir, out).toPandas()
+    np.testing.assert_allclose(runners.groupby("race_id").win_probability.sum(), 1)
+    assert np.log(runners.win_probability / runners.market_chance)[runners.won == 1].mean() > 0
+    worth = StoredTable(spark, f"{out}/feature_worth").read().toPandas().set_index("feature")
+    assert len(worth) > 30 and worth.kept["avg_finish_5"] and not worth.kept.all()
+    inputs = FittedModel.load(spark, f"{out}/catalog_model").scales
+    assert {re.sub("=.*|_input$", "", name) for name in inputs} == set(worth.index[worth.kept])
 
 
 def test_every_later_start_gets_a_top_three_chance(spark, odd_dir, out, later_starts):

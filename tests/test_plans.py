@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from formbook.operators.groups import with_group_values
+from formbook.dataset import RacingData
+from formbook.features.catalog import feature_catalog
+from formbook.operators.groups import in_tile_pairs, tile_join, with_group_values
 from formbook.operators.sequences import with_previous_row
 from formbook.plans import extracts, features, reports
 from formbook.storage.scratch import materialize
@@ -60,6 +62,23 @@ def test_cleaning_shares_its_shuffle_with_windows_over_a_race(spark, small_dir,
     assert shuffles[1:] == ["ketto_toroku_bango", "race_id"]
 
 
+def test_the_catalog_shuffles_its_wide_rows_once_for_all_records(spark, small_dir, as_at_scale):
+    data = RacingData(spark, small_dir)
+    plan = plan_of(feature_catalog(materialize(data.clean_starts), data.pedigree, data.payouts))
+    wide_scan, *history_scans = re.findall(r"FileScan .*", plan)
+    assert "career_roi" in wide_scan and not any("career_roi" in scan for scan in history_scans)
+    assert plan[: plan.index("FileScan")].count("Exchange") == 1
+
+
+def test_a_large_field_is_paired_once_and_in_many_tasks(spark):
+    field = spark.range(600).select(F.lit("race").alias("key"), "id")
+    tiles = in_tile_pairs(field, ["key"], "id", tile_rows=40)
+    pairs = tile_join(tiles, tiles.withColumnRenamed("id", "rival"), ["key"])
+    found = pairs.select("id", "rival", F.spark_partition_id().alias("task")).toArrow().to_pandas()
+    assert len(found) == len(found.drop_duplicates(["id", "rival"])) == 600**2
+    assert found.task.value_counts().max() < len(found) / 4
+
+
 @pytest.fixture
 def hot_rows(spark):
     """A third of the rows are identical copies under one key."""

@@ -1,106 +1,171 @@
 """Ticket prices, settlement and stakes against a listing of every finishing order."""
 
 from datetime import date
-from itertools import permutations
+from itertools import combinations, permutations
+from statistics import mean
 
 import pytest
 
 from formbook.betting import staking
+from formbook.betting.tickets import price_tickets
 from formbook.periods import parse_race_day
 from formbook.schemas import HORSE
 from formbook.storage.scratch import materialize
 from tests.building import frame, race_key
 
-MARKET = {"A": 0.1, "B": 0.15, "C": 0.2, "D": 0.25, "E": 0.3}
-MODEL = {"A": 0.3, "B": 0.25, "C": 0.25, "D": 0.15, "E": 0.05}
-AMOUNTS = {"tansho": 800, "umaren": 2000, "umatan": 5000, "sanrenfuku": 2500, "sanrentan": 20000}
-# Finishes of A to E and the official field size. The first race is for training, the third has a
-# dead heat, and the last lacks a runner.
+# H is the only value bet to win, though four horses gain more chance in the model than it does.
+MARKET = dict(zip("ABCDEFGH", (0.15, 0.15, 0.15, 0.15, 0.2, 0.1, 0.09, 0.01)))
+MODEL = dict(zip("ABCDEFGH", (0.2, 0.19, 0.18, 0.17, 0.12, 0.07, 0.05, 0.02)))
+BRACKETS = dict(zip("ABCDEFGH", (1, 2, 2, 3, 3, 3, 4, 10)))
+AMOUNTS = {
+    "tansho": [800],
+    "fukusho": [210, 150, 170],
+    "wakuren": [700],
+    "umaren": [1500],
+    "wide": [400, 450, 500],
+    "umatan": [3000],
+    "sanrenfuku": [2500],
+    "sanrentan": [12000],
+}
+# Finishes of A to H and the official field size. The first race is for training, the third has a
+# dead heat, and the last two lack a runner and a field size.
 RACES = {
-    "20210101": ([1, 2, 3, 4, 5], 5),
-    "20220101": ([2, 1, 3, 4, None], 5),
-    "20230101": ([1, 1, 4, 3, 5], 5),
-    "20240101": ([1, 2, 3, 4, 5], 6),
+    "20210101": ([1, 2, 3, 4, 5, 6, 7, 8], 8),
+    "20220101": ([2, 1, 3, 4, 5, 6, 7, None], 8),
+    "20230101": ([1, 1, 4, 3, 5, 6, 7, 8], 8),
+    "20240101": ([1, 2, 3, 4, 5, 6, 7, 8], 9),
+    "20240102": ([1, 2, 3, 4, 5, 6, 7, 8], None),
 }
+CUTOFF = date(2021, 12, 31)
+
+
+def winners(order: str) -> list[tuple]:
+    """The tickets that a finish of the first three pays, in the order of the slots."""
+    return [
+        ("tansho", order[0]),
+        *(("fukusho", horse) for horse in order),
+        ("wakuren", *map(str, sorted(BRACKETS[horse] for horse in order[:2]))),
+        ("umaren", *sorted(order[:2])),
+        *(("wide", *sorted(pair)) for pair in combinations(order, 2)),
+        ("umatan", *order[:2]),
+        ("sanrenfuku", *sorted(order)),
+        ("sanrentan", *order),
+    ]
+
+
+def all_tickets(chances: dict) -> dict[tuple, float]:
+    totals = {}
+    for order in permutations(chances, 3):
+        a, b, c = map(chances.get, order)
+        for ticket in winners(order):
+            totals[ticket] = totals.get(ticket, 0) + a * b / (1 - a) * c / (1 - a - b)
+    return totals
+
 
+def paid_by(order: str) -> dict[tuple, int]:
+    return dict(zip(winners(order), (amount for slots in AMOUNTS.values() for amount in slots)))
 
-def ticket_chance(chances, bet_type, horses):
-    total = 0.0
-    for order in permutations(chances):
-        chance, left = 1.0, 1.0
-        for horse in order:
-            chance, left = chance * chances[horse] / left, left - chances[horse]
-        leaders = order[: len(horses)]
-        if bet_type == "fukusho":
-            total += chance * (horses[0] in order[:2])
-        elif bet_type in ("umaren", "sanrenfuku"):
-            total += chance * (set(leaders) == set(horses))
-        else:
-            total += chance * (list(leaders) == horses)
-    return total
+
+def expected_returns() -> dict[tuple, float]:
+    market, training = all_tickets(MARKET), paid_by("ABC")
+    paybacks = {
+        bet_type: mean(paid * market[it] for it, paid in training.items() if it[0] == bet_type)
+        for bet_type in AMOUNTS
+    } | {"tansho": 80}
+    return {it: chance * paybacks[it[0]] / market[it] for it, chance in all_tickets(MODEL).items()}
+
+
+def by_ticket(tickets, year: int) -> dict:
+    rows = tickets.where(f"year(race_date) = {year}").collect()
+    found = {(row.bet_type, *row.selection): row for row in rows}
+    assert len(found) == len(rows)
+    return found
 
 
 @pytest.fixture(scope="module")
-def priced(spark):
+def runners(spark):
     rows = [
-        (f"{day}0501", horse, parse_race_day(day), size, number)
+        (f"{day}0501", horse, parse_race_day(day), size, number, BRACKETS[horse])
         + (0.8 / MARKET[horse], finish, MARKET[horse], MODEL[horse])
         for day, (finishes, size) in RACES.items()
         for number, (horse, finish) in enumerate(zip(MARKET, finishes), start=1)
     ]
+    rows += [("202501010501", it, date(2025, 1, 1), 4, 1, 1, 3.2, 5, 0.25, 0.25) for it in "ABCD"]
     schema = (
         f"race_id string, {HORSE} string, race_date date, field_size int, horse_number int, "
-        "odds double, finish int, market_chance double, win_probability double"
+        "bracket int, odds double, finish int, market_chance double, win_probability double"
     )
-    paid = {f"haraimodoshi_{bet_type}_1": str(amount) for bet_type, amount in AMOUNTS.items()}
-    paid |= {"haraimodoshi_fukusho_1": "400", "haraimodoshi_fukusho_2": "250"}
-    payouts = frame(spark, "payouts", [{**race_key(day), **paid} for day in RACES])
-    runners = spark.createDataFrame(rows, schema)
-    return materialize(staking.price_tickets(runners, payouts, date(2021, 12, 31), selections=3))
+    return materialize(spark.createDataFrame(rows, schema).coalesce(1))
+
+
+@pytest.fixture(scope="module")
+def priced(spark, runners):
+    paid = {
+        f"haraimodoshi_{bet_type}_{slot}": str(amount)
+        for bet_type, amounts in AMOUNTS.items()
+        for slot, amount in enumerate(amounts, start=1)
+    }
+    payouts = frame(spark, "payouts", [{**race_key(day), **paid} for day in (*RACES, "20250101")])
+    return materialize(price_tickets(staking.whole_fields(runners), payouts, CUTOFF, 110))
+
+
+@pytest.fixture(scope="module")
+def trials(spark):
+    rows = [(bet_type, 110, True) for bet_type in AMOUNTS]
+    schema = "bet_type string, threshold int, chosen boolean"
+    return materialize(spark.createDataFrame(rows, schema))
 
 
 def test_tickets_are_priced_from_the_market_and_the_training_payouts(priced):
-    tickets = priced.collect()
-    assert {row.race_date.year for row in tickets} == {2022, 2023}
-    assert len(tickets) == 2 * (3 + 3 + 3 + 6 + 1 + 6)
-    exacta_payback = AMOUNTS["umatan"] * ticket_chance(MARKET, "umatan", ["A", "B"])
-    for row in tickets:
-        assert set(row.horses) <= set("ABC")
-        assert row.chance == pytest.approx(ticket_chance(MODEL, row.bet_type, row.horses))
-        market_chance = ticket_chance(MARKET, row.bet_type, row.horses)
-        paybacks = {"tansho": 80, "umatan": exacta_payback}
-        if row.bet_type in paybacks:
-            assert row.payout == pytest.approx(paybacks[row.bet_type] / market_chance)
+    found, chances, returns = by_ticket(priced, 2022), all_tickets(MODEL), expected_returns()
+    assert set(found) == {it for it in chances if len(it) < 4 or returns[it] >= 110} < set(chances)
+    for ticket, row in found.items():
+        assert row.chance == pytest.approx(chances[ticket])
+        assert row.chance * row.payout == pytest.approx(returns[ticket])
+
+
+def test_a_small_field_pays_two_places(priced):
+    assert by_ticket(priced, 2025)["fukusho", "A"].chance == pytest.approx(0.5)
 
 
 def test_tickets_are_settled_also_in_a_dead_heat(priced):
-    hits = priced.where("paid > 0").collect()
-    assert {(r.race_date.year, r.bet_type, "".join(r.horses), r.paid) for r in hits} == {
-        *((2022, "tansho", "B", 800), (2022, "fukusho", "B", 400), (2022, "fukusho", "A", 250)),
-        *((2022, "umaren", "AB", 2000), (2022, "umatan", "BA", 5000)),
-        *((2022, "sanrenfuku", "ABC", 2500), (2022, "sanrentan", "BAC", 20000)),
-        *((2023, "tansho", "A", 800), (2023, "tansho", "B", 800), (2023, "umaren", "AB", 2000)),
-        *((2023, "fukusho", "A", 400), (2023, "fukusho", "B", 250)),
-        *((2023, "umatan", "AB", 5000), (2023, "umatan", "BA", 5000)),
-    }
+    for year, expected in ((2022, paid_by("BAC")), (2023, paid_by("BAD") | paid_by("ABD"))):
+        assert {it: row.paid for it, row in by_ticket(priced, year).items() if row.paid} == expected
 
 
-def test_stakes_follow_kelly_where_there_is_value(priced):
-    rules = staking.StakingRules(max_race_share=1.0)
-    for row in staking.with_stakes(priced, rules).collect():
+def test_exactly_the_value_tickets_are_bought_by_kelly(priced, trials):
+    rules = staking.StakingRules(bankroll=10**12, max_race_share=1.0)
+    found = by_ticket(staking.with_stakes(priced, trials, rules), 2022)
+    bought = {ticket for ticket, row in found.items() if row.stake}
+    assert bought == {ticket for ticket, value in expected_returns().items() if value >= 110}
+    assert [ticket for ticket in bought if ticket[0] == "tansho"] == [("tansho", "H")]
+    for row in map(found.get, bought):
         kelly = (row.expected_return - 100) / (row.payout - 100)
-        wanted = rules.bankroll * rules.kelly_fraction * kelly if row.expected_return >= 110 else 0
+        wanted = rules.bankroll * rules.kelly_fraction * kelly
         assert row.stake % 100 == 0 and wanted - 100.001 < row.stake <= wanted + 0.001
 
 
-def test_a_race_never_takes_more_than_its_share_and_totals_add_up(priced):
+def test_a_threshold_is_chosen_only_where_it_paid_often_enough(spark):
+    rows = [("tansho", 0.5, 250.0, 0)] * 60 + [("tansho", 0.5, 300.0, 300)] * 10
+    rows += [("wide", 0.5, 500.0, 0)] * 60 + [("wide", 0.5, 500.0, 500)] * 10
+    rows += [("umaren", 0.5, 500.0, 90_000)]
+    tickets = spark.createDataFrame(rows, ["bet_type", "chance", "payout", "paid"])
+    chosen = staking.try_thresholds(tickets, staking.StakingRules()).where("chosen").collect()
+    assert [(row.bet_type, row.threshold) for row in chosen] == [("tansho", 140)]
+
+
+def test_a_race_never_takes_more_than_its_share_and_totals_add_up(runners, priced, trials):
     rules = staking.StakingRules()
-    tickets = staking.with_stakes(priced, rules)
-    rows = tickets.collect()
-    for total in staking.staking_summary(tickets).where("bet_type = 'ALL'").collect():
-        year = [row for row in rows if row.race_date.year == total.race_year]
+    tickets = materialize(staking.with_stakes(priced, trials, rules))
+    summary = staking.staking_summary(tickets, staking.race_decisions(runners, tickets))
+    totals = {row.race_year: row for row in summary.where("bet_type = 'ALL'").collect()}
+    for total in (totals[2022], totals[2023]):
+        year = by_ticket(tickets, total.race_year).values()
         assert 0 < total.staked == sum(row.stake for row in year)
         assert total.staked <= rules.max_race_share * rules.bankroll
         assert total.returned == sum(row.stake // 100 * row.paid for row in year)
-        assert total.flat_roi == pytest.approx(sum(row.paid for row in year) / len(year))
+        assert total.flat_roi == pytest.approx(mean(row.paid for row in year))
         assert total.roi == pytest.approx(100 * total.returned / total.staked)
+        assert total.race_count == total.bet_races == 1
+    assert totals[2024].race_count == totals[2024].incomplete_field_races == 2
+    assert totals[2025].race_count == totals[2025].no_value_races == 1
