@@ -32,6 +32,7 @@ from formbook.operators.groups import lookup_table, with_group_values
 _SHINGLES_PER_SET = 512
 _SHINGLES_AT_ONCE = 2**18
 _MATRIX_COLUMNS = 4096
+_ANCHOR_STEPS = 2
 _MIXED = -1
 
 
@@ -156,16 +157,23 @@ def _divided(buckets: DataFrame) -> DataFrame:
     return buckets.join(spread.where("low != high"), "key", "left_semi")
 
 
+def _anchors(buckets: DataFrame) -> DataFrame:
+    """Each node's ``anchor``: the most crowded bucket that it or a node near it is in."""
+    reached, best = buckets.withColumn("anchor", F.struct("crowd", "key")), F.max("anchor")
+    for _ in range(_ANCHOR_STEPS):
+        by_node = buckets.join(lookup_table(reached, ["node"], anchor=best), "node")
+        reached = buckets.join(lookup_table(by_node, ["key"], anchor=best), "key")
+    return lookup_table(reached, ["node"], anchor=best["key"], component=F.min("component"))
+
+
 def _tile_pairs(buckets: DataFrame, sets: DataFrame, tile_size: int, store: Store) -> DataFrame:
     """The sets, labelled with every ``pair`` of tiles in which they must be compared.
 
-    Nodes whose most crowded bucket is the same form a party, and so does a large component among
-    them, which needs no comparing with itself. Each party is cut into tiles. Parties that share a
-    bucket meet once, however many buckets they share.
+    Nodes with the same anchor form a party, and so does a large component among them, which needs
+    no comparing with itself. Each party is cut into tiles. Parties that share a bucket meet once,
+    however many buckets they share, so the choice of anchors affects only the amount of work.
     """
-    anchor = F.max_by("key", F.struct("crowd", "key")).alias("anchor")
-    members = buckets.groupBy("node").agg(anchor, F.min("component").alias("component"))
-    members = store(members.join(sets, "node"))
+    members = store(_anchors(buckets).join(sets, "node"))
     parties = with_group_values(members, ["anchor", "component"], kin=F.count("*"))
     only = F.when(F.col("kin") > tile_size / 8, F.col("component")).otherwise(_MIXED)
     parties = parties.withColumn("party", F.struct("anchor", only.alias("only")))
