@@ -49,6 +49,8 @@ class Vocabulary:
             ids, offsets = _encoder(self._definition.value).encode(docs["text"])
             ended = np.insert(ids.astype("<u4", copy=False), offsets[1:], self._end_id)
             yield docs["doc_id"], ended, np.diff(offsets) + 1
+            # Arrow would keep the slice's memory for the life of the worker, through later stages.
+            pa.default_memory_pool().release_unused()
 
 
 class _Encoder:
