@@ -75,7 +75,9 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
     return classes.groupBy("host").agg(template.alias("template"))
 
 
-def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, templates: DataFrame | None = None, broadcast_bytes: int = 2**23
+) -> DataFrame:
     """Each row's ``page_id`` and ``url``, with the article in its whole ``html`` as ``text``.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
@@ -84,16 +86,26 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     A page that is null or has no article gives an empty text. Repeated rows are each returned. Of
     two equally full slots the earlier wins. Other columns are ignored, and no rows give no rows.
+
+    Templates of up to ``broadcast_bytes`` in all are broadcast, and larger ones are shuffled.
     """
     templates = deduce_templates(pages) if templates is None else templates
+    templates = stored(templates.select("host", "template"))
+    matched = _with_template(_with_host(pages), templates, broadcast_bytes)
+    return map_batches(matched, _extract, "page_id long, url string, text string")
+
+
+def _with_template(pages: DataFrame, templates: DataFrame, broadcast_bytes: int) -> DataFrame:
+    # Templates compress so well that Spark, going by their files, would take them for small.
+    (size,) = templates.agg(F.sum(F.octet_length(F.concat("host", "template")))).first()
+    if (size or 0) <= broadcast_bytes:
+        return pages.join(F.broadcast(templates), "host", "left")
+
     # A host's pages are dealt over all partitions, and its template follows them.
     partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.pmod(F.xxhash64("page_id", "url"), F.lit(8 * partitions))
-    pages = _with_host(pages).withColumn("salt", salt)
-    needed = pages.select("host", "salt").distinct()
-    copies = stored(needed.join(templates.select("host", "template"), "host"))
-    matched = pages.join(copies, ["host", "salt"], "left").drop("host", "salt")
-    return map_batches(matched, _extract, "page_id long, url string, text string")
+    pages = pages.withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(8 * partitions)))
+    copies = pages.select("host", "salt").distinct().join(templates.hint("merge"), "host")
+    return pages.join(copies.hint("merge"), ["host", "salt"], "left").drop("salt")
 
 
 def _extract(batches: Batches) -> Batches:

@@ -69,6 +69,7 @@ def test_templates_find_the_article_where_markup_does_not_tell(spark, rng):
             expected[len(rows), url, article] += 1
             rows.append((len(rows), url, html))
     assert bag(extract_main_text(table(spark, rows))) == expected
+    assert bag(extract_main_text(table(spark, rows), broadcast_bytes=0)) == expected
 
     unaided = Counter((n, url, main_text(Page(html), Template([]))) for n, url, html in rows)
     assert all("semantic" not in url.lower() for _, url, _ in unaided - expected)
