@@ -4,7 +4,8 @@ A model holds each language's character n-gram probabilities, from which every w
 likelihood per language. Expectation-maximisation then estimates the share of a document's words
 that each language wrote. Of the language sets that its largest shares suggest, the one with the
 best penalised likelihood wins, so a few stray words don't count as a language (after Lui, Lau and
-Baldwin, 2014).
+Baldwin, 2014). One more component, under which all n-grams are equally likely, takes the words that
+fit no learned language, such as those of another script or random letters.
 """
 
 import sys
@@ -41,7 +42,10 @@ _MIXTURE = "map<string, double>"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``languages``, commonest first, and a column of n-gram log probabilities for each."""
+    """The ``languages``, commonest first, and a column of n-gram log probabilities for each.
+
+    A last column stands for text in none of them.
+    """
 
     languages: list[str]
     log_probabilities: np.ndarray
@@ -69,7 +73,8 @@ def train_language_model(docs: DataFrame, max_languages: int = 256) -> LanguageM
     shares /= shares.sum(axis=0, dtype=float)
     background = (shares.sum(axis=1, keepdims=True) + 1 / _BUCKETS) / (len(languages) + 1)
     smoothed = (1 - _BACKGROUND) * shares + _BACKGROUND * background
-    return LanguageModel(languages.to_pylist(), np.log(smoothed))
+    unknown = np.full((_BUCKETS, 1), 1 / _BUCKETS, np.float32)
+    return LanguageModel(languages.to_pylist(), np.log(np.hstack([smoothed, unknown])))
 
 
 def with_language(
@@ -78,9 +83,12 @@ def with_language(
     """Add, or replace, three columns that are inferred from each row's whole ``text`` alone.
 
     ``lang_shares`` maps the chosen languages, ``most_mixed`` at most, to their shares of the words.
-    Each costs ``penalty`` times the logarithm of the word count. ``lang_pred`` has the largest
-    share; a tie goes to the commoner language. ``score`` is that share times the probability that
-    it isn't really one of the languages left out.
+    Each costs ``penalty`` times the logarithm of the word count. ``lang_pred`` is the learned one
+    with the largest share; a tie goes to the commoner language. ``score`` is that share times the
+    probability that it isn't really one of the languages left out.
+
+    Words that fit no learned language have their share under ``und``. A text with no others gets
+    the language that it fits least badly, and a score of 0.
 
     A text that is null or has no letter gets ``und``, a score of 0 and no shares, and so does every
     text under a model that has learned nothing.
@@ -157,7 +165,7 @@ class _Mixtures:
     """Word likelihoods of documents that have words. Shares have a row per language."""
 
     def __init__(self, words: _Words, model: LanguageModel):
-        logs = np.zeros((words.lengths.sum(), len(model.languages)), np.float32)
+        logs = np.zeros((words.lengths.sum(), len(model.languages) + 1), np.float32)
         for buckets, counts in words.ngrams():
             logs += model.log_probabilities.take(buckets, axis=0) * counts[:, None]
         logs = np.ascontiguousarray(words.per_kind(logs).T) / _OVERLAP
@@ -199,18 +207,23 @@ def _best_shares(mixtures: _Mixtures, languages: int, most: int, penalty: float)
     return best
 
 
+def _leaders(mixtures: _Mixtures, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's leading learned language, and its score."""
+    alone, learned = mixtures.unmixed_log_likelihoods(), shares[:-1]
+    leaders = np.where(learned.any(axis=0), learned, alone[:-1]).argmax(axis=0)
+    leading = leaders, np.arange(len(leaders))
+    doubt = (np.exp(np.minimum(alone - alone[leading], 0)) * (shares == 0)).sum(axis=0)
+    return leaders, shares[leading] / (1 + doubt)
+
+
 def _infer(texts: pa.Array, model: LanguageModel, most_mixed: int, penalty: float) -> pa.Array:
     words, known = _Words(texts), len(model.languages)
-    shares = np.zeros((known, len(texts)))
+    shares = np.zeros((known + 1, len(texts)))
     leaders, scores = np.full(len(texts), known), np.zeros(len(texts))
     if known and len(words.kinds):
         mixtures, worded = _Mixtures(words, model), words.counts > 0
-        best = _best_shares(mixtures, known, most_mixed, penalty)
-        alone = mixtures.unmixed_log_likelihoods()
-        lead = alone - np.take_along_axis(alone, best.argmax(axis=0)[None], axis=0)
-        doubt = (np.exp(np.minimum(lead, 0)) * (best == 0)).sum(axis=0)
-        shares[:, worded], leaders[worded] = best, best.argmax(axis=0)
-        scores[worded] = best.max(axis=0) / (1 + doubt)
+        shares[:, worded] = _best_shares(mixtures, known + 1, most_mixed, penalty)
+        leaders[worded], scores[worded] = _leaders(mixtures, shares[:, worded])
 
     names = pa.array([*model.languages, UNDETERMINED])
     rows, chosen = np.nonzero(shares.T)

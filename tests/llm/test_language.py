@@ -1,6 +1,7 @@
 """Language identification on made-up languages and on held-out documents."""
 
 import random
+import string
 import zlib
 
 import pytest
@@ -52,9 +53,25 @@ def test_texts_without_letters_are_undetermined(spark, model):
     assert [(row.lang_pred, row.score, row.lang_shares) for row in rows] == [("und", 0, {})] * 5
 
 
-def test_an_unknown_script_is_a_tie_with_a_low_score(spark, model):
+def test_an_unknown_script_is_a_tie_with_a_score_of_zero(spark, model):
     (row,) = identified(spark, model, ["日本語"])
-    assert (row.lang_pred, row.score) == (model.languages[0], pytest.approx(1 / 3))
+    assert (row.lang_pred, row.score, row.lang_shares) == (model.languages[0], 0, {"und": 1.0})
+
+
+def test_words_of_no_learned_language_lower_the_score(spark, medium_dir, rng):
+    docs = read_corpus(spark, medium_dir)
+    model = train_language_model(docs)
+    alphabets = (string.ascii_lowercase, "абвгдежзиклмнопрст", "αβγδεζηθικλμ")
+    noise = [" ".join("".join(rng.choices(it, k=8)) for _ in range(400)) for it in alphabets]
+    for row in identified(spark, model, noise):
+        assert row.lang_pred in model.languages
+        assert row.score < 0.1 and row.lang_shares["und"] > 0.85
+
+
+def test_an_unknown_language_gets_its_share_of_a_mixture(spark, model, rng):
+    (row,) = identified(spark, model, [prose(rng, 60, "south") + " αβγ δεζη" * 70])
+    assert row.lang_shares == pytest.approx({"south": 0.3, "und": 0.7}, abs=0.02)
+    assert (row.lang_pred, row.score) == ("south", pytest.approx(0.3, abs=0.02))
 
 
 def test_empty_tables(spark, model):
