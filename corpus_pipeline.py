@@ -7,7 +7,7 @@ Each stage takes all that the one before it kept. All but the last return the co
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formbook.llm.jaccard import jaccard_components
+from formbook.llm.jaccard import without_near_duplicates
 from formbook.llm.language import train_language_model, with_language
 from formbook.llm.mixing import plan_mix
 from formbook.llm.packing import pack, token_pieces
@@ -39,12 +39,10 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest ID of each group of near duplicates.
 
-    Texts without words resemble nothing and stay. An ID names one document: of several rows under
-    it the one that sorts last stays, and a row without an ID goes.
+    A text that resembles no other stays, even if it has no words or its ID is null or repeated.
+    Of rows that agree in ID and text, one stays.
     """
-    leaders = jaccard_components(docs).where("doc_id = component_id")
-    kept = docs.join(leaders.select("doc_id"), "doc_id", "left_semi")
-    return kept.groupBy("doc_id").agg(F.max(F.struct(*COLUMNS)).alias("row")).select("row.*")
+    return without_near_duplicates(docs.select(*COLUMNS))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.llm.batches import Batches, map_batches, map_groups, offsets_of, runs, slices
@@ -49,15 +49,47 @@ def jaccard_components(
     with a null or repeated ID. Other columns are ignored, and no rows give no rows. ``tile_size``
     is roughly the number of sets on each side of one task's comparison; it changes no result.
     """
+    classes = _classes(docs, percent, width, tile_size)
+    return classes.select("doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"))
+
+
+def without_near_duplicates(
+    docs: DataFrame, percent: int = 80, width: int = SHINGLE_WORDS, tile_size: int = 384
+) -> DataFrame:
+    """One whole row of each class of :func:`jaccard_components`: that with the smallest ID.
+
+    Null IDs come last, and a hash of the text settles ties, so a row with a null or repeated ID
+    stays if it resembles no other. So do null and blank texts. Rows that agree in both ID and text
+    count as one, of which the row that sorts last as JSON stays. No rows give no rows.
+    """
+    leaders = _classes(docs, percent, width, tile_size).where("identity = leader")
+    identity = _identity(F.xxhash64(F.col("text").cast("string")))
+    rest = F.to_json(F.struct(docs.drop("text")["*"]))
+    rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"), rest.alias("rest"))
+    # Repeats merge before the one shuffle of the texts, which the join then reuses.
+    distinct = rows.groupBy("identity").agg(F.max_by("row", "rest").alias("row"))
+    return distinct.join(leaders.select("identity").distinct(), "identity").select("row.*")
+
+
+def _identity(text_hash: Column) -> Column:
+    """What tells documents apart. It sorts by ID, with nulls last."""
+    doc_id = F.col("doc_id").cast("long")
+    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), text_hash.alias("text"))
+
+
+def _classes(docs: DataFrame, percent: int, width: int, tile_size: int) -> DataFrame:
+    """Per row: ``doc_id``, ``n_shingles``, its ``identity`` and that of its class's ``leader``."""
     if not 50 <= percent <= 100:
         raise ValueError(f"the similarity must be from 50 to 100 percent, not {percent}")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     with workspace(docs.sparkSession) as store:
         screened = texts.join(store(_lone_blocks(texts, percent, width)), "doc_id", "left")
-        schema = "doc_id long, n_shingles long, digest binary, shingles array<long>"
+        screened = screened.withColumn("text_hash", F.xxhash64("text"))
+        schema = "doc_id long, text_hash long, n_shingles long, digest binary, shingles array<long>"
         measured = map_batches(screened, partial(_sets, percent=percent, width=width), schema)
         measured = stored_with_ids(measured, "node", store)
-        firsts = {"node": F.min("node"), "first_id": F.min("doc_id")}
+        measured = measured.withColumn("identity", _identity(F.col("text_hash")))
+        firsts = {"node": F.min("node"), "first_id": F.min("identity")}
         nodes = store(lookup_table(measured, ["digest"], **firsts))
         sets = measured.where("digest IS NOT NULL").join(nodes, "node", "left_semi")
         sets = store(sets.select("node", "n_shingles", "shingles"))
@@ -70,8 +102,8 @@ def jaccard_components(
 
         classes = with_component_id(nodes, stars, roots(store(bridges), store))
         result = measured.join(classes.select("digest", "component_id"), "digest", "left")
-        component_id = F.coalesce("component_id", "doc_id").alias("component_id")
-        return stored(result.select("doc_id", "n_shingles", component_id))
+        leader = F.coalesce("component_id", "identity").alias("leader")
+        return stored(result.select("doc_id", "n_shingles", "identity", leader))
 
 
 def _lone_blocks(texts: DataFrame, percent: int, width: int) -> DataFrame:
@@ -111,6 +143,7 @@ def _sets(batches: Batches, percent: int, width: int) -> Batches:
         yield pa.record_batch(
             {
                 "doc_id": docs["doc_id"],
+                "text_hash": docs["text_hash"],
                 "n_shingles": sizes,
                 "digest": pa.array(digests, pa.binary()),
                 "shingles": pa.ListArray.from_arrays(offsets, kept),

@@ -17,7 +17,7 @@ def test_every_stage_acts_on_all_that_the_one_before_kept(spark, rng, plain_ids)
     languages = ["north", "south"] * 30
     sources = ["large"] * 45 + ["small"] * 10 + [None] * 5
     rows = [(n, prose(rng, 120, languages[n]), languages[n], sources[n]) for n in range(60)]
-    clean = {row[0] for row in rows} | {70, 71}
+    clean = {row[0] for row in rows} | {None, 70, 71}
     rows += [
         rows[5],
         (60, None, None, None),
@@ -25,6 +25,7 @@ def test_every_stage_acts_on_all_that_the_one_before_kept(spark, rng, plain_ids)
         (62, "12 + 34", "north", "large"),
         (63, rows[0][1], "north", "small"),
         (64, edited(rng, rows[1][1], 1), "south", "small"),
+        (65, "αβγ δεζη θικλ " * 40, None, "small"),
         (None, prose(rng, 50), "north", "large"),
         (70, f"{prose(rng, 40)} ann@mail.example", None, "small"),
         (71, prose(rng, 3000), "north", "large"),
@@ -38,7 +39,7 @@ def test_every_stage_acts_on_all_that_the_one_before_kept(spark, rng, plain_ids)
     def ids(name: str) -> Counter:
         return Counter(row.doc_id for row in outputs[name])
 
-    assert ids("language_id") == Counter([*clean, 5, 63, 64, None])
+    assert ids("language_id") == Counter([*clean, 5, 63, 64])
     assert ids("near_duplicates") == ids("personal_data") == Counter(clean)
     (changed,) = set(outputs["personal_data"]) - set(outputs["near_duplicates"])
     assert changed.text.endswith(" [EMAIL]")

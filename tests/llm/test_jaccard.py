@@ -5,9 +5,10 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from formbook.llm import jaccard
-from formbook.llm.jaccard import jaccard_components
+from formbook.llm.jaccard import jaccard_components, without_near_duplicates
 from formbook.llm.sketches import bands
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -54,6 +55,20 @@ def test_components_equal_those_of_all_pairs(spark, rng):
     assert bag(jaccard_components(texts_table(spark, rows), tile_size=16)) == all_pairs(rows)
 
 
+def test_one_row_of_each_class_stays_whatever_the_ids(spark, rng):
+    a, b, c, d, e = (prose(rng, 150) for _ in range(5))
+    alone = [(1, a), (1, b), (None, c), (2, None), (2, ""), (None, None)]
+    copies = [(1, a), (5, a), (None, a), (7, edited(rng, b, 1)), (None, c), (2, None)]
+    tied = [{(None, d), (None, edited(rng, d, 1))}, {(3, e), (3, edited(rng, e, 1))}]
+    docs = texts_table(spark, [*copies, *alone, *tied[0], *tied[1]])
+    docs = docs.withColumn("tags", F.create_map(F.lit("kind"), F.lit("prose")))
+    result = without_near_duplicates(docs)
+    kept = bag(result.select("doc_id", "text"))
+    assert result.dtypes == docs.dtypes
+    assert kept.total() == len(alone) + len(tied) and set(alone) < set(kept)
+    assert all(len(pair & set(kept)) == 1 for pair in tied)
+
+
 def test_the_tiles_alone_find_every_link(spark, rng, monkeypatch):
     no_links = spark.createDataFrame([], "node long, pivot long")
     monkeypatch.setattr(jaccard, "_links_to_pivots", lambda *_: no_links)
