@@ -44,32 +44,53 @@ class FeatureLedger:
         """
         if through in self.loads:
             return self.table.read()
+        if self._covers(through):
+            raise ValueError(f"the features already run through {self.loads[-1]}")
+
+        loads = [day.isoformat() for day in (*self.loads, through)]
+        features = self._new_features(through, races, results, pedigree, final=True)
+        self.table.append(features.withColumn("load_number", F.lit(len(loads))), loads=loads)
+        return self.table.read()
+
+    def features_on(
+        self, day: date, races: DataFrame, results: DataFrame, pedigree: DataFrame
+    ) -> DataFrame:
+        """One day's features. Those of a day after the last load are computed but not stored."""
+        if self._covers(day):
+            features = self.table.read([f"{day.year:04d}"]).drop("load_number")
+        else:
+            features = self._new_features(day, races, results, pedigree, final=False)
+        return features.where(F.col("race_date") == day)
+
+    def _covers(self, day: date) -> bool:
+        return any(day <= through for through in self.loads)
+
+    def _new_features(
+        self, through: date, races: DataFrame, results: DataFrame, pedigree: DataFrame, final: bool
+    ) -> DataFrame:
         # The years reach the scan, which the dates alone wouldn't.
         new = (F.col(YEAR) <= f"{through.year:04d}") & (race_date() <= through)
-        if self.loads:
-            if through < (last := self.loads[-1]):
-                raise ValueError(f"the features already run through {last}")
+        if last := max(self.loads, default=None):
             new &= (F.col(YEAR) >= f"{last.year:04d}") & (race_date() > last)
-
-        loads = [day.isoformat() for day in (*self.loads, through)]
-        features = start_feature_table(
+        return start_feature_table(
             materialize(clean_starts(races.where(new), results.where(new))),
             pedigree,
-            careers_from=partial(self._look_back, with_career_history),
-            records_from=partial(self._look_back, with_history),
+            careers_from=partial(self._look_back, with_career_history, final),
+            records_from=partial(self._look_back, with_history, final),
         )
-        self.table.append(features.withColumn("load_number", F.lit(len(loads))), loads=loads)
-        return self.table.read()
 
-    def _look_back(self, within_load: LookBack, rows: DataFrame, *histories: History) -> DataFrame:
-        """The rows with their whole history. Also stores the state that they leave behind."""
+    def _look_back(
+        self, within_load: LookBack, final: bool, rows: DataFrame, *histories: History
+    ) -> DataFrame:
+        """The rows with their whole history. If ``final``, stores the state they leave behind."""
         applied = len(self.loads)
 
         def carry_forward(history: History) -> DataFrame | None:
             folder = f"{self._folder}/state/{'-'.join(history.keys)}"
             states = StoredTable(self._spark, folder, F.lit(str(applied + 1)))
             opening = states.read([str(applied)]) if applied else None
-            states.replace(history.closing(rows, opening), set(states.parts) - {str(applied)})
+            if final:
+                states.replace(history.closing(rows, opening), set(states.parts) - {str(applied)})
             return opening
 
         followed = within_load(rows, *histories)

@@ -19,6 +19,7 @@ from formbook.betting.tickets import price_tickets
 from formbook.dataset import RacingData
 from formbook.derived import DerivedTables
 from formbook.functions.keys import race_year_label
+from formbook.jobs.daily import FeatureLedger
 from formbook.models import evaluation, race_time, selection, top_three, win
 from formbook.models.fitting import FittedModel, Recipe
 from formbook.periods import DEFAULT_RACE_DAY, DEFAULT_TRAIN_THROUGH, YearRange, parse_race_day
@@ -82,16 +83,24 @@ class WinModelRun:
         is_current = wanted.items() <= self._card.items()
         return self.stored_model if is_current else self.train(train_through)
 
-    def predict(self, model: FittedModel, day: date) -> DataFrame:
+    def predict(self, model: FittedModel, day: date, incremental: bool = False) -> DataFrame:
         """The day's ``predictions`` by the newest model, redone if it or the features changed."""
-        label, made_from = f"{day:%Y%m%d}", [self._stamp, self._card["version"]]
+        label, made_from = f"{day:%Y%m%d}", [self._stamp, self._card["version"], incremental]
         by_day = F.substring("race_id", 1, len(label))
         predictions = StoredTable(self.spark, f"{self.output_dir}/predictions", by_day)
         if predictions.notes.get(label) != made_from:
-            runners = win.win_examples(self.features.where(F.col("race_date") == day))
+            runners = win.win_examples(self._features_on(day, incremental))
             predictions.replace(win.rank_runners(model, runners), [label], **{label: made_from})
         return predictions.read([label])
 
+    def _features_on(self, day: date, incremental: bool) -> DataFrame:
+        if not incremental:
+            return self.features.where(F.col("race_date") == day)
+        ledger = FeatureLedger(self.spark, f"{self.output_dir}/feature_ledger")
+        data = self.tables.data
+        features = ledger.features_on(day, data.races, data.results, data.pedigree)
+        return materialize(features.withColumn("finish", F.lit(None).cast("int")))
+
 
 def day_after_training(race_day: str, train_through: date) -> date:
     """Read a race day, and refuse it if a model has learned from it."""
@@ -135,16 +144,20 @@ def predict_race_day(
     output_dir: str | None = None,
     race_day: str = DEFAULT_RACE_DAY,
     train_through: date = DEFAULT_TRAIN_THROUGH,
+    incremental: bool = False,
 ) -> DataFrame:
     """Rank one day's runners with the stored win model and store them in ``predictions``.
 
     A model is trained, up to ``train_through``, only if none is stored. The day must be later than
     the model's training period. Other days' stored predictions are left alone.
+
+    A new race card changes the input, after which the whole feature table is built again. With
+    ``incremental``, history comes from the totals that ``refresh_start_features`` keeps instead.
     """
     run = WinModelRun(spark, data_dir, output_dir)
     learned_through = run.stored_model.train_through if run.stored_model else train_through
     day = day_after_training(race_day, learned_through)
-    return run.predict(run.stored_or_trained(train_through), day)
+    return run.predict(run.stored_or_trained(train_through), day, incremental)
 
 
 def train_catalog_model(

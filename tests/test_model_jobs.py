@@ -1,16 +1,19 @@
 """The model jobs from end to end on the odd tables, where form predicts results and odds don't."""
 
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from formbook.jobs import models as jobs
+from formbook.jobs.daily import refresh_start_features
 from formbook.jobs.features import feature_drift
 from formbook.models.fitting import FittedModel
-from formbook.periods import DEFAULT_TRAIN_THROUGH
-from formbook.schemas import START_KEY
+from formbook.periods import DEFAULT_RACE_DAY, DEFAULT_TRAIN_THROUGH
+from formbook.schemas import START_KEY, YEAR
 from formbook.storage.tables import StoredTable
+from tests.building import read_tables, write_tables
 from tests.comparing import assert_same_rows, defined
 
 
@@ -74,6 +77,24 @@ def test_a_prediction_rebuilds_nothing_that_is_stored(spark, odd_dir, out, forec
     np.testing.assert_allclose(ranked.win_probability, expected)
 
 
+def test_an_incremental_prediction_needs_no_earlier_races(spark, odd_dir, out, forecasts, tmp_path):
+    refresh_start_features(spark, odd_dir, out, f"{DEFAULT_TRAIN_THROUGH:%Y%m%d}")
+    tables, ledger = read_tables(odd_dir), Path(out, "feature_ledger")
+    for name in ("races", "results"):
+        tables[name] = [it for it in tables[name] if it[YEAR] in ("2022", "2023", "2024")]
+    recent, before = write_tables(tmp_path, **tables), set(ledger.rglob("*"))
+
+    day = forecasts.to_pandas().query("race_id.str.startswith(@DEFAULT_RACE_DAY)")
+    ranked = keyed(jobs.predict_race_day(spark, recent, out, incremental=True).toPandas())
+    assert len(ranked) > 0 and ranked.index.equals(keyed(day).index)
+    np.testing.assert_allclose(ranked.win_probability, keyed(day).win_probability)
+    assert set(ledger.rglob("*")) == before
+
+    refresh_start_features(spark, recent, out, DEFAULT_RACE_DAY)
+    from_stored = keyed(jobs.predict_race_day(spark, odd_dir, out, incremental=True).toPandas())
+    np.testing.assert_allclose(from_stored.win_probability, ranked.win_probability)
+
+
 def test_drift_is_close_to_the_exact_distance(spark, odd_dir, out, forecasts):
     table = defined(odd_dir, "start_feature_table").to_pandas()
     years = table.race_date.map(lambda day: max(day.year, DEFAULT_TRAIN_THROUGH.year))
