@@ -5,7 +5,8 @@ Each takes a raw table from any Spark source and returns its values as text, rep
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.labels import going_code
@@ -27,7 +28,16 @@ def in_race_order(rows: DataFrame, *then_by: str) -> DataFrame:
     """The rows sorted by race key, nulls last."""
     order = [F.asc_nulls_last(name) for name in (*RACE_KEY, *then_by)]
     # Breaking ties by input split lets the sort spread a much-repeated key over several tasks.
-    return rows.withColumn("split", F.spark_partition_id()).orderBy(*order, "split").drop("split")
+    return rows.withColumn("split", _input_split(rows)).orderBy(*order, "split").drop("split")
+
+
+def _input_split(rows: DataFrame) -> Column:
+    """Where each row was read. Unlike a task number, file metadata lets filters reach the scan."""
+    try:
+        file = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.spark_partition_id()
+    return F.hash(file["file_name"], file["file_block_start"])
 
 
 def for_horses(rows: DataFrame, horse_ids: HorseIds) -> DataFrame:

@@ -10,6 +10,8 @@ from formbook.features.catalog import feature_catalog
 from formbook.operators.groups import in_tile_pairs, tile_join, with_group_values
 from formbook.operators.sequences import with_previous_row
 from formbook.plans import extracts, features, reports
+from formbook.schemas import RACE_KEY
+from formbook.sources.extracts import in_race_order
 from formbook.storage.scratch import materialize
 
 
@@ -33,6 +35,19 @@ def test_years_and_columns_reach_the_scans(spark, small_dir, as_at_scale):
         assert not re.search("bamei|corner|soha_time|babajotai|shusso_tosu", scan)
 
 
+def test_a_filter_on_a_sorted_extract_reaches_the_scan(spark, small_dir, as_at_scale):
+    one_course = extracts.extract_results(spark, small_dir).where("keibajo_code = '05'")
+    assert "EqualTo(keibajo_code,05)" in plan_of(one_course)
+
+
+@pytest.mark.parametrize("source", [materialize, lambda rows: rows], ids=["files", "generated"])
+def test_copies_of_one_race_are_sorted_in_several_tasks(spark, configure, source):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    copies = spark.range(8000, numPartitions=8).select(*(F.lit("01").alias(it) for it in RACE_KEY))
+    tasks = in_race_order(source(copies)).select(F.spark_partition_id()).toArrow()[0].to_pandas()
+    assert len(tasks) == 8000 and tasks.value_counts().max() <= 3000
+
+
 @pytest.mark.parametrize(
     "query",
     [
