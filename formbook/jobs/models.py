@@ -126,15 +126,31 @@ def tune_win_model(
     output_dir: str | None = None,
     train_through: date = DEFAULT_TRAIN_THROUGH,
     recipes: Sequence[Recipe] = evaluation.CANDIDATE_RECIPES,
+    catalog: bool = False,
 ) -> DataFrame:
-    """Compare model families and settings on validation years; store the best as ``win_model``."""
+    """Compare model families and settings on validation years; store the best as ``win_model``.
+
+    With ``catalog``, the inputs are chosen from the whole feature catalog on the years before the
+    validation years, and the best is stored as ``catalog_model``.
+    """
     run = WinModelRun(spark, data_dir, output_dir)
-    trials = evaluation.compare_recipes(run.examples, train_through, recipes)
+    if catalog:
+        examples = _catalog_examples(run.tables)
+        years = evaluation.validation_years(examples, train_through)
+        chosen_through = date(years[0] - 1, 12, 31) if years else train_through
+        examples, inputs = _with_chosen_inputs(run.tables, examples, chosen_through)
+    else:
+        examples, inputs = run.examples, None
+    trials = evaluation.compare_recipes(examples, train_through, recipes, inputs)
     ranked = materialize(trials).orderBy("validation_log_loss", "recipe")
     leader = ranked.first()
     by_name = {str(recipe): recipe for recipe in recipes}
     best = by_name[leader["recipe"]] if leader else win.DEFAULT_RECIPE
-    run.train(train_through, best)
+    if catalog:
+        model = win.fit_win_model(examples, train_through, best, inputs)
+        model.save(spark, f"{run.output_dir}/catalog_model")
+    else:
+        run.train(train_through, best)
     return ranked.withColumn("is_best", F.col("recipe") == str(best))
 
 
@@ -171,19 +187,28 @@ def train_catalog_model(
     Each feature's measured worth, and whether it was kept, is stored as ``feature_worth``.
     """
     tables = DerivedTables(spark, data_dir, output_dir)
-    catalog, finishes = tables.catalog(), tables.labels().select(*START_KEY, "finish")
-    examples = materialize(win.win_examples(catalog.join(finishes, list(START_KEY))))
-    candidates = selection.candidate_inputs(catalog, train_through)
-    worth = selection.feature_worth(examples, candidates, train_through)
-    kept = publish(worth, f"{tables.folder}/feature_worth").where("kept").collect()
-
-    inputs = dict(item for row in sorted(kept) for item in candidates[row.feature].items())
-    examples = examples.withColumns(inputs)
-    model = FittedModel.fit(examples, list(inputs), win.DEFAULT_RECIPE, train_through)
+    examples, inputs = _with_chosen_inputs(tables, _catalog_examples(tables), train_through)
+    model = win.fit_win_model(examples, train_through, inputs=inputs)
     model.save(spark, f"{tables.folder}/catalog_model")
     return win.held_out_forecasts(model, examples, "market_chance")
 
 
+def _catalog_examples(tables: DerivedTables) -> DataFrame:
+    finishes = tables.labels().select(*START_KEY, "finish")
+    return materialize(win.win_examples(tables.catalog().join(finishes, list(START_KEY))))
+
+
+def _with_chosen_inputs(
+    tables: DerivedTables, examples: DataFrame, through: date
+) -> tuple[DataFrame, list[str]]:
+    """The examples with the inputs that proved their worth up to that day, and their names."""
+    candidates = selection.candidate_inputs(tables.catalog(), through)
+    worth = selection.feature_worth(examples, candidates, through)
+    kept = publish(worth, f"{tables.folder}/feature_worth").where("kept").collect()
+    inputs = dict(item for row in sorted(kept) for item in candidates[row.feature].items())
+    return examples.withColumns(inputs), list(inputs)
+
+
 def value_bet_backtest(
     spark: SparkSession,
     data_dir: str,

@@ -1,7 +1,9 @@
 """The model jobs from end to end on the odd tables, where form predicts results and odds don't."""
 
 import re
+from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -9,7 +11,8 @@ import pytest
 from formbook.jobs import models as jobs
 from formbook.jobs.daily import refresh_start_features
 from formbook.jobs.features import feature_drift
-from formbook.models.fitting import FittedModel
+from formbook.models import selection
+from formbook.models.fitting import FittedModel, Recipe
 from formbook.periods import DEFAULT_RACE_DAY, DEFAULT_TRAIN_THROUGH
 from formbook.schemas import START_KEY, YEAR
 from formbook.storage.tables import StoredTable
@@ -122,6 +125,17 @@ def test_the_catalog_model_keeps_the_features_that_explain_the_market_errors(spa
     assert {re.sub("=.*|_input$", "", name) for name in inputs} == set(worth.index[worth.kept])
 
 
+def test_tuning_chooses_catalog_inputs_before_validation(spark, odd_dir, out, monkeypatch):
+    measure = Mock(wraps=selection.feature_worth)
+    monkeypatch.setattr(selection, "feature_worth", measure)
+    recipes = [Recipe("logistic", {"prior_rows": rows}) for rows in (10**9, 500)]
+    best, timid = jobs.tune_win_model(spark, odd_dir, out, recipes=recipes, catalog=True).collect()
+    assert measure.call_args.args[-1] <= date(2019, 12, 31)
+    assert best.is_best and best.validation_log_loss < timid.validation_log_loss
+    stored = FittedModel.load(spark, f"{out}/catalog_model")
+    assert str(stored.recipe) == best.recipe and "odds_input" in stored.scales
+
+
 def test_every_later_start_gets_a_top_three_chance(spark, odd_dir, out, later_starts):
     scored = keyed(jobs.train_top_three_model(spark, odd_dir, out).toPandas())
     assert (scored.top3 == (later_starts.finish <= 3)).all()
