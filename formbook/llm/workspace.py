@@ -14,22 +14,28 @@ from formbook.storage.scratch import briefly_materialized, materialize
 
 Store = Callable[[DataFrame], DataFrame]
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PHASE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The JVM and Python each hold a batch several times over, and documents fill it to the limit.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def _phase_settings(spark: SparkSession) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in _PHASE_SETTINGS}
+    for key, value in _PHASE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """Compute the rows now, as a table that lasts until the application ends."""
-    with _releasing_shuffles(rows.sparkSession):
+    with _phase_settings(rows.sparkSession):
         return materialize(rows)
 
 
@@ -39,7 +45,7 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
     with ExitStack() as tables:
 
         def store(rows: DataFrame) -> DataFrame:
-            with _releasing_shuffles(spark):
+            with _phase_settings(spark):
                 return tables.enter_context(briefly_materialized(spark, rows))
 
         yield store

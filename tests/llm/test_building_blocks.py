@@ -11,11 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from formbook.llm.batches import runs
+from formbook.llm.batches import map_batches, runs
 from formbook.llm.components import roots
 from formbook.llm.running import with_totals_before
 from formbook.llm.shingles import shingles
-from formbook.llm.workspace import workspace
+from formbook.llm.workspace import stored, workspace
 from tests.llm.corpora import component_ids, shingle_list
 
 WORDS = ["a", "A", "a\x00", "é", "É", "long-word-1", "long-word-2", "12345678", " ", "\n", "\xa0"]
@@ -59,3 +59,15 @@ def test_a_workspace_removes_its_tables(spark):
         file = Path(urlparse(store(spark.range(3)).inputFiles()[0]).path)
         assert file.exists()
     assert not file.exists()
+
+
+def test_a_phase_gets_long_texts_in_small_batches(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(limit)
+    texts = spark.range(200, numPartitions=1).select(F.repeat(F.lit("word "), 20_000))
+    found = [row.size for row in stored(map_batches(texts, sizes, "size long")).collect()]
+    assert sum(found) >= 20_000_000 and max(found) < 5_000_000
+    assert spark.conf.get(limit) == before
