@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.llm.batches import Batches, map_batches, map_groups, offsets_of, runs, slices
-from formbook.llm.components import LINKS, as_stars, relabelled, roots, with_component_id
+from formbook.llm.components import LINKS, as_stars, relabelled, roots
 from formbook.llm.shingles import SHINGLE_WORDS, shingles
 from formbook.llm.sketches import bands
 from formbook.llm.workspace import Store, stored, stored_with_ids, workspace
@@ -49,8 +49,12 @@ def jaccard_components(
     with a null or repeated ID. Other columns are ignored, and no rows give no rows. ``tile_size``
     is roughly the number of sets on each side of one task's comparison; it changes no result.
     """
-    classes = _classes(docs, percent, width, tile_size)
-    return classes.select("doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"))
+    with workspace(docs.sparkSession) as store:
+        measured, nodes = _classes(docs, percent, width, tile_size, store)
+        classes = with_group_values(nodes, ["component"], smallest=F.min("first.doc_id"))
+        result = measured.join(classes.select("digest", "smallest"), "digest", "left")
+        component_id = F.coalesce("smallest", "doc_id").alias("component_id")
+        return stored(result.select("doc_id", "n_shingles", component_id))
 
 
 def without_near_duplicates(
@@ -62,13 +66,18 @@ def without_near_duplicates(
     stays if it resembles no other. So do null and blank texts. Rows that agree in both ID and text
     count as one, of which the row that sorts last as JSON stays. No rows give no rows.
     """
-    leaders = _classes(docs, percent, width, tile_size).where("identity = leader")
+    with workspace(docs.sparkSession) as store:
+        measured, nodes = _classes(docs, percent, width, tile_size, store)
+        firsts = nodes.groupBy("component").agg(F.min("first")).drop("component")
+        leaders = stored(measured.where("digest IS NULL").select("identity").union(firsts))
     identity = _identity(F.xxhash64(F.col("text").cast("string")))
+    identity = identity.cast(leaders.schema["identity"].dataType)
     rest = F.to_json(F.struct(docs.drop("text")["*"]))
     rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"), rest.alias("rest"))
-    # Repeats merge before the one shuffle of the texts, which the join then reuses.
+    # Repeats merge before the one shuffle of the texts. The join reuses it, provided that the keys
+    # have one type down to the nullability of their fields.
     distinct = rows.groupBy("identity").agg(F.max_by("row", "rest").alias("row"))
-    return distinct.join(leaders.select("identity").distinct(), "identity").select("row.*")
+    return distinct.join(leaders.distinct(), "identity").select("row.*")
 
 
 def _identity(text_hash: Column) -> Column:
@@ -77,33 +86,35 @@ def _identity(text_hash: Column) -> Column:
     return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), text_hash.alias("text"))
 
 
-def _classes(docs: DataFrame, percent: int, width: int, tile_size: int) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, its ``identity`` and that of its class's ``leader``."""
+def _classes(
+    docs: DataFrame, percent: int, width: int, tile_size: int, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The measured rows, and the nodes that they belong to by ``digest``.
+
+    A row has ``doc_id``, ``n_shingles`` and ``identity``, and no digest if it can't have a link. A
+    node has the ``first`` identity of its rows, and its ``component``.
+    """
     if not 50 <= percent <= 100:
         raise ValueError(f"the similarity must be from 50 to 100 percent, not {percent}")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    with workspace(docs.sparkSession) as store:
-        screened = texts.join(store(_lone_blocks(texts, percent, width)), "doc_id", "left")
-        screened = screened.withColumn("text_hash", F.xxhash64("text"))
-        schema = "doc_id long, text_hash long, n_shingles long, digest binary, shingles array<long>"
-        measured = map_batches(screened, partial(_sets, percent=percent, width=width), schema)
-        measured = stored_with_ids(measured, "node", store)
-        measured = measured.withColumn("identity", _identity(F.col("text_hash")))
-        firsts = {"node": F.min("node"), "first_id": F.min("identity")}
-        nodes = store(lookup_table(measured, ["digest"], **firsts))
-        sets = measured.where("digest IS NOT NULL").join(nodes, "node", "left_semi")
-        sets = store(sets.select("node", "n_shingles", "shingles"))
-
-        buckets = store(_rarest_blocks(sets, percent))
-        stars = roots(_links_to_pivots(buckets, sets, percent), store)
-        buckets = relabelled(buckets.withColumn("component", F.col("node")), "component", stars)
-        tiles = _tile_pairs(store(_divided(buckets)), sets, tile_size, store)
-        bridges = map_groups(tiles, ["pair"], partial(_verify_tiles, percent=percent), LINKS)
-
-        classes = with_component_id(nodes, stars, roots(store(bridges), store))
-        result = measured.join(classes.select("digest", "component_id"), "digest", "left")
-        leader = F.coalesce("component_id", "identity").alias("leader")
-        return stored(result.select("doc_id", "n_shingles", "identity", leader))
+    screened = texts.join(store(_lone_blocks(texts, percent, width)), "doc_id", "left")
+    screened = screened.withColumn("text_hash", F.xxhash64("text"))
+    schema = "doc_id long, text_hash long, n_shingles long, digest binary, shingles array<long>"
+    measured = map_batches(screened, partial(_sets, percent=percent, width=width), schema)
+    measured = stored_with_ids(measured, "node", store)
+    measured = measured.withColumn("identity", _identity(F.col("text_hash")))
+    nodes = store(lookup_table(measured, ["digest"], node=F.min("node"), first=F.min("identity")))
+    sets = measured.where("digest IS NOT NULL").join(nodes, "node", "left_semi")
+    sets = store(sets.select("node", "n_shingles", "shingles"))
+
+    buckets = store(_rarest_blocks(sets, percent))
+    stars = roots(_links_to_pivots(buckets, sets, percent), store)
+    buckets = relabelled(buckets.withColumn("component", F.col("node")), "component", stars)
+    tiles = _tile_pairs(store(_divided(buckets)), sets, tile_size, store)
+    bridges = map_groups(tiles, ["pair"], partial(_verify_tiles, percent=percent), LINKS)
+
+    nodes = relabelled(nodes.withColumn("component", F.col("node")), "component", stars)
+    return measured, relabelled(nodes, "component", roots(store(bridges), store))
 
 
 def _lone_blocks(texts: DataFrame, percent: int, width: int) -> DataFrame:
@@ -192,11 +203,14 @@ def _divided(buckets: DataFrame) -> DataFrame:
 
 def _anchors(buckets: DataFrame) -> DataFrame:
     """Each node's ``anchor``: the most crowded bucket that it or a node near it is in."""
-    reached, best = buckets.withColumn("anchor", F.struct("crowd", "key")), F.max("anchor")
+    # One number is aggregated without sorting. Should two buckets get the same, they share a party.
+    label = F.shiftleft(F.least("crowd", F.lit(2**31 - 1)), 32) + F.shiftrightunsigned("key", 32)
+    reached, best = buckets.withColumn("anchor", label), F.max("anchor")
     for _ in range(_ANCHOR_STEPS):
-        by_node = buckets.join(lookup_table(reached, ["node"], anchor=best), "node")
+        # A node is in no more buckets than its sketches have blocks, so a window can hold them.
+        by_node = reached.withColumn("anchor", best.over(Window.partitionBy("node")))
         reached = buckets.join(lookup_table(by_node, ["key"], anchor=best), "key")
-    return lookup_table(reached, ["node"], anchor=best["key"], component=F.min("component"))
+    return reached.groupBy("node").agg(best.alias("anchor"), F.min("component").alias("component"))
 
 
 def _tile_pairs(buckets: DataFrame, sets: DataFrame, tile_size: int, store: Store) -> DataFrame:
@@ -206,7 +220,7 @@ def _tile_pairs(buckets: DataFrame, sets: DataFrame, tile_size: int, store: Stor
     no comparing with itself. Each party is cut into tiles. Parties that share a bucket meet once,
     however many buckets they share, so the choice of anchors affects only the amount of work.
     """
-    members = store(_anchors(buckets).join(sets, "node"))
+    members = store(_anchors(buckets).join(sets.drop("shingles"), "node"))
     parties = with_group_values(members, ["anchor", "component"], kin=F.count("*"))
     only = F.when(F.col("kin") > tile_size / 8, F.col("component")).otherwise(_MIXED)
     parties = parties.withColumn("party", F.struct("anchor", only.alias("only")))
@@ -225,6 +239,7 @@ def _tile_pairs(buckets: DataFrame, sets: DataFrame, tile_size: int, store: Stor
     pairs = pairs.where(left <= right).select(F.array_distinct(F.array(left, right)).alias("pair"))
 
     tiled = members.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles") + 1)
+    tiled = tiled.join(sets.drop("n_shingles"), "node")
     wanted = pairs.select("pair", F.inline("pair"))
     return wanted.join(tiled, ["party", "tile"]).select("pair", "component", "shingles")
 

@@ -37,3 +37,20 @@ def scattered(configure) -> None:
     """Keeps small shuffles in several partitions, as large ones would be."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.shuffle.partitions", 5)
+
+
+@pytest.fixture
+def text_shuffles(configure):
+    """Counts the shuffles of a plan that carry texts, when nothing is small enough to broadcast."""
+
+    def count(plan) -> int:
+        carries = plan.nodeName() == "Exchange" and "text:string" in plan.schema().catalogString()
+        children = plan.children()
+        return carries + sum(count(children.apply(at)) for at in range(children.size()))
+
+    def of_rows(rows) -> int:
+        configure("spark.sql.adaptive.enabled", "false")
+        configure("spark.sql.autoBroadcastJoinThreshold", -1)
+        return count(rows._jdf.queryExecution().executedPlan())
+
+    return of_rows

@@ -69,6 +69,10 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark, rng):
     assert all(len(pair & set(kept)) == 1 for pair in tied)
 
 
+def test_deduplication_shuffles_the_texts_once(spark, text_shuffles):
+    assert text_shuffles(without_near_duplicates(texts_table(spark, [(1, "a"), (2, "a")]))) == 1
+
+
 def test_the_tiles_alone_find_every_link(spark, rng, monkeypatch):
     no_links = spark.createDataFrame([], "node long, pivot long")
     monkeypatch.setattr(jaccard, "_links_to_pivots", lambda *_: no_links)
