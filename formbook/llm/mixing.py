@@ -5,7 +5,7 @@ words. The slots of the mix are numbered, and each slot's van der Corput point i
 sources' cumulative weights. A source's n-th slot then takes its n-th block. Because those points
 are spread evenly, any stretch of slots holds each source's share to within a few blocks.
 
-All of it is built-in Spark expressions, and only one row of totals ever leaves the executors.
+All of it is built-in Spark expressions, and only single rows of totals ever leave the executors.
 """
 
 from collections.abc import Mapping, Sequence
@@ -66,11 +66,12 @@ class Mix:
         No text is cut: the one use per source that ends inside a document counts if it takes half
         of it. Rows that agree in ID, source and text stand in for each other.
         """
-        uses = self._segments.groupBy("row", "epoch", "identity", "size").agg(
-            F.sum("words").alias("words"), F.min(F.struct("slot", "offset")).alias("place")
-        )
-        uses = uses.where("2 * words >= size").select("identity", "place")
-        rows = self._docs.select(_identity().alias("identity"), F.struct("*").alias("content"))
+        # A source's blocks take rising slots, so a use has its place where its first word is.
+        uses = self._segments.where("first_word = 0 AND 2 * words_of_use >= size")
+        uses = uses.select("identity", F.struct("slot", "offset").alias("place"))
+        # With keys of one type, down to nullability, the join reuses the shuffle of the texts.
+        identity = _identity().cast(uses.schema["identity"].dataType)
+        rows = self._docs.select(identity.alias("identity"), F.struct("*").alias("content"))
         used = uses.join(rows.dropDuplicates(["identity"]), "identity")
         return used.orderBy("place").select("content.*")
 
@@ -128,17 +129,20 @@ def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
 def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
     """Add ``target``, the same number of words per unit of weight unless a source runs out.
 
-    Sources run out in the order of their size per weight. Supposing that all before some source do
-    gives a lower bound on that number, and for the right source the number itself.
+    Each round shares what the exhausted sources can't give among the others, which may exhaust
+    more. That is Newton's method on a piecewise linear total, so a few rounds settle it.
     """
-    words = (sources.agg(F.sum("source_size")).first()[0] or 0) * share
-    cap = F.col("source_size") * max_epochs
-    weighted = sources.where("weight > 0")
-    all_caps = weighted.agg(F.sum(cap)).first()[0] or 0
-    roomiest_first = [(F.col("source_size") / F.col("weight")).desc(), "origin"]
-    ranked = with_totals_before(weighted, roomiest_first, caps=cap, weights=F.col("weight"))
-    left_over = words - (all_caps - F.col("caps") - cap)
-    level = ranked.agg(F.max(left_over / (F.col("weights") + F.col("weight")))).first()[0] or 0.0
+    cap, level = F.col("source_size") * max_epochs, 0.0
+    while True:
+        exhausted = cap <= level * F.col("weight")
+        words, given, weight = sources.agg(
+            or_zero(F.sum("source_size")),
+            or_zero(F.sum(F.when(exhausted, cap))),
+            F.sum(F.when(~exhausted, F.col("weight"))),
+        ).first()
+        if not weight or (raised := (words * share - given) / weight) <= level:
+            break
+        level = raised
     return sources.withColumn("target", F.least(cap.cast("double"), level * F.col("weight")))
 
 
@@ -175,6 +179,7 @@ def _blocks(
     first = F.greatest("begin", block_start)
     return uses.withColumn("own_block", F.explode(touched)).select(
         *("row", "doc_id", "source", "identity", "size", "epoch"),
+        (F.col("stop") - F.col("begin")).alias("words_of_use"),
         (F.col("first_block") + F.col("own_block")).alias("block"),
         (first - block_start).alias("offset"),
         (first - F.col("begin")).alias("first_word"),

@@ -89,6 +89,18 @@ def test_documents_come_whole_and_as_often_as_they_are_used(spark, rows, mix):
     assert len({row.source for row in found[:40]}) >= 5
 
 
+def test_texts_are_shuffled_once_to_meet_their_uses_and_once_into_order(mix, text_shuffles):
+    assert text_shuffles(mix.documents()) == 2
+
+
+def test_resharing_goes_on_while_it_exhausts_further_sources(spark):
+    sizes = {"a": 10, "b": 60, "c": 75, "d": 85, "e": 770}
+    rows = [(n, source, "w " * words) for n, (source, words) in enumerate(sizes.items())]
+    usage = plan_mix(table(spark, rows), (1,)).usage().collect()
+    targets = {"a": 30, "b": 180, "c": 225, "d": 255, "e": 310}
+    assert {row.source: row.target for row in usage} == targets
+
+
 def test_the_plan_ignores_row_order_and_partitioning(spark, rows, mix, scattered):
     again = plan_mix(table(spark, rows[::-1]).repartition(3), (1, 2, 3), block_words=BLOCK_WORDS)
     assert bag(again.schedule()) == bag(mix.schedule())
