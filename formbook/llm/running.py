@@ -23,6 +23,8 @@ def with_totals_before(
     across, within = earlier.orderBy("_range"), earlier.partitionBy("_range").orderBy(*order)
 
     sums = ranges.groupBy("_range").agg(*(F.sum(amounts[name]).alias(name) for name in amounts))
+    # The ranges' totals meet in one task anyway, and finishing them there saves a shuffle.
+    sums = sums.coalesce(1)
     before = F.struct(*(or_zero(F.sum(name).over(across)).alias(name) for name in amounts))
     placed = ranges.join(F.broadcast(sums.select("_range", before.alias("_before"))), "_range")
     totals = {
