@@ -42,8 +42,14 @@ def _ship_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Pass each task's batches through ``work``."""
+
+    def whole_task(batches: Batches) -> Batches:
+        yield from work(batches)
+        # Arrow would keep its memory while the worker idles through stages that fill the JVM's.
+        pa.default_memory_pool().release_unused()
+
     _ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(whole_task, schema)
 
 
 def map_groups(
