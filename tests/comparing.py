@@ -8,18 +8,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from formbook.definitions import sql_definition
-from formbook.schemas import SCHEMAS
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of a statement over views of the folder's tables."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+                database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return database.sql(statement).to_arrow_table()
 
 
