@@ -8,6 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,6 +82,12 @@ def map_texts(
     return compute(as_column(text).cast("string"))
 
 
+def file_system(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path under which a task reaches a folder that Spark knows by ``uri``."""
+    # Hadoop and PyArrow have different names for the S3 scheme.
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     """Consecutive runs of whole texts, each of about ``size`` bytes."""
     return runs(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, size)

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from formbook.llm import credentials, personal_data
 from formbook.llm.embeddings import near_duplicate_vectors
+from formbook.llm.exact_copies import exact_duplicates
+from formbook.llm.filter_audit import basic_filters, mask_counts, order_report
+from formbook.llm.hard_negatives import hard_negatives
 from formbook.llm.jaccard import jaccard_components
 from formbook.llm.language import train_language_model, with_language
 from formbook.llm.mixing import plan_mix
@@ -18,10 +21,11 @@ from formbook.sources.parquet import table_path
 from formbook.storage.scratch import scratch_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
+ANCHOR_EVERY = 50
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """The data folder's ``documents``, ``pages`` or ``embeddings``."""
+    """The data folder's ``documents``, ``labels``, ``pages`` or ``embeddings``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -108,3 +112,22 @@ def token_file_index(
     write_token_files(read_corpus(spark, data_dir), folder, Vocabulary(spark))
     documents = read_token_files(spark, folder)
     return documents.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of the five basic filters removes from each source, in all 120 orders."""
+    docs, labels = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")
+    filters = basic_filters()
+    return order_report(mask_counts(docs, filters, labels), filters)
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of identical texts, in which the largest ID stays, and its checksum."""
+    checksum = F.sha2(F.coalesce("text", F.lit("")), 256)
+    docs = read_corpus(spark, data_dir).withColumn("text_sha256", checksum)
+    return exact_duplicates(docs, keep="largest", carry=["text_sha256"]).drop("settled_by")
+
+
+def negative_triples(spark: SparkSession, data_dir: str, every: int = ANCHOR_EVERY) -> DataFrame:
+    """Anchor, positive and hard negative, for the anchors whose ID is divisible by ``every``."""
+    return hard_negatives(read_corpus(spark, data_dir, "embeddings"), F.col("vec_id") % every == 0)

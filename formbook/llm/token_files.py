@@ -12,12 +12,18 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formbook.llm.batches import Batches, cut_into_binaries, map_batches, offsets_of, runs
+from formbook.llm.batches import (
+    Batches,
+    cut_into_binaries,
+    file_system,
+    map_batches,
+    offsets_of,
+    runs,
+)
 from formbook.llm.running import with_totals_before
 from formbook.llm.seekable import TokenReader, TokenWriter
 from formbook.llm.tokenizing import Vocabulary
@@ -27,11 +33,6 @@ _MANIFEST = "file string, n_tokens long, doc_ids array<long>"
 _TOKENS_PER_BATCH = 2**20
 
 
-def _open(uri: str) -> tuple[FileSystem, str]:
-    # Hadoop and PyArrow have different names for the S3 scheme.
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def write_token_files(
     docs: DataFrame, folder: str, vocabulary: Vocabulary, frame_tokens: int = 16_384
 ) -> None:
@@ -48,7 +49,7 @@ def write_token_files(
         encoded = vocabulary.encode(batches)
         if (first := next(encoded, None)) is None:
             return
-        files, path = _open(uri)
+        files, path = file_system(uri)
         files.create_dir(path)
         name = f"tokens-{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.zst"
         listed, total = [], 0
@@ -88,7 +89,7 @@ def read_token_files(
 
     def read(batches: Batches) -> Batches:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            system, path = _open(uri)
+            system, path = file_system(uri)
             with system.open_input_file(f"{path}/{entry['file']}") as file:
                 yield from _documents(TokenReader(file), entry["start"], entry.get("wanted"))
 

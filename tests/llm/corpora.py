@@ -32,7 +32,8 @@ SYLLABLES = {
 CLASHING = (
     "node key row item bin group size rank tile mask host salt template content identity origin "
     "count start end offset sequence_id score lang_pred component component_id n_links kept "
-    "vector weight taken target assign hex matches _range _key"
+    "vector weight taken target assign hex matches _range _key lane prefix digest copy "
+    "first part good documents anchor window file position _metadata"
 ).split()
 
 
