@@ -6,13 +6,16 @@ that leads to it. The same tag or words in different places are therefore differ
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import accumulate
 
 from xxhash import xxh64_intdigest
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# Block elements that make up running text, as opposed to those that lay out a page.
+# Block elements that make up running text, as opposed to the boxes that lay out a page.
 FLOW = HEADINGS | frozenset(
     "p pre blockquote address ul ol li dl dt dd figure figcaption details summary "
     "table caption thead tbody tfoot tr th".split()
@@ -34,58 +37,144 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
-# Words in a class, ID or role that mark an element as no part of the article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu "
-    "breadcrumb breadcrumbs pagination masthead footer contentinfo sidebar complementary widget "
-    "related share social newsletter subscribe cookie cookies consent notice alert popup modal "
-    "dialog comment comments replies".split()
+
+# Words that name page furniture: those with hardly another meaning, and all of them.
+_SURE_WORDS = frozenset(
+    "ad ads advert adverts advertisement sponsored promo nav navbar breadcrumb breadcrumbs footer "
+    "sidebar widget share newsletter cookie popup modal comment comments".split()
+)
+FURNITURE_WORDS = _SURE_WORDS | frozenset(
+    "sponsor banner navigation menu pagination masthead contentinfo complementary related social "
+    "subscribe cookies consent notice alert dialog replies".split()
+)
+# Words that may go with those in a name, as they only say where or of what shape a thing is.
+_LAYOUT_WORDS = frozenset(
+    "site page main top bottom left right inner outer inline primary secondary box bar block area "
+    "list item wrap wrapper container panel section slot unit links buttons icons posts articles "
+    "stories post article entry content body text form signup thread user reader".split()
 )
 
+_LABEL_CHARACTERS = 60
+_LONG_REFERENCE = re.compile("&#([0-9]{9,})")
+
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block element. Those with the same path have the same ``role``, their start token."""
+    """A block element, which holds the page's blocks from ``first`` up to ``stop``.
+
+    Attributes:
+        role: Its start token, which it shares with all elements that have the same path.
+        box: The nearest element, itself included, that isn't running text.
+        article: Likewise the nearest ``<article>``, if there is one.
+        entry: Likewise the nearest box that pairs a label with a text, as a signed comment does.
+        marked: Whether its tag or name calls it furniture.
+        furniture: Whether it or an element around it is marked.
+    """
 
     tag: str
     role: int
     parent: "Element | None"
+    first: int
+    stop: int = 0
+    box: "Element | None" = None
     article: "Element | None" = None
+    entry: "Element | None" = None
+    marked: bool = False
     furniture: bool = False
-    named_furniture: bool = False
+
+    def around(self, block: "Block") -> "Element":
+        """The smallest element that holds both this one and the block."""
+        element = self
+        while not element.first <= block.index < element.stop:
+            element = element.parent
+        return element
 
 
 @dataclass(slots=True, eq=False)
 class Block:
     """Text without a block boundary in it; ``prose`` counts its characters outside links."""
 
+    index: int
     element: Element
     token: int
     text: str
     prose: int
 
+    @property
+    def is_heading(self) -> bool:
+        """Whether it is a title or a subheading."""
+        return self.element.tag in HEADINGS
+
+    @property
+    def is_links(self) -> bool:
+        """Whether it is little more than links."""
+        return 4 * self.prose < len(self.text)
+
+    @property
+    def is_label(self) -> bool:
+        """Whether it is a few words that stand alone and make no sentence."""
+        stands_alone = self.element.tag == "p" or self.element.tag not in FLOW
+        return stands_alone and len(self.text) <= _LABEL_CHARACTERS and self.text[-1] not in ".!?"
+
+
+def words_of(name: str) -> list[str]:
+    """The words of a name such as ``cookie-bar`` or ``topNav``, in lower case."""
+    return [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", name)]
+
+
+def names_furniture(name: str) -> bool:
+    """Whether a name says nothing else: ``related-posts`` does, unlike ``related-work``."""
+    meaningful = set(words_of(name)) - _LAYOUT_WORDS
+    return bool(meaningful) and meaningful <= FURNITURE_WORDS
+
+
+@lru_cache(maxsize=4096)
+def _naming(tag: str, classes: str, identifier: str, role: str) -> tuple[str, bool]:
+    """An element's step in a path, and whether it is named as furniture."""
+    names = [*classes.split(), *identifier.split(), *role.split()]
+    begins_surely = tag != "article" and not _SURE_WORDS.isdisjoint(words_of(classes)[:1])
+    named = tag not in HEADINGS and (begins_surely or any(map(names_furniture, names)))
+    # Further names and numbers, as in "post post-17", tend to differ from page to page.
+    name = re.sub(r"[-_][0-9]+", "", names[0]) if names else ""
+    return f"<{tag} {name} {named}", named or tag == "form"
+
 
 def _token(content: str, place: int) -> int:
     return xxh64_intdigest(content.encode(), place) >> 1
 
 
+def _as_browsers_read(html: str) -> str:
+    """Python would raise on ``<![``, which starts a comment, and on a number of many digits."""
+    shortened = _LONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", html)
+    return shortened.replace("<![", "<! [")
+
+
 class Page(HTMLParser):
     """The ``elements``, ``blocks`` and ``tokens`` of any HTML, however broken, in page order."""
 
     def __init__(self, html: str | None):
         super().__init__()
-        self._current = Element("body", _token("<body", 0), None)
+        self._current = Element("body", _token("<body", 0), None, 0)
+        self._current.box = self._current
         self.elements, self.blocks, self.tokens = [self._current], [], [self._current.role]
         self._open, self._unread = Counter(), Counter()
         self._unread_tag: str | None = None
         self._parts, self._linked, self._in_link = [], 0, False
-        # Browsers read "<![" as the start of a comment, where some Python versions raise.
-        self.feed((html or "").replace("<![", "<! ["))
+        self._named: list[Element] = []
+        self.feed(_as_browsers_read(html or ""))
         self.close()
         self._end_block()
         while self._current:
             self._end_element()
-        self._settle_furniture()
+        self._mark_named()
+        for element in self.elements[1:]:
+            element.furniture = element.marked or element.parent.furniture
+            element.entry = element if self._is_entry(element) else element.parent.entry
+
+    def tally(self, amount: Callable[[Block], int]) -> Callable[[Element], int]:
+        """Gives the sum of the amount over any element's blocks, in constant time."""
+        totals = list(accumulate(map(amount, self.blocks), initial=0))
+        return lambda element: totals[element.stop] - totals[element.first]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._unread_tag:
@@ -122,19 +211,19 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._unread_tag:
             self._parts.append(data)
-            if self._in_link and self._current.tag != "h1":
+            if self._in_link and self._current.tag not in HEADINGS:
                 self._linked += len(data) + 1
 
     def _start_element(self, tag: str, attributes: dict[str, str | None]) -> None:
-        names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-        # Further names and numbers, as in "post post-17", tend to differ from page to page.
-        name = re.sub(r"[-_][0-9]+", "", names.strip().partition(" ")[0]) if names else ""
+        step, named = _naming(tag, *(attributes.get(key) or "" for key in ("class", "id", "role")))
         parent = self._current
-        element = Element(tag, _token(f"<{tag} {name}", parent.role), parent)
+        element = Element(tag, _token(step, parent.role), parent, len(self.blocks))
+        element.box = parent.box if tag in FLOW else element
         element.article = element if tag == "article" else parent.article
-        element.furniture = tag in _FURNITURE and not (tag == "header" and parent.article)
-        words = re.findall("[a-z]+", names.lower()) if names and tag not in HEADINGS else ()
-        element.named_furniture = tag == "form" or not _FURNITURE_WORDS.isdisjoint(words)
+        heads_content = tag == "header" and (parent.article or parent.tag in ("main", "section"))
+        element.marked = tag in _FURNITURE and not heads_content
+        if named:
+            self._named.append(element)
         self.elements.append(element)
         self.tokens.append(element.role)
         self._open[tag] += 1
@@ -142,34 +231,40 @@ class Page(HTMLParser):
 
     def _end_element(self) -> str:
         ended, self._current = self._current, self._current.parent
+        ended.stop = len(self.blocks)
         self.tokens.append(ended.role ^ 1)
         self._open[ended.tag] -= 1
         return ended.tag
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
-            token = _token(f">{text}", self._current.role)
-            self.blocks.append(Block(self._current, token, text, max(0, len(text) - self._linked)))
+        if self._parts and (text := " ".join("".join(self._parts).split())):
+            token, prose = _token(f">{text}", self._current.role), max(0, len(text) - self._linked)
+            self.blocks.append(Block(len(self.blocks), self._current, token, text, prose))
             self.tokens.append(token)
         self._parts, self._linked = [], 0
 
-    def _settle_furniture(self) -> None:
-        """Mark what lies inside furniture.
+    def _mark_named(self) -> None:
+        """A name doesn't count on a wrapper, such as a form around the whole page.
 
-        A name doesn't count on a wrapper, such as a layout "with-sidebar" or a form around the
-        whole page: one that holds the declared content, or a title and most of the prose.
+        That is an element which holds the declared content, or a title and most of the prose.
         """
-        prose = Counter()
-        for block in self.blocks:
-            prose[block.element] += block.prose
-        titled = {it for it in self.elements if it.tag == "h1"}
-        declared = {it for it in self.elements if it.tag == "main" or it in titled and it.article}
-        for element in reversed(self.elements):
-            prose[element.parent] += prose[element]
-            for holders in (titled, declared):
-                if element in holders:
-                    holders.add(element.parent)
-        wrappers = declared | {it for it in titled if it and 2 * prose[it] > prose[None]}
-        for element in self.elements[1:]:
-            by_name = element.named_furniture and element not in wrappers
-            element.furniture |= by_name or element.parent.furniture
+
+        def is_declared(block: Block) -> bool:
+            element = block.element
+            return element.box.tag == "main" or element.tag == "h1" and element.article is not None
+
+        prose, declared = self.tally(lambda block: block.prose), self.tally(is_declared)
+        titles, all_prose = self.tally(lambda it: it.element.tag == "h1"), prose(self.elements[0])
+        for element in self._named:
+            wraps = declared(element) or titles(element) and 2 * prose(element) > all_prose
+            element.marked |= not wraps
+
+    def _is_entry(self, element: Element) -> bool:
+        if element.tag in FLOW or element.stop - element.first < 2:
+            return False
+        first, second = self.blocks[element.first : element.first + 2]
+        before_last, last = self.blocks[element.stop - 2 : element.stop]
+        return not first.is_heading and any(
+            label.is_label and label.element.role != text.element.role
+            for label, text in ((first, second), (last, before_last))
+        )

@@ -1,161 +1,252 @@
-"""Nesting a host's equivalence classes on one page, and reading the article from the slots."""
+"""Reading a page's article from the slots of its host's template.
+
+The template names the slot that holds the article of the page's layout. The article is the region
+around that slot and its headline, and every block there stays unless it is shown to be a widget.
+The same steps serve a host of any size: where the template knows nothing of an element, the page's
+own text stands in for the host's. Tags and names can speak against a slot, but never rule out one
+that the template has found to hold the articles.
+"""
 
-import json
 from collections import Counter, defaultdict
-from dataclasses import dataclass
-from functools import lru_cache
-
-from formbook.llm.markup import FLOW, HEADINGS, Block, Element, Page
-
-# Prose inside an <article> counts so many times over when slots compete.
-_ARTICLE_BONUS = 3
-# A slot with less than this share of the host's fullest one doesn't stand in for a missing article.
-_LEAST_SHARE = 0.1
-
-
-@dataclass(frozen=True, eq=False)
-class _Class:
-    """Tokens that always occur together: on so many ``pages``, ``count`` times in all."""
-
-    tokens: list[int]
-    pages: int
-    count: int
-    fields: int
-
-    @property
-    def is_record(self) -> bool:
-        """Whether it repeats with several slots, as an author and a comment do."""
-        return self.count > self.pages and self.fields > 1
-
-
-class Template:
-    """A host's classes, and for each slot the ``prose`` that varies from page to page."""
-
-    def __init__(self, classes: list[dict]):
-        self.classes: dict[int, _Class] = {}
-        self.prose: Counter[int] = Counter()
-        for found in classes:
-            members = found["members"]
-            fields = sum("slot" not in member and member["prose"] > 0 for member in members)
-            tokens = [member["token"] for member in members]
-            group = _Class(tokens, found["pages"], found["count"], fields)
-            self.classes.update(dict.fromkeys(tokens, group))
-            for member in members:
-                if "slot" in member:
-                    self.prose[member["slot"]] -= member["prose"]
-                else:
-                    self.prose[member["token"]] += member["prose"]
-
-    @staticmethod
-    @lru_cache(maxsize=256)
-    def parse(text: str | None) -> "Template":
-        """Read a deduced template. One in which nothing varies came from copies and is no use."""
-        template = Template(json.loads(text or "[]"))
-        return template if any(template.prose.values()) else Template([])
-
-    def nested(self, tokens: list[int]) -> dict[int, _Class]:
-        """The tokens of the classes that are valid on a page, with their class.
-
-        A valid class has its tokens in order every time, and ends before the next tag of the
-        classes that it began inside.
-        """
-        progress, invalid = {}, set()
-        for token in tokens:
-            group = self.classes.get(token)
-            if group is None or group in invalid:
-                continue
-            if token != group.tokens[progress.setdefault(group, 0)]:
-                invalid.add(group)
-                del progress[group]
-                continue
-            while token in self.prose and next(reversed(progress)) is not group:
-                invalid.add(progress.popitem()[0])
-            progress[group] += 1
-            if progress[group] == len(group.tokens):
-                del progress[group]
-        invalid.update(progress)
-        present = {token: self.classes[token] for token in tokens if token in self.classes}
-        return {token: group for token, group in present.items() if group not in invalid}
+from collections.abc import Callable, Iterable
+from math import ceil
+from statistics import median_high
+
+from formbook.llm.layouts import Template
+from formbook.llm.markup import (
+    FLOW,
+    FURNITURE_WORDS,
+    Block,
+    Element,
+    Page,
+    names_furniture,
+    words_of,
+)
+
+# What a character of prose counts for: in a heading, in furniture, anywhere else, and in the slot
+# that follows a headline. Inside an <article> it counts several times over.
+_IN_HEADING, _IN_FURNITURE, _ANYWHERE, _AFTER_HEADLINE = 1, 16, 128, 512
+_ARTICLE_FACTOR = 3
+
+
+def slot_pulls(page: Page) -> dict[int, int]:
+    """For each slot, how strongly this one page suggests that it holds the article.
+
+    Text that is spread over many entries, as comments are, counts for only one of them.
+    """
+    declared = any(it.tag == "article" and not it.furniture for it in page.elements)
+    leads, pulls, entries = _slots_after_headlines(page), Counter(), defaultdict(set)
+    for block in page.blocks:
+        element = block.element
+        if block.is_heading:
+            worth = _IN_HEADING
+        elif element.role in leads:
+            worth = _AFTER_HEADLINE
+        elif element.furniture:
+            worth = 0 if declared and not element.article else _IN_FURNITURE
+        else:
+            worth = _ANYWHERE
+        pulls[element.role] += block.prose * worth * (_ARTICLE_FACTOR if element.article else 1)
+        entries[element.role].add(element.entry)
+    return {role: ceil(pull / len(entries[role])) for role, pull in pulls.items()}
+
+
+def _slots_after_headlines(page: Page) -> set[int]:
+    """After each of the page's highest headings, the first prose and the first outside furniture."""
+    highest = min((it.element.tag for it in page.blocks if it.is_heading), default="h2")
+    slots, headline, is_first = set(), None, False
+    for block in page.blocks:
+        element = block.element
+        if element.tag == min(highest, "h2"):
+            headline, is_first = element, True
+        elif headline and not (block.is_heading or block.is_links or block.is_label):
+            if (is_first or not element.furniture) and headline.article in (None, element.article):
+                slots.add(element.role)
+            headline, is_first = headline if element.furniture else None, False
+    return slots
 
 
 def main_text(page: Page, template: Template) -> str:
     """The article's blocks, one per line."""
-    valid = template.nested(page.tokens)
-
-    def is_fixed(block: Block) -> bool:
-        slot = template.classes.get(block.element.role)
-        if block.token not in template.classes or block.element.tag == "th":
-            return False
-        always_there = block.token in valid and valid[block.token].pages == slot.pages
-        return always_there or not template.prose[block.element.role]
-
-    readable = [block for block in page.blocks if not block.element.furniture]
-    fixed = set(filter(is_fixed, readable))
-    weights = _slot_weights([block for block in readable if block not in fixed], template, valid)
-    data = [block for block in readable if block not in fixed and weights[block.element.role]]
-    if not data:
-        return ""
-
-    def standing(element: Element) -> float:
-        return weights[element.role] * (_ARTICLE_BONUS if element.article else 1)
-
-    main = max((block.element for block in data), key=standing)
-    if main.role in valid and not main.article and main.tag != "h1":
-        if template.prose[main.role] < _LEAST_SHARE * max(template.prose.values()):
-            return ""
-    holders = list(dict.fromkeys(it.element for it in data if it.element.role == main.role))
-    printed = {block.element for block in fixed}
-    records = {it for it in page.elements if it.role in valid and valid[it.role].is_record}
-    inside = _article_elements(page, holders, printed | records)
-    article = [block for block in data if block.element in inside]
-    return "\n".join(block.text for block in (*_title(data, article), *article))
-
-
-def _slot_weights(data: list[Block], template: Template, valid: dict) -> dict[int, float]:
-    """Each slot's prose per enclosing element: over the host if the template has it, else here."""
-    prose, parents = Counter(), defaultdict(set)
-    for block in data:
-        prose[block.element.role] += block.prose
-        parents[block.element.role].add(block.element.parent or block.element)
-
-    def weight(role: int) -> float:
-        if role not in valid:
-            return prose[role] / len(parents[role])
-        parent = template.classes[next(iter(parents[role])).role]
-        return template.prose[role] / parent.count
-
-    return {role: weight(role) for role in prose}
-
-
-def _article_elements(page: Page, holders: list[Element], marks: set[Element]) -> set[Element]:
-    """The elements around and beside the main slot's ``holders``, without the widgets among them.
-
-    A widget is a box beside the running text that holds one of the ``marks``.
-    """
-    level = holders
-    while level[0].parent and level[0].tag != "article":
-        if len(level) == 1 and level[0].tag not in FLOW:
-            break
-        level = list(dict.fromkeys(element.parent for element in level))
-    inside = {element.article or element for element in level}
-
-    trunk = set(holders)
-    for element in reversed(page.elements):
-        if element in trunk:
-            trunk.add(element.parent)
-        elif element in marks:
-            marks.add(element.parent)
-    for element in page.elements:
-        is_widget = element in marks and element not in trunk and element.tag not in FLOW
-        if element.parent in inside and not is_widget:
-            inside.add(element)
-    return inside
-
-
-def _title(data: list[Block], article: list[Block]) -> list[Block]:
-    """For an article without a title, the last one before it or else a heading right above it."""
-    if any(block.element.tag == "h1" for block in article):
+    body = _article_slot(page, template)
+    return "\n".join(it.text for it in _Article(page, template, body).blocks()) if body else ""
+
+
+def _article_slot(page: Page, template: Template) -> list[Block]:
+    """The blocks in the slot that holds this page's article; none if it has no such slot."""
+    pulls = slot_pulls(page)
+
+    def weight(element: Element) -> float:
+        node = template.nodes.get(element.role)
+        if node is None:
+            return 0 if element.furniture else pulls[element.role]
+        if element.role in template.article_slots and (node.varies or not element.furniture):
+            return template.article_slots[element.role]
+        # An article may leave its usual slot empty, and be just a list or a title.
+        belongs = element.box.role in template.article_boxes or element.article or element.tag == "h1"
+        return pulls[element.role] if belongs and node.varies and not element.furniture else 0
+
+    fullest = max((block.element for block in page.blocks), key=weight, default=None)
+    if fullest is None or not weight(fullest):
         return []
-    before = data[: data.index(article[0])]
-    titles = [block for block in before if block.element.tag == "h1"]
-    return titles[-1:] or [block for block in before[-1:] if block.element.tag in HEADINGS]
+    return [block for block in page.blocks if block.element.role == fullest.role]
+
+
+class _Article:
+    """The region of a page around ``body``, the blocks of its article slot."""
+
+    def __init__(self, page: Page, template: Template, body: list[Block]):
+        self._page, self._template, self._body = page, template, body
+        box = body[0].element.around(body[-1]).box
+        self._box = box.article or box
+        self._printed, self._stock = self._repeated_blocks()
+        self._headline = self._find_headline()
+
+    def blocks(self) -> list[Block]:
+        """The article's blocks in page order."""
+        region, headline = self._region(), self._headline
+        inside = self._outside_widgets(region)
+        present, kept = {block.index for block in inside}, []
+        for block in reversed(inside):
+            lost_its_text = block.is_heading and block.index + 1 not in present
+            doubtful = block in self._printed or lost_its_text and block is not region[-1]
+            if not doubtful or block is headline or kept and self._introduces(block, kept[-1]):
+                kept.append(block)
+        if headline and headline.index < region[0].index:
+            kept.append(headline)
+        return kept[::-1]
+
+    def _repeated_blocks(self) -> tuple[set[Block], set[Block]]:
+        """The blocks that the template always prints, and those that it draws from a stock.
+
+        Text that is on no more pages than the article itself is only part of a copied article.
+        """
+        template, slot = self._template, self._template.nodes.get(self._body[0].element.role)
+        everywhere = slot.group.pages if slot and slot.varies else None
+        spread = (template.pages(block.token) for block in self._body)
+        copies = median_high([pages for pages in spread if pages != everywhere] or [1])
+        valid, novelty = template.nested(self._page.tokens), slot.novelty if slot else 1
+
+        def is_printed(block: Block) -> bool:
+            pages = template.pages(block.token)
+            return block.token in valid and copies < pages == template.pages(block.element.box.role)
+
+        def is_stock(block: Block) -> bool:
+            node = template.nodes[block.element.role]
+            return copies < node.group.pages and node.novelty <= novelty / 2
+
+        repeated = [block for block in self._page.blocks if block.token in template.classes]
+        printed = set(filter(is_printed, repeated))
+        return printed, printed.union(filter(is_stock, repeated))
+
+    def _find_headline(self) -> Block | None:
+        """The box's own title, or else the last of the highest headings that lead up to it."""
+        box = self._box
+
+        def may_be(block: Block) -> bool:
+            element = block.element
+            if not block.is_heading or block in self._printed:
+                return False
+            if element.tag == "h1":
+                node = self._template.nodes.get(element.role)
+                return not element.furniture or bool(node and node.varies)
+            is_near = block.index >= box.first - 1 or element.parent.stop >= box.stop
+            return is_near and not element.furniture and block.index <= self._body[0].index
+
+        def precedence(block: Block) -> tuple:
+            return block.element.tag, block.index < box.first, abs(block.index - box.first)
+
+        return min(filter(may_be, self._page.blocks[: box.stop]), key=precedence, default=None)
+
+    def _region(self) -> list[Block]:
+        """All blocks from the article's start to its end, widgets included."""
+        blocks, box, headline = self._page.blocks, self._box, self._headline
+        if headline is None or box.tag == "article":
+            return blocks[box.first : box.stop]
+        whole, is_part = box.around(headline), box.tag == "section"
+        if whole.stop - whole.first == len(blocks):
+            # The headline and the text meet only in the page's frame, which is no part of them.
+            first = min(headline.index, self._body[0].index)
+            return blocks[first : (whole if is_part else box).stop]
+        opening = blocks[box.first]
+        headline_varies = headline.element.role in self._template.nodes
+        if opening.is_heading and not (is_part or headline_varies):
+            # The box has a title of its own, and the one above it may be the site's.
+            return blocks[box.first : box.stop]
+        return blocks[whole.first : whole.stop]
+
+    def _outside_widgets(self, region: list[Block]) -> list[Block]:
+        """The region without its widgets and without the menus at either end.
+
+        Printed text in a list or table that also holds other text is the article's own.
+        """
+        dropped, passages = self._widgets_and_passages()
+        unprinted = self._page.tally(lambda block: block not in self._printed)
+        inside = [block for block in region if block.element not in dropped]
+        in_passages = (block for block in inside if block.element in passages)
+        self._printed -= {block for block in in_passages if unprinted(passages[block.element])}
+
+        opening = min(block.index for block in (self._headline, self._body[0]) if block)
+        closing = max(it.index for it in inside if it is self._body[-1] or not it.is_links)
+
+        def is_outside(block: Block) -> bool:
+            if block.index < opening:
+                return block.is_links or self._headline is not None and block in self._stock
+            declared = block.element.article or block.element.box.tag == "section"
+            return block.index > closing and not declared
+
+        return [block for block in inside if not is_outside(block)]
+
+    def _widgets_and_passages(self) -> tuple[set[Element], dict[Element, Element]]:
+        """The elements within widgets, and for those within running text its outermost element."""
+        page, is_widget = self._page, self._widget_test()
+        trunk = _with_ancestors(it.element for it in (self._headline, *self._body) if it)
+        frame, dropped, passages = _with_ancestors([self._box]), set(), {}
+        for element in page.elements:
+            if element in frame or element.first == element.stop:
+                continue
+            if element.parent in passages or element.tag in FLOW:
+                passages[element] = passages.get(element.parent, element)
+            if element not in trunk:
+                shown = element.marked or element not in passages and is_widget(element)
+                if shown or element.parent in dropped:
+                    dropped.add(element)
+        return dropped, passages
+
+    def _widget_test(self) -> Callable[[Element], bool]:
+        """Gives whether the template or the contents show a box to be no part of the article."""
+        page, instances = self._page, Counter(element.role for element in self._page.elements)
+        own = {block for block in page.blocks if not block.is_heading and block not in self._stock}
+        texts, own_texts = page.tally(lambda it: not it.is_heading), page.tally(own.__contains__)
+        own_prose = page.tally(lambda block: block in own and not block.is_links)
+        own_flow = page.tally(lambda block: block in own and block.element.tag in FLOW)
+
+        def is_widget(box: Element) -> bool:
+            opening = page.blocks[box.first]
+            if opening in self._printed:
+                if box.stop - box.first == 1:
+                    return False
+                if names_furniture(opening.text) or not (opening.is_heading or own_flow(box)):
+                    return True
+            if texts(box) and not (own_texts if box.tag == "section" else own_prose)(box):
+                return True
+            repeats = instances[box.role] > 1 or self._template.repeats(box.role)
+            return box.entry is box and repeats and box.first > self._body[-1].index
+
+        return is_widget
+
+    def _introduces(self, block: Block, following: Block) -> bool:
+        """Whether a heading or a label stands above the next block that stays."""
+        if block.is_heading:
+            return not following.is_heading or following.element.tag > block.element.tag
+        is_next = following.index == block.index + 1 and following not in self._printed
+        return is_next and block.is_label and FURNITURE_WORDS.isdisjoint(words_of(block.text))
+
+
+def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
+    found = set()
+    for element in elements:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found

@@ -3,7 +3,7 @@
 Tokens that a template prints together occur equally often on each of the host's pages, so grouping
 frequent tokens by that occurrence vector gives equivalence classes (Arasu and Garcia-Molina, 2003).
 Classes that keep their order and lie inside one another nest into the template. The text that is
-left fills its slots, and the slot that holds most of the host's prose marks the article.
+left fills its slots, and each of the host's layouts has one slot that marks its article.
 
 Spark finds the classes from all of a host's pages by aggregation, so no task ever holds a host.
 """
@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.llm.batches import Batches, map_batches, map_texts, slices
+from formbook.llm.layouts import Template
 from formbook.llm.markup import Page
-from formbook.llm.slots import Template, main_text
+from formbook.llm.slots import main_text, slot_pulls
 from formbook.llm.workspace import stored
 from formbook.operators.groups import lookup_table
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
-_TOKEN_FIELDS = ("token", "count", "first", "slot", "prose")
+_PLACE = ("token", "slot", "parent")
+_TOTALS = ("count", "first", "prose", "pull")
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
@@ -31,45 +33,48 @@ def _with_host(pages: DataFrame) -> DataFrame:
 
 
 def _page_tokens(html: str | None) -> list[tuple]:
-    """Each token's count, first position, slot if it is a text, and prose outside furniture."""
+    """Each token's place, which is a slot for a text and a parent for a tag, and its totals."""
     page, prose = Page(html), Counter()
     for block in page.blocks:
-        if not block.element.furniture:
-            prose[block.token] += block.prose
-            prose[block.element.role] += block.prose
+        prose[block.token] += block.prose
+        prose[block.element.role] += block.prose
     slots = {block.token: block.element.role for block in page.blocks}
+    parents = {element.role: element.parent.role for element in page.elements[1:]}
     firsts = dict(zip(reversed(page.tokens), range(len(page.tokens), 0, -1)))
-    counts = Counter(page.tokens) if page.blocks else {}
-    return [(key, count, firsts[key], slots.get(key), prose[key]) for key, count in counts.items()]
+    counts, pulls = Counter(page.tokens) if page.blocks else {}, slot_pulls(page)
+    return [
+        (key, slots.get(key), parents.get(key), count, firsts[key], prose[key], pulls.get(key, 0))
+        for key, count in counts.items()
+    ]
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.1) -> DataFrame:
+def deduce_templates(pages: DataFrame, min_share: float = 0.02) -> DataFrame:
     """Each ``host``'s ``template``: a JSON list of its equivalence classes.
 
-    A token is frequent if it is on ``min_pages`` and on ``min_share`` of the host's pages. So
+    A token is frequent if it is on more than one page, and on ``min_share`` of the host's. So
     however many pages a host has, its template is at most ``1 / min_share`` times its mean page.
     """
-    pages = _with_host(pages).where("host IS NOT NULL")
-    listed = pa.list_(pa.struct([(name, pa.int64()) for name in _TOKEN_FIELDS]))
+    pages, fields = _with_host(pages).where("host IS NOT NULL"), (*_PLACE, *_TOTALS)
+    listed = pa.list_(pa.struct([(name, pa.int64()) for name in fields]))
     tokens = map_texts(
         "html",
         lambda htmls: pa.array([_page_tokens(html) for html in htmls.to_pylist()], listed),
-        f"array<struct<{', '.join(f'{name} long' for name in _TOKEN_FIELDS)}>>",
+        f"array<struct<{', '.join(f'{name} long' for name in fields)}>>",
     )
     parsed = pages.select("host", F.xxhash64("page_id", "html").alias("page"), tokens.alias("all"))
     # A sum of hashes identifies an occurrence vector, and can be added up in any order.
     entry = F.xxhash64("page", "count").cast("decimal(28)")
-    vectors = parsed.select("host", "page", F.inline("all")).groupBy("host", "token", "slot")
+    vectors = parsed.select("host", "page", F.inline("all")).groupBy("host", *_PLACE)
     vectors = vectors.agg(
         F.count("*").alias("pages"),
         F.sum(entry).alias("vector"),
-        *(F.sum(name).alias(name) for name in ("count", "first", "prose")),
+        *(F.sum(name).alias(name) for name in _TOTALS),
     )
     hosts = lookup_table(pages, ["host"], host_pages=F.count("*"))
-    frequent = vectors.where(F.col("pages") >= min_pages).join(hosts, "host")
+    frequent = vectors.where("pages > 1").join(hosts, "host")
     frequent = frequent.where(F.col("pages") >= min_share * F.col("host_pages"))
 
-    members = F.array_sort(F.collect_list(F.struct("first", "token", "slot", "prose")))
+    members = F.array_sort(F.collect_list(F.struct("first", *_PLACE, "prose", "pull")))
     classes = frequent.groupBy("host", "vector", "pages", "count").agg(members.alias("members"))
     template = F.to_json(F.array_sort(F.collect_list(F.struct("pages", "count", "members"))))
     return classes.groupBy("host").agg(template.alias("template"))
@@ -82,10 +87,12 @@ def extract_main_text(
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined by line breaks. Without ``templates``, they are deduced from these pages. A page whose
-    host has none, or whose URL is null or has no host, is judged by its own markup alone.
+    host has none, or whose URL is null or has no host, is judged by its own markup alone, and so
+    are the parts of a layout too rare to be in the template.
 
-    A page that is null or has no article gives an empty text. Repeated rows are each returned. Of
-    two equally full slots the earlier wins. Other columns are ignored, and no rows give no rows.
+    A page that is null or has no article gives an empty text. A page of any length is read whole,
+    in time and memory proportional to it. Repeated rows are each returned. Of two equally full
+    slots the earlier wins. Other columns are ignored, and no rows give no rows.
 
     Templates of up to ``broadcast_bytes`` in all are broadcast, and larger ones are shuffled.
     """

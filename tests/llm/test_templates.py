@@ -1,11 +1,16 @@
 """Main-text extraction on made-up sites, with and without telling markup."""
 
-from collections import Counter
+import html as entities
+import json
+import re
+from collections import Counter, defaultdict
 
 import pytest
 
+from formbook.llm.layouts import Template
 from formbook.llm.markup import Page
-from formbook.llm.slots import Template, main_text
+from formbook.llm.queries import read_corpus
+from formbook.llm.slots import main_text
 from formbook.llm.templates import deduce_templates, extract_main_text
 from tests.llm.corpora import bag, prose, with_clashing_columns
 
@@ -25,6 +30,7 @@ LAYOUTS = {
         "<div class=q8>{comments}</div><div class=q9><p>{teaser}</div>"
     ),
     "comments-inside": "<div class=a>{menu}<h1>{title}</h1>{first}{rest}{comments}</div>{notice}",
+    "notice-inside": "<div class=a><h1>{title}</h1>{first}<div>{notice}</div>{rest}</div>{advert}",
     "tables": (
         "<table><tr><td class=l>{menu}<td class=m><h1>{title}</h1>{first}{rest}"
         "<td class=r>{teaser}<tr><td>{notice}</table>"
@@ -108,6 +114,7 @@ def test_an_empty_table(spark):
         ("<div><p>a</p><form><p>Name<input></form><p hidden>x</p><p>b<button>Go</div>", "a\nb"),
         ("<div class=a>tie</div><div class=b>eit</div>", "tie"),
         ("<p>1 < 2 <![odd]></span></div>still", "1 < 2 still"),
+        pytest.param(f"<p>a&#{'9' * 5000};b&#{'0' * 5000}65;", "a\ufffdbA", id="long references"),
     ],
 )
 def test_markup_alone(html, text):
@@ -121,3 +128,112 @@ def test_classes_out_of_order_or_crossing_are_invalid():
     template = Template([group(1, 2, 3), group(10, 11), group(20, 21)])
     assert set(template.nested([1, 10, 20, 21, 11, 10, 11, 2, 99, 3])) == {1, 2, 3, 10, 11, 20, 21}
     assert set(template.nested([1, 10, 2, 11, 21, 20, 3])) == {1, 2, 3}
+
+
+FRAME = (
+    "<nav><a href='/'>Home</a></nav><div class=z1>Made up daily since long ago.</div>{article}"
+    "<div class=z2>{advert}</div><footer>All rights reserved.</footer>"
+)
+# Articles in which something looks like furniture. Every block of each belongs to it.
+DECEPTIVE = {
+    "category": "<article class='post category-social'><h2>{}</h2><p>{}</p><p>{}</p></article>",
+    "state": "<article><h1>{}</h1><div class='entry-content has-sidebar'><p>{}<p>{}</div></article>",
+    "slug": (
+        "<article><h1>{}</h1><section id=intro><p>{}</p></section>"
+        "<section id=related-work><h2>Related work</h2><p>{}</p></section></article>"
+    ),
+    "linked": "<article><h1>{}</h1><p>{}</p><h2><a href='#a'>{}</a></h2><p>{}</p></article>",
+    "recipe": (
+        "<article><h1>{}</h1><h2>Ingredients</h2><ul><li>salt<li>{}</ul>"
+        "<h2>Method</h2><p>{}</p></article>"
+    ),
+    "sections": (
+        "<div class=w><div class=x><h1>{}</h1></div><div class=y><p>{}</p></div>"
+        "<div class=z><p><b>Findings</b></p><p>{}</p></div></div>"
+    ),
+    "table": (
+        "<div class=w><h1>{}</h1><p>{}</p><table><tr><th>Name<th>Open<tr><td>{}<td>yes</table>"
+        "<p><a href='/more'>{}</a></p></div>"
+    ),
+}
+
+
+def framed(rng, layout: str, words: int = 30) -> tuple[str, str]:
+    """A page whose article is the layout with a title and sentences filled in."""
+    article = layout.format(prose(rng, 5), *(f"{prose(rng, words)}." for _ in range(5)))
+    blocks = re.split("<[^>]*>", re.sub("</?[ab]( [^>]*)?>", "", article))
+    html = FRAME.format(article=article, advert=prose(rng, 12))
+    return html, "\n".join(filter(None, blocks))
+
+
+def assert_articles(spark, pages: list[tuple[str, str, str]]) -> None:
+    rows = [(n, f"http://{host}.example/{n}", html) for n, (host, html, _) in enumerate(pages)]
+    found = sorted(extract_main_text(table(spark, rows)).collect())
+    assert [(host, row.text) for (host, *_), row in zip(pages, found)] == [it[::2] for it in pages]
+
+
+def test_articles_stay_whole_on_hosts_of_any_size(spark, rng):
+    sizes = (1, 2, 3, 4, 30)
+    hosts = [(name, size) for name in DECEPTIVE for size in sizes for _ in range(size)]
+    assert_articles(spark, [(f"{it}{size}", *framed(rng, DECEPTIVE[it])) for it, size in hosts])
+
+
+def test_every_layout_of_a_host_has_its_own_article_slot(spark, rng):
+    story = "<div class=story><h1>{}</h1><p>{}</p><p>{}</p></div>"
+    brief = "<div class=brief><h1>{}</h1><div class=text>{}</div></div>"
+    rare = "<table><tr><td><h2>{}</h2><pre>{}</pre></table>"
+    pages = []
+    for stories, briefs in ((32, 8), (32, 3), (8, 32), (120, 1)):
+        layouts = [(story, 400)] * stories + [(brief, 8)] * briefs + [(rare, 20)]
+        pages += [(f"h{stories}-{briefs}", *framed(rng, *layout)) for layout in layouts]
+    # A page without any article slot has no article, whatever else varies on it.
+    assert_articles(spark, [*pages, ("h32-8", *framed(rng, ""))])
+
+
+def test_the_template_overrules_misleading_names_and_tags(spark, rng):
+    layouts = (
+        "<div class=w><h2>{}</h2><div class=sidebar><p>{}</p><p>{}</p></div></div>",
+        "<aside><h1>{}</h1><p>{}</p><p>{}</p></aside>",
+    )
+    hosts = [(f"h{at}", *framed(rng, it)) for at, it in enumerate(layouts) for _ in range(5)]
+    assert_articles(spark, hosts)
+
+
+def test_copied_articles_keep_their_text_and_lose_rotating_adverts(spark, rng):
+    layout = "<div class=w><h1>{}</h1><p>{}</p><p>{}</p><p>{}</p></div>"
+    html, article = framed(rng, layout)
+    title = article.splitlines()[0]
+    near_copies = [("twins", html, article), ("twins", *(it.replace(title, "T") for it in (html, article)))]
+    stock = [f"</p><div class=v><p>{prose(rng, 12)}.</p></div><p>" for _ in range(3)]
+    pages = [framed(rng, layout) for _ in range(20)] + [(html, article)] * 10
+    adverts = [("ads", it.replace("</p><p>", stock[n % 3], 1), text) for n, (it, text) in enumerate(pages)]
+    assert_articles(spark, [*near_copies, *adverts])
+
+
+def test_classes_equal_a_plain_grouping_by_occurrence_vector(spark, rng):
+    layouts = rng.choices(list(LAYOUTS), k=40)
+    htmls = [page(rng, it, [prose(rng, 2) for _ in range(rng.randint(1, 4))])[0] for it in layouts]
+    counts, expected = [Counter(Page(html).tokens) for html in htmls], defaultdict(set)
+    for token in set().union(*counts):
+        vector = tuple(count[token] for count in counts)
+        if sum(map(bool, vector)) > 1:
+            expected[vector].add(token)
+    rows = [(n, "http://one.example/", html) for n, html in enumerate(htmls)]
+    classes = json.loads(deduce_templates(table(spark, rows)).first().template)
+    found = Counter(frozenset(member["token"] for member in it["members"]) for it in classes)
+    assert found == Counter(map(frozenset, expected.values()))
+
+
+def test_stored_pages_need_no_telling_tags_or_names(spark, medium_dir):
+    def disguised(html: str) -> str:
+        html = re.sub("<(nav|article|footer)>", lambda it: f"<div class=k{len(it[1])}>", html)
+        return re.sub("</(nav|article|footer)>", "</div>", html).replace('class="ad"', "class=k1")
+
+    def article(html: str) -> str:
+        blocks = re.split("</?(?:h1|p|br)>", re.search("<article>(.*)</article>", html, re.S)[1])
+        texts = (entities.unescape(re.sub("<[^>]*>", "", block)).split() for block in blocks)
+        return "\n".join(" ".join(words) for words in texts if words)
+
+    pages = read_corpus(spark, medium_dir, "pages").collect()
+    found = extract_main_text(table(spark, [(n, url, disguised(html)) for n, url, html in pages]))
+    assert bag(found) == Counter((n, url, article(html)) for n, url, html in pages)
