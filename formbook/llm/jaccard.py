@@ -1,14 +1,17 @@
 """An exact Jaccard self-join of documents' shingle sets, through their parity sketches.
 
 Linked sets differ in at most ``slack`` blocks of their sketches, so by the pigeonhole principle any
-``slack + 1`` blocks of one include a block of the other. The join uses that in four phases:
+``slack + 1`` blocks of one include a block of the other. The join uses that in five phases:
 
 1. Count all blocks. A document with more than ``slack`` blocks that nobody shares has no link,
    which settles most of a corpus. Of the rest, equal sets become one node.
 2. Each node enters the buckets of its ``slack + 1`` rarest blocks. Linked nodes share a bucket.
 3. Verify each bucket's members against one of them. That connects a group of near copies with
    work in proportion to its size.
-4. Where a bucket still holds several components, verify all that lies between them, in tiles.
+4. A crowded bucket that still holds several components is mostly a passage that its members share.
+   Split such buckets by how many members hold each shingle, so that a shared passage alone makes
+   no candidates.
+5. Where a bucket still holds several components, verify all that lies between them, in tiles.
 
 A pair is skipped only if it can't link or if other links have connected it already.
 """
@@ -34,6 +37,8 @@ _SHINGLES_AT_ONCE = 2**18
 _MATRIX_COLUMNS = 4096
 _ANCHOR_STEPS = 2
 _MIXED = -1
+# A bucket is crowded, and a component large, if it takes more than this share of a tile.
+_TILE_SHARE = 1 / 8
 
 
 def jaccard_components(
@@ -45,9 +50,10 @@ def jaccard_components(
     their union. ``component_id`` is the smallest non-null ID that links reach, the row's own
     included. Shingles are compared by their 64-bit hashes.
 
-    A null or blank text has no shingles and links with nothing. Every row is a document, also one
-    with a null or repeated ID. Other columns are ignored, and no rows give no rows. ``tile_size``
-    is roughly the number of sets on each side of one task's comparison; it changes no result.
+    A null or blank text has no shingles and links with nothing. A text of any length is compared
+    whole, at eight bytes per shingle. Every row is a document, also one with a null or repeated ID.
+    Other columns are ignored, and no rows give no rows. ``tile_size`` is roughly the number of sets
+    on each side of one task's comparison; it changes no result.
     """
     with workspace(docs.sparkSession) as store:
         measured, nodes = _classes(docs, percent, width, tile_size, store)
@@ -108,9 +114,14 @@ def _classes(
     sets = store(sets.select("node", "n_shingles", "shingles"))
 
     buckets = store(_rarest_blocks(sets, percent))
-    stars = roots(_links_to_pivots(buckets, sets, percent), store)
+    is_crowded = F.col("crowd") > _TILE_SHARE * tile_size
+    stars = roots(_links_to_pivots(buckets, sets, is_crowded, percent), store)
     buckets = relabelled(buckets.withColumn("component", F.col("node")), "component", stars)
-    tiles = _tile_pairs(store(_divided(buckets)), sets, tile_size, store)
+    buckets = store(_divided(buckets))
+    if not buckets.where(is_crowded).isEmpty():
+        split = _by_rarest_shingles(buckets.where(is_crowded), sets, percent, store)
+        buckets = buckets.where(~is_crowded).unionByName(store(_divided(split)))
+    tiles = _tile_pairs(buckets, sets, tile_size, store)
     bridges = map_groups(tiles, ["pair"], partial(_verify_tiles, percent=percent), LINKS)
 
     nodes = relabelled(nodes.withColumn("component", F.col("node")), "component", stars)
@@ -163,7 +174,11 @@ def _sets(batches: Batches, percent: int, width: int) -> Batches:
 
 
 def _rarest_blocks(sets: DataFrame, percent: int) -> DataFrame:
-    """The shared ones among each node's ``slack + 1`` rarest blocks, with their ``crowd``."""
+    """Bucket rows for the shared ones among each node's ``slack + 1`` rarest blocks.
+
+    Such a row has the bucket's ``key`` and ``crowd``, the ``node`` and its ``size``, and its
+    ``reach``: the largest set that the node has to find through this bucket.
+    """
 
     def sketch(batches: Batches) -> Batches:
         for batch in batches:
@@ -175,20 +190,28 @@ def _rarest_blocks(sets: DataFrame, percent: int) -> DataFrame:
                     keys, owners = band.blocks(hashes, rows)
                     spare = np.bincount(owners, minlength=len(nodes)) - band.slack - 1
                     upper = pa.repeat(band.upper, len(keys))
-                    columns = [keys, nodes.take(owners), upper, spare[owners]]
-                    yield pa.record_batch(columns, ["key", "node", "upper", "spare"])
+                    columns = [keys, nodes.take(owners), sizes.take(owners), upper, spare[owners]]
+                    yield pa.record_batch(columns, ["key", "node", "size", "upper", "spare"])
 
-    blocks = map_batches(sets, sketch, "key long, node long, upper boolean, spare long")
+    blocks = map_batches(sets, sketch, "key long, node long, size long, upper boolean, spare long")
     shared = lookup_table(blocks, ["key"], crowd=F.count("*")).where("crowd > 1")
     commonest_first = Window.partitionBy("node", "upper").orderBy(F.desc("crowd"), "key")
     ranked = blocks.join(shared, "key").withColumn("rank", F.row_number().over(commonest_first))
-    return ranked.where("rank > spare").select("key", "node", "crowd")
+    reach = F.expr(f"size * 100 DIV {percent}").alias("reach")
+    return ranked.where("rank > spare").select("key", "crowd", "node", "size", reach)
 
 
-def _links_to_pivots(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The verified links between each bucket's smallest node and its other members."""
-    pairs = with_group_values(buckets, ["key"], pivot=F.min("node")).where("node != pivot")
-    pairs = pairs.select("node", "pivot").distinct().join(sets, "node")
+def _links_to_pivots(
+    buckets: DataFrame, sets: DataFrame, is_crowded: Column, percent: int
+) -> DataFrame:
+    """The verified links between each bucket's first node and its other members.
+
+    A crowded bucket also tries its smallest set, as that is the nearest to the shared passage.
+    """
+    pivots = {"first": F.min("node"), "smallest": F.min_by("node", F.when(is_crowded, F.col("size")))}
+    pivot = F.explode(F.array(*pivots)).alias("pivot")
+    pairs = with_group_values(buckets, ["key"], **pivots).select("node", pivot)
+    pairs = pairs.where("node != pivot").distinct().join(sets, "node")
     pairs = pairs.join(sets.toDF("pivot", "pivot_size", "pivot_shingles"), "pivot")
     overlap = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
     linked = overlap * (100 + percent) >= (F.col("n_shingles") + F.col("pivot_size")) * percent
@@ -196,47 +219,91 @@ def _links_to_pivots(buckets: DataFrame, sets: DataFrame, percent: int) -> DataF
 
 
 def _divided(buckets: DataFrame) -> DataFrame:
-    """The rows of the buckets that hold more than one component."""
-    spread = lookup_table(buckets, ["key"], low=F.min("component"), high=F.max("component"))
-    return buckets.join(spread.where("low != high"), "key", "left_semi")
+    """Of the buckets that hold several components, the rows that could have a partner there."""
+    spread = lookup_table(
+        buckets,
+        ["key"],
+        is_divided=F.min("component") != F.max("component"),
+        least_size=F.min("size"),
+        most_reach=F.max("reach"),
+    )
+    judged = buckets.join(spread.where("is_divided"), "key")
+    return judged.where("least_size <= reach AND size <= most_reach").select(buckets.columns)
+
+
+def _by_rarest_shingles(
+    crowded: DataFrame, sets: DataFrame, percent: int, store: Store
+) -> DataFrame:
+    """Deal the members of the crowded buckets into buckets of their rarest shingles.
+
+    Two sets share no more than their rarest common shingle and the commoner ones of either. All
+    that is rarer counts against the pair from both sides, which lowers their reach.
+    """
+    members = crowded.select("node", "component").distinct().join(sets, "node")
+    size = F.col("n_shingles").alias("size")
+    held = store(members).select("node", "component", size, F.explode("shingles").alias("key"))
+    is_divided = F.min("component") != F.max("component")
+    shared = lookup_table(held, ["key"], crowd=F.count("*"), is_divided=is_divided)
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("crowd"), "key")
+    ranked = held.join(shared.where("is_divided"), "key")
+    ranked = ranked.withColumn("overlap", F.row_number().over(commonest_first).cast("long"))
+    reach = F.expr(f"overlap * {100 + percent} DIV {percent} - size").alias("reach")
+    enough = ranked.where(F.col("overlap") * 100 >= F.col("size") * percent)
+    return store(enough.select("key", "crowd", "node", "size", reach, "component"))
+
+
+def _hosts() -> Column:
+    """Whether a bucket row reaches sets as large as its own. Of a linked pair, the smaller does."""
+    return F.col("reach") >= F.col("size")
 
 
 def _anchors(buckets: DataFrame) -> DataFrame:
-    """Each node's ``anchor``: the most crowded bucket that it or a node near it is in."""
+    """Each node's ``anchor``: the most crowded bucket in which it or a node near it hosts.
+
+    A node that hosts nowhere stays apart from those, with the others of its least crowded bucket.
+    """
     # One number is aggregated without sorting. Should two buckets get the same, they share a party.
     label = F.shiftleft(F.least("crowd", F.lit(2**31 - 1)), 32) + F.shiftrightunsigned("key", 32)
-    reached, best = buckets.withColumn("anchor", label), F.max("anchor")
+    hosts, best = buckets.where(_hosts()), F.max("anchor")
+    reached = hosts.withColumn("anchor", label)
     for _ in range(_ANCHOR_STEPS):
-        # A node is in no more buckets than its sketches have blocks, so a window can hold them.
+        # A node is in no more buckets than it has shingles and blocks, so a window can hold them.
         by_node = reached.withColumn("anchor", best.over(Window.partitionBy("node")))
-        reached = buckets.join(lookup_table(by_node, ["key"], anchor=best), "key")
-    return reached.groupBy("node").agg(best.alias("anchor"), F.min("component").alias("component"))
+        reached = hosts.join(lookup_table(by_node, ["key"], anchor=best), "key")
+    labelled = reached.unionByName(buckets.where(~_hosts()).withColumn("anchor", -label))
+    return labelled.groupBy("node", "component", "size").agg(best.alias("anchor"))
 
 
 def _tile_pairs(buckets: DataFrame, sets: DataFrame, tile_size: int, store: Store) -> DataFrame:
     """The sets, labelled with every ``pair`` of tiles in which they must be compared.
 
     Nodes with the same anchor form a party, and so does a large component among them, which needs
-    no comparing with itself. Each party is cut into tiles. Parties that share a bucket meet once,
-    however many buckets they share, so the choice of anchors affects only the amount of work.
+    no comparing with itself. Each party is cut into tiles. Two parties meet if, in some bucket, one
+    hosts and each reaches the other's smallest set. They meet once, however many such buckets they
+    share, so the choice of anchors affects only the amount of work.
     """
-    members = store(_anchors(buckets).join(sets.drop("shingles"), "node"))
+    members = store(_anchors(buckets))
     parties = with_group_values(members, ["anchor", "component"], kin=F.count("*"))
-    only = F.when(F.col("kin") > tile_size / 8, F.col("component")).otherwise(_MIXED)
+    only = F.when(F.col("kin") > _TILE_SHARE * tile_size, F.col("component")).otherwise(_MIXED)
     parties = parties.withColumn("party", F.struct("anchor", only.alias("only")))
-    room = F.sum(_SHINGLES_PER_SET + F.col("n_shingles")) / (_SHINGLES_PER_SET * tile_size)
-    members = store(with_group_values(parties, ["party"], tiles=F.ceil(room)))
+    room = F.sum(_SHINGLES_PER_SET + F.col("size")) / (_SHINGLES_PER_SET * tile_size)
+    members = store(with_group_values(parties, ["party"], tiles=F.ceil(room)).drop("size"))
 
-    present = buckets.select("key", "node").join(members, "node")
-    present = present.select("key", "party", "tiles").distinct()
-    meetings = present.join(present.toDF("key", "other", "other_tiles"), "key")
+    present = buckets.drop("component").join(members, "node").groupBy("key", "party", "tiles")
+    present = present.agg(
+        F.min("size").alias("size"), F.max("reach").alias("reach"), F.max(_hosts()).alias("hosts")
+    )
+    others = present.drop("hosts").toDF("key", "other", "other_tiles", "other_size", "other_reach")
+    meetings = present.where("hosts").join(others, "key")
     connected = (F.col("party.only") == F.col("other.only")) & (F.col("party.only") != _MIXED)
-    pairs = meetings.where((F.col("party") <= F.col("other")) & ~connected).drop("key").distinct()
-    pairs = pairs.withColumn("tile", F.explode(F.sequence(F.lit(1), "tiles")))
-    pairs = pairs.withColumn("other_tile", F.explode(F.sequence(F.lit(1), "other_tiles")))
-    left = F.struct("party", "tile")
-    right = F.struct(F.col("other").alias("party"), F.col("other_tile").alias("tile"))
-    pairs = pairs.where(left <= right).select(F.array_distinct(F.array(left, right)).alias("pair"))
+    meetings = meetings.where("other_size <= reach AND size <= other_reach").where(~connected)
+    other = F.struct(F.col("other").alias("party"), F.col("other_tiles").alias("tiles"))
+    sides = F.struct("party", "tiles"), other
+    pairs = meetings.select(F.least(*sides).alias("a"), F.greatest(*sides).alias("b")).distinct()
+    for side in ("a", "b"):
+        pairs = pairs.withColumn("tile", F.explode(F.sequence(F.lit(1), f"{side}.tiles")))
+        pairs = pairs.withColumn(side, F.struct(f"{side}.party", "tile"))
+    pairs = pairs.where("a <= b").select(F.array_distinct(F.array("a", "b")).alias("pair"))
 
     tiled = members.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles") + 1)
     tiled = tiled.join(sets.drop("n_shingles"), "node")

@@ -81,15 +81,21 @@ def test_the_tiles_alone_find_every_link(spark, rng, monkeypatch):
     assert bag(found) == all_pairs(rows, percent=90, width=2)
 
 
-def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, rng, monkeypatch):
-    shipped, tile_pairs = [], jaccard._tile_pairs
+@pytest.fixture
+def shipped(monkeypatch) -> list[int]:
+    """How many sets each join sends to be compared in tiles."""
+    counts, tile_pairs = [], jaccard._tile_pairs
 
     def counted(*arguments):
         sets = tile_pairs(*arguments)
-        shipped.append(sets.count())
+        counts.append(sets.count())
         return sets
 
     monkeypatch.setattr(jaccard, "_tile_pairs", counted)
+    return counts
+
+
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, rng, shipped):
     original = prose(rng, 150)
     texts = [edited(rng, original, 5), *(edited(rng, original, 1) for _ in range(1500))]
     found = jaccard_components(texts_table(spark, enumerate(texts)), tile_size=16)
@@ -97,6 +103,31 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, rng, m
     assert shipped[0] < 2 * len(texts)
 
 
+def boilerplate_corpus(count: int) -> list[tuple]:
+    """Families of documents that are one passage of 100 words and an ending."""
+
+    def numbered(name: str, words: int) -> str:
+        return " ".join(f"{name}.{at}" for at in range(words))
+
+    endings = {
+        "apart": lambda n: numbered(f"a{n}", 16),
+        "uneven": lambda n: numbered(f"b{n}", 6 + n % 19),
+        "in pairs": lambda n: f"{numbered(f'c{n // 2}', 15)} c{n}",
+        "barely apart": lambda n: f"{numbered(f'd{n // 3}', 2)} {numbered(f'e{n}', 14 + n % 3)}",
+        "one short": lambda n: numbered(f"f{n}", 20 if n else 5),
+    }
+    families = enumerate(endings.values())
+    texts = (f"{numbered(f'p{at}', 100)} {end(n)}" for at, end in families for n in range(count))
+    return list(enumerate(texts))
+
+
+def test_a_shared_passage_alone_makes_no_candidates(spark, shipped):
+    rows = boilerplate_corpus(150)
+    assert bag(jaccard_components(texts_table(spark, rows), tile_size=32)) == all_pairs(rows)
+    jaccard_components(texts_table(spark, boilerplate_corpus(600)), tile_size=32)
+    assert shipped[0] <= len(rows) and shipped[1] <= 5 * max(shipped[0], 1)
+
+
 @pytest.mark.parametrize("percent", [50, 80, 100])
 @pytest.mark.parametrize("hash_bits", [64, 30])
 def test_any_slack_plus_one_blocks_include_one_of_the_partner(percent, hash_bits):
