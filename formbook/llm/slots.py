@@ -52,17 +52,18 @@ def slot_pulls(page: Page) -> dict[int, int]:
 
 
 def _slots_after_headlines(page: Page) -> set[int]:
-    """After each of the page's highest headings, the first prose and the first outside furniture."""
+    """From each of the highest headings to its first sentence, and the first outside furniture."""
     highest = min((it.element.tag for it in page.blocks if it.is_heading), default="h2")
     slots, headline, is_first = set(), None, False
     for block in page.blocks:
         element = block.element
         if element.tag == min(highest, "h2"):
             headline, is_first = element, True
-        elif headline and not (block.is_heading or block.is_links or block.is_label):
+        elif headline and not (block.is_heading or block.is_links):
             if (is_first or not element.furniture) and headline.article in (None, element.article):
                 slots.add(element.role)
-            headline, is_first = headline if element.furniture else None, False
+            if not block.is_label:
+                headline, is_first = headline if element.furniture else None, False
     return slots
 
 
@@ -83,7 +84,8 @@ def _article_slot(page: Page, template: Template) -> list[Block]:
         if element.role in template.article_slots and (node.varies or not element.furniture):
             return template.article_slots[element.role]
         # An article may leave its usual slot empty, and be just a list or a title.
-        belongs = element.box.role in template.article_boxes or element.article or element.tag == "h1"
+        in_article = element.box.role in template.article_boxes or element.article
+        belongs = in_article or element.tag == "h1"
         return pulls[element.role] if belongs and node.varies and not element.furniture else 0
 
     fullest = max((block.element for block in page.blocks), key=weight, default=None)
@@ -139,22 +141,33 @@ class _Article:
         printed = set(filter(is_printed, repeated))
         return printed, printed.union(filter(is_stock, repeated))
 
+    def _is_frame(self, element: Element) -> bool:
+        return element.stop - element.first == len(self._page.blocks)
+
     def _find_headline(self) -> Block | None:
-        """The box's own title, or else the last of the highest headings that lead up to it."""
+        """The nearest of the highest headings that lead up to the text, or a label right above."""
         box = self._box
 
         def may_be(block: Block) -> bool:
             element = block.element
-            if not block.is_heading or block in self._printed:
+            if not block.is_heading:
+                is_own = block.is_label and not (block.is_links or block in self._stock)
+                return block.index == box.first - 1 and is_own and in_one_wrapper(block)
+            if block in self._printed:
                 return False
             if element.tag == "h1":
                 node = self._template.nodes.get(element.role)
-                return not element.furniture or bool(node and node.varies)
+                return not element.furniture or (node.varies if node else in_one_wrapper(block))
             is_near = block.index >= box.first - 1 or element.parent.stop >= box.stop
             return is_near and not element.furniture and block.index <= self._body[0].index
 
+        def in_one_wrapper(block: Block) -> bool:
+            is_free = not block.element.furniture or block.element.box.tag == "header"
+            return is_free and not self._is_frame(box.around(block))
+
         def precedence(block: Block) -> tuple:
-            return block.element.tag, block.index < box.first, abs(block.index - box.first)
+            level = block.element.tag if block.is_heading else "label"
+            return level, block.index < box.first, abs(block.index - box.first)
 
         return min(filter(may_be, self._page.blocks[: box.stop]), key=precedence, default=None)
 
@@ -164,16 +177,22 @@ class _Article:
         if headline is None or box.tag == "article":
             return blocks[box.first : box.stop]
         whole, is_part = box.around(headline), box.tag == "section"
-        if whole.stop - whole.first == len(blocks):
-            # The headline and the text meet only in the page's frame, which is no part of them.
-            first = min(headline.index, self._body[0].index)
-            return blocks[first : (whole if is_part else box).stop]
-        opening = blocks[box.first]
-        headline_varies = headline.element.role in self._template.nodes
-        if opening.is_heading and not (is_part or headline_varies):
-            # The box has a title of its own, and the one above it may be the site's.
-            return blocks[box.first : box.stop]
-        return blocks[whole.first : whole.stop]
+        if not self._is_frame(whole):
+            # Above a box with its own title, one that isn't known to vary may be the site's.
+            is_sure = is_part or headline.element.role in self._template.nodes
+            chosen = whole if is_sure or not blocks[box.first].is_heading else box
+            return blocks[chosen.first : chosen.stop]
+
+        # The headline and the text meet only in the page's frame, which is no part of them, and
+        # neither are the columns beside the text.
+        first = min(headline.index, self._body[0].index)
+        if is_part:
+            return blocks[first:]
+        wrappers = _with_ancestors([box]) - _with_ancestors([whole])
+        columns_from = min((wrapper.first for wrapper in wrappers), default=box.first)
+        between = blocks[first : box.first]
+        lead = [it for it in between if it.index < columns_from or it.element.box in wrappers]
+        return [*lead, *blocks[max(first, box.first) : box.stop]]
 
     def _outside_widgets(self, region: list[Block]) -> list[Block]:
         """The region without its widgets and without the menus at either end.
@@ -222,7 +241,9 @@ class _Article:
         own_flow = page.tally(lambda block: block in own and block.element.tag in FLOW)
 
         def is_widget(box: Element) -> bool:
-            opening = page.blocks[box.first]
+            opening, comes_last = page.blocks[box.first], box.first > self._body[-1].index
+            if comes_last and opening.is_heading and names_furniture(opening.text):
+                return True
             if opening in self._printed:
                 if box.stop - box.first == 1:
                     return False
@@ -231,7 +252,7 @@ class _Article:
             if texts(box) and not (own_texts if box.tag == "section" else own_prose)(box):
                 return True
             repeats = instances[box.role] > 1 or self._template.repeats(box.role)
-            return box.entry is box and repeats and box.first > self._body[-1].index
+            return comes_last and repeats and box.entry is box
 
         return is_widget
 

@@ -114,6 +114,8 @@ def test_an_empty_table(spark):
         ("<div><p>a</p><form><p>Name<input></form><p hidden>x</p><p>b<button>Go</div>", "a\nb"),
         ("<div class=a>tie</div><div class=b>eit</div>", "tie"),
         ("<p>1 < 2 <![odd]></span></div>still", "1 < 2 still"),
+        ("<h1>T</h1><div><div class=l>Ad.</div><div class=m>Some text.", "T\nSome text."),
+        ("<article><p>Some text.</p><section><h2>Comments</h2><p>Hi!</article>", "Some text."),
         pytest.param(f"<p>a&#{'9' * 5000};b&#{'0' * 5000}65;", "a\ufffdbA", id="long references"),
     ],
 )
@@ -137,7 +139,7 @@ FRAME = (
 # Articles in which something looks like furniture. Every block of each belongs to it.
 DECEPTIVE = {
     "category": "<article class='post category-social'><h2>{}</h2><p>{}</p><p>{}</p></article>",
-    "state": "<article><h1>{}</h1><div class='entry-content has-sidebar'><p>{}<p>{}</div></article>",
+    "state": "<article><h1>{}</h1><div class='entry-content has-sidebar'><p>{}<p>{}</article>",
     "slug": (
         "<article><h1>{}</h1><section id=intro><p>{}</p></section>"
         "<section id=related-work><h2>Related work</h2><p>{}</p></section></article>"
@@ -151,6 +153,12 @@ DECEPTIVE = {
         "<div class=w><div class=x><h1>{}</h1></div><div class=y><p>{}</p></div>"
         "<div class=z><p><b>Findings</b></p><p>{}</p></div></div>"
     ),
+    "untagged": "<div class=w><div class=x>{}</div><div class=y><p>{}</p><p>{}</p></div></div>",
+    "header": "<div class=w><header><h1>{}</h1></header><div class=y><p>{}</p></div></div>",
+    "steps": (
+        "<article><h1>{}</h1><p>{}</p><div class=step><h3>{}</h3><p>{}</p></div>"
+        "<div class=step><h3>{}</h3><p>{}</p></div></article>"
+    ),
     "table": (
         "<div class=w><h1>{}</h1><p>{}</p><table><tr><th>Name<th>Open<tr><td>{}<td>yes</table>"
         "<p><a href='/more'>{}</a></p></div>"
@@ -203,11 +211,11 @@ def test_copied_articles_keep_their_text_and_lose_rotating_adverts(spark, rng):
     layout = "<div class=w><h1>{}</h1><p>{}</p><p>{}</p><p>{}</p></div>"
     html, article = framed(rng, layout)
     title = article.splitlines()[0]
-    near_copies = [("twins", html, article), ("twins", *(it.replace(title, "T") for it in (html, article)))]
+    twins = [("twins", html.replace(title, it), article.replace(title, it)) for it in (title, "T")]
     stock = [f"</p><div class=v><p>{prose(rng, 12)}.</p></div><p>" for _ in range(3)]
     pages = [framed(rng, layout) for _ in range(20)] + [(html, article)] * 10
-    adverts = [("ads", it.replace("</p><p>", stock[n % 3], 1), text) for n, (it, text) in enumerate(pages)]
-    assert_articles(spark, [*near_copies, *adverts])
+    adverts = [("ads", it.replace("</p><p>", rng.choice(stock), 1), text) for it, text in pages]
+    assert_articles(spark, [*twins, *adverts])
 
 
 def test_classes_equal_a_plain_grouping_by_occurrence_vector(spark, rng):
