@@ -4,37 +4,47 @@ Rotated to their principal axes, unit vectors keep their products but carry most
 the leading dimensions. A product is added up from those first. What the remaining dimensions can
 still add is at most the product of their norms, so most pairs are given up early.
 
-Vectors are tiled in the order of their first coordinate, and tiles that lie too far apart on it
-never meet. Embeddings that are spread evenly in all directions gain nothing from that, and their
-work grows with the square of the number of tiles; it stays evenly divided between tasks.
+Vectors are tiled along a Z-order curve through the first few axes, and tiles whose boxes on those
+axes lie too far apart never meet. Tasks read the tiles in place, so the shuffles grow only with the
+input. Embeddings that are spread evenly in all directions gain nothing from the boxes, and their
+arithmetic grows with the square of the number of tiles; it stays evenly divided between tasks.
 """
 
 from collections.abc import Iterator
-from math import sqrt
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.columns import or_zero
-from formbook.llm.batches import Batches, map_batches, map_groups
+from formbook.llm.axes import leading_axes, scaled, unit_vectors
+from formbook.llm.batches import Batches, map_batches
 from formbook.llm.components import roots, smallest_reachable, with_component_id
-from formbook.llm.running import with_totals_before
-from formbook.llm.workspace import Store, stored, stored_with_ids, workspace
-from formbook.operators.groups import lookup_table, with_group_values
-
-# Longer vectors keep their own axes, which bounds the matrix that is collected and broadcast.
-MAX_ROTATED_DIMENSIONS = 4096
-_TILE_VALUES = 2**21
+from formbook.llm.tiles import (
+    TILE_ROWS,
+    TileStore,
+    as_lists,
+    as_matrix,
+    cut_into_tiles,
+    pair_products,
+    tile_store,
+    vector_length,
+)
+from formbook.llm.workspace import stored, stored_with_ids, workspace
+from formbook.operators.groups import lookup_table
+
+_BOX_AXES = 6
+_BITS_PER_AXIS = 10
 _ROWS_AT_ONCE = 64
 # Bounds are taken in single precision, so a pair is given up only if it misses by this much.
 _ROUNDING = 1e-3
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.9, tile_size: int = 4096
+    vectors: DataFrame, threshold: float = 0.9, tile_size: int = TILE_ROWS
 ) -> DataFrame:
     """Link the rows of ``vec_id`` and ``embedding`` whose cosine is at least ``threshold``.
 
@@ -43,39 +53,31 @@ def near_duplicate_vectors(
     Cosines are decided in double precision, and no link is missed.
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing,
-    and neither do two of different lengths. Every row counts, also one with a null or repeated ID.
-    Other columns are ignored, and no rows give no rows. ``tile_size`` changes no result.
+    and neither do two of different lengths. Every length, however great, gets axes of its own.
+    Every row counts, also one with a null or repeated ID. Other columns are ignored, and no rows
+    give no rows. ``tile_size`` changes no result.
     """
     if not -1 <= threshold <= 1:
         raise ValueError(f"a cosine lies from -1 to 1, not at {threshold}")
     single = vectors.select("embedding").dtypes[0][1] == "array<float>"
     vector = F.col("embedding") if single else F.col("embedding").cast("array<double>")
-    finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
-    usable = finite & F.exists(vector, lambda value: value != 0)
-    rows = vectors.select(F.col("vec_id").cast("long"), F.when(usable, vector).alias("vector"))
+    # Equal vectors become one node, which their rows find again by 128 bits of hash.
+    content = F.when(_is_usable(vector), F.struct(F.xxhash64(vector), F.xxhash64(F.lit(1), vector)))
+    rows = vectors.select(F.col("vec_id").cast("long"), vector, content)
+    rows = rows.toDF("vec_id", "vector", "content")
 
     spark = vectors.sparkSession
-    with workspace(spark) as store:
-        distinct = lookup_table(rows, ["vector"], first_id=F.min("vec_id"), copies=F.count("*"))
-        nodes = stored_with_ids(distinct, "node", store)
-        axes = spark.sparkContext.broadcast(_principal_axes(nodes))
-
-        def place(batches: Batches) -> Batches:
-            for batch in batches:
-                yield batch.append_column("lead", _first_coordinates(batch["vector"], axes.value))
-
-        def compare(tiles: pa.Table) -> pa.Table:
-            unpacked = [_Tile(members.values, axes.value) for members in tiles["members"]]
-            return _summary(unpacked, threshold)
-
-        placed = nodes.select("node", "copies", "vector")
-        placed = map_batches(placed, place, f"{placed.schema.toDDL()}, lead double")
-        pairs = _tile_pairs(placed, threshold, tile_size, store)
-        found = store(map_groups(pairs, ["pair"], compare, "node long, root long, nearby long"))
+    with workspace(spark) as store, tile_store(spark) as tiles:
+        merged = {"first_id": F.min("vec_id"), "copies": F.count("*"), "vector": F.first("vector")}
+        nodes = stored_with_ids(lookup_table(rows, ["content"], **merged), "node", store)
+        index = store(_tiled(nodes.select("node", "copies", "vector"), tiles, tile_size))
+        meetings = tiles.meetings(index, index, partial(_within_reach, threshold=threshold))
+        compare = partial(_compare, tiles=tiles, threshold=threshold)
+        found = store(map_batches(meetings, compare, "node long, root long, nearby long"))
 
         classes = with_component_id(nodes, roots(found.select("node", "root"), store))
         counts = lookup_table(found, ["node"], nearby=F.sum("nearby"))
-        result = rows.join(classes.join(counts, "node", "left"), "vector", "left").select(
+        result = rows.join(classes.join(counts, "node", "left"), "content", "left").select(
             "vec_id",
             (or_zero(F.col("copies") - 1) + or_zero("nearby")).alias("n_links"),
             F.coalesce("component_id", "vec_id").alias("component_id"),
@@ -83,93 +85,86 @@ def near_duplicate_vectors(
         return stored(result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    """Vectors of one length as rows, scaled by powers of two so that no product overflows."""
-    values = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
-
-
-def _units(values: np.ndarray) -> np.ndarray:
-    return values / np.linalg.norm(values, axis=1, keepdims=True)
-
-
-def _principal_axes(nodes: DataFrame) -> np.ndarray:
-    """As columns, the axes of all vectors of the commonest length, the most important first."""
-    lengths = nodes.groupBy(F.size("vector").alias("length")).count()
-    usual = lengths.orderBy(F.desc("count"), "length").first()
-    if usual is None or usual["length"] > MAX_ROTATED_DIMENSIONS:
-        return np.empty((0, 0))
-    length = usual["length"]
-
-    def second_moments(batches: Batches) -> Batches:
-        units = (_units(_matrix(batch["vector"])) for batch in batches if len(batch))
-        moments = np.ravel(sum((rows.T @ rows for rows in units), start=0.0))
-        yield pa.record_batch({"cell": np.arange(len(moments)), "moment": moments})
-
-    alike = nodes.select("vector").where(F.size("vector") == length)
-    cells = map_batches(alike, second_moments, "cell long, moment double")
-    totals = cells.groupBy("cell").agg(F.sum("moment").alias("moment")).toArrow().sort_by("cell")
-    return np.linalg.eigh(totals["moment"].to_numpy().reshape(length, length))[1][:, ::-1].copy()
-
-
-def _first_coordinates(vectors: pa.Array, axes: np.ndarray) -> pa.Array:
-    leads = np.zeros(len(vectors))
-    rotated = pc.list_value_length(vectors).to_numpy() == len(axes)
-    if rotated.any():
-        leads[rotated] = _units(_matrix(vectors.filter(rotated))) @ axes[:, 0]
-    return pa.array(leads)
-
-
-def _tile_pairs(placed: DataFrame, threshold: float, tile_size: int, store: Store) -> DataFrame:
-    """Each tile's ``members``, once for every ``pair`` of tiles in which it may have links."""
-    sized = placed.withColumn("length", F.size("vector"))
-    ranked = with_totals_before(sized, ["length", "lead", "node"], store, rank=F.lit(1))
-    rows_per_tile = F.least(F.lit(tile_size), F.ceil(_TILE_VALUES / F.col("length")))
-    tiles = ranked.groupBy("length", F.floor(F.col("rank") / rows_per_tile).alias("tile")).agg(
-        F.min("lead").alias("lowest"),
-        F.max("lead").alias("highest"),
-        F.collect_list(F.struct("node", "copies", "vector")).alias("members"),
-    )
-    tiles = store(tiles)
-
-    # Unit vectors that link are at most this far apart, and so are their first coordinates.
-    reach = sqrt(2 - 2 * threshold) + _ROUNDING
-    later = with_group_values(tiles, ["length"], last=F.max("tile")).select(
-        "length", "tile", "highest", F.explode(F.sequence("tile", "last")).alias("other")
-    )
-    starts = tiles.select("length", F.col("tile").alias("other"), "lowest")
-    near = later.join(starts, ["length", "other"]).where(F.expr("lowest - highest") <= reach)
-    wanted = near.select(
-        F.struct("length", "tile", "other").alias("pair"),
-        "length",
-        F.explode(F.array_distinct(F.array("tile", "other"))).alias("tile"),
-    )
-    return wanted.join(tiles, ["length", "tile"]).select("pair", "members")
+def _is_usable(vector: Column) -> Column:
+    # NaN sorts above infinity, and a fruitless search of an array that holds a null gives null.
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    return (largest > 0) & (largest < float("inf")) & ~F.array_contains(vector, float("inf"))
+
+
+def _tiled(nodes: DataFrame, tiles: TileStore, tile_size: int) -> DataFrame:
+    """Store neighbouring nodes together, and list each tile with the corners of its box."""
+    axes = leading_axes(nodes, tiles)
+
+    def coordinates(tile: pa.RecordBatch) -> np.ndarray:
+        rotated = unit_vectors(tile["vector"]) @ axes.of_length(vector_length(tile))
+        return np.pad(rotated.astype(np.float32), [(0, 0), (0, max(0, _BOX_AXES - len(rotated.T)))])
+
+    def place(batches: Batches) -> Batches:
+        for tile in cut_into_tiles(batches):
+            yield tile.append_column("place", pa.array(_z_order(coordinates(tile)[:, :_BOX_AXES])))
+
+    def write(batches: Batches) -> Batches:
+        for tile in cut_into_tiles(batches, tile_size):
+            leading = coordinates(tile)
+            yield pa.record_batch(
+                {
+                    "file": [tiles.write(tile.append_column("leading", as_lists(leading)))],
+                    "length": [vector_length(tile)],
+                    "lows": as_lists(leading[:, :_BOX_AXES].min(axis=0, keepdims=True)),
+                    "highs": as_lists(leading[:, :_BOX_AXES].max(axis=0, keepdims=True)),
+                }
+            )
+
+    length = F.size("vector")
+    schema, along_curve = f"{nodes.schema.toDDL()}, place long", [length, "place", "node"]
+    placed = map_batches(nodes.sortWithinPartitions(length), place, schema)
+    in_order = placed.repartitionByRange(*along_curve).sortWithinPartitions(*along_curve)
+    listed = "file string, length long, lows array<float>, highs array<float>"
+    return map_batches(in_order.drop("place"), write, listed)
+
+
+def _z_order(coordinates: np.ndarray) -> np.ndarray:
+    """Each row's place on a curve that keeps nearby points together."""
+    # Zero lies a third of the way along, so that an axis with little spread isn't split early.
+    cells = ((coordinates + 1) / 3 * 2**_BITS_PER_AXIS).astype(np.int64)
+    places = np.zeros(len(cells), np.int64)
+    for bit in reversed(range(_BITS_PER_AXIS)):
+        for axis in cells.T:
+            places = places << 1 | axis >> bit & 1
+    return places
+
+
+def _within_reach(tile: dict, page: pa.RecordBatch, threshold: float) -> np.ndarray:
+    """The tiles, from this one on, whose boxes are no farther off than linked unit vectors are."""
+    lows, highs = as_matrix(page["lows"]), as_matrix(page["highs"])
+    gaps = np.maximum(lows - tile["highs"], tile["lows"] - highs).clip(0)
+    later = pc.greater_equal(page["file"], tile["file"]).to_numpy(zero_copy_only=False)
+    return later & ((gaps**2).sum(axis=1) <= 2 - 2 * threshold + _ROUNDING)
+
+
+def _compare(batches: Batches, tiles: TileStore, threshold: float) -> Batches:
+    for meeting in (row for batch in batches for row in batch.to_pylist()):
+        own = _Tile(tiles.read(meeting["file"]))
+        for name in meeting["partners"]:
+            both = [own] if name == meeting["file"] else [own, _Tile(tiles.read(name))]
+            yield _summary(both, threshold)
 
 
 class _Tile:
-    """A tile's vectors, and their rotated unit vectors cut into stages of dimensions."""
+    """A tile's vectors, and their leading coordinates cut into stages of dimensions."""
 
-    def __init__(self, members: pa.StructArray, axes: np.ndarray):
-        nodes, copies, vectors = members.flatten()
-        self.nodes, self.copies, self.values = nodes.to_numpy(), copies.to_numpy(), _matrix(vectors)
+    def __init__(self, tile: pa.RecordBatch):
+        self.nodes, self.copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+        self.values, leading = scaled(tile["vector"]), as_matrix(tile["leading"])
         self.norms = np.linalg.norm(self.values, axis=1)
-        units, length = _units(self.values), self.values.shape[1]
-        rotated = (units @ axes if length == len(axes) else units).astype(np.float32)
-        cuts = [length // 4, length // 2, 3 * length // 4]
-        self.stages = [np.ascontiguousarray(stage) for stage in np.hsplit(rotated, cuts)[:-1]]
-        self.suffix_norms = [np.linalg.norm(rotated[:, cut:], axis=1) for cut in cuts]
+        cuts = [leading.shape[1] * quarters // 4 for quarters in (2, 3, 4)]
+        self.stages = [np.ascontiguousarray(stage) for stage in np.hsplit(leading, cuts[:-1])]
+        left_over = 1 + _ROUNDING**2 - np.square(leading, dtype=float).cumsum(axis=1)
+        self.suffix_norms = [np.sqrt(left_over[:, cut - 1]).astype(np.float32) for cut in cuts]
         # With the suffix norm as one more dimension, a matrix product gives the first bound.
         self.head = np.column_stack([self.stages[0], self.suffix_norms[0]])
 
 
-def _products(left: np.ndarray, right: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """The products of rows ``left[i]`` and ``right[j]``, by whichever way takes less memory."""
-    if len(i) * left.shape[1] > len(left) * len(right):
-        return (left @ right.T)[i, j]
-    return np.einsum("pd,pd->p", left[i], right[j])
-
-
 def _links(left: _Tile, right: _Tile, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The positions of the linked pairs, for a few rows of ``left`` at a time."""
     floor = threshold - _ROUNDING
@@ -181,15 +176,15 @@ def _links(left: _Tile, right: _Tile, threshold: float) -> Iterator[tuple[np.nda
             i, j = i[i + start < j], j[i + start < j]
         totals = bounds[i, j] - left.suffix_norms[0][rows][i] * right.suffix_norms[0][j]
         for stage in range(1, len(left.stages)):
-            totals += _products(left.stages[stage][rows], right.stages[stage], i, j)
+            totals += pair_products(left.stages[stage][rows], right.stages[stage], i, j)
             at_most = totals + left.suffix_norms[stage][rows][i] * right.suffix_norms[stage][j]
             i, j, totals = (values[at_most >= floor] for values in (i, j, totals))
-        products = _products(left.values[rows], right.values, i, j)
+        products = pair_products(left.values[rows], right.values, i, j)
         linked = products / (left.norms[rows][i] * right.norms[j]) >= threshold
         yield i[linked] + start, j[linked]
 
 
-def _summary(tiles: list[_Tile], threshold: float) -> pa.Table:
+def _summary(tiles: list[_Tile], threshold: float) -> pa.RecordBatch:
     """For the links within one tile or between two: each node's count, and whom they connect."""
     nodes = np.concatenate([tile.nodes for tile in tiles])
     copies = np.concatenate([tile.copies for tile in tiles])
@@ -199,4 +194,5 @@ def _summary(tiles: list[_Tile], threshold: float) -> pa.Table:
         np.add.at(nearby, i, copies[j])
         np.add.at(nearby, j, copies[i])
         labels = smallest_reachable(len(nodes), labels[i], labels[j])[labels]
-    return pa.table({"node": nodes, "root": nodes[labels], "nearby": nearby}).filter(nearby > 0)
+    found = pa.record_batch({"node": nodes, "root": nodes[labels], "nearby": nearby})
+    return found.filter(nearby > 0)

@@ -82,7 +82,8 @@ class TileStore:
             for tile in (tile for batch in batches for tile in batch.to_pylist()):
                 found = list(partners_of(tile, index))
                 if shares := [found[at : at + per_task] for at in range(0, len(found), per_task)]:
-                    yield pa.record_batch({"file": [tile["file"]] * len(shares), "partners": shares})
+                    files = [tile["file"]] * len(shares)
+                    yield pa.record_batch({"file": files, "partners": shares})
 
         listed = map_batches(left, list_partners, "file string, partners array<string>")
         return listed.repartition(ceil(pairs / per_task))

@@ -7,8 +7,9 @@ from math import cos, hypot, inf, isfinite, nan, sin
 import numpy as np
 import pytest
 
-from formbook.llm import embeddings
+from formbook.llm.axes import leading_axes
 from formbook.llm.embeddings import near_duplicate_vectors
+from formbook.llm.tiles import TileStore, tile_store
 from tests.llm.corpora import bag, component_ids, with_clashing_columns
 
 UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, inf], [-inf, 1.0]]
@@ -46,19 +47,51 @@ def test_links_and_components_equal_those_of_all_pairs(spark):
     assert bag(near_duplicate_vectors(table(spark, rows), tile_size=70)) == all_pairs(rows)
 
 
-def test_tiles_far_apart_on_the_first_axis_never_meet(spark, monkeypatch):
-    met, tile_pairs = [], embeddings._tile_pairs
+@pytest.fixture
+def met(monkeypatch) -> list[tuple[int, int]]:
+    """For each search, its number of tiles and how many pairs of them meet."""
+    counts, meetings = [], TileStore.meetings
 
-    def counted(*arguments):
-        tiles = tile_pairs(*arguments)
-        met.append(tiles.select("pair").distinct().count())
-        return tiles
+    def counted(store, index, *arguments):
+        found = meetings(store, index, *arguments)
+        counts.append((index.count(), sum(len(row.partners) for row in found.collect())))
+        return found
 
-    monkeypatch.setattr(embeddings, "_tile_pairs", counted)
+    monkeypatch.setattr(TileStore, "meetings", counted)
+    return counts
+
+
+def test_tiles_far_apart_on_the_first_axis_never_meet(spark, met):
     rows = [(n, np.float32([cos(n / 32), sin(n / 32), 0.01]).tolist()) for n in range(200)]
     found = near_duplicate_vectors(table(spark, rows, "float"), threshold=0.99, tile_size=10)
     assert bag(found) == all_pairs(rows, 0.99)
-    assert met[0] < 20 * 21 / 2 / 2
+    assert met[0][1] < 20 * 21 / 2 / 2
+
+
+def test_neither_do_tiles_that_only_later_axes_tell_apart(spark, met):
+    generator = np.random.default_rng(4)
+    angles = generator.uniform(0, 6.28, 400)
+    circle = ([1.0, cos(it), sin(it), *generator.normal(0, 0.01, 9).tolist()] for it in angles)
+    rows = list(enumerate(circle))
+    found = near_duplicate_vectors(table(spark, rows), threshold=0.99, tile_size=10)
+    assert bag(found) == all_pairs(rows, 0.99)
+    tiles, pairs = met[0]
+    assert pairs < tiles * (tiles + 1) / 2 / 3
+
+
+def test_every_length_gets_the_axes_that_hold_most_of_its_vectors(spark):
+    generator = np.random.default_rng(6)
+    spreads = [generator.normal(size=(3, length)) * [[4], [2], [1]] for length in (40, 4200)]
+    blocks = [generator.normal(size=(50, 3)) @ spread for spread in spreads]
+    blocks = [block + generator.normal(scale=0.2, size=block.shape) for block in blocks]
+    rows = [(vector,) for block in blocks for vector in block.tolist()]
+    with tile_store(spark) as store:
+        found = leading_axes(spark.createDataFrame(rows, "vector array<double>").coalesce(1), store)
+        for block in blocks:
+            units, axes = np.array(list(map(unit, block.tolist()))), found.of_length(block.shape[1])
+            np.testing.assert_allclose(axes.T @ axes, np.eye(axes.shape[1]), atol=1e-9)
+            held = np.linalg.norm(units @ axes[:, :3], axis=0)
+            np.testing.assert_allclose(held, np.linalg.svd(units, compute_uv=False)[:3], rtol=1e-3)
 
 
 @pytest.mark.parametrize("rows", [[], list(enumerate(UNUSABLE))])
