@@ -2,30 +2,30 @@
 
 A model holds each language's character n-gram probabilities, from which every word gets a
 likelihood per language. Expectation-maximisation then estimates the share of a document's words
-that each language wrote. Of the language sets that its largest shares suggest, the one with the
-best penalised likelihood wins, so a few stray words don't count as a language (after Lui, Lau and
-Baldwin, 2014). One more component, under which all n-grams are equally likely, takes the words that
-fit no learned language, such as those of another script or random letters.
+that each language wrote. The set of languages grows for as long as the penalised likelihood does,
+so a few stray words don't count as a language (after Lui, Lau and Baldwin, 2014). One more
+component, under which all n-grams are equally likely, takes the words that fit no learned language,
+such as those of another script or random letters.
 """
 
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.llm.batches import Batches, map_batches, map_texts, offsets_of, slices
+from formbook.llm.mixtures import Mixtures
 
 UNDETERMINED = "und"
 
 _LONGEST_NGRAM = 4
-_BUCKET_BITS = 18
-_BUCKETS = 2**_BUCKET_BITS
+_FEWEST_BUCKET_BITS, _MOST_BUCKET_BITS = 8, 18
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _SLICE_BYTES = 2**21
 
@@ -35,68 +35,68 @@ _BACKGROUND = 0.01
 _OVERLAP = 5
 # Names and loan words turn up anywhere, so no word rules a language out by more than this.
 _LEAST_LIKELIHOOD = 1e-4
-_FIRST_ROUNDS, _REFIT_ROUNDS = 8, 3
 
 _MIXTURE = "map<string, double>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``languages``, commonest first, and a column of n-gram log probabilities for each.
+    """The ``languages``, commonest first, and a row of n-gram log probabilities for each.
 
-    A last column stands for text in none of them.
+    A last row stands for text in none of them.
     """
 
     languages: list[str]
     log_probabilities: np.ndarray
 
 
-def train_language_model(docs: DataFrame, max_languages: int = 256) -> LanguageModel:
-    """Count the n-grams of every ``text`` under its ``lang``.
+def train_language_model(docs: DataFrame, model_cells: int = 2**24) -> LanguageModel:
+    """Count the n-grams of every whole ``text`` under its ``lang``, for any number of labels.
 
-    Rows without a label or a letter teach nothing, and a repeated row counts again. N-grams are
-    hashed, so the model takes 1 MB per language whatever the corpus; more than ``max_languages``
-    labels raise ``ValueError``.
+    Rows without a label or a letter teach nothing, and a repeated row counts again. Other columns
+    are ignored, and no rows give a model without languages. N-grams are hashed into buckets, fewer
+    of them for very many labels, so a model holds about ``model_cells`` numbers at most.
     """
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     labelled = labelled.where("lang IS NOT NULL")
-    if labelled.select("lang").distinct().count() > max_languages:
-        raise ValueError(f"the documents have more than {max_languages} language labels")
-    counts = map_batches(labelled, _ngram_counts, "lang string, bucket long, count long")
+    per_label = model_cells // max(1, labelled.select("lang").distinct().count())
+    bits = min(max(per_label.bit_length() - 1, _FEWEST_BUCKET_BITS), _MOST_BUCKET_BITS)
+    count = partial(_ngram_counts, buckets=2**bits)
+    counts = map_batches(labelled, count, "lang string, bucket long, count long")
     counts = counts.groupBy("lang", "bucket").agg(F.sum("count").alias("count")).toArrow()
 
     totals = counts.group_by("lang").aggregate([("count", "sum")])
     languages = totals.sort_by([("count_sum", "descending"), ("lang", "ascending")])["lang"]
-    shares = np.zeros((_BUCKETS, len(languages)), np.float32)
-    columns = pc.index_in(counts["lang"], value_set=languages.combine_chunks()).to_numpy()
-    shares[counts["bucket"].to_numpy(), columns] = counts["count"].to_numpy()
-    shares /= shares.sum(axis=0, dtype=float)
-    background = (shares.sum(axis=1, keepdims=True) + 1 / _BUCKETS) / (len(languages) + 1)
+    shares = np.zeros((len(languages), 2**bits), np.float32)
+    rows = pc.index_in(counts["lang"], value_set=languages.combine_chunks()).to_numpy()
+    shares[rows, counts["bucket"].to_numpy()] = counts["count"].to_numpy()
+    shares /= shares.sum(axis=1, dtype=float, keepdims=True)
+    unknown = np.full(2**bits, 2**-bits, np.float32)
+    background = (shares.sum(axis=0) + unknown) / (len(languages) + 1)
     smoothed = (1 - _BACKGROUND) * shares + _BACKGROUND * background
-    unknown = np.full((_BUCKETS, 1), 1 / _BUCKETS, np.float32)
-    return LanguageModel(languages.to_pylist(), np.log(np.hstack([smoothed, unknown])))
+    return LanguageModel(languages.to_pylist(), np.log(np.vstack([smoothed, unknown])))
 
 
-def with_language(
-    docs: DataFrame, model: LanguageModel, most_mixed: int = 3, penalty: float = 2.0
-) -> DataFrame:
+def with_language(docs: DataFrame, model: LanguageModel, penalty: float = 2.0) -> DataFrame:
     """Add, or replace, three columns that are inferred from each row's whole ``text`` alone.
 
-    ``lang_shares`` maps the chosen languages, ``most_mixed`` at most, to their shares of the words.
-    Each costs ``penalty`` times the logarithm of the word count. ``lang_pred`` is the learned one
-    with the largest share; a tie goes to the commoner language. ``score`` is that share times the
+    ``lang_shares`` maps the chosen languages, however many, to their shares of the words. Each
+    costs ``penalty`` times the logarithm of the word count. ``lang_pred`` is the learned one with
+    the largest share; a tie goes to the commoner language. ``score`` is that share times the
     probability that it isn't really one of the languages left out.
 
     Words that fit no learned language have their share under ``und``. A text with no others gets
     the language that it fits least badly, and a score of 0.
 
     A text that is null or has no letter gets ``und``, a score of 0 and no shares, and so does every
-    text under a model that has learned nothing.
+    text under a model that has learned nothing. A long text takes memory in proportion to itself,
+    plus two numbers per language and different word. Repeated rows fare alike, other columns stay,
+    and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     inferred = map_texts(
         "text",
-        lambda texts: _infer(texts, shared.value, most_mixed, penalty),
+        lambda texts: _infer(texts, shared.value, penalty),
         f"struct<lang_pred string, score double, lang_shares {_MIXTURE}>",
         _SLICE_BYTES * 4 // max(4, len(model.languages)),
     )
@@ -104,6 +104,12 @@ def with_language(
     return rest.withColumn("lang_pred", inferred).select(rest["*"], "lang_pred.*")
 
 
+def learned_share() -> Column:
+    """After :func:`with_language`, the share of a text's words in any of the learned languages."""
+    learned = F.map_filter("lang_shares", lambda language, _: language != UNDETERMINED)
+    return F.aggregate(F.map_values(learned), F.lit(0.0), lambda total, share: total + share)
+
+
 @cache
 def _letters() -> np.ndarray:
     return np.char.isalpha(np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1"))
@@ -131,7 +137,7 @@ class _Words:
         """Add up values per character into values per distinct word."""
         return np.add.reduceat(values, offsets_of(self.lengths)[:-1])
 
-    def ngrams(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def ngrams(self, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each length: the bucket of the n-gram at each character, and whether it counts.
 
         Anything but a letter is a boundary, which an n-gram may begin or end with.
@@ -143,91 +149,56 @@ class _Words:
                 counts = self._is_letter | np.roll(self._is_letter, -1)
             elif step > 1:
                 counts = counts & np.roll(self._is_letter, 1 - step)
-            yield (hashes >> np.uint32(32 - _BUCKET_BITS)).astype(np.intp), counts
+            yield (hashes >> np.uint32(33 - buckets.bit_length())).astype(np.intp), counts
 
+    def likelihoods(self, model: LanguageModel) -> np.ndarray:
+        """A row per language, of each distinct word's likelihood beside that in its best one."""
+        ngrams = list(self.ngrams(model.log_probabilities.shape[1]))
+        per_character = (
+            sum(language.take(found) * counts for found, counts in ngrams)
+            for language in model.log_probabilities
+        )
+        logs = np.array(list(map(self.per_kind, per_character))) / _OVERLAP
+        return np.maximum(np.exp(logs - logs.max(axis=0)), _LEAST_LIKELIHOOD)
 
-def _ngram_counts(batches: Batches) -> Batches:
+
+def _ngram_counts(batches: Batches, buckets: int) -> Batches:
     for batch in batches:
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            totals = np.zeros(_BUCKETS)
+            totals = np.zeros(buckets)
             for part in slices(texts, _SLICE_BYTES):
                 words = _Words(texts[part])
                 uses = np.bincount(words.kinds, minlength=len(words.lengths)).repeat(words.lengths)
-                for buckets, counts in words.ngrams():
-                    totals += np.bincount(buckets, uses * counts, _BUCKETS)
+                for found, counts in words.ngrams(buckets):
+                    totals += np.bincount(found, uses * counts, buckets)
             seen = np.flatnonzero(totals)
             columns = [pa.repeat(language, len(seen)), seen, totals[seen].astype(np.int64)]
             yield pa.record_batch(columns, ["lang", "bucket", "count"])
 
 
-class _Mixtures:
-    """Word likelihoods of documents that have words. Shares have a row per language."""
-
-    def __init__(self, words: _Words, model: LanguageModel):
-        logs = np.zeros((words.lengths.sum(), len(model.languages) + 1), np.float32)
-        for buckets, counts in words.ngrams():
-            logs += model.log_probabilities.take(buckets, axis=0) * counts[:, None]
-        logs = np.ascontiguousarray(words.per_kind(logs).T) / _OVERLAP
-        relative = np.maximum(np.exp(logs - logs.max(axis=0)), _LEAST_LIKELIHOOD)
-        self._likelihoods = relative.take(words.kinds, axis=1)
-        self.counts = words.counts[words.counts > 0]
-
-    def _per_document(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, offsets_of(self.counts)[:-1], axis=-1).astype(float)
-
-    def _weighted(self, shares: np.ndarray) -> np.ndarray:
-        return shares.astype(np.float32).repeat(self.counts, axis=1) * self._likelihoods
-
-    def fitted(self, shares: np.ndarray, rounds: int) -> np.ndarray:
-        """The shares after rounds of expectation-maximisation. A share of 0 stays 0."""
-        for _ in range(rounds):
-            authorship = self._weighted(shares)
-            authorship /= authorship.sum(axis=0)
-            shares = self._per_document(authorship)
-        return shares / shares.sum(axis=0)
-
-    def log_likelihood(self, shares: np.ndarray) -> np.ndarray:
-        """How well the shares explain each document."""
-        return self._per_document(np.log(self._weighted(shares).sum(axis=0)))
-
-    def unmixed_log_likelihoods(self) -> np.ndarray:
-        """How well each language alone explains each document."""
-        return self._per_document(np.log(self._likelihoods))
-
-
-def _best_shares(mixtures: _Mixtures, languages: int, most: int, penalty: float) -> np.ndarray:
-    free = mixtures.fitted(np.ones((languages, len(mixtures.counts))), _FIRST_ROUNDS)
-    ranks = np.argsort(np.argsort(-free, axis=0, kind="stable"), axis=0)
-    best, best_merit = free, np.full(len(mixtures.counts), -np.inf)
-    for size in range(1, min(most, languages) + 1):
-        shares = mixtures.fitted(free * (ranks < size), _REFIT_ROUNDS if size > 1 else 0)
-        merit = mixtures.log_likelihood(shares) - size * penalty * np.log1p(mixtures.counts)
-        best, best_merit = np.where(merit > best_merit, shares, best), np.maximum(merit, best_merit)
-    return best
-
-
-def _leaders(mixtures: _Mixtures, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _leaders(mixtures: Mixtures) -> tuple[np.ndarray, np.ndarray]:
     """Each document's leading learned language, and its score."""
-    alone, learned = mixtures.unmixed_log_likelihoods(), shares[:-1]
-    leaders = np.where(learned.any(axis=0), learned, alone[:-1]).argmax(axis=0)
+    alone, shares = mixtures.unmixed_log_likelihoods.T, mixtures.shares.T
+    leaders = np.where(shares[:-1].any(axis=0), shares[:-1], alone[:-1]).argmax(axis=0)
     leading = leaders, np.arange(len(leaders))
     doubt = (np.exp(np.minimum(alone - alone[leading], 0)) * (shares == 0)).sum(axis=0)
     return leaders, shares[leading] / (1 + doubt)
 
 
-def _infer(texts: pa.Array, model: LanguageModel, most_mixed: int, penalty: float) -> pa.Array:
+def _infer(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.Array:
     words, known = _Words(texts), len(model.languages)
-    shares = np.zeros((known + 1, len(texts)))
+    shares = np.zeros((len(texts), known + 1))
     leaders, scores = np.full(len(texts), known), np.zeros(len(texts))
     if known and len(words.kinds):
-        mixtures, worded = _Mixtures(words, model), words.counts > 0
-        shares[:, worded] = _best_shares(mixtures, known + 1, most_mixed, penalty)
-        leaders[worded], scores[worded] = _leaders(mixtures, shares[:, worded])
+        worded = words.counts > 0
+        mixtures = Mixtures(words.likelihoods(model), words.kinds, words.counts[worded], penalty)
+        shares[worded] = mixtures.shares
+        leaders[worded], scores[worded] = _leaders(mixtures)
 
     names = pa.array([*model.languages, UNDETERMINED])
-    rows, chosen = np.nonzero(shares.T)
+    rows, chosen = np.nonzero(shares)
     bounds = pa.array(np.searchsorted(rows, np.arange(len(texts) + 1)), pa.int32())
-    mixture = pa.MapArray.from_arrays(bounds, names.take(chosen), pa.array(shares[chosen, rows]))
+    mixture = pa.MapArray.from_arrays(bounds, names.take(chosen), pa.array(shares[rows, chosen]))
     columns = [names.take(leaders), pa.array(scores), mixture]
     return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "lang_shares"])

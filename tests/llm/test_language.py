@@ -3,11 +3,14 @@
 import random
 import string
 import zlib
+from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from formbook.llm.language import train_language_model, with_language
+from formbook.llm.mixtures import Mixtures
 from formbook.llm.queries import document_languages, read_corpus
 from tests.llm.corpora import SYLLABLES, bag, prose, texts_table, with_clashing_columns
 
@@ -80,9 +83,51 @@ def test_empty_tables(spark, model):
     assert identified(spark, model, []) == []
 
 
-def test_too_many_labels_are_refused(spark):
-    with pytest.raises(ValueError):
-        train_language_model(spark.createDataFrame([("a", "x"), ("b", "y")], LABELLED), 1)
+def test_hundreds_of_labels_and_many_languages_in_one_text(spark, rng):
+    def written_in(language: int, words: int) -> str:
+        letters = [chr(0x4E00 + 3 * language + n) for n in range(3)]
+        return " ".join("".join(rng.choices(letters, k=5)) for _ in range(words))
+
+    rows = [(f"l{n}", written_in(n, 60)) for n in range(300)]
+    many = train_language_model(spark.createDataFrame(rows, LABELLED), model_cells=2**22)
+    assert len(many.languages) == 300 and many.log_probabilities.size <= 2**22
+    mixes = [rng.sample(range(300), size) for size in (1, 4, 5, 9)]
+    texts = [" ".join(written_in(language, 40) for language in mix) for mix in mixes]
+    for mix, row in zip(mixes, identified(spark, many, texts)):
+        assert row.lang_shares == pytest.approx({f"l{n}": 1 / len(mix) for n in mix}, abs=0.01)
+
+
+def best_of_all_sets(likelihoods: np.ndarray, penalty: float) -> np.ndarray:
+    """Plain expectation-maximisation, word by word, for every set of languages."""
+    count, words = likelihoods.shape
+    fits = []
+    for chosen in (it for size in range(count) for it in combinations(range(count), size + 1)):
+        shares = np.isin(np.arange(count), chosen) / len(chosen)
+        for _ in range(60):
+            authorship = shares[:, None] * likelihoods
+            shares = (authorship / authorship.sum(axis=0)).mean(axis=1)
+        cost = len(chosen) * penalty * np.log1p(words)
+        fits.append((np.log(shares @ likelihoods).sum() - cost, shares))
+    return max(fits, key=lambda fit: fit[0])[1]
+
+
+def test_growing_the_set_equals_a_search_over_all_sets():
+    generator = np.random.default_rng(8)
+    own_words = np.kron(np.eye(6), np.ones(50)) + 0.01
+    languages = generator.gamma(0.7, size=own_words.shape) * own_words + 1e-5
+    languages /= languages.sum(axis=1, keepdims=True)
+    # A last language blends the others: the best single one for a mixture, yet no part of it.
+    likelihoods = np.vstack([languages, languages.mean(axis=0) * 0.8])
+    docs = []
+    for size in [1, 2, 3, 4, 5, 6] * 3:
+        writers = languages[generator.choice(6, size, replace=False)]
+        parts = [generator.choice(300, generator.integers(3, 150), p=it) for it in writers]
+        docs.append(np.concatenate(parts))
+    found = Mixtures(likelihoods, np.concatenate(docs), np.array(list(map(len, docs))), 2.0).shares
+    expected = np.array([best_of_all_sets(likelihoods[:, doc], 2.0) for doc in docs])
+    assert {4, 5} <= set(np.count_nonzero(expected, axis=1))
+    np.testing.assert_array_equal(found > 0, expected > 0)
+    np.testing.assert_allclose(found, expected, atol=2e-3)
 
 
 def test_held_out_documents_are_right_without_their_labels(spark, medium_dir, tmp_path):
