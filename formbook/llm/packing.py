@@ -2,12 +2,13 @@
 
 Documents are cut only if they are longer than a sequence (Ding et al., 2024). Groups of pieces are
 packed side by side, largest piece first into the bin that it fits best. Each group emits its nearly
-full bins. Its underfull ones are the items of the next round, in which several groups merge, until
-one group is left.
+full bins. Its underfull ones are the items of the next round, in which several groups merge. Such a
+bin is emitted only once no open item could fit its gap.
 """
 
 from bisect import bisect_left, insort
-from collections import defaultdict
+from collections import defaultdict, deque
+from collections.abc import Sequence
 from functools import partial, reduce
 from math import ceil
 
@@ -24,32 +25,38 @@ from formbook.llm.batches import (
     map_groups,
     offsets_of,
 )
+from formbook.llm.running import with_totals_before
 from formbook.llm.tokenizing import Vocabulary
 from formbook.llm.workspace import stored, stored_with_ids
 
 SEQUENCE_TOKENS = 1024
 
-_PLACES = "item long, length long, bin long, offset long, open boolean"
+_PLACES = "item long, length long, bin long, offset long, load long, is_first boolean"
 
 
 def token_pieces(
-    docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_TOKENS
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    capacity: int = SEQUENCE_TOKENS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Tokenize each row's ``text`` and cut it into pieces of ``capacity``, the first one shorter.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens before it), ``length``
-    and ``token_ids`` (little-endian unsigned 32-bit). A null or empty text is just the end ID.
-    Every row is a document, also one with a null or repeated ID; other columns are ignored.
+    Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens before it), ``length``,
+    ``token_ids`` (little-endian unsigned 32-bit) and the columns named in ``carry``. A null or
+    empty text is just the end ID, and a long one takes memory in proportion to itself. Every row is
+    a document, also one with a null or repeated ID. Other columns are ignored, and no rows give no
+    rows.
     """
 
     def cut(batches: Batches) -> Batches:
-        for doc_ids, ids, counts in vocabulary.encode(batches):
+        for carried, ids, counts in vocabulary.encode(batches):
             rows, pieces = enumerated(-(-counts // capacity))
             ends = (counts[rows] - 1) % capacity + 1 + pieces * capacity
             lengths = np.minimum(ends, capacity)
             yield pa.record_batch(
                 {
-                    "doc_id": doc_ids.take(rows),
+                    "doc_id": carried.take(rows),
                     "piece": pieces.astype(np.int32),
                     "start": ends - lengths,
                     "length": lengths,
@@ -57,9 +64,13 @@ def token_pieces(
                 }
             )
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    schema = "doc_id long, piece int, start long, length long, token_ids binary"
-    return map_batches(texts, cut, schema)
+    # The carried columns pass through the tokenizer as a part of the ID.
+    identity = F.struct(F.col("doc_id").cast("long").alias("doc_id"), *carry).alias("doc_id")
+    texts = docs.select(identity, F.col("text").cast("string"))
+    own = "piece int, start long, length long, token_ids binary"
+    found = map_batches(texts, cut, f"{texts.select('doc_id').schema.toDDL()}, {own}")
+    carried = [F.col("doc_id")[name].alias(name) for name in carry]
+    return found.select("doc_id.doc_id", *found.columns[1:], *carried)
 
 
 def pack(
@@ -68,37 +79,63 @@ def pack(
     group_size: int = 32_768,
     fan_in: int = 8,
     nearly_full: float = 0.995,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Add, or replace, each row's ``sequence_id`` and its ``offset`` there, by its ``length``.
 
-    A sequence's rows lie end to end from 0 and total at most ``capacity``. Repeated rows are packed
-    one by one, and equal lengths in input order. A row whose length is null, negative or above
-    ``capacity`` gets nulls. Only lengths go through the rounds; other columns are attached once.
+    A sequence's rows lie end to end from 0 and total at most ``capacity``, and no two that are less
+    than ``nearly_full`` could be joined. Repeated rows are packed one by one, and equal lengths in
+    input order. A row whose length is null, negative or above ``capacity`` gets nulls, and no rows
+    give no rows. Only lengths go through the rounds; other columns are attached once.
+
+    With ``order``, the names of columns, each group is a stretch of that order and a sequence is
+    numbered by the place of its longest row in it. Rising IDs then follow the order.
 
-    A task packs about ``group_size`` items and ``fan_in`` groups merge per round. Each therefore
-    passes on its share of the next group, the emptiest bins, and emits the rest as they are.
+    A task packs about ``group_size`` items, and up to ``fan_in`` groups merge per round.
     """
     if not 2 <= fan_in <= group_size:
         raise ValueError("fan_in must be from 2 to group_size")
     content = F.struct(pieces.drop("sequence_id", "offset")["*"]).alias("content")
     items = stored_with_ids(pieces.select(F.col("length").cast("long"), content), "item")
-    waiting = items.where(F.col("length").between(0, capacity))
-    waiting = waiting.selectExpr("item", "length", "item AS bin", "0L AS offset")
-
-    emitted, groups = [], max(1, ceil(waiting.count() / group_size))
-    while groups:
-        passed_on = group_size // fan_in if groups > 1 else 0
-        merge = partial(_merge_bins, capacity=capacity, full=nearly_full, passed_on=passed_on)
-        dealt = waiting.withColumn("group", F.pmod(F.xxhash64("bin"), F.lit(groups)))
+    fitting = items.where(F.col("length").between(0, capacity))
+    groups = max(1, ceil(fitting.count() / group_size))
+    if order:
+        place = F.struct(*(F.col("content")[name] for name in order)).alias("place")
+        lengths = fitting.select("item", "length", place)
+        ranked = with_totals_before(lengths, ["place", "item"], bin=F.lit(1))
+        dealt = ranked.withColumn("group", F.expr(f"bin DIV {group_size}"))
+    else:
+        dealt = _dealt(fitting.withColumn("bin", F.col("item")), groups, 0)
+    dealt = dealt.selectExpr("group", "item", "length", "bin", "0L AS offset")
+
+    emitted, merge = [], partial(_merge_bins, capacity=capacity)
+    while True:
         places = stored(map_groups(dealt, ["group"], merge, _PLACES))
-        emitted.append(places.where("NOT open"))
-        waiting = places.where("open").drop("open")
-        groups = ceil(groups / fan_in) if groups > 1 else 0
+        fullest, count = _open_bins(places, capacity, nearly_full) if groups > 1 else (-1, 0)
+        emitted.append(places.where(F.col("load") > fullest))
+        if not count:
+            break
+        groups = max(ceil(groups / fan_in), ceil(count / group_size))
+        dealt = _dealt(places.where(F.col("load") <= fullest), groups, len(emitted))
 
     placed = items.join(reduce(DataFrame.union, emitted), "item", "left")
     return placed.select("content.*", F.col("bin").alias("sequence_id"), "offset")
 
 
+def _dealt(places: DataFrame, groups: int, turn: int) -> DataFrame:
+    return places.withColumn("group", F.pmod(F.xxhash64("bin", F.lit(turn)), F.lit(groups)))
+
+
+def _open_bins(places: DataFrame, capacity: int, nearly_full: float) -> tuple[int, int]:
+    """The greatest load of an underfull bin that could still take another, and how many could."""
+    underfull = places.where(F.col("is_first") & (F.col("load") < nearly_full * capacity))
+    bins = dict(underfull.groupBy("load").count().collect())
+    widest_gap = capacity - min(bins, default=0)
+    roomy = [load for load in bins if load <= widest_gap]
+    count = sum(bins[load] for load in roomy)
+    return (max(roomy), count) if count > 1 else (-1, 0)
+
+
 def sequences(packed: DataFrame) -> DataFrame:
     """Join packed pieces into one row per ``sequence_id``, ready for a data loader.
 
@@ -119,13 +156,13 @@ def sequences(packed: DataFrame) -> DataFrame:
 def _best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """For each item, the item that opened its bin and its offset in that bin."""
     hosts, offsets = np.empty((2, len(sizes)), np.int64)
-    gaps, bins_with_gap = [], defaultdict(list)
+    gaps, bins_with_gap = [], defaultdict(deque)
     order = np.argsort(-sizes, kind="stable")
     for item, size in zip(order.tolist(), sizes[order].tolist()):
         host, gap, at = item, capacity, bisect_left(gaps, size)
         if at < len(gaps):
             gap = gaps[at]
-            host = bins_with_gap[gap].pop()
+            host = bins_with_gap[gap].popleft()
             if not bins_with_gap[gap]:
                 del gaps[at]
         hosts[item], offsets[item] = host, capacity - gap
@@ -135,21 +172,21 @@ def _best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]
     return hosts, offsets
 
 
-def _merge_bins(pieces: pa.Table, capacity: int, full: float, passed_on: int) -> pa.Table:
-    """One group's round: pack its bins as items, and mark those that go on as ``open``."""
+def _merge_bins(pieces: pa.Table, capacity: int) -> pa.Table:
+    """One group's round: pack its bins as items, and give each piece its new bin's ``load``."""
     bins, members = np.unique(pieces["bin"].to_numpy(), return_inverse=True)
     sizes = np.bincount(members, pieces["length"].to_numpy()).astype(np.int64)
     hosts, offsets = _best_fit(sizes, capacity)
-
-    loads = np.bincount(hosts, sizes, len(bins))
-    underfull = np.flatnonzero((hosts == np.arange(len(bins))) & (loads < full * capacity))
-    emptiest = underfull[np.argsort(loads[underfull], kind="stable")[:passed_on]]
+    loads, joined = np.bincount(hosts, sizes).astype(np.int64), hosts[members]
+    is_first = np.zeros(len(pieces), bool)
+    is_first[np.unique(joined, return_index=True)[1]] = True
     return pa.table(
         {
             "item": pieces["item"],
             "length": pieces["length"],
-            "bin": bins[hosts][members],
+            "bin": bins[joined],
             "offset": offsets[members] + pieces["offset"].to_numpy(),
-            "open": np.isin(hosts, emptiest)[members],
+            "load": loads[joined],
+            "is_first": is_first,
         }
     )

@@ -1,7 +1,10 @@
-"""Running totals over a whole table, without passing it through one task."""
+"""Running totals and row numbers over a whole table, without passing it through one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
+import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,3 +35,26 @@ def with_totals_before(
         for name, amount in amounts.items()
     }
     return placed.withColumns(totals).drop("_range", "_before")
+
+
+def with_stored_position(rows: DataFrame, name: str) -> DataFrame:
+    """Add, or replace, a number that rises in the order in which the rows were written.
+
+    Spark reads a table's files largest first, so their names and the rows' places in them have to
+    restore that order. Nothing is shuffled. One row per file is collected and broadcast, which is
+    less than Spark holds to plan the scan. Rows that don't come straight from Parquet files are
+    numbered, with gaps, in the order in which they arrive.
+    """
+    try:
+        file = rows.metadataColumn("_metadata")
+        places = rows.select(file["file_path"].alias("path"), file["row_index"].alias("index"))
+    except AnalysisException:
+        return rows.withColumn(name, F.monotonically_increasing_id())
+    files = places.groupBy("path").agg(F.xxhash64("path"), F.max("index") + 1).collect()
+    files.sort(key=lambda found: (len(found[0]), found[0]))
+    befores = list(accumulate((size for *_, size in files), initial=0))[:-1]
+    columns = {"file": [key for _, key, _ in files], "before": befores}
+    starts = pa.table({title: pa.array(values, pa.int64()) for title, values in columns.items()})
+    starts, rest = rows.sparkSession.createDataFrame(starts), rows.drop(name)
+    placed = rows.join(F.broadcast(starts), F.xxhash64(file["file_path"]) == starts["file"])
+    return placed.select(rest["*"], (starts["before"] + file["row_index"]).alias(name))

@@ -67,6 +67,25 @@ def test_underfull_bins_merge_on_their_way_up(spark):
     assert len(checked_sequences(found, 1024)) == 1
 
 
+def test_no_underfull_bin_is_emitted_while_another_could_join_it(spark, rng):
+    lengths = [rng.randint(400, 700) for _ in range(3000)]
+    found = pack(lengths_table(spark, lengths), group_size=40, fan_in=4).collect()
+    bins = checked_sequences(found, 1024).values()
+    emptiest, next_emptiest = sorted(sum(row.length for row in held) for held in bins)[:2]
+    assert len(found) == len(lengths) and emptiest + next_emptiest > 1024
+
+
+def test_sequences_follow_a_given_order(spark, rng):
+    rows = [(n, rng.randint(1, 1024)) for n in range(3000)]
+    table = spark.createDataFrame(rng.sample(rows, len(rows)), "turn long, length int")
+    found = pack(table, group_size=100, order=["turn"]).collect()
+    checked_sequences(found, 1024)
+    # A group leaves at most one bin that is small enough to join another group's.
+    sent = {(row.turn // 100, row.sequence_id) for row in found}
+    strays = [group for group, sequence_id in sent if group != sequence_id // 100]
+    assert len(found) == len(rows) and len(strays) <= 30
+
+
 def test_lengths_that_fit_nowhere_get_no_place(spark):
     found = pack(lengths_table(spark, [None, -1, 11, 10, 0]), capacity=10).collect()
     offsets = {row.length: row.offset for row in found}
