@@ -14,8 +14,9 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from formbook.functions.columns import ColumnOrName
+from formbook.functions.columns import ColumnOrName, as_column
 from formbook.llm.batches import map_texts
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -28,6 +29,33 @@ _HARMLESS_WORDS = frozenset("version build release isbn sku serial order invoice
 # Every pattern below needs one of these characters.
 _TRIGGER = "[0-9@]"
 
+# The countries of the ISO 13616 registry, by the length of their international account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+# The country says where a number ends, so an amount that follows it isn't taken for a part of it.
+_IBAN = "|".join(
+    f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
+
 
 def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
@@ -40,10 +68,10 @@ def passes_luhn(digits: str) -> bool:
 
 
 def passes_mod_97(account: str) -> bool:
-    """Whether an international bank account number has the right length and check digits."""
+    """Whether an international bank account number has the right check digits."""
     account = account.replace(" ", "")
     number = "".join(str(int(symbol, 36)) for symbol in account[4:] + account[:4])
-    return 15 <= len(account) <= 34 and int(number) % 97 == 1
+    return int(number) % 97 == 1
 
 
 def _is_card(text: str, shortest: int, longest: int) -> bool:
@@ -128,7 +156,7 @@ _RECOGNIZERS = (
     ),
     _Recognizer(
         kind="iban",
-        pattern=r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?<=[0-9])\b",
+        pattern=f"(?=[A-Z][A-Z][0-9])(?<![A-Za-z0-9])({_IBAN})(?![A-Za-z0-9])",
         is_valid=passes_mod_97,
         score=0.8,
         context="iban account bank transfer compte konto cuenta",
@@ -172,7 +200,8 @@ def personal_data(text: ColumnOrName, min_score: float = MIN_SCORE) -> Column:
     """The whole text's findings as an array of :class:`Span`, by kind and then by start.
 
     Spans of one kind are the leftmost that don't overlap; spans of different kinds may overlap. A
-    proposal that fails its validator isn't tried again in part. A null or empty text has none.
+    proposal that fails its validator isn't tried again in part. A null or empty text has none, and
+    a text of any length is searched whole, in linear time.
     """
     span = pa.struct(zip(Span._fields, (pa.string(), pa.int64(), pa.int64(), pa.float64())))
 
@@ -198,7 +227,7 @@ def masked(text: ColumnOrName, min_score: float = MIN_SCORE) -> Column:
     """
 
     def mask(texts: pa.Array) -> pa.Array:
-        changed = pa.array([_masked(text, min_score) for text in _suspects(texts)], texts.type)
-        return pc.coalesce(changed, texts)
+        return pa.array([_masked(text, min_score) for text in _suspects(texts)], texts.type)
 
-    return map_texts(text, mask, "string")
+    # Only the texts that change come back from Python.
+    return F.coalesce(map_texts(text, mask, "string"), as_column(text).cast("string"))

@@ -74,6 +74,17 @@ def test_checksums_and_context_decide_on_further_kinds(spark):
     assert dict(zip(cases, ([span.kind for span in spans] for spans in found))) == cases
 
 
+def test_an_account_number_ends_where_its_country_says(spark):
+    cases = {
+        "ES91 2100 0418 4502 0005 1332 100 EUR": "[IBAN] 100 EUR",
+        "BE68 5390 0754 7034 2024": "[IBAN] 2024",
+        "MT84 MALT 0110 0001 2345 MTLC AST0 01S": "[IBAN]",
+        "to:NO9386011117947, DE89370400440532013000.": "to:[IBAN], [IBAN].",
+        "DE893704004405320130001 XNO9386011117947": "DE893704004405320130001 XNO9386011117947",
+    }
+    assert computed(spark, masked, list(cases)) == list(cases.values())
+
+
 def test_context_moves_the_score_but_base_spans_stay(spark):
     texts = ["server 10.0.0.1", "at 10.0.0.1", "version 10.0.0.1"]
     assert [span.score for (span,) in computed(spark, personal_data, texts)] == [0.9, 0.6, 0.3]
