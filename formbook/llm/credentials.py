@@ -14,6 +14,7 @@ from formbook.llm.workspace import stored_with_ids
 from formbook.operators.groups import lookup_table
 
 BASE_KINDS = ("assign", "access", "hex")
+MARKER = "[SECRET]"
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,10 @@ def _entropy(value: Column) -> Column:
     return F.aggregate(F.array_distinct(F.split(value, "")), F.lit(0.0), with_share_of)
 
 
+def _looks_random(secret: Column) -> Column:
+    return (_entropy(secret) >= _RANDOM_BITS_PER_CHARACTER) & ~secret.rlike(_PLACEHOLDER)
+
+
 def _matches(rank: int, detector: _Detector) -> Column:
     """One detector's matches in order, each with the length of the ``gap`` before it."""
     found, pattern = F.col(detector.kind), detector.pattern
@@ -69,13 +74,12 @@ def _matches(rank: int, detector: _Detector) -> Column:
 
     def described(match: Column) -> Column:
         secret = match["secret"]
-        random = (_entropy(secret) >= _RANDOM_BITS_PER_CHARACTER) & ~secret.rlike(_PLACEHOLDER)
         return F.struct(
             F.lit(rank).alias("rank"),
             match["gap"].alias("gap"),
             match["length"].alias("length"),
             F.when(F.length(secret) >= detector.shortest, F.sha2(secret, 256)).alias("sha256"),
-            random.alias("random"),
+            _looks_random(secret).alias("random"),
         )
 
     matches = F.transform(F.zip_with(found, gaps, cut_out), described)
@@ -116,8 +120,8 @@ def scan_secrets(
 
     The base kinds are always reported, the others only when live. ``repository`` and ``owner`` name
     the columns that say where a document is from; null counts as one more value. A null or empty
-    text has no secrets. Repeated rows are each returned but add no holder. Other columns are
-    ignored, and no rows give no rows.
+    text has no secrets, and a long one is searched whole. Repeated rows are each returned but add
+    no holder. Other columns are ignored, and no rows give no rows.
     """
     holder = F.struct(F.col(owner).alias("owner"), F.col(repository).alias("repository"))
     text = F.col("text").cast("string")
@@ -141,3 +145,28 @@ def scan_secrets(
     per_row = reported.groupBy("row").agg(in_order["secret"].alias("secrets"))
     secrets = F.coalesce("secrets", F.array()).alias("secrets")
     return scanned.join(per_row, "row", "left").select("doc_id", secrets)
+
+
+def with_secrets_masked(docs: DataFrame) -> DataFrame:
+    """The rows with a marker in ``text`` for every value that :func:`scan_secrets` could call live.
+
+    That is any value that looks random. Who holds it plays no part, since an example would count
+    as live again once deduplication or sampling had left it with few holders. No row is shuffled
+    or lost, a null text stays null, and all else in a text of any length stays as it is.
+    """
+    # Bare keys go last, as they may be a part of a longer secret.
+    for detector in sorted(_DETECTORS, key=lambda it: it.kind in BASE_KINDS):
+        docs = docs.withColumn("text", _masked(F.col("text"), detector))
+    return docs
+
+
+def _masked(text: Column, detector: _Detector) -> Column:
+    def hidden(match: Column) -> Column:
+        secret = F.regexp_extract(match, detector.pattern, detector.group)
+        is_secret = (F.length(secret) >= detector.shortest) & _looks_random(secret)
+        return F.when(is_secret, F.replace(match, secret, F.lit(MARKER))).otherwise(match)
+
+    matches = F.transform(F.regexp_extract_all(text, F.lit(detector.pattern), 0), hidden)
+    gaps = F.split(text, detector.pattern)
+    parts = F.zip_with(gaps, matches, lambda gap, match: F.concat_ws("", gap, match))
+    return F.when(text.rlike(detector.pattern), F.array_join(parts, "")).otherwise(text)

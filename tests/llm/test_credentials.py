@@ -2,9 +2,10 @@
 
 import re
 import string
+from collections import defaultdict
 from hashlib import sha256
 
-from formbook.llm.credentials import scan_secrets
+from formbook.llm.credentials import scan_secrets, with_secrets_masked
 from formbook.llm.queries import secret_spans
 from tests.llm.corpora import ODD_TEXTS, with_clashing_columns
 
@@ -78,3 +79,34 @@ def test_ownership_tells_examples_from_live_secrets(spark, rng):
 
 def test_an_empty_table(spark):
     assert scan_secrets(table(spark, [])).collect() == []
+
+
+def test_holders_equal_a_plain_count(spark, rng):
+    keys, rows, holders = [random_key(rng) for _ in range(25)], [], defaultdict(set)
+    for _ in range(150):
+        repository, owner = rng.randrange(40), rng.choice(["a", "b", "c", "d", None])
+        held = rng.choices(keys, range(25, 0, -1), k=rng.randrange(3))
+        rows.append((repository, owner, " ".join(f"token={key}" for key in held)))
+        for key in held:
+            holders[sha256(key.encode()).hexdigest()].add((owner, repository))
+    found = [it for row in scan_secrets(table(spark, rows)).collect() for it in row.secrets]
+    assert {it.sha256: (it.repositories, it.owners) for it in found} == {
+        key: (len(held), len({owner for owner, _ in held})) for key, held in holders.items()
+    }
+
+
+def test_masking_leaves_nothing_live_and_changes_nothing_else(spark, rng):
+    key, digits = random_key(rng), "".join(rng.sample("0123456789abcdef" * 2, 32))
+    cases = {
+        **{text: text for text in ODD_TEXTS},
+        f"😀 api_key: '{key}', password=changeme": "😀 api_key: '[SECRET]', password=changeme",
+        f"{digits} AKIA{key.upper()} {'a' * 40}": f"[SECRET] [SECRET] {'a' * 40}",
+        f"ftp://ann:{key}@host Bearer {key}": "ftp://ann:[SECRET]@host Bearer [SECRET]",
+        f"{'word ' * 100_000}ghp_Z{digits}Z.": f"{'word ' * 100_000}[SECRET].",
+    }
+    docs = table(spark, [(n, "one", text) for n, text in enumerate(cases)])
+    clean = with_secrets_masked(docs)
+    assert clean.columns == docs.columns
+    assert [row.text for row in clean.collect()] == list(cases.values())
+    found = scan_secrets(clean).collect()
+    assert "live" not in {secret.verdict for row in found for secret in row.secrets}
