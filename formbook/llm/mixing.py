@@ -54,11 +54,17 @@ class Mix:
         return self._segments.select(*columns)
 
     def usage(self) -> DataFrame:
-        """Per input row: ``size``, its ``source_size`` and ``target``, and the words ``taken``."""
-        taken = self._segments.groupBy("row").agg(F.sum("words").alias("taken"))
+        """Per input row: ``size``, its ``source_size`` and ``target``, and the words ``taken``.
+
+        Its ``source`` and the rising ``slots`` of the blocks that take those words follow.
+        """
+        taken = self._segments.groupBy("row").agg(
+            F.sum("words").alias("taken"), F.sort_array(F.collect_set("slot")).alias("slots")
+        )
         rows = self._sized.join(taken, "row", "left").join(self._sources, "origin")
         figures = ("size", "source_size", "target", or_zero("taken").alias("taken"))
-        return rows.select("doc_id", *figures, "source")
+        slots = F.coalesce("slots", F.array()).alias("slots")
+        return rows.select("doc_id", *figures, "source", slots)
 
     def documents(self) -> DataFrame:
         """The input rows in the order of the schedule, once for each use.
@@ -91,9 +97,10 @@ def plan_mix(
     ``max_epochs`` times its size; the excess is shared among the others by weight. A source gives
     its target rounded to a whole word.
 
-    A null source is a source. A null or blank text has size 0 and is never taken. Every row is a
-    document, also one with a null or repeated ID. Other columns play no part, and no rows give no
-    rows. The plan depends on ``seed`` and the rows alone, not on their order or partitioning.
+    A null source is a source. A null or blank text has size 0 and is never taken; a long one is
+    spread over as many blocks as it fills. Every row is a document, also one with a null or
+    repeated ID. Other columns play no part, and no rows give no rows. The plan depends on ``seed``
+    and the rows alone, not on their order or partitioning.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0 or share < 0 or min(max_epochs, block_words) < 1:

@@ -14,9 +14,11 @@ from formbook.llm.jaccard import jaccard_components
 from formbook.llm.language import train_language_model, with_language
 from formbook.llm.mixing import plan_mix
 from formbook.llm.packing import pack, token_pieces
+from formbook.llm.simhash import simhash, with_fingerprint_classes
 from formbook.llm.templates import extract_main_text
 from formbook.llm.token_files import read_token_files, write_token_files
 from formbook.llm.tokenizing import Vocabulary
+from formbook.llm.workspace import stored
 from formbook.sources.parquet import table_path
 from formbook.storage.scratch import scratch_folder
 
@@ -29,6 +31,12 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and its class among all those within three bits."""
+    prints = read_corpus(spark, data_dir).select("doc_id", simhash("text").alias("fingerprint"))
+    return with_fingerprint_classes(stored(prints))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its checksum."""
     pieces = token_pieces(read_corpus(spark, data_dir), Vocabulary(spark))
@@ -100,8 +108,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the mix takes from each document when sources weigh 1, 2 and 3 in turn."""
-    return plan_mix(read_corpus(spark, data_dir), SOURCE_WEIGHTS).usage()
+    """The words that the mix takes from each document, and the slots at which it takes them.
+
+    Sources weigh 1, 2 and 3 in turn.
+    """
+    usage = plan_mix(read_corpus(spark, data_dir), SOURCE_WEIGHTS).usage()
+    return usage.withColumn("slots", F.array_join(F.col("slots").cast("array<string>"), ","))
 
 
 def token_file_index(

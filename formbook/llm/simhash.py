@@ -43,7 +43,8 @@ def simhash(text: ColumnOrName, width: int = SHINGLE_WORDS) -> Column:
 
     The terms are its shingles of ``width`` words. Each votes for the bits of its hash with a weight
     of 1 + floor(log2(occurrences)), so a line repeated many times doesn't drown out the rest. A
-    tied bit is 0, and therefore so is the fingerprint of a null or blank text.
+    tied bit is 0, and therefore so is the fingerprint of a null or blank text. A long text takes
+    memory in proportion to itself.
     """
     return map_texts(text, partial(_fingerprints, width=width), "long")
 
@@ -106,7 +107,8 @@ def with_fingerprint_classes(rows: DataFrame, radius: int = 3) -> DataFrame:
 
     Adds, or replaces, ``n_links`` (other rows within ``radius`` bits, copies and repeated rows
     included) and ``component_id`` (the smallest non-null ID that links reach, its own included). A
-    null fingerprint links with nothing. ``rows`` is read twice, so store it if it is costly.
+    null fingerprint links with nothing, other columns stay, and no rows give no rows. ``rows`` is
+    read twice, so store it if it is costly.
     """
     with workspace(rows.sparkSession) as store:
         keyed = rows.select("doc_id", F.col("fingerprint").cast("long").alias("node"))

@@ -1,7 +1,10 @@
 """Targets, schedule and documents of a source mix."""
 
 import random
+from bisect import bisect_right
 from collections import Counter, defaultdict
+from itertools import accumulate
+from math import ceil
 
 import pytest
 
@@ -77,6 +80,24 @@ def test_equal_blocks_keep_the_weights_in_every_prefix(mix):
         assert all(abs(seen[it] - count * totals[it] / len(blocks)) < 4 for it in totals)
 
 
+def test_slots_equal_a_plain_van_der_corput_schedule(mix):
+    def radical_inverse(number: int) -> float:
+        return sum(int(bit) / 2 ** (at + 1) for at, bit in enumerate(reversed(f"{number:b}")))
+
+    taken, slots = Counter(), defaultdict(set)
+    for row in mix.usage().collect():
+        assert row.slots == sorted(set(row.slots)) and bool(row.slots) == bool(row.taken)
+        taken[row.source] += row.taken
+        slots[row.source].update(row.slots)
+    sources = [*sorted(set(taken) - {None}), None]
+    ends = list(accumulate(ceil(taken[source] / BLOCK_WORDS) for source in sources))
+    span, expected = 1 << (ends[-1] - 1).bit_length(), {source: set() for source in sources}
+    for slot in range(span):
+        if (point := radical_inverse(slot) * span) < ends[-1]:
+            expected[sources[bisect_right(ends, point)]].add(slot)
+    assert slots == expected
+
+
 def test_documents_come_whole_and_as_often_as_they_are_used(spark, rows, mix):
     uses = Counter()
     for row in mix.usage().where("taken > 0").collect():
@@ -115,5 +136,5 @@ def test_named_weights_leave_out_the_rest_and_stop_when_all_run_out(spark):
 @pytest.mark.parametrize("blank", [[], [(1, None, None)]])
 def test_tables_without_words(spark, blank):
     nothing = plan_mix(table(spark, blank), (1, 2, 3))
-    assert [tuple(row) for row in nothing.usage().collect()] == [(1, 0, 0, 0, 0, None)] * len(blank)
+    assert list(map(tuple, nothing.usage().collect())) == [(1, 0, 0, 0, 0, None, [])] * len(blank)
     assert nothing.documents().collect() == []

@@ -1,5 +1,8 @@
 """The named corpus queries over a whole data folder."""
 
+import zlib
+
+import numpy as np
 import pytest
 
 from formbook.llm import queries
@@ -11,3 +14,69 @@ def test_queries_equal_their_definitions(spark, medium_dir, name):
     expected = defined(medium_dir, name)
     assert expected.num_rows > 0
     assert_same_rows(getattr(queries, name)(spark, medium_dir), expected)
+
+
+COLUMNS = {
+    "fingerprint_classes": "doc_id long, fingerprint long, n_links long, component_id long",
+    "page_texts": "page_id long, url string, text string, n_chars long",
+    "document_languages": "doc_id long, held_out boolean, lang_pred string, score double",
+    "embedding_duplicates": "vec_id long, n_links long, component_id long, kept boolean",
+    "shingle_duplicates": "doc_id long, n_shingles long, component_id long",
+    "secret_spans": (
+        "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, "
+        "n_live long, n_example long"
+    ),
+    "personal_data_spans": (
+        "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, "
+        "spans string, top_score double"
+    ),
+    "source_mix": (
+        "doc_id long, size long, source_size long, target double, taken long, source string, "
+        "slots string"
+    ),
+}
+TABLES = {"doc_id": "documents", "page_id": "pages", "vec_id": "embeddings"}
+
+
+def described(rows) -> str:
+    return ", ".join(f"{field.name} {field.dataType.typeName()}" for field in rows.schema)
+
+
+def checksum(ids: list[int]) -> int:
+    return zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
+@pytest.fixture(scope="module")
+def document_ids(spark, small_dir, plain_ids) -> dict[int, list[int]]:
+    docs = sorted(queries.read_corpus(spark, small_dir).collect())
+    return {row.doc_id: plain_ids(row.text) for row in docs}
+
+
+@pytest.mark.parametrize("name", COLUMNS)
+def test_reports_have_their_columns_and_a_row_for_every_input_row(spark, small_dir, name):
+    report = getattr(queries, name)(spark, small_dir)
+    key = report.columns[0]
+    given = queries.read_corpus(spark, small_dir, TABLES[key])
+    assert described(report) == COLUMNS[name]
+    assert sorted(row[0] for row in report.collect()) == sorted(row[key] for row in given.collect())
+
+
+def test_packed_pieces_carry_the_checksums_of_their_ids(spark, small_dir, document_ids):
+    pieces = queries.packed_pieces(spark, small_dir)
+    assert described(pieces) == (
+        "doc_id long, piece integer, start long, length long, ids_crc32 long, sequence_id long, "
+        "offset long"
+    )
+    found = pieces.collect()
+    assert sum(row.length for row in found) == sum(map(len, document_ids.values()))
+    for row in found:
+        assert row.ids_crc32 == checksum(document_ids[row.doc_id][row.start :][: row.length])
+
+
+def test_the_token_index_carries_the_checksums_of_whole_documents(spark, small_dir, document_ids):
+    index, expected, start = queries.token_file_index(spark, small_dir), [], 0
+    for doc_id, ids in document_ids.items():
+        expected.append((doc_id, start, len(ids), checksum(ids)))
+        start += len(ids)
+    assert described(index) == "doc_id long, start long, n_tokens long, ids_crc32 long"
+    assert sorted(map(tuple, index.collect())) == expected
