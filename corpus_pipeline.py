@@ -1,38 +1,42 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes all that the one before it kept. All but the last return the columns of
-``documents`` and leave out any others. An empty table passes through every stage.
+``documents`` and leave out any others. Texts of any length are handled whole, and an empty table
+passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formbook.llm.credentials import with_secrets_masked
 from formbook.llm.jaccard import without_near_duplicates
-from formbook.llm.language import train_language_model, with_language
+from formbook.llm.language import learned_share, train_language_model, with_language
 from formbook.llm.mixing import plan_mix
 from formbook.llm.packing import pack, token_pieces
 from formbook.llm.personal_data import masked
 from formbook.llm.queries import SOURCE_WEIGHTS, read_corpus
+from formbook.llm.running import with_stored_position
 from formbook.llm.tokenizing import Vocabulary
 from formbook.llm.workspace import stored
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
-# Low enough for a document that is split between two languages and quotes a third.
-MIN_LANGUAGE_SCORE = 0.4
+# Low enough for a document that is half listings, or quotes at length in another script.
+MIN_LEARNED_SHARE = 0.4
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those in which none is found.
+    """Learn the languages from the labelled documents, and drop those with too little of them.
 
-    Texts that are null or have no letter go too. A missing ``lang`` is filled in, and repeated rows
-    fare alike. If no document teaches a language there is nothing to judge by, and all stay.
+    All learned languages count together, so any mixture of them stays. Texts that are null or have
+    no letter go. A missing ``lang`` is filled in, and repeated rows fare alike. If no document
+    teaches a language there is nothing to judge by, and all stay.
     """
     docs = docs.select(*COLUMNS)
     model = train_language_model(docs)
     if not model.languages:
         return docs
-    kept = with_language(docs, model).where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    kept = with_language(docs, model).where(learned_share() >= MIN_LEARNED_SHARE)
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 
@@ -46,15 +50,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data with markers and count ``n_chars`` anew. Every row stays."""
-    clean = docs.select(*COLUMNS).withColumn("text", masked("text"))
+    """Replace personal data and credentials with markers, and count ``n_chars`` anew.
+
+    Every row stays, repeated ones too. A null text stays null, and has a null length.
+    """
+    clean = with_secrets_masked(docs.select(*COLUMNS)).withColumn("text", masked("text"))
     return clean.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their weights: a document comes up to three times, or not at all.
 
-    A null source is a source, texts without words go, and each repeated row is a document.
+    The rows come in the order of the schedule, in which every stretch has those weights. A null
+    source is a source, texts without words go, and each repeated row is a document.
     """
     return plan_mix(docs.select(*COLUMNS), SOURCE_WEIGHTS).documents()
 
@@ -62,10 +70,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, repeats included, and give each piece its place in a sequence.
 
+    A row's ``position`` is its place in the order in which the documents were written, and tells
+    the uses of one document apart. Rising ``sequence_id`` follows it, and is the order to train in.
     A null or empty text is just the end ID.
     """
-    pieces = token_pieces(docs, Vocabulary(spark))
-    packed = pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")))
+    placed = with_stored_position(docs.select("doc_id", "text"), "position")
+    pieces = token_pieces(placed, Vocabulary(spark), carry=["position"])
+    packed = pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")), order=["position"])
     return packed.select(*packed.drop("token_ids").columns, "token_ids")
 
 
