@@ -208,7 +208,8 @@ def _links_to_pivots(
 
     A crowded bucket also tries its smallest set, as that is the nearest to the shared passage.
     """
-    pivots = {"first": F.min("node"), "smallest": F.min_by("node", F.when(is_crowded, F.col("size")))}
+    smallest = F.min_by("node", F.when(is_crowded, F.col("size")))
+    pivots = {"first": F.min("node"), "smallest": smallest}
     pivot = F.explode(F.array(*pivots)).alias("pivot")
     pairs = with_group_values(buckets, ["key"], **pivots).select("node", pivot)
     pairs = pairs.where("node != pivot").distinct().join(sets, "node")

@@ -30,7 +30,7 @@ def summarised(vectors: np.ndarray, segments: int) -> Summary:
     means = np.add.reduceat(values, cuts[:-1], axis=1) / np.sqrt(np.diff(cuts))
     squares = np.add.reduceat(values**2, cuts[:-1], axis=1)
     # The allowance for rounding acts as the deviation of one more segment.
-    variances = np.column_stack([np.maximum(squares - means**2, 0), _ROUNDING * squares.sum(axis=1)])
+    variances = np.column_stack([(squares - means**2).clip(0), _ROUNDING * squares.sum(axis=1)])
     return Summary(means.astype(np.float32), np.sqrt(variances).astype(np.float32))
 
 

@@ -1,12 +1,15 @@
-"""The pipeline's stages one after another. The personal data here is made up for the test."""
+"""The pipeline's stages one after another. Personal data and keys are made up for the test."""
 
 from collections import Counter
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
+from formbook.llm.credentials import scan_secrets
+from formbook.llm.queries import read_corpus
 from formbook.llm.workspace import stored
-from tests.llm.corpora import DOCUMENTS, edited, prose, with_clashing_columns
+from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, SYLLABLES, edited, prose, with_clashing_columns
 
 
 def documents(spark, rows: list[tuple]):
@@ -64,3 +67,53 @@ def test_without_labels_no_document_is_rejected(spark):
 def test_an_empty_table_runs_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_mixture_of_learned_languages_stays(spark, rng):
+    rows = [(n, prose(rng, 200, it), it, None) for n, it in enumerate(SYLLABLES)]
+    mixture = " ".join(prose(rng, 60, language) for language in SYLLABLES)
+    rows += [(3, mixture, None, None), (4, mixture + " αβγ δεζη" * 300, None, None)]
+    kept = corpus_pipeline.keep_identified_languages(spark, documents(spark, rows), "")
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2, 3]
+
+
+def test_each_later_stage_takes_odd_rows_directly(spark, plain_ids):
+    rows = [(n, text, None, None) for n, text in enumerate(ODD_TEXTS)]
+    rows += [rows[0], rows[5], (None, "without an ID", None, None)]
+    docs, given = with_clashing_columns(documents(spark, rows)), Counter(row[:2] for row in rows)
+    stages = dict(corpus_pipeline.STAGES)
+
+    def after(name: str) -> Counter:
+        return Counter(row[:2] for row in stages[name](spark, docs, "").collect())
+
+    assert after("near_duplicates") == Counter(set(given) - {(4, "ONE")})
+    assert after("personal_data") == given
+    assert after("source_mix") == Counter(it for it in given.elements() if (it[1] or "").strip())
+    packed = stages["packing"](spark, docs, "").groupBy("position", "doc_id").sum("length")
+    assert [row[1:] for row in sorted(packed.collect())] == [
+        (doc_id, len(plain_ids(text))) for doc_id, text, *_ in rows
+    ]
+
+
+def test_sequences_keep_the_mix_all_along_and_hold_no_live_secret(spark, medium_dir, scattered):
+    def live(docs) -> int:
+        return scan_secrets(docs).where("array_contains(secrets.verdict, 'live')").count()
+
+    docs = read_corpus(spark, medium_dir)
+    clean = stored(corpus_pipeline.mask_personal_data(spark, docs, ""))
+    mixed = stored(corpus_pipeline.mix_sources(spark, clean, ""))
+    assert live(docs) > 0 == live(mixed)
+
+    files = map(spark.read.parquet, sorted(mixed.inputFiles()))
+    in_order = [row for file in files for row in file.collect()]
+    pieces = corpus_pipeline.pack_sequences(spark, mixed, "").orderBy("sequence_id").collect()
+    assert all(in_order[piece.position].doc_id == piece.doc_id for piece in pieces)
+
+    def shares(count: int) -> list[float]:
+        tokens = Counter({row.source: 0 for row in in_order})
+        for piece in pieces[:count]:
+            tokens[in_order[piece.position].source] += piece.length
+        return [taken / tokens.total() for taken in tokens.values()]
+
+    for count in range(len(pieces) // 5, len(pieces), 20):
+        assert shares(count) == pytest.approx(shares(len(pieces)), abs=0.04)

@@ -68,8 +68,8 @@ def test_only_texts_that_share_length_and_prefix_are_hashed_whole(spark, monkeyp
     ]
 
 
-def test_whole_rows_stay_unchanged_after_normalising(spark, rng, tmp_path):
-    rows = [(1, "Same "), (2, "same"), (2, "same"), (3, None), (4, " "), (None, "own"), (5, "other")]
+def test_whole_rows_stay_unchanged_after_normalising(spark, tmp_path):
+    rows = [(1, "Same "), (2, "same"), (2, "same"), (3, None), (4, " "), (None, "own"), (5, "else")]
     docs = in_files(spark, rows, tmp_path)
     kept = without_exact_duplicates(docs, normalize=lambda text: F.lower(F.trim(text)))
     assert kept.dtypes == docs.dtypes

@@ -104,7 +104,7 @@ def test_the_bloom_filter_clears_nearly_all_unique_values_and_no_repeat(spark, s
 def test_merged_sketches_equal_plain_counters(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     generator = np.random.default_rng(2)
-    hits = list(zip(generator.geometric(0.1, 600).tolist(), generator.integers(63, size=600).tolist()))
+    hits = [(int(generator.geometric(0.1)), int(generator.integers(63))) for _ in range(600)]
     rows = [(block, 1 << place, 0) for block, place in hits]
     sketch = merged_sketch(spark.createDataFrame(rows, "block long, once long, twice long"))
     counters = Counter(hits)

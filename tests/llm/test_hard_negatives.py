@@ -36,7 +36,7 @@ def every_pair(rows, every: int, positives=5, negatives=3, percent=(50, 95)) ->
         nearest = [(score, n) for score, n, alike in scored if alike and n != anchor]
         for place, (best, positive) in enumerate(nearest[:positives], start=1):
             low, high = (share * best for share in percent)
-            hard = [(score, n) for score, n, alike in scored if not alike and low <= 100 * score <= high]
+            hard = [row[:2] for row in scored if not row[2] and low <= 100 * row[0] <= high]
             for rank, (score, n) in enumerate(hard[:negatives], start=1):
                 triples[anchor, positive, rank, n, best, score, place] += 1
     return triples
