@@ -1,5 +1,7 @@
 """Each horse's earlier head-to-head record against the rivals that it meets in a race."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from formbook.operators.crowding import route
 from formbook.operators.groups import in_tile_pairs, lookup_table, tile_join, with_peer_values
 from formbook.operators.history import History, with_history
 from formbook.schemas import HORSE, START_KEY
-from formbook.storage.scratch import materialize_measuring
+from formbook.storage.scratch import materialize, materialize_measuring
 
 # More than any real field. It chooses how rivals are found, never which of them count.
 ORDINARY_FIELD = 40
@@ -21,9 +23,8 @@ def rival_record_before_race(starts: DataFrame, ordinary_field: int = ORDINARY_F
     A meeting is a rival and a race on an earlier day in which both finished. ``rivals_met`` counts
     the rivals with a meeting; the other three counts say how the meetings ended for the horse.
 
-    In an ordinary field a start has a fixed, small number of rivals, and each is looked up. In an
-    oversized one only horses that also share another race are paired, which is all that can count,
-    and in tiles, so that many tasks share the work.
+    In an ordinary field a start has a fixed, small number of rivals, and each is looked up. A start
+    in an oversized one costs the size of its field or of its career, whichever is smaller.
     """
     sized = with_peer_values(
         starts.select(*START_KEY, "race_date", "finish"), "race_id", runners=F.count("*")
@@ -34,12 +35,7 @@ def rival_record_before_race(starts: DataFrame, ordinary_field: int = ORDINARY_F
     ordinary = runs.where(~oversized)
     encounters = _encounters(ordinary.join(_as_rivals(ordinary), "race_id"))
     if found["oversized"]:
-        elsewhere = runs.select(HORSE, F.col("race_id").alias("other_race"))
-        linked = runs.where(oversized).join(elsewhere, HORSE).where("other_race != race_id")
-        shared = ["race_id", "other_race"]
-        tiles = in_tile_pairs(linked, shared, HORSE, _FIELDS_PER_TILE * ordinary_field)
-        met = _encounters(tile_join(tiles, _as_rivals(tiles), shared))
-        encounters = encounters.union(met.distinct())
+        encounters = encounters.union(_oversized_encounters(runs, ordinary_field))
 
     margin = F.col("margin")
     outcomes = {
@@ -64,6 +60,33 @@ def rival_record_before_race(starts: DataFrame, ordinary_field: int = ORDINARY_F
     )
 
 
+def _oversized_encounters(runs: DataFrame, ordinary_field: int) -> DataFrame:
+    """The encounters in oversized fields that can count, found in tiles by many tasks.
+
+    A busy horse, one with more starts than its race has runners, is paired with the whole field.
+    Any two others are paired only through another race that they share.
+    """
+    tile_rows = _FIELDS_PER_TILE * ordinary_field
+    careers = lookup_table(runs, [HORSE], career=F.count("*"))
+    fields = runs.where(F.col("runners") > ordinary_field).join(careers, HORSE)
+    fields, is_busy = materialize(fields), F.col("career") > F.col("runners")
+
+    tiles = F.ceil(F.col("runners") / tile_rows)
+    busy = fields.where(is_busy).withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    dealt = fields.withColumn("tile", F.pmod(F.xxhash64(HORSE), tiles))
+    looked_up = (
+        _encounters(first.join(_as_rivals(second), ["race_id", "tile"]))
+        for first, second in ((busy, dealt), (dealt, busy))
+    )
+
+    shared = ["race_id", "other_race"]
+    elsewhere = runs.select(HORSE, F.col("race_id").alias("other_race"))
+    linked = fields.where(~is_busy).join(elsewhere, HORSE).where("other_race != race_id")
+    paired = in_tile_pairs(linked, shared, HORSE, tile_rows)
+    met = _encounters(tile_join(paired, _as_rivals(paired), shared))
+    return reduce(DataFrame.union, looked_up, met).distinct()
+
+
 def _from_both_sides(records: DataFrame) -> DataFrame:
     """Each record of two horses once for the first and once, mirrored, for its rival."""
     own = F.struct(HORSE, "ahead_count", "behind_count")
@@ -77,7 +100,7 @@ def _from_both_sides(records: DataFrame) -> DataFrame:
 
 def _as_rivals(runs: DataFrame) -> DataFrame:
     renamed = runs.withColumnsRenamed({HORSE: "rival", "finish": "rival_finish"})
-    return renamed.drop("race_date", "runners")
+    return renamed.drop("race_date", "runners", "career")
 
 
 def _encounters(pairs: DataFrame) -> DataFrame:
