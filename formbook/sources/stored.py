@@ -1,6 +1,8 @@
 """Extracts that have been copied from their source into stored tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping
+from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +12,14 @@ from formbook.functions.columns import all_of
 from formbook.functions.keys import OTHER_YEARS, year_label
 from formbook.periods import YearRange
 from formbook.schemas import SCHEMAS, YEAR
+from formbook.sources.digests import part_digests
 from formbook.sources.extracts import DATED_EXTRACTS, extract_results, in_years
 from formbook.storage.scratch import materialize
 from formbook.storage.tables import StoredTable
 
+# Gives the rows of one extract for a year range.
+Source = Callable[[YearRange], DataFrame]
+
 
 def year_parts(years: YearRange | None) -> list[str] | None:
     """The parts that can hold rows of a year range; a malformed year may sort into it."""
@@ -21,7 +27,11 @@ def year_parts(years: YearRange | None) -> list[str] | None:
 
 
 class StoredExtract:
-    """One extract in ``<folder>/<name>``, which knows the years it has been extracted for."""
+    """One extract in ``<folder>/<name>``, which knows the years it has been extracted for.
+
+    It also keeps each year's digest where that is known, so that finding out what a source has
+    changed costs no pass over the stored rows.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, name: str):
         self._dated = name in DATED_EXTRACTS
@@ -42,16 +52,24 @@ class StoredExtract:
         """Whether all that the source had for these years has been extracted."""
         return any(done.covers(years) for done in YearRange.joined(self._finished))
 
+    def digests(self, rows: DataFrame) -> dict[str, str]:
+        """The digests of the parts that these rows belong in."""
+        return part_digests(rows, self.table.part)
+
     def store(
-        self, source: Callable[[YearRange], DataFrame], years: YearRange, again: bool = False
+        self,
+        source: Source,
+        years: YearRange,
+        again: bool = False,
+        digests: Mapping[str, str] | None = None,
     ) -> None:
         """Put the source's rows in place of the unfinished years, or ``again`` of all these years.
 
-        An extract without years is replaced whole.
+        An extract without years is replaced whole. ``digests`` are the source's, if known.
         """
         finished = list(map(str, YearRange.joined([*self._finished, years])))
         if not self._dated:
-            self.table.replace(source(years), finished_years=finished)
+            self.table.replace(source(years), finished_years=finished, digests=digests or {})
             return
 
         # Malformed years that sort between this range and an adjoining one make the two one range.
@@ -65,14 +83,50 @@ class StoredExtract:
         if OTHER_YEARS in self.table.parts:
             rows = rows.unionByName(self.table.read([OTHER_YEARS]).where(~wanted.eqNullSafe(True)))
         parts = set(year_parts(years)) - {str(year) for done in skipped for year in done}
-        self.table.replace(rows, parts, finished_years=finished)
+        noted = self._digests_after(parts, digests or {})
+        self.table.replace(rows, parts, finished_years=finished, digests=noted)
+
+    def sync(self, source: Source, years: YearRange, digests: Mapping[str, str]) -> None:
+        """Of a finished range, replace all at once the parts that differ from the source's digests.
+
+        That removes the years which the source no longer has. Only changed years are fetched.
+        """
+        parts = year_parts(years) if self._dated else [*{*self.table.parts, *digests}]
+        known = dict(self.table.notes.get("digests", {}))
+        if unknown := [part for part in parts if part in self.table.parts and part not in known]:
+            known |= self.digests(in_years(self.table.read(unknown), self._range(years)))
+        changed = [part for part in parts if known.get(part) != digests.get(part)]
+        noted = self._digests_after(parts, digests)
+        if changed or noted != self.table.notes.get("digests"):
+            self.table.replace(self._rows_of(changed, source, years), changed, digests=noted)
+
+    def _range(self, years: YearRange) -> YearRange | None:
+        return years if self._dated else None
+
+    def _digests_after(self, parts: Collection[str], digests: Mapping[str, str]) -> dict[str, str]:
+        """The digests to keep once these parts hold the source's rows."""
+        noted = self.table.notes.get("digests", {})
+        # Which malformed years count depends on the range, so their part is always looked at.
+        new = {part: digests[part] for part in parts if part in digests and part != OTHER_YEARS}
+        return {part: digest for part, digest in noted.items() if part not in parts} | new
+
+    def _rows_of(self, parts: Collection[str], source: Source, years: YearRange) -> DataFrame:
+        if parts and not self._dated:
+            return source(years)
+        whole_years = (YearRange.parse(part) for part in parts if part != OTHER_YEARS)
+        ranges, kept = YearRange.joined(whole_years), self.table.read([])
+        if OTHER_YEARS in parts:
+            outside = ~years.condition().eqNullSafe(True)
+            ranges, kept = [years], self.table.read([OTHER_YEARS]).where(outside)
+        fetched = (source(some).where(year_label().isin(*parts)) for some in ranges)
+        return reduce(DataFrame.unionByName, fetched, kept)
 
     def load(self, rows: DataFrame) -> None:
         """Put a whole export in place of all stored rows. It holds its first to its last year."""
         labels = (label for label in self.table.parts_of(rows) if label != OTHER_YEARS)
         years = [label for label in labels if not label.startswith("0")]
         loaded = [f"{years[0]}-{years[-1]}"] if years else []
-        self.table.replace(rows, finished_years=[], loaded_years=loaded)
+        self.table.replace(rows, finished_years=[], loaded_years=loaded, digests={})
 
     def read(self, years: YearRange | None) -> DataFrame:
         """The rows of a year range, which must be wholly stored, or else all stored rows."""
@@ -80,7 +134,13 @@ class StoredExtract:
             return self.table.read()
         if not any(held.covers(years) for held in YearRange.joined(self._held)):
             raise FileNotFoundError(f"{self.table.folder} doesn't hold all of {years}")
-        return in_years(self.table.read(year_parts(years)), years)
+        return self.held_of(years)
+
+    def held_of(self, years: YearRange, parts: Collection[str] | None = None) -> DataFrame:
+        """Whatever is stored of a year range, in all parts or in the named ones."""
+        in_range = year_parts(self._range(years)) or self.table.parts
+        wanted = [part for part in in_range if parts is None or part in parts]
+        return in_years(self.table.read(wanted), self._range(years))
 
 
 class StoredResults:
@@ -93,14 +153,17 @@ class StoredResults:
     def __init__(self, spark: SparkSession, folder: str):
         self.table = StoredTable(spark, folder, year_label())
 
-    def load(self, results: DataFrame, **notes: str) -> None:
-        """Start over from a full export. Messages that were merged before still apply."""
+    def load(self, results: DataFrame, parts: Collection[str] | None = None, **notes: Any) -> None:
+        """Start over from a full export, in all years or in the named parts.
+
+        Messages that were merged before still apply.
+        """
         types = SCHEMAS["result_updates"]
         header = {name: F.lit(None).cast(types[name].dataType) for name in changes.MESSAGE_HEADER}
         rows = extract_results(results, years=None).withColumns(header)
         if self.table.exists:
-            rows = changes.overlay_messages(rows, self.table.read().dropna(subset="update_id"))
-        self.table.replace(rows, **notes)
+            rows = changes.overlay_messages(rows, self.table.read(parts).dropna(subset="update_id"))
+        self.table.replace(rows, parts, **notes)
 
     def merge(self, updates: DataFrame) -> None:
         """Apply the messages, rewriting only the years in which one is newer than what is stored.

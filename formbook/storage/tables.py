@@ -1,4 +1,4 @@
-"""Parquet tables that change all at once or not at all.
+"""Tables of files that change all at once or not at all.
 
 A write puts its files in a new folder and then publishes a version, a small document that lists
 the folders making up the table. A job that stops half-way therefore leaves the previous version
@@ -6,7 +6,7 @@ readable, and nothing is ever overwritten or removed.
 """
 
 import uuid
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
 from itertools import count
 from typing import Any
 
@@ -28,12 +28,14 @@ class StoredTable:
     job publishes in between, the next write fails instead of undoing that job's change.
     """
 
+    file_format = "parquet"
+
     def __init__(
         self, spark: SparkSession, folder: str, part: Column | None = None, few_files: bool = False
     ):
         self.spark = spark
         self.folder = folder
-        self._part = F.lit("all") if part is None else part
+        self.part = F.lit("all") if part is None else part
         self._few_files = few_files or part is not None
         self._versions = Versions(spark, folder)
         self._current = self._versions.latest()
@@ -55,7 +57,7 @@ class StoredTable:
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The labels of the parts that the rows belong in."""
-        return sorted(label for (label,) in rows.select(self._part).distinct().collect())
+        return sorted(label for (label,) in rows.select(self.part).distinct().collect())
 
     def folders(self, parts: Collection[str] | None = None) -> list[str]:
         """The folders of the whole table or of the named parts. They change when the rows do."""
@@ -108,7 +110,7 @@ class StoredTable:
         if not paths:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(0).select(*nulls)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.load(paths, self.file_format, schema)
 
     def _written(self, write: str) -> dict[str, str]:
         names = Folder(self.spark, f"{self.folder}/{write}").names()
@@ -118,10 +120,10 @@ class StoredTable:
         self, rows: DataFrame, kept: dict[str, list[str]], notes: dict[str, Any], level: int = 0
     ) -> None:
         write = f"data/{uuid.uuid4().hex}-{level}"
-        labelled = rows.withColumn("part", self._part)
+        labelled = rows.withColumn("part", self.part)
         if self._few_files:
             labelled = labelled.hint("rebalance", "part")
-        labelled.write.partitionBy("part").parquet(f"{self.folder}/{write}")
+        labelled.write.partitionBy("part").save(f"{self.folder}/{write}", self.file_format)
         parts = {label: list(names) for label, names in kept.items() if names}
         for label, name in self._written(write).items():
             parts.setdefault(label, []).append(name)
@@ -131,6 +133,17 @@ class StoredTable:
         self._current = self._versions.publish(version, after=self._current)
 
 
+class StoredDocuments(StoredTable):
+    """A :class:`StoredTable` whose files hold one JSON document per line."""
+
+    file_format = "json"
+
+
+def changed_parts(before: Mapping[str, Any], after: Mapping[str, Any]) -> list[str]:
+    """The labels under which two descriptions of a table's parts differ."""
+    return sorted(label for label in {*before, *after} if before.get(label) != after.get(label))
+
+
 def _level(folder: str) -> int:
     return int(folder.split("/")[1].partition("-")[2] or 0)
 

@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 
 from formbook.dataset import RacingData
-from formbook.jobs.ingest import extract_database, load_results_dump
+from formbook.jobs.ingest import extract_database, load_results_dump, sync_extracts
 from formbook.periods import DEFAULT_YEARS, YearRange
 from formbook.plans import extracts
 from formbook.schemas import HORSE, RACE_KEY, RESULT_COLUMNS, SCHEMAS, MissingColumnsError
@@ -120,6 +120,18 @@ def test_database_errors_are_raised(spark, database):
             broken.read(spark, "races", DEFAULT_YEARS)
 
 
+def test_a_database_keeps_extracts_in_step_and_a_broken_one_changes_nothing(
+    spark, database, odd_dir, tmp_path
+):
+    settings, out = tmp_path / "database.json", str(tmp_path / "out")
+    attributes = {"url": database.url, "table_names": database.table_names, "horse_id_cuts": ["5"]}
+    settings.write_text(json.dumps(attributes), encoding="utf-8")
+    sync_extracts(spark, str(settings), out)
+    with pytest.raises(SOURCE_ERRORS):
+        sync_extracts(spark, Database("jdbc:derby:memory:absent"), out)
+    assert {row.status for row in sync_extracts(spark, odd_dir, out).collect()} == {"kept"}
+
+
 def test_a_dump_loads_back_exactly(spark, odd_dir, tmp_path):
     results = read_table(spark, odd_dir, "results")
     write_dump(results.repartition(3), str(tmp_path / "dump"))
