@@ -15,13 +15,16 @@ from formbook.dataset import RacingData
 from formbook.derived import DerivedTables
 from formbook.features import aptitude, pace, returns
 from formbook.features.starts import typed_starts_for_windows
-from formbook.functions.keys import year_label
+from formbook.functions.keys import race_year_label, year_label
 from formbook.functions.parsing import from_tenths, to_tenths
 from formbook.periods import DEFAULT_TRAIN_THROUGH, DEFAULT_YEARS, YearRange
-from formbook.reports import drift, estimates
+from formbook.reports import drift, estimates, form_guide
 from formbook.session import side_by_side
 from formbook.storage.scratch import materialize, scratch_folder
-from formbook.storage.tables import StoredTable, publish
+from formbook.storage.tables import StoredDocuments, StoredTable, publish
+
+# The feature tables that aren't made from just races and results.
+_INPUTS = {"sire_track_roi": ("races", "results", "pedigree"), "closing_time_rank": ("results",)}
 
 
 def generate_features(
@@ -50,14 +53,15 @@ def generate_features(
         "wet_track_aptitude": aptitude.wet_track_aptitude,
     }
     tables = {name: StoredTable(spark, f"{output_dir}/{name}") for name in builders}
-    built_from = {"built_from": data.stamp("races", "results", "pedigree")}
-    current = {name for name in tables if built_from.items() <= tables[name].notes.items()}
-    pending = [name for name in tables if rebuild or name not in current]
-    if pending:
+    stamps = {name: data.stamp(*_INPUTS.get(name, ("races", "results"))) for name in tables}
+    current = {name for name in tables if tables[name].notes.get("built_from") == stamps[name]}
+    if pending := [name for name in tables if rebuild or name not in current]:
         shared = materialize(typed_starts_for_windows(races, results))
-        side_by_side(
-            spark, lambda name: tables[name].replace(builders[name](shared), **built_from), pending
-        )
+
+        def build(name: str) -> None:
+            tables[name].replace(builders[name](shared), built_from=stamps[name])
+
+        side_by_side(spark, build, pending)
     return reduce(DataFrame.union, (_table_totals(name, tables[name].read()) for name in tables))
 
 
@@ -96,6 +100,20 @@ def store_feature_catalog(
     return DerivedTables(spark, data_dir, output_dir).catalog()
 
 
+def publish_form_guide(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store ``form_guide`` by year: a JSON document per race, for notebooks and race-day viewers.
+
+    It replaces any earlier guide. Returns the stored documents as a row per runner and past run.
+    """
+    tables = DerivedTables(spark, data_dir, output_dir)
+    starts = tables.clean_starts()
+    guide = StoredDocuments(spark, f"{tables.folder}/form_guide", race_year_label())
+    guide.replace(form_guide.race_documents(starts, tables.start_features(), tables.data.pedigree))
+    return form_guide.guide_lines(guide.read())
+
+
 def feature_drift(
     spark: SparkSession,
     data_dir: str,

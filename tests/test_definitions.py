@@ -29,6 +29,7 @@ QUERIES = {
     "extract_data": ingest.extract_data,
     "clean_starts": feature_jobs.store_clean_starts,
     "start_feature_table": feature_jobs.store_feature_table,
+    "form_guide": feature_jobs.publish_form_guide,
     "merge_result_updates": updates.merge_result_updates,
 }
 
