@@ -16,16 +16,17 @@ from formbook.jobs import features as feature_jobs
 from formbook.periods import YearRange
 from formbook.plans import betting, extracts, features, ratings, reports, steps
 from formbook.session import build_session
-from formbook.streaming import corrections, odds, predictions, results
+from formbook.streaming import corrections, ledger, odds, predictions, results
 
 _JOBS = (workflow, ingest, feature_jobs, updates, daily, models)
-_STREAMS = (results, corrections, odds, predictions)
+_STREAMS = (results, corrections, odds, predictions, ledger)
 _QUERIES = (extracts, features, reports, betting, ratings, steps)
 
 # How the text of an argument becomes a value, by the parameter's annotation.
 _READERS = {
     str: str,
     str | None: str,
+    ingest.Origin: str,
     int: int,
     float: float,
     date: date.fromisoformat,
