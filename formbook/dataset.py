@@ -1,5 +1,6 @@
 """The shared inputs of the named queries and jobs."""
 
+from collections.abc import Collection
 from functools import cache, cached_property, partial
 from hashlib import sha256
 
@@ -8,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from formbook.features.cleaning import clean_starts
 from formbook.features.starts import typed_starts, typed_starts_for_windows
 from formbook.features.table import start_feature_table
+from formbook.functions.keys import OTHER_YEARS, year_label
 from formbook.periods import YearRange
+from formbook.schemas import YEAR
 from formbook.sources.extracts import DATED_EXTRACTS, extract
 from formbook.sources.parquet import read_table, table_stamp
 from formbook.sources.stored import StoredExtract, StoredResults, year_parts
+from formbook.storage.tables import StoredTable, changed_parts
 
 # What settles a bet on a start, and is therefore no part of its features.
 LABEL_COLUMNS = ("finish", "horse_number", "bracket")
@@ -44,9 +48,34 @@ class RacingData:
         rows = stored.read(years) if stored.table.exists else extract(name, self._raw(name), years)
         return self._merged.read(years) if self._is_corrected(name) else rows
 
-    def stamp(self, *names: str) -> str:
-        """A value that changes whenever the named extracts, or the year range, may have."""
-        return _digest([str(self._years), *(self._state(name, self._years) for name in names)])
+    def in_parts(self, name: str, parts: Collection[str] | None) -> DataFrame:
+        """A dated extract's rows in the named yearly parts, or in all of them."""
+        rows = self.extract(name, self._years)
+        if parts is None:
+            return rows
+        # Only the plain column lets Parquet skip the other years' files.
+        return rows.where((year_label() if OTHER_YEARS in parts else rows[YEAR]).isin(list(parts)))
+
+    def stamp(self, *names: str, through: int | None = None) -> str:
+        """A value that changes whenever the named extracts, or the year range, may have.
+
+        Years of the range that are later than ``through`` play no part.
+        """
+        years = self._years
+        if years and through:
+            years = YearRange(years.first, max(years.first, min(years.last, through)))
+        return _digest([str(years), *(self._state(name, years) for name in names)])
+
+    def part_stamps(self, *names: str) -> dict[str, str] | None:
+        """A :meth:`stamp` for each yearly part of dated extracts; None unless all are stored."""
+        stored = [(self._merged if self._is_corrected(it) else self._stored(it)) for it in names]
+        if not all(it.table.exists for it in stored):
+            return None
+        parts = year_parts(self._years) or {part for it in stored for part in it.table.parts}
+        return {
+            part: _digest([str(self._years), *(it.table.folders([part]) for it in stored)])
+            for part in parts
+        }
 
     @property
     def plain_results_stamp(self) -> str:
@@ -108,5 +137,11 @@ class RacingData:
         return start_feature_table(self.clean_starts, self.pedigree, LABEL_COLUMNS)
 
 
+def stale_parts(table: StoredTable, part_stamps: dict[str, str] | None) -> list[str] | None:
+    """The parts of a table that were built from other input than this; None for the whole table."""
+    before = table.notes.get("parts_built_from")
+    return None if None in (before, part_stamps) else changed_parts(before, part_stamps)
+
+
 def _digest(state: list) -> str:
     return sha256(repr(state).encode()).hexdigest()

@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formbook.dataset import LABEL_COLUMNS, RacingData
+from formbook.dataset import LABEL_COLUMNS, RacingData, stale_parts
 from formbook.features.catalog import feature_catalog
-from formbook.features.cleaning import rejected_results
+from formbook.features.cleaning import clean_starts, rejected_results
 from formbook.features.table import start_feature_table
 from formbook.functions.keys import race_year_label
 from formbook.periods import YearRange
@@ -42,13 +42,20 @@ class DerivedTables:
         self.folder = output_dir or scratch_folder(spark)
         self._lasting = output_dir is not None
 
-    def stamp(self, name: str) -> str:
-        """What the named table must have been built from to be current."""
-        return self.data.stamp(*_INPUTS[name]) if self._lasting else self.folder
+    def stamp(self, name: str, through: int | None = None) -> str:
+        """What the named table, or its rows ``through`` a year, must have been built from."""
+        return self.data.stamp(*_INPUTS[name], through=through) if self._lasting else self.folder
 
     def clean_starts(self) -> DataFrame:
-        """One typed row per race and known horse."""
-        return self._current("clean_starts", lambda: self.data.clean_starts)
+        """One typed row per race and known horse. Only years whose input changed are redone."""
+        name, data = "clean_starts", self.data
+        table = StoredTable(self.spark, f"{self.folder}/{name}", race_year_label())
+        if not self._is_current(name):
+            stamp, stamps = self.stamp(name), data.part_stamps(*_INPUTS[name])
+            parts = stale_parts(table, stamps)
+            rows = clean_starts(data.in_parts("races", parts), data.in_parts("results", parts))
+            table.replace(rows, parts, built_from=stamp, parts_built_from=stamps)
+        return table.read()
 
     def rejected_results(self) -> DataFrame:
         """The result rows that make no clean start, by reason."""

@@ -63,14 +63,14 @@ class WinModelRun:
     def _card(self) -> dict:
         return Versions(self.spark, self._model_dir).latest() or {}
 
-    @property
-    def _stamp(self) -> str:
-        return self.tables.stamp("start_feature_table")
+    def _stamp(self, through: date) -> str:
+        """What the features up to a day are made from. Later seasons can't change them."""
+        return self.tables.stamp("start_feature_table", through.year)
 
     def train(self, train_through: date, recipe: Recipe = win.DEFAULT_RECIPE) -> FittedModel:
         """Fit a model and store it as the newest."""
         model = win.fit_win_model(self.examples, train_through, recipe)
-        model.save(self.spark, self._model_dir, built_from=self._stamp)
+        model.save(self.spark, self._model_dir, built_from=self._stamp(train_through))
         return model
 
     def stored_or_trained(self, train_through: date) -> FittedModel:
@@ -79,13 +79,17 @@ class WinModelRun:
 
     def up_to_date(self, train_through: date) -> FittedModel:
         """The stored model if it learned from these features up to this day, or else a new one."""
-        wanted = {"built_from": self._stamp, "train_through": train_through.isoformat()}
+        wanted = {"built_from": self._stamp(train_through), "train_through": str(train_through)}
         is_current = wanted.items() <= self._card.items()
         return self.stored_model if is_current else self.train(train_through)
 
+    def prediction_stamp(self, day: date) -> str:
+        """A value that changes whenever the newest model or the day's features may have."""
+        return f"{self._stamp(day)}-{self._card['version']}"
+
     def predict(self, model: FittedModel, day: date, incremental: bool = False) -> DataFrame:
         """The day's ``predictions`` by the newest model, redone if it or the features changed."""
-        label, made_from = f"{day:%Y%m%d}", [self._stamp, self._card["version"], incremental]
+        label, made_from = f"{day:%Y%m%d}", [self.prediction_stamp(day), incremental]
         by_day = F.substring("race_id", 1, len(label))
         predictions = StoredTable(self.spark, f"{self.output_dir}/predictions", by_day)
         if predictions.notes.get(label) != made_from:

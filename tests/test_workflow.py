@@ -1,18 +1,25 @@
 """The steps from extraction to prediction feed each other, and live odds follow on."""
 
-from datetime import date
+import uuid
+from datetime import date, datetime, timezone
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from formbook.definitions import self_contained
-from formbook.jobs.workflow import race_day_workflow
-from formbook.storage.tables import StoredTable
+from formbook.jobs.models import WinModelRun
+from formbook.jobs.workflow import NoRaceCard, daily_race_card_run, race_day_workflow
+from formbook.models import win
+from formbook.periods import YearRange
+from formbook.schemas import HORSE, START_KEY, YEAR
+from formbook.storage.tables import StoredTable, changed_parts
+from formbook.streaming.ledger import BetLedger, bet_ledger_seasons
 from formbook.streaming.predictions import LivePredictions
-from tests.building import arrow_table, read_tables, write_tables
+from tests.building import arrow_table, race, race_key, read_tables, result, write_tables
 from tests.comparing import assert_same_rows, defined, run_sql
 from tests.conftest import Stopped
 
@@ -70,6 +77,59 @@ def test_corrections_reach_every_table_and_only_stale_steps_run(
     assert_same_rows(scored, run_sql(corrected, self_contained(statement)))
 
 
+def test_a_rerun_on_a_grown_source_equals_a_fresh_run(spark, odd_dir, tmp_path):
+    tables, used, fresh = read_tables(odd_dir), tmp_path / "used", tmp_path / "fresh"
+    for name in ("races", "results", "payouts"):
+        tables[name] = [row for row in tables[name] if row[YEAR] != "2023"]
+    race_day_workflow(spark, write_tables(tmp_path / "early", **tables), str(used))
+    yearly = ("results", "current_results", "clean_starts")
+    before, published = [StoredTable(spark, str(used / it)).parts for it in yearly], versions(used)
+
+    rerun = race_day_workflow(spark, odd_dir, str(used))
+    assert_same_rows(rerun, race_day_workflow(spark, odd_dir, str(fresh)))
+    for name in (*yearly, "start_feature_table", "pace_disadvantage", "predictions"):
+        assert_same_rows(*(StoredTable(spark, str(out / name)).read() for out in (used, fresh)))
+    for name, parts in zip(yearly, before):
+        assert changed_parts(parts, StoredTable(spark, str(used / name)).parts) == ["2023"]
+    assert not {"win_model", "pedigree"} & {path.parts[-3] for path in versions(used) - published}
+
+
+def test_forecasts_follow_the_card_until_its_first_result(spark, tmp_path, stop_at_publication):
+    earlier = [race_key(f"20210{month}01") for month in range(1, 7)]
+    first, second, out = race_key("20230101"), race_key("20230101", number="02"), tmp_path / "out"
+    history = [
+        result(key, horse, 1 + (at + place) % 3, odds=2.0 + place)
+        for at, key in enumerate(earlier)
+        for place, horse in enumerate("ABC")
+    ]
+
+    def run(*card: dict, race_day: str = "20230101") -> dict:
+        races = map(race, [*earlier, first, second])
+        source = write_tables(tmp_path / "source", races=races, results=[*history, *card])
+        years = YearRange(2021, 2023)
+        rows = daily_race_card_run(spark, source, str(out), years, race_day=race_day)
+        return {row[HORSE]: (row.odds, row.win_probability, row.finish) for row in rows.collect()}
+
+    morning = run(result(first, "A", 0, odds=2.0), result(first, "B", 0, odds=6.0))
+    assert morning["A"][1] > morning["B"][1] and morning["A"][2] is None
+
+    evening = [result(first, "A", 2, 9.0), result(first, "B", 1, 1.5), result(second, "C", 1)]
+    with pytest.warns(NoRaceCard, match="2023-01-02"):
+        assert run(*evening, race_day="20230102") == {}
+    filed = StoredTable(spark, str(out / "card_results")).read()
+    assert sorted(map(tuple, filed.select(HORSE, "finish").collect())) == [("A", 2), ("B", 1)]
+
+    stop_at_publication(3)
+    with pytest.raises(Stopped):
+        run(*evening)
+    expected = {"A": (*morning["A"][:2], 2), "B": (*morning["B"][:2], 1), "C": (5.0, 1.0, 1)}
+    published = versions(out)
+    assert run(*evening) == expected
+    assert [path.parts[-3] for path in versions(out) - published] == ["card_results"]
+    forecasts = StoredTable(spark, str(out / "card_forecasts")).read().collect()
+    assert {row[HORSE] for row in forecasts if row.before_results} == {"A", "B"}
+
+
 def test_live_forecasts_follow_the_latest_quotes(spark, odd_dir, tmp_path, stop_at_publication):
     landing, ticks = tmp_path / "landing", pq.read_table(f"{odd_dir}/odds_ticks.parquet")
     (landing / "odds_ticks.parquet").mkdir(parents=True)
@@ -92,3 +152,71 @@ def test_live_forecasts_follow_the_latest_quotes(spark, odd_dir, tmp_path, stop_
     assert_same_rows(found.select(expected.column_names), expected)
     races = found.to_pandas().groupby("race_id")
     np.testing.assert_allclose(races[["market_chance", "win_probability"]].sum(), 1)
+
+    stored = WinModelRun(spark, str(landing), str(tmp_path / "out"))
+    quotes = spark.createDataFrame(expected).select(*START_KEY, F.col("live_odds").alias("odds"))
+    examples = win.win_examples(stored.features.drop("odds").join(quotes, list(START_KEY)))
+    columns = [*START_KEY, "market_chance", "win_probability"]
+    at_once = win.with_win_probability(stored.stored_model, examples).select(columns)
+    assert stored.stored_model.predictor is not None
+    assert_same_rows(found.select(columns), at_once)
+
+
+def test_the_ledger_is_settled_again_by_either_feed(spark, tmp_path, stop_at_publication):
+    # Without races to learn from, the model gives each quoted runner of a race the same chance.
+    old, new, out = race_key("20220601"), race_key("20230601"), str(tmp_path / "out")
+    runners = {it: (old if it in "AB" else new, str(n)) for n, it in enumerate("ABCDEF", start=1)}
+    starts = [result(key, horse, 0, umaban=number) for horse, (key, number) in runners.items()]
+    landing, noon = tmp_path / "landing", datetime(2023, 6, 1, 12, tzinfo=timezone.utc)
+    for name in ("odds_ticks", "result_updates"):
+        (landing / f"{name}.parquet").mkdir(parents=True)
+    for name, rows in {"races": map(race, (old, new)), "results": starts, "pedigree": []}.items():
+        pq.write_table(arrow_table(name, rows), landing / f"{name}.parquet")
+
+    def tick(minute: int, horse: str, odds: float) -> dict:
+        key, number = runners[horse]
+        when = {"tick_id": 100 * minute + int(number), "quoted_at": noon.replace(minute=minute)}
+        return result(key, horse, 0, odds, umaban=number, **when)
+
+    def update(minute: int, horse: str, finish: int, odds: float, kind: str = "U") -> dict:
+        key, number = runners[horse]
+        when = {"update_id": 100 * minute + int(number), "issued_at": noon.replace(minute=minute)}
+        return result(key, horse, finish, odds, change_kind=kind, **when)
+
+    def run(**feeds: list[dict]) -> tuple[dict, list]:
+        for name, rows in feeds.items():
+            pq.write_table(arrow_table(name, rows), landing / f"{name}.parquet" / uuid.uuid4().hex)
+        bets = BetLedger(spark, str(landing), out).run().collect()
+        seasons = bet_ledger_seasons(spark, out).select("staked", "returned", "reaches_goal")
+        return {row[HORSE]: tuple(row[4:]) for row in bets}, list(map(tuple, seasons.collect()))
+
+    quotes = [tick(5, *it) for it in zip("ABCDE", (3.0, 1.5, 4.0, 4.0, 9.0))]
+    results = [update(9, "A", 1, 2.5), update(9, "B", 1, 1.5), update(9, "C", 1, 3.0)]
+    assert run(odds_ticks=quotes, result_updates=[*results, update(9, "F", 0, 7.0)]) == (
+        {
+            "A": (100, "won", 2.5, 2.5, 150),
+            "B": (0, "won", 1.5, 1.5, 0),
+            "C": (100, "won", 3.0, 3.0, 200),
+            **dict.fromkeys("DE", (100, "open", None, None, None)),
+        },
+        [(100, 250, True), (100, 300, True)],
+    )
+
+    # A fourth runner makes odds of 4 too short. Redelivered and superseded rows change nothing.
+    quotes += [tick(6, "F", 8.0), tick(1, "A", 1.1)]
+    results += [update(20, "A", 2, 2.5), update(1, "B", 0, 0, "D"), update(9, "D", 1, 0)]
+    results += [update(30, "E", 1, 9.0, "D"), update(9, "E", 1, 9.0)]
+    stop_at_publication(5)
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        run(odds_ticks=quotes, result_updates=results)
+    assert run() == (
+        {
+            "A": (100, "lost", 2.5, 0, -100),
+            "B": (0, "won", 1.5, 1.5, 0),
+            "C": (0, "won", 3.0, 3.0, 0),
+            "D": (0, "open", None, None, None),
+            "E": (100, "void", None, 1, 0),
+            "F": (100, "lost", 7.0, 0, -100),
+        },
+        [(100, 0, False), (100, 0, False)],
+    )
