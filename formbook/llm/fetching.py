@@ -5,15 +5,12 @@ table, its files are dealt into lanes and scanned in waves of lanes, each of whi
 keys that were found in it. Spark skips the files of other waves, so the table is still read once.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
-import numpy as np
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.llm.batches import runs
-
 KEYS_PER_WAVE = 2**22
 _LANES = 2**16
 
@@ -40,11 +37,19 @@ def in_waves(
     Store each wave before asking for the next, so that only one broadcast is in use at a time.
     """
     wanted = wanted.toDF("lane", "key")
-    found, sizes = wanted.groupBy("lane").count().toArrow(), np.zeros(_LANES, np.int64)
-    sizes[found["lane"].to_numpy()] = found["count"].to_numpy()
-    for wave in runs(sizes, max(1, keys_per_wave // 2)):
-        first, last = wave.start, wave.stop - 1
+    for first, last, size in _waves(wanted.groupBy("lane").count().collect(), keys_per_wave):
         keys = wanted.where(F.col("lane").between(first, last)).select("key").distinct()
-        # Only a huge lane takes a wave over the bound. That wave meets its keys in a shuffle.
-        keys = keys.hint("broadcast" if sizes[wave].sum() <= keys_per_wave else "merge")
+        # Only a single huge lane can exceed the bound. It meets its keys in a shuffle instead.
+        keys = keys.hint("broadcast" if size <= keys_per_wave else "merge")
         yield docs.where(lane(docs).between(first, last)).join(keys, key == keys["key"], how)
+
+
+def _waves(lane_sizes: Iterable[tuple[int, int]], most: int) -> Iterator[tuple[int, int, int]]:
+    """The first lane, the last lane and the size of runs that between them cover all lanes."""
+    first, total = 0, 0
+    for number, size in sorted(lane_sizes):
+        if total and total + size > most:
+            yield first, number - 1, total
+            first, total = number, 0
+        total += size
+    yield first, _LANES - 1, total
