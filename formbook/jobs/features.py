@@ -45,10 +45,8 @@ def generate_features(
         "sire_track_roi": lambda starts: returns.sire_track_roi(starts, pedigree),
         "jockey_course_odds": returns.jockey_course_odds,
         "horse_course_roi": returns.horse_course_roi,
-        "pace_disadvantage": pace.pace_disadvantage,
-        "pace_pattern_scores": lambda starts: pace.pace_pattern_scores(
-            pace.pace_disadvantage(starts, with_outcomes=True, sort=False)
-        ),
+        "pace_disadvantage": lambda paced: paced.select(*pace.PACE_COLUMNS),
+        "pace_pattern_scores": pace.pace_pattern_scores,
         "closing_time_rank": lambda _: aptitude.closing_time_rank(results),
         "wet_track_aptitude": aptitude.wet_track_aptitude,
     }
@@ -56,10 +54,14 @@ def generate_features(
     stamps = {name: data.stamp(*_INPUTS.get(name, ("races", "results"))) for name in tables}
     current = {name for name in tables if tables[name].notes.get("built_from") == stamps[name]}
     if pending := [name for name in tables if rebuild or name not in current]:
-        shared = materialize(typed_starts_for_windows(races, results))
+        starts = materialize(typed_starts_for_windows(races, results))
+        inputs = dict.fromkeys(pending, starts)
+        if of_pace := [name for name in pending if name.startswith("pace_")]:
+            paced = materialize(pace.pace_disadvantage(starts, with_outcomes=True))
+            inputs |= dict.fromkeys(of_pace, paced)
 
         def build(name: str) -> None:
-            tables[name].replace(builders[name](shared), built_from=stamps[name])
+            tables[name].replace(builders[name](inputs[name]), built_from=stamps[name])
 
         side_by_side(spark, build, pending)
     return reduce(DataFrame.union, (_table_totals(name, tables[name].read()) for name in tables))
