@@ -171,6 +171,10 @@ class Page(HTMLParser):
             element.furniture = element.marked or element.parent.furniture
             element.entry = element if self._is_entry(element) else element.parent.entry
 
+    def is_frame(self, element: Element) -> bool:
+        """Whether the element holds all of the page's text."""
+        return element.stop - element.first == len(self.blocks)
+
     def tally(self, amount: Callable[[Block], int]) -> Callable[[Element], int]:
         """Gives the sum of the amount over any element's blocks, in constant time."""
         totals = list(accumulate(map(amount, self.blocks), initial=0))

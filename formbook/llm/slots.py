@@ -53,14 +53,21 @@ def slot_pulls(page: Page) -> dict[int, int]:
 
 def _slots_after_headlines(page: Page) -> set[int]:
     """From each of the highest headings to its first sentence, and the first outside furniture."""
+
+    def goes_with(headline: Element, block: Block) -> bool:
+        # Of several columns under a banner, the first has no better claim than the others.
+        box, whole = block.element.box, headline.around(block)
+        in_column = page.is_frame(whole) and whole not in (box, box.parent)
+        return block.element.article is headline.article if headline.article else not in_column
+
     highest = min((it.element.tag for it in page.blocks if it.is_heading), default="h2")
     slots, headline, is_first = set(), None, False
     for block in page.blocks:
         element = block.element
-        if element.tag == min(highest, "h2"):
+        if element.tag == min(highest, "h2") and not names_furniture(block.text):
             headline, is_first = element, True
         elif headline and not (block.is_heading or block.is_links):
-            if (is_first or not element.furniture) and headline.article in (None, element.article):
+            if (is_first or not element.furniture) and goes_with(headline, block):
                 slots.add(element.role)
             if not block.is_label:
                 headline, is_first = headline if element.furniture else None, False
@@ -141,9 +148,6 @@ class _Article:
         printed = set(filter(is_printed, repeated))
         return printed, printed.union(filter(is_stock, repeated))
 
-    def _is_frame(self, element: Element) -> bool:
-        return element.stop - element.first == len(self._page.blocks)
-
     def _find_headline(self) -> Block | None:
         """The nearest of the highest headings that lead up to the text, or a label right above."""
         box = self._box
@@ -163,7 +167,7 @@ class _Article:
 
         def in_one_wrapper(block: Block) -> bool:
             is_free = not block.element.furniture or block.element.box.tag == "header"
-            return is_free and not self._is_frame(box.around(block))
+            return is_free and not self._page.is_frame(box.around(block))
 
         def precedence(block: Block) -> tuple:
             level = block.element.tag if block.is_heading else "label"
@@ -177,7 +181,7 @@ class _Article:
         if headline is None or box.tag == "article":
             return blocks[box.first : box.stop]
         whole, is_part = box.around(headline), box.tag == "section"
-        if not self._is_frame(whole):
+        if not self._page.is_frame(whole):
             # Above a box with its own title, one that isn't known to vary may be the site's.
             is_sure = is_part or headline.element.role in self._template.nodes
             chosen = whole if is_sure or not blocks[box.first].is_heading else box
