@@ -1,6 +1,8 @@
 """Running NumPy and Arrow code on the batches that Spark hands to a task."""
 
+import ctypes
 import io
+import platform
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -41,13 +43,19 @@ def _ship_library(spark: SparkSession) -> None:
     context.addPyFile(f"{folder.uri}/{_ARCHIVE}")
 
 
+def _release_memory() -> None:
+    """A worker would keep what it has freed while it idles through stages that fill the JVM."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Pass each task's batches through ``work``."""
 
     def whole_task(batches: Batches) -> Batches:
         yield from work(batches)
-        # Arrow would keep its memory while the worker idles through stages that fill the JVM's.
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     _ship_library(rows.sparkSession)
     return rows.mapInArrow(whole_task, schema)
@@ -73,8 +81,10 @@ def map_texts(
 ) -> Column:
     """The column that ``work`` computes from slices of a text column."""
 
-    def slice_by_slice(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(texts[part]) for part in slices(texts, slice_bytes)])
+    def slice_by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays([work(texts[part]) for part in slices(texts, slice_bytes)])
+        _release_memory()
 
     _ship_library(SparkSession.active())
     # Unless told that results may vary, Spark computes them once more for every filter on them.
