@@ -1,17 +1,18 @@
 """A tokenized corpus as a folder of seekable, compressed files in ``doc_id`` order.
 
 Every task attempt writes under a name of its own, and the folder's ``manifest``, a Parquet table,
-lists the files of the attempts that Spark accepted. A lost executor or a speculative task may leave
-an unlisted file behind, but never a wrong corpus. The folder must be on a file system that both
-Spark and PyArrow can reach from the executors.
+lists the files of the attempts that Spark accepted, each with its range of IDs. A lost executor or
+a speculative task may leave an unlisted file behind, but never a wrong corpus. The folder must be
+on a file system that both Spark and PyArrow can reach from the executors.
 """
 
 import uuid
-from itertools import chain
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from formbook.llm.batches import (
     Batches,
     cut_into_binaries,
+    enumerated,
     file_system,
     map_batches,
     offsets_of,
@@ -29,7 +31,8 @@ from formbook.llm.seekable import TokenReader, TokenWriter
 from formbook.llm.tokenizing import Vocabulary
 from formbook.storage.files import Folder
 
-_MANIFEST = "file string, n_tokens long, doc_ids array<long>"
+_MANIFEST = "file string, n_tokens long, first_id long, last_id long"
+_DOCUMENTS = "doc_id long, start long, n_tokens long, token_ids binary"
 _TOKENS_PER_BATCH = 2**20
 
 
@@ -39,9 +42,9 @@ def write_token_files(
     """Tokenize each row's ``text`` into one file per shuffle partition, by rising ``doc_id``.
 
     Fetching one document costs a frame of about ``frame_tokens``; with 1, each has its own. A null
-    or empty text is just the end ID. Rows with one ID are all written, in the order of their texts,
-    and null IDs come last. Other columns are ignored. No rows give an empty corpus. Fails if
-    ``folder`` holds a corpus already.
+    or empty text is just the end ID, and a longer one than a frame is stored whole in a larger one.
+    Rows with one ID are all written, in the order of their texts, and null IDs come last. Other
+    columns are ignored. No rows give an empty corpus. Fails if ``folder`` holds a corpus already.
     """
     uri = Folder(docs.sparkSession, folder).uri
 
@@ -52,16 +55,19 @@ def write_token_files(
         files, path = file_system(uri)
         files.create_dir(path)
         name = f"tokens-{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.zst"
-        listed, total = [], 0
+        first_id, last_id, total = None, None, 0
         with files.open_output_stream(f"{path}/{name}", compression=None) as stream:
             writer = TokenWriter(stream, vocabulary.id_type, frame_tokens)
             for doc_ids, ids, counts in chain([first], encoded):
                 writer.add(doc_ids, ids, counts)
-                listed += doc_ids.to_pylist()
                 total += len(ids)
+                if len(known := doc_ids.drop_null()):
+                    first_id = known[0].as_py() if first_id is None else first_id
+                    last_id = known[-1].as_py()
             writer.finish()
-        doc_ids = pa.array([listed], pa.list_(pa.int64()))
-        yield pa.record_batch({"file": [name], "n_tokens": [total], "doc_ids": doc_ids})
+        figures = {"n_tokens": total, "first_id": first_id, "last_id": last_id}
+        columns = {title: pa.array([figure], pa.int64()) for title, figure in figures.items()}
+        yield pa.record_batch({"file": [name], **columns})
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     by_id = F.asc_nulls_last("doc_id")
@@ -75,34 +81,79 @@ def read_token_files(
     """All documents of a corpus, or those whose ``doc_id`` occurs in ``wanted``.
 
     Returns ``doc_id``, ``start`` (the tokens of the whole corpus before it), ``n_tokens`` and
-    ``token_ids`` (little-endian unsigned 32-bit). Only the frames that hold these documents are
-    read, and each is verified. Null and unknown IDs in ``wanted`` match nothing.
+    ``token_ids`` (little-endian unsigned 32-bit). Only the files whose range holds a wanted ID are
+    opened, and only the frames that hold these documents are read and verified. Null and unknown
+    IDs in ``wanted`` match nothing, and repeated ones count once.
     """
     uri = Folder(spark, folder).uri
-    manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
-    files = with_totals_before(manifest.drop("doc_ids"), ["file"], start=F.col("n_tokens"))
-    if wanted is not None:
-        homes = manifest.select("file", F.explode("doc_ids").alias("doc_id"))
-        homes = homes.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-        requests = homes.groupBy("file").agg(F.collect_set("doc_id").alias("wanted"))
-        files = files.join(requests, "file")
-
-    def read(batches: Batches) -> Batches:
+    manifest = spark.read.parquet(f"{folder}/manifest")
+    files = with_totals_before(manifest, ["file"], start=F.col("n_tokens"))
+    # A row stands for far more work than its bytes, so Spark mustn't merge partitions by those.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def read_all(batches: Batches) -> Batches:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            system, path = file_system(uri)
-            with system.open_input_file(f"{path}/{entry['file']}") as file:
-                yield from _documents(TokenReader(file), entry["start"], entry.get("wanted"))
+            with _opened(uri, entry["file"]) as reader:
+                yield from _documents(reader, entry["start"], np.arange(len(reader.doc_ids)))
+
+    def read_wanted(batches: Batches) -> Batches:
+        pieces = (piece for batch in batches for piece in _by_file(batch))
+        for name, requests in groupby(pieces, lambda piece: piece["file"][0].as_py()):
+            with _opened(uri, name) as reader:
+                held = reader.doc_ids.drop_null().to_numpy()
+                for some in requests:
+                    positions = _positions(held, some["doc_id"].to_numpy())
+                    yield from _documents(reader, some["start"][0].as_py(), positions)
+
+    if wanted is None:
+        return map_batches(files.repartition(partitions), read_all, _DOCUMENTS)
+    dealt = _with_home(wanted, files).repartition(partitions, "file")
+    return map_batches(dealt.sortWithinPartitions("doc_id"), read_wanted, _DOCUMENTS)
+
+
+def _with_home(wanted: DataFrame, files: DataFrame) -> DataFrame:
+    """Each different ``doc_id`` beside the file whose range holds it, if there is one.
+
+    One row per file is collected and broadcast, as many as the writer had shuffle partitions.
+    """
+    ranges = files.select("first_id", "last_id").dropna().collect()
+    firsts, lasts = np.array(sorted(ranges), np.int64).reshape(-1, 2).T.copy()
+
+    def locate(batches: Batches) -> Batches:
+        for ids in (batch["doc_id"].to_numpy() for batch in batches):
+            ended = np.searchsorted(lasts, ids)
+            inside = np.searchsorted(firsts, ids, side="right") > ended
+            yield pa.record_batch({"doc_id": ids[inside], "first_id": firsts[ended[inside]]})
+
+    ids = wanted.select(F.col("doc_id").cast("long")).dropna().distinct()
+    located = map_batches(ids, locate, "doc_id long, first_id long")
+    return located.join(F.broadcast(files.select("first_id", "file", "start")), "first_id")
+
+
+def _by_file(requests: pa.RecordBatch) -> Batches:
+    """Requests in the order of their IDs, cut where the file changes."""
+    _, starts = np.unique(requests["first_id"].to_numpy(), return_index=True)
+    return (requests[start:stop] for start, stop in pairwise([*starts.tolist(), len(requests)]))
+
+
+def _positions(held: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Every place of each wanted ID among the held ones. Both rise."""
+    firsts = np.searchsorted(held, wanted)
+    found, steps = enumerated(np.searchsorted(held, wanted, side="right") - firsts)
+    return firsts[found] + steps
+
 
-    # A row stands for a whole file's work, so Spark mustn't merge partitions by their bytes.
-    files = files.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return map_batches(files, read, "doc_id long, start long, n_tokens long, token_ids binary")
+@contextmanager
+def _opened(uri: str, name: str) -> Iterator[TokenReader]:
+    system, path = file_system(uri)
+    with system.open_input_file(f"{path}/{name}") as file:
+        yield TokenReader(file)
 
 
-def _documents(reader: TokenReader, file_start: int, wanted: list[int] | None) -> Batches:
-    positions = np.arange(len(reader.doc_ids))
-    if wanted is not None:
-        positions = np.flatnonzero(pc.is_in(reader.doc_ids, pa.array(wanted, pa.int64())))
-    counts = np.diff(reader.offsets)[positions]
+def _documents(reader: TokenReader, file_start: int, positions: np.ndarray) -> Batches:
+    if not len(positions):
+        return
+    counts = reader.offsets[positions + 1] - reader.offsets[positions]
     for part in runs(counts, _TOKENS_PER_BATCH):
         ids = np.concatenate(list(reader.documents(positions[part])), dtype="<u4")
         yield pa.record_batch(

@@ -56,11 +56,31 @@ def test_reading_back_all_or_some(spark, scattered, vocabulary, plain_ids, rng,
     assert bag(found) == Counter(row for row in expected if row[0] in chosen)
 
 
+def test_fetching_opens_only_the_files_whose_range_is_asked_for(
+    spark, scattered, vocabulary, plain_ids, tmp_path
+):
+    rows = [(doc_id, f"text {doc_id}") for doc_id in (-(2**63), *range(0, 400, 2), 2**63 - 1)]
+    write_token_files(texts_table(spark, rows), str(tmp_path), vocabulary, frame_tokens=20)
+    first, *middle, last = spark.read.parquet(str(tmp_path / "manifest")).orderBy("file").collect()
+    assert middle and (first.first_id, last.last_id) == (rows[0][0], rows[-1][0])
+    for entry in middle:
+        (tmp_path / entry.file).write_bytes(b"spoiled for the test")
+
+    chosen = {rows[0][0], *range(first.last_id + 2), *range(last.first_id - 1, 500), rows[-1][0]}
+    wanted = spark.createDataFrame([(doc_id,) for doc_id in chosen], "doc_id long")
+    found = read_token_files(spark, str(tmp_path), wanted).select("doc_id", "token_ids")
+    expected = [(n, np.array(plain_ids(text), "<u4").tobytes()) for n, text in rows if n in chosen]
+    assert bag(found) == Counter(expected)
+    unknown = spark.createDataFrame([(1,)], "doc_id long")
+    assert read_token_files(spark, str(tmp_path), unknown).collect() == []
+
+
 def test_an_empty_corpus_reads_back_and_is_not_overwritten(spark, vocabulary, tmp_path):
     write_token_files(texts_table(spark, []), str(tmp_path), vocabulary)
     with pytest.raises(AnalysisException):
         write_token_files(texts_table(spark, [(1, "late")]), str(tmp_path), vocabulary)
     assert read_token_files(spark, str(tmp_path)).collect() == []
+    assert read_token_files(spark, str(tmp_path), spark.range(3).toDF("doc_id")).collect() == []
 
 
 @pytest.mark.parametrize("at", [0, 25])
