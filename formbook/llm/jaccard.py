@@ -16,6 +16,7 @@ Linked sets differ in at most ``slack`` blocks of their sketches, so by the pige
 A pair is skipped only if it can't link or if other links have connected it already.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from hashlib import blake2b
 
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from formbook.llm.batches import Batches, map_batches, map_groups, offsets_of, runs, slices
 from formbook.llm.components import LINKS, as_stars, relabelled, roots
+from formbook.llm.lone_keys import UNCOUNTED, Holdings, lone_key_counts
 from formbook.llm.shingles import SHINGLE_WORDS, shingles
 from formbook.llm.sketches import bands
 from formbook.llm.workspace import Store, stored, stored_with_ids, workspace
@@ -34,6 +36,8 @@ from formbook.operators.groups import lookup_table, with_group_values
 # A tile's room is counted in sets; so many shingles take up as much of it as one more set.
 _SHINGLES_PER_SET = 512
 _SHINGLES_AT_ONCE = 2**18
+# As in prose. Texts of one-letter words fill at most that many times more blocks.
+_TEXT_BYTES_PER_BLOCK = 7
 _MATRIX_COLUMNS = 4096
 _ANCHOR_STEPS = 2
 _MIXED = -1
@@ -129,22 +133,21 @@ def _classes(
 
 
 def _lone_blocks(texts: DataFrame, percent: int, width: int) -> DataFrame:
-    """Per ``doc_id``, how many blocks of its ``own`` and its ``upper`` sketch nobody shares."""
+    """Per ``doc_id``, a lower bound on the unshared blocks of its ``own`` and ``upper`` sketch."""
 
-    def sketch(batches: Batches) -> Batches:
+    def sketch(batches: Batches) -> Iterator[Holdings]:
         for docs in (batch[part] for batch in batches for part in slices(batch["text"])):
             hashes, rows, _ = shingles(docs["text"], width)
+            ids = docs["doc_id"].fill_null(0).to_numpy()
+            no_id = docs["doc_id"].is_null().to_numpy(zero_copy_only=False)
             for band in bands(np.bincount(rows, minlength=len(docs)), percent):
                 keys, owners = band.blocks(hashes, rows)
-                columns = [keys, docs["doc_id"].take(owners), pa.repeat(band.upper, len(keys))]
-                yield pa.record_batch(columns, ["key", "doc_id", "upper"])
-
-    blocks = map_batches(texts, sketch, "key long, doc_id long, upper boolean")
-    holders = [F.min(name).alias(name) for name in ("doc_id", "upper")]
-    lone = blocks.groupBy("key").agg(F.count("*").alias("crowd"), *holders).where("crowd = 1")
-    counts = lone.groupBy("doc_id").agg(
-        F.count_if(~F.col("upper")).alias("own"), F.count_if("upper").alias("upper")
-    )
+                kinds = np.where(no_id, UNCOUNTED, band.upper).astype(np.uint8)
+                yield Holdings(keys, ids[owners], kinds[owners])
+
+    n_docs, n_bytes = texts.agg(F.count("text"), F.sum(F.octet_length("text"))).first()
+    blocks = n_docs + (n_bytes or 0) // _TEXT_BYTES_PER_BLOCK
+    counts = lone_key_counts(texts, sketch, ["own", "upper"], blocks).toDF("doc_id", "own", "upper")
     # The counts of rows that share an ID are mixed up, so such rows pass the screening unseen.
     return counts.join(texts.groupBy("doc_id").count().where("count = 1"), "doc_id", "left_semi")
 
