@@ -46,14 +46,16 @@ def price_tickets(
     tiles = in_tile_pairs(runners, ["race_id"], "pick.horse", _TILE_RUNNERS)
     seconds = tiles.select("race_id", "tile", "other_tile", F.col("pick").alias("b"))
     pairs = tile_join(tiles.withColumnRenamed("pick", "a"), seconds, ["race_id"])
-    pairs = materialize(pairs.where("a.horse != b.horse").drop("tile", "other_tile"))
+    pairs = materialize(pairs.where("a.horse != b.horse").drop("other_tile"))
     by_slot = F.map_from_entries(F.collect_list(F.struct("slot", "amount")))
     pools = lookup_table(payout_lines(payouts), ["race_id", "bet_type"], amounts=by_slot)
     pools = materialize(pools)
 
-    thirds = runners.select("race_id", F.col("pick").alias("c"))
+    # Every tile of first horses has its own copy of the field, which splits a large race.
+    in_tile = ["race_id", "tile"]
+    thirds = tiles.select("race_id", "other_tile", "pick").toDF(*in_tile, "c")
     small = materialize(_settled(_small_tickets(runners, pairs), pools))
-    podiums = pairs.where(_came_in("a", "b")).join(thirds.where("c.finish <= 3"), "race_id")
+    podiums = pairs.where(_came_in("a", "b")).join(thirds.where("c.finish <= 3"), in_tile)
     paybacks = _paybacks(small.union(_settled(_triple_tickets(podiums), pools)), train_through)
 
     # A trio's edge is at most that of its best order, and a third horse's at most the race's best.
@@ -61,7 +63,7 @@ def price_tickets(
     model, market = (order_chance(*_of(view, "a", "b"), F.lit(1.0)) for view in _VIEWS)
     reach = best_payback * F.try_divide(model, market) * (1 + 1e-9)
     promising = pairs.where(reach * F.col("best_edge") >= min_expected_return)
-    orders = promising.join(thirds, "race_id")
+    orders = promising.join(thirds, in_tile)
     orders = orders.where(reach * F.expr("c.chance / c.market_chance") >= min_expected_return)
 
     known = (F.when(F.col("bet_type") == name, value) for name, value in paybacks.items())

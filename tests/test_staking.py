@@ -12,6 +12,7 @@ from formbook.periods import parse_race_day
 from formbook.schemas import HORSE
 from formbook.storage.scratch import materialize
 from tests.building import frame, race_key
+from tests.comparing import assert_same_rows
 
 # H is the only value bet to win, though four horses gain more chance in the model than it does.
 MARKET = dict(zip("ABCDEFGH", (0.15, 0.15, 0.15, 0.15, 0.2, 0.1, 0.09, 0.01)))
@@ -99,13 +100,17 @@ def runners(spark):
 
 
 @pytest.fixture(scope="module")
-def priced(spark, runners):
+def payouts(spark):
     paid = {
         f"haraimodoshi_{bet_type}_{slot}": str(amount)
         for bet_type, amounts in AMOUNTS.items()
         for slot, amount in enumerate(amounts, start=1)
     }
-    payouts = frame(spark, "payouts", [{**race_key(day), **paid} for day in (*RACES, "20250101")])
+    return frame(spark, "payouts", [{**race_key(day), **paid} for day in (*RACES, "20250101")])
+
+
+@pytest.fixture(scope="module")
+def priced(runners, payouts):
     return materialize(price_tickets(staking.whole_fields(runners), payouts, CUTOFF, 110))
 
 
@@ -124,6 +129,13 @@ def test_tickets_are_priced_from_the_market_and_the_training_payouts(priced):
         assert row.chance * row.payout == pytest.approx(returns[ticket])
 
 
+def test_a_field_split_into_tiles_has_the_same_tickets(runners, payouts, priced, monkeypatch):
+    monkeypatch.setattr("formbook.betting.tickets._TILE_RUNNERS", 3)
+    tiled = price_tickets(staking.whole_fields(runners), payouts, CUTOFF, 110)
+    columns = "race_id", "bet_type", "concat_ws('-', selection) picks", "chance", "payout", "paid"
+    assert_same_rows(tiled.selectExpr(*columns), priced.selectExpr(*columns))
+
+
 def test_a_small_field_pays_two_places(priced):
     assert by_ticket(priced, 2025)["fukusho", "A"].chance == pytest.approx(0.5)
 
