@@ -77,6 +77,15 @@ class RacingData:
             for part in parts
         }
 
+    def history_stamps(self) -> dict[str, str] | None:
+        """Per yearly part, a stamp of the pedigree and of all races and results up to that year."""
+        if (yearly := self.part_stamps("races", "results")) is None:
+            return None
+        stamps, so_far = {}, self.stamp("pedigree")
+        for part in sorted(yearly):
+            stamps[part] = so_far = _digest([so_far, part, yearly[part]])
+        return stamps
+
     @property
     def plain_results_stamp(self) -> str:
         """The stamp that a corrected copy of this folder's results must have been built from."""

@@ -10,6 +10,7 @@ from formbook.features.catalog import feature_catalog
 from formbook.features.cleaning import clean_starts, rejected_results
 from formbook.features.table import start_feature_table
 from formbook.functions.keys import race_year_label
+from formbook.openings import SeasonOpening
 from formbook.periods import YearRange
 from formbook.schemas import START_KEY
 from formbook.storage.scratch import scratch_folder
@@ -65,14 +66,30 @@ class DerivedTables:
         )
 
     def start_features(self) -> DataFrame:
-        """The headline pre-race features of every start."""
-
-        def build() -> DataFrame:
-            is_stored = self._is_current("clean_starts")
-            starts = self.clean_starts() if is_stored else self.data.clean_starts
-            return start_feature_table(starts, self.data.pedigree)
+        """The headline pre-race features of every start, redone from the first changed year on."""
+        name = "start_feature_table"
+        table = StoredTable(self.spark, f"{self.folder}/{name}", race_year_label())
+        if not self._is_current(name):
+            stamp, stamps = self.stamp(name), self.data.history_stamps()
+            rows, parts = self._stale_features(table, stamps)
+            table.replace(rows, parts, built_from=stamp, parts_built_from=stamps)
+        return table.read()
 
-        return self._current("start_feature_table", build)
+    def _stale_features(
+        self, table: StoredTable, stamps: dict[str, str] | None
+    ) -> tuple[DataFrame, list[str] | None]:
+        """New feature rows, and the parts that they replace; None for the whole table."""
+        pedigree, stale = self.data.pedigree, stale_parts(table, stamps)
+        standing = [] if stale is None else sorted(set(table.parts) - set(stale))
+        is_stored = standing or self._is_current("clean_starts")
+        starts = self.clean_starts() if is_stored else self.data.clean_starts
+        if not standing:
+            return start_feature_table(starts, pedigree), None
+        yearly = StoredTable(self.spark, f"{self.folder}/clean_starts")
+        earlier = yearly.read(standing), table.read(standing)
+        folder = f"{self.folder}/opening_totals"
+        opening = SeasonOpening(folder, stamps[standing[-1]], *earlier, pedigree)
+        return opening.features(yearly.read(stale)), stale
 
     def catalog(self) -> DataFrame:
         """All pre-race features of every start."""

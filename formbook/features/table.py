@@ -42,6 +42,12 @@ FEATURE_TABLE_COLUMNS = (
 LookBack = Callable[..., DataFrame]
 
 
+def judged_starts(starts: DataFrame) -> DataFrame:
+    """Add how each start went within its race: its pace advantage and its closing rank."""
+    starts = with_crowding_noted(starts, *START_KEY)
+    return prerace.with_closing_rank(prerace.with_pace_advantage(starts))
+
+
 def with_career_features(
     starts: DataFrame,
     more_history: History = History([HORSE]),
@@ -59,9 +65,7 @@ def with_career_features(
         "last_closing_rank": F.col("last.closing_rank"),
         **more_features,
     }
-    starts = with_crowding_noted(starts, *START_KEY)
-    judged = prerace.with_closing_rank(prerace.with_pace_advantage(starts))
-    followed = look_back(judged, career, HORSE_RECORD.history())
+    followed = look_back(judged_starts(starts), career, HORSE_RECORD.history())
     return followed.select(*starts.columns, *named(features))
 
 

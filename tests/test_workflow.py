@@ -82,12 +82,12 @@ def test_a_rerun_on_a_grown_source_equals_a_fresh_run(spark, odd_dir, tmp_path):
     for name in ("races", "results", "payouts"):
         tables[name] = [row for row in tables[name] if row[YEAR] != "2023"]
     race_day_workflow(spark, write_tables(tmp_path / "early", **tables), str(used))
-    yearly = ("results", "current_results", "clean_starts")
+    yearly = ("results", "current_results", "clean_starts", "start_feature_table")
     before, published = [StoredTable(spark, str(used / it)).parts for it in yearly], versions(used)
 
     rerun = race_day_workflow(spark, odd_dir, str(used))
     assert_same_rows(rerun, race_day_workflow(spark, odd_dir, str(fresh)))
-    for name in (*yearly, "start_feature_table", "pace_disadvantage", "predictions"):
+    for name in (*yearly, "pace_disadvantage", "predictions"):
         assert_same_rows(*(StoredTable(spark, str(out / name)).read() for out in (used, fresh)))
     for name, parts in zip(yearly, before):
         assert changed_parts(parts, StoredTable(spark, str(used / name)).parts) == ["2023"]
