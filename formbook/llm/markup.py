@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
+from enum import IntEnum
 from functools import lru_cache
 from html.parser import HTMLParser
 from itertools import accumulate
@@ -38,12 +39,15 @@ _ENDS = {
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
 
-# Words that name page furniture: those with hardly another meaning, and all of them.
-_SURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement sponsored promo nav navbar breadcrumb breadcrumbs footer "
-    "sidebar widget share newsletter cookie popup modal comment comments".split()
+# Words that name page furniture: adverts, all with hardly another meaning, those that may as well
+# begin the name of a topic, and all of them.
+_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement sponsored".split())
+_SURE_WORDS = _ADVERT_WORDS | frozenset(
+    "promo nav navbar breadcrumb breadcrumbs footer sidebar widget newsletter popup comment "
+    "comments".split()
 )
-FURNITURE_WORDS = _SURE_WORDS | frozenset(
+_TOPIC_WORDS = frozenset("share cookie modal".split())
+FURNITURE_WORDS = _SURE_WORDS | _TOPIC_WORDS | frozenset(
     "sponsor banner navigation menu pagination masthead contentinfo complementary related social "
     "subscribe cookies consent notice alert dialog replies".split()
 )
@@ -54,8 +58,18 @@ _LAYOUT_WORDS = frozenset(
     "stories post article entry content body text form signup thread user reader".split()
 )
 
+_NAMING_ATTRIBUTES = ("class", "id", "role", "style")
 _LABEL_CHARACTERS = 60
 _LONG_REFERENCE = re.compile("&#([0-9]{9,})")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+
+
+class Naming(IntEnum):
+    """How clearly an element's attributes call it furniture."""
+
+    NOT = 0
+    MAYBE = 1
+    PLAINLY = 2
 
 
 @dataclass(slots=True, eq=False)
@@ -68,6 +82,7 @@ class Element:
         article: Likewise the nearest ``<article>``, if there is one.
         entry: Likewise the nearest box that pairs a label with a text, as a signed comment does.
         marked: Whether its tag or name calls it furniture.
+        doubtful: Whether only a name does, and one that may as well be that of a topic.
         furniture: Whether it or an element around it is marked.
     """
 
@@ -80,6 +95,7 @@ class Element:
     article: "Element | None" = None
     entry: "Element | None" = None
     marked: bool = False
+    doubtful: bool = False
     furniture: bool = False
 
     def around(self, block: "Block") -> "Element":
@@ -129,14 +145,30 @@ def names_furniture(name: str) -> bool:
 
 
 @lru_cache(maxsize=4096)
-def _naming(tag: str, classes: str, identifier: str, role: str) -> tuple[str, bool]:
-    """An element's step in a path, and whether it is named as furniture."""
+def _naming(tag: str, classes: str, identifier: str, role: str, style: str) -> tuple[str, Naming]:
+    """The name that an element goes by in a path, and whether it is named as furniture."""
     names = [*classes.split(), *identifier.split(), *role.split()]
-    begins_surely = tag != "article" and not _SURE_WORDS.isdisjoint(words_of(classes)[:1])
-    named = tag not in HEADINGS and (begins_surely or any(map(names_furniture, names)))
+    plain = set(filter(names_furniture, names))
+    opening = set() if tag == "article" else set(words_of(classes)[:1])
+    # A section's ID is mostly an anchor made from its heading.
+    is_anchor = tag == "section" and plain == {identifier}
+    is_anchor = is_anchor and _SURE_WORDS.isdisjoint(words_of(identifier))
+    if tag in HEADINGS:
+        naming = Naming.NOT
+    elif tag == "form" or opening & _SURE_WORDS or _INVISIBLE.search(style):
+        naming = Naming.PLAINLY
+    elif plain:
+        naming = Naming.MAYBE if is_anchor else Naming.PLAINLY
+    else:
+        naming = Naming.MAYBE if opening & _TOPIC_WORDS else Naming.NOT
     # Further names and numbers, as in "post post-17", tend to differ from page to page.
-    name = re.sub(r"[-_][0-9]+", "", names[0]) if names else ""
-    return f"<{tag} {name} {named}", named or tag == "form"
+    return re.sub(r"[-_][0-9]+", "", names[0]) if names else "", naming
+
+
+def _is_unread(tag: str, attributes: dict[str, str | None]) -> bool:
+    """Whether an element is no text, is hidden, or is an advert set into a line."""
+    classes = (attributes.get("class") or "").split() if tag == "span" else ()
+    return tag in _UNREAD or "hidden" in attributes or not _ADVERT_WORDS.isdisjoint(classes)
 
 
 def _token(content: str, place: int) -> int:
@@ -186,15 +218,15 @@ class Page(HTMLParser):
         elif tag in _VOID:
             if tag in ("br", "hr"):
                 self._end_block()
-        elif tag in _UNREAD or any(name == "hidden" for name, _ in attrs):
+        elif _is_unread(tag, attributes := dict(attrs)):
             self._unread_tag, self._unread = tag, Counter([tag])
         elif tag in _BLOCKS:
             self._end_block()
             while self._current.tag == "p" or self._current.tag in _ENDS.get(tag, ()):
                 self._end_element()
-            self._start_element(tag, dict(attrs))
+            self._start_element(tag, attributes)
         elif tag == "a":
-            self._in_link = any(name == "href" for name, _ in attrs)
+            self._in_link = "href" in attributes
 
     def handle_endtag(self, tag: str) -> None:
         if self._unread_tag and self._unread[tag]:
@@ -219,13 +251,15 @@ class Page(HTMLParser):
                 self._linked += len(data) + 1
 
     def _start_element(self, tag: str, attributes: dict[str, str | None]) -> None:
-        step, named = _naming(tag, *(attributes.get(key) or "" for key in ("class", "id", "role")))
-        parent = self._current
+        name, named = _naming(tag, *(attributes.get(key) or "" for key in _NAMING_ATTRIBUTES))
+        step, parent = f"<{tag} {name} {named}", self._current
         element = Element(tag, _token(step, parent.role), parent, len(self.blocks))
         element.box = parent.box if tag in FLOW else element
         element.article = element if tag == "article" else parent.article
         heads_content = tag == "header" and (parent.article or parent.tag in ("main", "section"))
-        element.marked = tag in _FURNITURE and not heads_content
+        credits_quote = tag == "footer" and parent.tag in ("blockquote", "figure")
+        element.marked = tag in _FURNITURE and not (heads_content or credits_quote)
+        element.doubtful = named == Naming.MAYBE and not element.marked
         if named:
             self._named.append(element)
         self.elements.append(element)

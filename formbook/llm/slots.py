@@ -4,11 +4,14 @@ The template names the slot that holds the article of the page's layout. The art
 around that slot and its headline, and every block there stays unless it is shown to be a widget.
 The same steps serve a host of any size: where the template knows nothing of an element, the page's
 own text stands in for the host's. Tags and names can speak against a slot, but never rule out one
-that the template has found to hold the articles.
+that the template has found to hold the articles. Within the region, a name that may as well be a
+topic's yields to running text that the template shows to be the page's own.
 """
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
+from itertools import takewhile
 from math import ceil
 from statistics import median_high
 
@@ -27,6 +30,12 @@ from formbook.llm.markup import (
 # that follows a headline. Inside an <article> it counts several times over.
 _IN_HEADING, _IN_FURNITURE, _ANYWHERE, _AFTER_HEADLINE = 1, 16, 128, 512
 _ARTICLE_FACTOR = 3
+# Headings that open the readers' part of a page.
+_DISCUSSION = re.compile(
+    r"\d+ (comments?|responses?|reply|replies)|(reader )?comments( \(\d+\))?"
+    r"|leave a (comment|reply)",
+    re.IGNORECASE,
+)
 
 
 def slot_pulls(page: Page) -> dict[int, int]:
@@ -98,7 +107,13 @@ def _article_slot(page: Page, template: Template) -> list[Block]:
     fullest = max((block.element for block in page.blocks), key=weight, default=None)
     if fullest is None or not weight(fullest):
         return []
-    return [block for block in page.blocks if block.element.role == fullest.role]
+    return _without_teasers(page, [it for it in page.blocks if it.element.role == fullest.role])
+
+
+def _without_teasers(page: Page, slot: list[Block]) -> list[Block]:
+    """Of the ``<article>`` elements that share a slot, only those with the page's title count."""
+    titled = {block.element.article for block in page.blocks if block.element.tag == "h1"}
+    return [block for block in slot if block.element.article in titled] or slot
 
 
 class _Article:
@@ -113,7 +128,7 @@ class _Article:
 
     def blocks(self) -> list[Block]:
         """The article's blocks in page order."""
-        region, headline = self._region(), self._headline
+        region, headline = self._before_discussion(self._region()), self._headline
         inside = self._outside_widgets(region)
         present, kept = {block.index for block in inside}, []
         for block in reversed(inside):
@@ -198,6 +213,15 @@ class _Article:
         lead = [it for it in between if it.index < columns_from or it.element.box in wrappers]
         return [*lead, *blocks[max(first, box.first) : box.stop]]
 
+    def _before_discussion(self, region: list[Block]) -> list[Block]:
+        """The region up to a heading that opens the comments once the article's slot has ended."""
+
+        def is_article(block: Block) -> bool:
+            is_late = block.index > self._body[-1].index and not block.element.furniture
+            return not (is_late and block.is_heading and _DISCUSSION.fullmatch(block.text))
+
+        return list(takewhile(is_article, region))
+
     def _outside_widgets(self, region: list[Block]) -> list[Block]:
         """The region without its widgets and without the menus at either end.
 
@@ -223,6 +247,7 @@ class _Article:
     def _widgets_and_passages(self) -> tuple[set[Element], dict[Element, Element]]:
         """The elements within widgets, and for those within running text its outermost element."""
         page, is_widget = self._page, self._widget_test()
+        misnamed, chapters = self._misnamed()
         trunk = _with_ancestors(it.element for it in (self._headline, *self._body) if it)
         frame, dropped, passages = _with_ancestors([self._box]), set(), {}
         for element in page.elements:
@@ -231,11 +256,33 @@ class _Article:
             if element.parent in passages or element.tag in FLOW:
                 passages[element] = passages.get(element.parent, element)
             if element not in trunk:
-                shown = element.marked or element not in passages and is_widget(element)
-                if shown or element.parent in dropped:
+                is_cell = element.tag in ("td", "th") and element.parent in passages
+                marked = element.marked and not is_cell and element not in misnamed
+                is_text = element in passages or element in chapters
+                if marked or element.parent in dropped or not is_text and is_widget(element):
                     dropped.add(element)
         return dropped, passages
 
+    def _misnamed(self) -> tuple[set[Element], set[Element]]:
+        """The doubtfully named boxes that are mostly the page's own running text, and the chapters.
+
+        The template shows that for the boxes it knows. A chapter needs no template, as the article
+        goes on after it.
+        """
+        page, box = self._page, self._box
+        if not (doubtful := [element for element in page.elements if element.doubtful]):
+            return set(), set()
+
+        def own_prose(block: Block) -> int:
+            return block.prose if block.element.tag in FLOW and block not in self._stock else 0
+
+        own, length = page.tally(own_prose), page.tally(lambda block: len(block.text))
+        unnamed = (it for it in page.blocks[box.first : box.stop] if not it.element.furniture)
+        last = max((block.index for block in unnamed if own_prose(block)), default=-1)
+        texts = [element for element in doubtful if 2 * own(element) > length(element)]
+        chapters = {element for element in texts if element.stop <= last}
+        return chapters.union(it for it in texts if it.role in self._template.nodes), chapters
+
     def _widget_test(self) -> Callable[[Element], bool]:
         """Gives whether the template or the contents show a box to be no part of the article."""
         page, instances = self._page, Counter(element.role for element in self._page.elements)

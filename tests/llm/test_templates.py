@@ -163,6 +163,24 @@ DECEPTIVE = {
         "<div class=w><h1>{}</h1><p>{}</p><table><tr><th>Name<th>Open<tr><td>{}<td>yes</table>"
         "<p><a href='/more'>{}</a></p></div>"
     ),
+    "topic": "<article><h1>{}</h1><p>{}</p><div class=share-prices><p>{}</div><p>{}</article>",
+    "anchor": (
+        "<article><h1>{}</h1><section id=hull><p>{}</section><section id=navigation>"
+        "<h2>Navigation</h2><p>{}</section><section id=crew><p>{}</section></article>"
+    ),
+    "quote": "<article><h1>{}</h1><p>{}<blockquote><p>{}<footer>{}</blockquote><p>{}</article>",
+    "cells": "<article><h1>{}</h1><p>{}<table><tr><td>{}<td class=comment>{}</table></article>",
+}
+# What may stand between an article's paragraphs, and what after its last, without being part of it.
+INTRUDERS = {
+    "invisible": ("<div style='Display: none'><p>{}</p></div>", ""),
+    "inline": ("<span class='wide ad'>{}</span>", ""),
+    "promotion": ("<div class=promo-card><h3>{}</h3><p>{}</p></div>", ""),
+    "sharing": ("<div class=share-tools><p><a href='/'>{}</a></p></div>", ""),
+    "policy": ("", "<div class=cookie-policy><p>We count every crumb that you leave.</p></div>"),
+    "listed": ("", "<h3>2 Comments</h3><ol><li><b>Ann</b><p>{}<li><b>Bo</b><p>{}</ol>"),
+    "unsigned": ("", "<div class=k><h3>1 response</h3><div class=c><p>{}</p></div></div>"),
+    "teasers": ("", "</article><article><h3><a href='/'>{}</a></h3><p>{}</p>" * 2),
 }
 
 
@@ -186,6 +204,17 @@ def test_articles_stay_whole_on_hosts_of_any_size(spark, rng):
     assert_articles(spark, [(f"{it}{size}", *framed(rng, DECEPTIVE[it])) for it, size in hosts])
 
 
+def test_intruders_go_on_hosts_of_any_size(spark, rng):
+    def intruded(name: str) -> tuple[str, str]:
+        html, article = framed(rng, "<article><h1>{}</h1><p>{}</p><p>{}</p></article>")
+        between, after = (it.format(*(prose(rng, 20) for _ in range(4))) for it in INTRUDERS[name])
+        html = html.replace("</p><p>", f"</p>{between}<p>")
+        return html.replace("</article>", f"{after}</article>"), article
+
+    hosts = [(name, size) for name in INTRUDERS for size in (1, 3, 30) for _ in range(size)]
+    assert_articles(spark, [(f"{name}{size}", *intruded(name)) for name, size in hosts])
+
+
 def test_every_layout_of_a_host_has_its_own_article_slot(spark, rng):
     story = "<div class=story><h1>{}</h1><p>{}</p><p>{}</p></div>"
     brief = "<div class=brief><h1>{}</h1><div class=text>{}</div></div>"
@@ -202,6 +231,7 @@ def test_the_template_overrules_misleading_names_and_tags(spark, rng):
     layouts = (
         "<div class=w><h2>{}</h2><div class=sidebar><p>{}</p><p>{}</p></div></div>",
         "<aside><h1>{}</h1><p>{}</p><p>{}</p></aside>",
+        "<article><h1>{}</h1><p>{}<div class=cookie-recipe><h2>{}</h2><p>{}</div></article>",
     )
     hosts = [(f"h{at}", *framed(rng, it)) for at, it in enumerate(layouts) for _ in range(5)]
     assert_articles(spark, hosts)
