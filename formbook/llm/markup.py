@@ -4,72 +4,16 @@ A token is a start tag, an end tag or a block's text, hashed together with the p
 that leads to it. The same tag or words in different places are therefore different tokens.
 """
 
-import re
-from collections import Counter
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
-from enum import IntEnum
-from functools import lru_cache
-from html.parser import HTMLParser
 from itertools import accumulate
 
 from xxhash import xxh64_intdigest
 
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# Block elements that make up running text, as opposed to the boxes that lay out a page.
-FLOW = HEADINGS | frozenset(
-    "p pre blockquote address ul ol li dl dt dd figure figcaption details summary "
-    "table caption thead tbody tfoot tr th".split()
-)
-_FURNITURE = frozenset("nav aside header footer menu dialog".split())
-_BLOCKS = FLOW | _FURNITURE | frozenset("div section article main td center form fieldset".split())
-_UNREAD = frozenset(
-    "title script style noscript template svg canvas iframe object audio video "
-    "button select textarea label".split()
-)
-_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# The open elements that a start tag ends, besides a paragraph.
-_ENDS = {
-    "li": {"li"},
-    "dt": {"dt", "dd"},
-    "dd": {"dt", "dd"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
-    **dict.fromkeys(HEADINGS, HEADINGS),
-}
+from formbook.llm.outlines import FLOW, FURNITURE, HEADINGS, Naming
 
-# Words that name page furniture: adverts, all with hardly another meaning, those that may as well
-# begin the name of a topic, and all of them.
-_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement sponsored".split())
-_SURE_WORDS = _ADVERT_WORDS | frozenset(
-    "promo nav navbar breadcrumb breadcrumbs footer sidebar widget newsletter popup comment "
-    "comments".split()
-)
-_TOPIC_WORDS = frozenset("share cookie modal".split())
-FURNITURE_WORDS = _SURE_WORDS | _TOPIC_WORDS | frozenset(
-    "sponsor banner navigation menu pagination masthead contentinfo complementary related social "
-    "subscribe cookies consent notice alert dialog replies".split()
-)
-# Words that may go with those in a name, as they only say where or of what shape a thing is.
-_LAYOUT_WORDS = frozenset(
-    "site page main top bottom left right inner outer inline primary secondary box bar block area "
-    "list item wrap wrapper container panel section slot unit links buttons icons posts articles "
-    "stories post article entry content body text form signup thread user reader".split()
-)
-
-_NAMING_ATTRIBUTES = ("class", "id", "role", "style")
 _LABEL_CHARACTERS = 60
-_LONG_REFERENCE = re.compile("&#([0-9]{9,})")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
-
-class Naming(IntEnum):
-    """How clearly an element's attributes call it furniture."""
-
-    NOT = 0
-    MAYBE = 1
-    PLAINLY = 2
 
 
 @dataclass(slots=True, eq=False)
@@ -133,69 +77,26 @@ class Block:
         return stands_alone and len(self.text) <= _LABEL_CHARACTERS and self.text[-1] not in ".!?"
 
 
-def words_of(name: str) -> list[str]:
-    """The words of a name such as ``cookie-bar`` or ``topNav``, in lower case."""
-    return [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", name)]
-
-
-def names_furniture(name: str) -> bool:
-    """Whether a name says nothing else: ``related-posts`` does, unlike ``related-work``."""
-    meaningful = set(words_of(name)) - _LAYOUT_WORDS
-    return bool(meaningful) and meaningful <= FURNITURE_WORDS
-
-
-@lru_cache(maxsize=4096)
-def _naming(tag: str, classes: str, identifier: str, role: str, style: str) -> tuple[str, Naming]:
-    """The name that an element goes by in a path, and whether it is named as furniture."""
-    names = [*classes.split(), *identifier.split(), *role.split()]
-    plain = set(filter(names_furniture, names))
-    opening = set() if tag == "article" else set(words_of(classes)[:1])
-    # A section's ID is mostly an anchor made from its heading.
-    is_anchor = tag == "section" and plain == {identifier}
-    is_anchor = is_anchor and _SURE_WORDS.isdisjoint(words_of(identifier))
-    if tag in HEADINGS:
-        naming = Naming.NOT
-    elif tag == "form" or opening & _SURE_WORDS or _INVISIBLE.search(style):
-        naming = Naming.PLAINLY
-    elif plain:
-        naming = Naming.MAYBE if is_anchor else Naming.PLAINLY
-    else:
-        naming = Naming.MAYBE if opening & _TOPIC_WORDS else Naming.NOT
-    # Further names and numbers, as in "post post-17", tend to differ from page to page.
-    return re.sub(r"[-_][0-9]+", "", names[0]) if names else "", naming
-
-
-def _is_unread(tag: str, attributes: dict[str, str | None]) -> bool:
-    """Whether an element is no text, is hidden, or is an advert set into a line."""
-    classes = (attributes.get("class") or "").split() if tag == "span" else ()
-    return tag in _UNREAD or "hidden" in attributes or not _ADVERT_WORDS.isdisjoint(classes)
-
-
 def _token(content: str, place: int) -> int:
     return xxh64_intdigest(content.encode(), place) >> 1
 
 
-def _as_browsers_read(html: str) -> str:
-    """Python would raise on ``<![``, which starts a comment, and on a number of many digits."""
-    shortened = _LONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", html)
-    return shortened.replace("<![", "<! [")
-
+class Page:
+    """The ``elements``, ``blocks`` and ``tokens`` of a page's outline, in page order."""
 
-class Page(HTMLParser):
-    """The ``elements``, ``blocks`` and ``tokens`` of any HTML, however broken, in page order."""
-
-    def __init__(self, html: str | None):
-        super().__init__()
+    def __init__(self, outline: str):
         self._current = Element("body", _token("<body", 0), None, 0)
         self._current.box = self._current
         self.elements, self.blocks, self.tokens = [self._current], [], [self._current.role]
-        self._open, self._unread = Counter(), Counter()
-        self._unread_tag: str | None = None
-        self._parts, self._linked, self._in_link = [], 0, False
         self._named: list[Element] = []
-        self.feed(_as_browsers_read(html or ""))
-        self.close()
-        self._end_block()
+        for event in json.loads(outline):
+            match event:
+                case [tag, name, named]:
+                    self._start_element(tag, name, named)
+                case [text, prose]:
+                    self._add_block(text, prose)
+                case []:
+                    self._end_element()
         while self._current:
             self._end_element()
         self._mark_named()
@@ -212,74 +113,30 @@ class Page(HTMLParser):
         totals = list(accumulate(map(amount, self.blocks), initial=0))
         return lambda element: totals[element.stop] - totals[element.first]
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._unread_tag:
-            self._unread[tag] += 1
-        elif tag in _VOID:
-            if tag in ("br", "hr"):
-                self._end_block()
-        elif _is_unread(tag, attributes := dict(attrs)):
-            self._unread_tag, self._unread = tag, Counter([tag])
-        elif tag in _BLOCKS:
-            self._end_block()
-            while self._current.tag == "p" or self._current.tag in _ENDS.get(tag, ()):
-                self._end_element()
-            self._start_element(tag, attributes)
-        elif tag == "a":
-            self._in_link = "href" in attributes
-
-    def handle_endtag(self, tag: str) -> None:
-        if self._unread_tag and self._unread[tag]:
-            self._unread[tag] -= 1
-            if not self._unread[self._unread_tag]:
-                self._unread_tag = None
-        elif tag == "a":
-            self._in_link = False
-        elif self._open[tag]:
-            self._unread_tag = None
-            self._end_block()
-            self._in_link = False
-            while self._end_element() != tag:
-                pass
-        elif tag == "p":
-            self._end_block()
-
-    def handle_data(self, data: str) -> None:
-        if not self._unread_tag:
-            self._parts.append(data)
-            if self._in_link and self._current.tag not in HEADINGS:
-                self._linked += len(data) + 1
-
-    def _start_element(self, tag: str, attributes: dict[str, str | None]) -> None:
-        name, named = _naming(tag, *(attributes.get(key) or "" for key in _NAMING_ATTRIBUTES))
+    def _start_element(self, tag: str, name: str, named: Naming) -> None:
         step, parent = f"<{tag} {name} {named}", self._current
         element = Element(tag, _token(step, parent.role), parent, len(self.blocks))
         element.box = parent.box if tag in FLOW else element
         element.article = element if tag == "article" else parent.article
         heads_content = tag == "header" and (parent.article or parent.tag in ("main", "section"))
         credits_quote = tag == "footer" and parent.tag in ("blockquote", "figure")
-        element.marked = tag in _FURNITURE and not (heads_content or credits_quote)
+        element.marked = tag in FURNITURE and not (heads_content or credits_quote)
         element.doubtful = named == Naming.MAYBE and not element.marked
         if named:
             self._named.append(element)
         self.elements.append(element)
         self.tokens.append(element.role)
-        self._open[tag] += 1
         self._current = element
 
-    def _end_element(self) -> str:
+    def _end_element(self) -> None:
         ended, self._current = self._current, self._current.parent
         ended.stop = len(self.blocks)
         self.tokens.append(ended.role ^ 1)
-        self._open[ended.tag] -= 1
-        return ended.tag
 
-    def _end_block(self) -> None:
-        if self._parts and (text := " ".join("".join(self._parts).split())):
-            token, prose = _token(f">{text}", self._current.role), max(0, len(text) - self._linked)
-            self.blocks.append(Block(len(self.blocks), self._current, token, text, prose))
-            self.tokens.append(token)
-        self._parts, self._linked = [], 0
+    def _add_block(self, text: str, prose: int) -> None:
+        token = _token(f">{text}", self._current.role)
+        self.blocks.append(Block(len(self.blocks), self._current, token, text, prose))
+        self.tokens.append(token)
 
     def _mark_named(self) -> None:
         """A name doesn't count on a wrapper, such as a form around the whole page.

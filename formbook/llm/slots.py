@@ -16,15 +16,8 @@ from math import ceil
 from statistics import median_high
 
 from formbook.llm.layouts import Template
-from formbook.llm.markup import (
-    FLOW,
-    FURNITURE_WORDS,
-    Block,
-    Element,
-    Page,
-    names_furniture,
-    words_of,
-)
+from formbook.llm.markup import Block, Element, Page
+from formbook.llm.outlines import FLOW, FURNITURE_WORDS, names_furniture, words_of
 
 # What a character of prose counts for: in a heading, in furniture, anywhere else, and in the slot
 # that follows a headline. Inside an <article> it counts several times over.

@@ -6,6 +6,7 @@ Classes that keep their order and lie inside one another nest into the template.
 left fills its slots, and each of the host's layouts has one slot that marks its article.
 
 Spark finds the classes from all of a host's pages by aggregation, so no task ever holds a host.
+Each page is parsed once, into an outline that serves both the deduction and the extraction.
 """
 
 from collections import Counter
@@ -17,24 +18,31 @@ from pyspark.sql import functions as F
 from formbook.llm.batches import Batches, map_batches, map_texts, slices
 from formbook.llm.layouts import Template
 from formbook.llm.markup import Page
+from formbook.llm.outlines import outline
 from formbook.llm.slots import main_text, slot_pulls
-from formbook.llm.workspace import stored
+from formbook.llm.workspace import stored, workspace
 from formbook.operators.groups import lookup_table
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
+_MIN_SHARE = 0.02
 _PLACE = ("token", "slot", "parent")
 _TOTALS = ("count", "first", "prose", "pull")
 
 
-def _with_host(pages: DataFrame) -> DataFrame:
-    url, html = F.col("url").cast("string"), F.col("html").cast("string")
-    host = F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
-    return pages.select(F.col("page_id").cast("long"), url, html, host.alias("host"))
+def _outlined(pages: DataFrame) -> DataFrame:
+    """Each page's ``page_id``, ``url``, ``host`` and ``outline``."""
 
+    def outlines(htmls: pa.Array) -> pa.Array:
+        return pa.array(map(outline, htmls.to_pylist()), pa.string())
 
-def _page_tokens(html: str | None) -> list[tuple]:
+    url, parsed = F.col("url").cast("string"), map_texts("html", outlines, "string")
+    host = F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit("")).alias("host")
+    return pages.select(F.col("page_id").cast("long"), url, host, parsed.alias("outline"))
+
+
+def _page_tokens(page: Page) -> list[tuple]:
     """Each token's place, which is a slot for a text and a parent for a tag, and its totals."""
-    page, prose = Page(html), Counter()
+    prose = Counter()
     for block in page.blocks:
         prose[block.token] += block.prose
         prose[block.element.role] += block.prose
@@ -48,20 +56,26 @@ def _page_tokens(html: str | None) -> list[tuple]:
     ]
 
 
-def deduce_templates(pages: DataFrame, min_share: float = 0.02) -> DataFrame:
+def deduce_templates(pages: DataFrame, min_share: float = _MIN_SHARE) -> DataFrame:
     """Each ``host``'s ``template``: a JSON list of its equivalence classes.
 
     A token is frequent if it is on more than one page, and on ``min_share`` of the host's. So
     however many pages a host has, its template is at most ``1 / min_share`` times its mean page.
     """
-    pages, fields = _with_host(pages).where("host IS NOT NULL"), (*_PLACE, *_TOTALS)
+    with workspace(pages.sparkSession) as store:
+        return stored(_templates(store(_outlined(pages)), min_share))
+
+
+def _templates(outlined: DataFrame, min_share: float) -> DataFrame:
+    pages, fields = outlined.where("host IS NOT NULL"), (*_PLACE, *_TOTALS)
     listed = pa.list_(pa.struct([(name, pa.int64()) for name in fields]))
     tokens = map_texts(
-        "html",
-        lambda htmls: pa.array([_page_tokens(html) for html in htmls.to_pylist()], listed),
+        "outline",
+        lambda outlines: pa.array([_page_tokens(Page(it)) for it in outlines.to_pylist()], listed),
         f"array<struct<{', '.join(f'{name} long' for name in fields)}>>",
     )
-    parsed = pages.select("host", F.xxhash64("page_id", "html").alias("page"), tokens.alias("all"))
+    page = F.xxhash64("page_id", "outline").alias("page")
+    parsed = pages.select("host", page, tokens.alias("all"))
     # A sum of hashes identifies an occurrence vector, and can be added up in any order.
     entry = F.xxhash64("page", "count").cast("decimal(28)")
     vectors = parsed.select("host", "page", F.inline("all")).groupBy("host", *_PLACE)
@@ -96,9 +110,12 @@ def extract_main_text(
 
     Templates of up to ``broadcast_bytes`` in all are broadcast, and larger ones are shuffled.
     """
-    templates = deduce_templates(pages) if templates is None else templates
+    outlined = _outlined(pages)
+    if templates is None:
+        outlined = stored(outlined)
+        templates = _templates(outlined, _MIN_SHARE)
     templates = stored(templates.select("host", "template"))
-    matched = _with_template(_with_host(pages), templates, broadcast_bytes)
+    matched = _with_template(outlined, templates, broadcast_bytes)
     return map_batches(matched, _extract, "page_id long, url string, text string")
 
 
@@ -116,7 +133,7 @@ def _with_template(pages: DataFrame, templates: DataFrame, broadcast_bytes: int)
 
 
 def _extract(batches: Batches) -> Batches:
-    for pages in (batch[part] for batch in batches for part in slices(batch["html"])):
-        pairs = zip(pages["html"].to_pylist(), pages["template"].to_pylist())
-        texts = [main_text(Page(html), Template.parse(template)) for html, template in pairs]
+    for pages in (batch[part] for batch in batches for part in slices(batch["outline"])):
+        templates = map(Template.parse, pages["template"].to_pylist())
+        texts = map(main_text, map(Page, pages["outline"].to_pylist()), templates)
         yield pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))

@@ -6,9 +6,11 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from formbook.llm.layouts import Template
 from formbook.llm.markup import Page
+from formbook.llm.outlines import outline
 from formbook.llm.queries import read_corpus
 from formbook.llm.slots import main_text
 from formbook.llm.templates import deduce_templates, extract_main_text
@@ -59,6 +61,10 @@ def page(rng, layout: str, paragraphs: list[str]) -> tuple[str, str]:
     return html, "\n".join([title, *paragraphs])
 
 
+def by_markup(html: str) -> str:
+    return main_text(Page(outline(html)), Template([]))
+
+
 def table(spark, rows: list[tuple]):
     schema = "page_id long, url string, html string"
     return with_clashing_columns(spark.createDataFrame(rows, schema))
@@ -77,7 +83,7 @@ def test_templates_find_the_article_where_markup_does_not_tell(spark, rng):
     assert bag(extract_main_text(table(spark, rows))) == expected
     assert bag(extract_main_text(table(spark, rows), broadcast_bytes=0)) == expected
 
-    unaided = Counter((n, url, main_text(Page(html), Template([]))) for n, url, html in rows)
+    unaided = Counter((n, url, by_markup(html)) for n, url, html in rows)
     assert all("semantic" not in url.lower() for _, url, _ in unaided - expected)
     assert (unaided - expected).total() > 40
 
@@ -99,6 +105,19 @@ def test_odd_rows_and_a_host_of_copies(spark, rng):
     assert bag(found) == Counter((page_id, url, text) for page_id, url, _, text in cases)
 
 
+def test_each_page_is_read_once(spark, rng):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(html: str) -> str:
+        reads.add(1)
+        return html
+
+    rows = [(n, "http://a.example/", page(rng, "boxes", [prose(rng, 30)])[0]) for n in range(9)]
+    extract_main_text(table(spark, rows).withColumn("html", counted("html"))).collect()
+    assert reads.value == len(rows)
+
+
 def test_an_empty_table(spark):
     assert extract_main_text(table(spark, [])).collect() == []
 
@@ -120,7 +139,7 @@ def test_an_empty_table(spark):
     ],
 )
 def test_markup_alone(html, text):
-    assert main_text(Page(html), Template([])) == text
+    assert by_markup(html) == text
 
 
 def test_classes_out_of_order_or_crossing_are_invalid():
@@ -251,7 +270,7 @@ def test_copied_articles_keep_their_text_and_lose_rotating_adverts(spark, rng):
 def test_classes_equal_a_plain_grouping_by_occurrence_vector(spark, rng):
     layouts = rng.choices(list(LAYOUTS), k=40)
     htmls = [page(rng, it, [prose(rng, 2) for _ in range(rng.randint(1, 4))])[0] for it in layouts]
-    counts, expected = [Counter(Page(html).tokens) for html in htmls], defaultdict(set)
+    counts, expected = [Counter(Page(outline(html)).tokens) for html in htmls], defaultdict(set)
     for token in set().union(*counts):
         vector = tuple(count[token] for count in counts)
         if sum(map(bool, vector)) > 1:
