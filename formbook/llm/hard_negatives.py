@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from formbook.functions.columns import all_present
 from formbook.llm.batches import Batches, enumerated, map_batches
-from formbook.llm.summaries import Summary, refined, summarised
+from formbook.llm.summaries import Summary, refined, segment_counts, summarised
 from formbook.llm.tiles import (
     TILE_ROWS,
     TileStore,
@@ -48,7 +48,7 @@ def hard_negatives(
     negatives: int = 3,
     percent: tuple[int, int] = (50, 95),
     scale: float = 256,
-    segments: Sequence[int] = (4, 16, 32),
+    segments: Sequence[int] = (),
     tile_size: int = TILE_ROWS,
 ) -> DataFrame:
     """Training triples from the rows of ``vec_id``, ``label`` and ``embedding``.
@@ -66,8 +66,9 @@ def hard_negatives(
     A row takes no part if its ID, label or vector is null, if a component is null or not finite, or
     if it is so large that scores might not fit in 64 bits. Vectors of any length, even empty ones,
     meet only those of the same length. Repeated rows each count, as anchors and as results. Other
-    columns are ignored, and no rows give no rows. ``segments``, the number of segments at each
-    level of the filter, and ``tile_size`` change no result.
+    columns are ignored, and no rows give no rows. ``segments`` is the number of segments at each
+    level of the filter, and by default follows the vectors' length. Neither it nor ``tile_size``
+    changes any result.
     """
     if min(positives, negatives, tile_size, *segments) < 1:
         raise ValueError("the numbers of positives, negatives, segments and rows start at 1")
@@ -164,7 +165,7 @@ class _Search:
         narrowest = np.min_scalar_type(-int(np.abs(values).max(initial=0)) - 1)
         tile = tile.drop_columns("vector").filter(usable)
         tile = tile.append_column("vector", as_lists(values.astype(narrowest)))
-        for level, segments in enumerate(self.segments):
+        for level, segments in enumerate(self.segments or segment_counts(values.shape[1])):
             for name, figures in summarised(values, segments)._asdict().items():
                 tile = tile.append_column(f"{name}_{level}", as_lists(figures))
         return tile
@@ -211,8 +212,8 @@ class _Leaders:
         eligible = (anchors.labels[:, None] == rows.labels) == self._same_label
         if self._same_label:
             eligible &= anchors.ids[:, None] != rows.ids
-        limits = self._floors.min(axis=1).astype(float), self._ceilings.max(axis=1).astype(float)
-        i, j = refined(anchors.levels, rows.levels, np.nonzero(eligible), *limits)
+        limits = self._floors.min(axis=1), self._ceilings.max(axis=1)
+        i, j = refined(anchors.levels, rows.levels, eligible, *limits)
         scores = _exact_scores(anchors.values, rows.values, i, j)
         hopeful = scores >= self._floors.min(axis=1)[i]
         i, j, scores = i[hopeful], j[hopeful], scores[hopeful, None]

@@ -6,6 +6,7 @@ whole product from both sides, the more tightly the shorter the segments (Hwang,
 """
 
 from collections.abc import Sequence
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -14,23 +15,36 @@ from formbook.llm.tiles import pair_products
 
 # Summaries are in single precision, so bounds are widened by this share of the norms' product.
 _ROUNDING = 1e-3
+# Segments per value at each level. The last one tells even vectors without any smoothness apart.
+_LEVELS = (1 / 16, 1 / 4, 7 / 8)
+# Bounding a listed pair costs about as much as bounding so many in a matrix product.
+_PAIR_COST = 32
 
 
 class Summary(NamedTuple):
-    """A row per vector. Each segment's figures are scaled by the square root of its length."""
+    """A row per vector. Each segment's figures are scaled by the square root of its length.
+
+    A segment of one value has no deviation to store.
+    """
 
     means: np.ndarray
     deviations: np.ndarray
 
 
+def segment_counts(length: int) -> list[int]:
+    """The number of segments at each level for vectors of this length, coarsest first."""
+    return sorted({max(1, ceil(share * length)) for share in _LEVELS})
+
+
 def summarised(vectors: np.ndarray, segments: int) -> Summary:
     """The rows cut into so many segments of nearly equal length, or into single values if fewer."""
     values = vectors.astype(np.float64)
     cuts = np.unique(np.arange(segments + 1) * values.shape[1] // segments)
     means = np.add.reduceat(values, cuts[:-1], axis=1) / np.sqrt(np.diff(cuts))
     squares = np.add.reduceat(values**2, cuts[:-1], axis=1)
+    variances = (squares - means**2).clip(0)[:, np.diff(cuts) > 1]
     # The allowance for rounding acts as the deviation of one more segment.
-    variances = np.column_stack([(squares - means**2).clip(0), _ROUNDING * squares.sum(axis=1)])
+    variances = np.column_stack([variances, _ROUNDING * squares.sum(axis=1)])
     return Summary(means.astype(np.float32), np.sqrt(variances).astype(np.float32))
 
 
@@ -46,16 +60,26 @@ def bounds(
 def refined(
     left: Sequence[Summary],
     right: Sequence[Summary],
-    pairs: tuple[np.ndarray, np.ndarray],
+    eligible: np.ndarray,
     floors: np.ndarray,
     ceilings: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs whose product may lie between the floor and the ceiling of their left vector.
 
-    Summaries come coarsest first, and each level sees only the pairs that the one before left.
+    ``eligible`` marks the pairs to consider, in a row per left vector. Summaries come coarsest
+    first. While many pairs are left, a level bounds the whole block by two matrix products. After
+    that, each sees only the pairs that the one before left.
     """
-    i, j = pairs
-    for coarse in zip(left, right):
+    # Rounding keeps the order of numbers, so it can't move a limit past a bound.
+    floors, ceilings, levels = floors.astype("f4"), ceilings.astype("f4"), zip(left, right)
+    for ours, theirs in levels:
+        centre, spread = ours.means @ theirs.means.T, ours.deviations @ theirs.deviations.T
+        eligible = eligible & (centre + spread >= floors[:, None])
+        eligible &= centre - spread <= ceilings[:, None]
+        if _PAIR_COST * np.count_nonzero(eligible) < eligible.size:
+            break
+    i, j = np.divmod(np.flatnonzero(eligible), eligible.shape[1])
+    for coarse in levels:
         least, most = bounds(*coarse, i, j)
         possible = (most >= floors[i]) & (least <= ceilings[i])
         i, j = i[possible], j[possible]

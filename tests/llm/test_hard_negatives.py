@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formbook.llm.hard_negatives import hard_negatives
-from formbook.llm.summaries import bounds, refined, summarised
+from formbook.llm.summaries import bounds, refined, segment_counts, summarised
 from tests.llm.corpora import bag, with_clashing_columns
 
 UNUSABLE = [None, [1.0, None], [1.0, nan], [inf, 1.0], [1e9, 1.0], [1e308, 1.0]]
@@ -91,7 +91,7 @@ def test_most_pairs_of_smooth_vectors_are_never_scored():
     exact = vectors @ vectors.T
     floors, ceilings = np.sort(exact)[:, [-12, -4]].T
     levels = [summarised(vectors, segments) for segments in (4, 16, 32)]
-    everything = np.nonzero(np.ones_like(exact))
+    everything = np.ones(exact.shape, bool)
     coarse = refined(levels[:1], levels[:1], everything, floors, ceilings)
     fine = refined(levels, levels, everything, floors, ceilings)
     wanted = np.nonzero((floors[:, None] <= exact) & (exact <= ceilings[:, None]))
@@ -99,6 +99,17 @@ def test_most_pairs_of_smooth_vectors_are_never_scored():
     assert len(fine[0]) < 0.1 * exact.size
 
 
+@pytest.mark.parametrize("length, most_scored", [(64, 0.1), (768, 0.6)])
+def test_default_levels_prune_even_vectors_of_pure_noise(length, most_scored):
+    vectors = np.random.default_rng(2).normal(scale=30, size=(1000, length)).round()
+    exact = vectors @ vectors.T
+    floors, ceilings = np.sort(exact)[:, [-6, -2]].T
+    levels = [summarised(vectors, segments) for segments in segment_counts(length)]
+    left = refined(levels, levels, np.ones(exact.shape, bool), floors, ceilings)
+    wanted = np.nonzero((floors[:, None] <= exact) & (exact <= ceilings[:, None]))
+    assert set(zip(*wanted)) <= set(zip(*left)) and len(left[0]) < most_scored * exact.size
+
+
 @pytest.mark.parametrize("rows", [[], [(0, "a", vector) for vector in UNUSABLE]])
 def test_tables_without_a_usable_row(spark, rows):
     assert hard_negatives(table(spark, rows), F.lit(True)).collect() == []
