@@ -64,7 +64,7 @@ class RacingData:
         years = self._years
         if years and through:
             years = YearRange(years.first, max(years.first, min(years.last, through)))
-        return _digest([str(years), *(self._state(name, years) for name in names)])
+        return stamp_of([str(years), *(self._state(name, years) for name in names)])
 
     def part_stamps(self, *names: str) -> dict[str, str] | None:
         """A :meth:`stamp` for each yearly part of dated extracts; None unless all are stored."""
@@ -73,23 +73,14 @@ class RacingData:
             return None
         parts = year_parts(self._years) or {part for it in stored for part in it.table.parts}
         return {
-            part: _digest([str(self._years), *(it.table.folders([part]) for it in stored)])
+            part: stamp_of([str(self._years), *(it.table.folders([part]) for it in stored)])
             for part in parts
         }
 
-    def history_stamps(self) -> dict[str, str] | None:
-        """Per yearly part, a stamp of the pedigree and of all races and results up to that year."""
-        if (yearly := self.part_stamps("races", "results")) is None:
-            return None
-        stamps, so_far = {}, self.stamp("pedigree")
-        for part in sorted(yearly):
-            stamps[part] = so_far = _digest([so_far, part, yearly[part]])
-        return stamps
-
     @property
     def plain_results_stamp(self) -> str:
         """The stamp that a corrected copy of this folder's results must have been built from."""
-        return _digest(self._plain_state("results", None))
+        return stamp_of(self._plain_state("results", None))
 
     def _is_corrected(self, name: str) -> bool:
         if name != "results" or not (self._merged and self._merged.table.exists):
@@ -152,5 +143,6 @@ def stale_parts(table: StoredTable, part_stamps: dict[str, str] | None) -> list[
     return None if None in (before, part_stamps) else changed_parts(before, part_stamps)
 
 
-def _digest(state: list) -> str:
+def stamp_of(state: list) -> str:
+    """One short value for a list of stamps, folders and settings."""
     return sha256(repr(state).encode()).hexdigest()

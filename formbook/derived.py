@@ -1,6 +1,7 @@
 """The per-start tables that one job stores and later jobs read."""
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from formbook.functions.keys import race_year_label
 from formbook.openings import SeasonOpening
 from formbook.periods import YearRange
 from formbook.schemas import START_KEY
+from formbook.seasons import SeasonStamps
 from formbook.storage.scratch import scratch_folder
 from formbook.storage.tables import StoredTable
 
@@ -45,8 +47,17 @@ class DerivedTables:
 
     def stamp(self, name: str, through: int | None = None) -> str:
         """What the named table, or its rows ``through`` a year, must have been built from."""
+        if through and name == "start_feature_table" and self._seasons:
+            return self._seasons.through(through)
         return self.data.stamp(*_INPUTS[name], through=through) if self._lasting else self.folder
 
+    @cached_property
+    def _seasons(self) -> SeasonStamps | None:
+        """None unless the tables last, and their input is stored by year."""
+        if not self._lasting or self.data.part_stamps("races", "results") is None:
+            return None
+        return SeasonStamps(self.spark, self.data, f"{self.folder}/season_sires")
+
     def clean_starts(self) -> DataFrame:
         """One typed row per race and known horse. Only years whose input changed are redone."""
         name, data = "clean_starts", self.data
@@ -70,7 +81,7 @@ class DerivedTables:
         name = "start_feature_table"
         table = StoredTable(self.spark, f"{self.folder}/{name}", race_year_label())
         if not self._is_current(name):
-            stamp, stamps = self.stamp(name), self.data.history_stamps()
+            stamp, stamps = self.stamp(name), self._seasons and self._seasons.cumulative()
             rows, parts = self._stale_features(table, stamps)
             table.replace(rows, parts, built_from=stamp, parts_built_from=stamps)
         return table.read()
@@ -80,6 +91,8 @@ class DerivedTables:
     ) -> tuple[DataFrame, list[str] | None]:
         """New feature rows, and the parts that they replace; None for the whole table."""
         pedigree, stale = self.data.pedigree, stale_parts(table, stamps)
+        if stale == []:
+            return table.read([]), []
         standing = [] if stale is None else sorted(set(table.parts) - set(stale))
         is_stored = standing or self._is_current("clean_starts")
         starts = self.clean_starts() if is_stored else self.data.clean_starts

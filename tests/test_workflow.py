@@ -81,6 +81,7 @@ def test_a_rerun_on_a_grown_source_equals_a_fresh_run(spark, odd_dir, tmp_path):
     tables, used, fresh = read_tables(odd_dir), tmp_path / "used", tmp_path / "fresh"
     for name in ("races", "results", "payouts"):
         tables[name] = [row for row in tables[name] if row[YEAR] != "2023"]
+    tables["pedigree"].append({HORSE: "never ran", "ketto_joho_01a": "stallion"})
     race_day_workflow(spark, write_tables(tmp_path / "early", **tables), str(used))
     yearly = ("results", "current_results", "clean_starts", "start_feature_table")
     before, published = [StoredTable(spark, str(used / it)).parts for it in yearly], versions(used)
@@ -91,7 +92,8 @@ def test_a_rerun_on_a_grown_source_equals_a_fresh_run(spark, odd_dir, tmp_path):
         assert_same_rows(*(StoredTable(spark, str(out / name)).read() for out in (used, fresh)))
     for name, parts in zip(yearly, before):
         assert changed_parts(parts, StoredTable(spark, str(used / name)).parts) == ["2023"]
-    assert not {"win_model", "pedigree"} & {path.parts[-3] for path in versions(used) - published}
+    rebuilt = {path.parts[-3] for path in versions(used) - published}
+    assert "pedigree" in rebuilt and "win_model" not in rebuilt
 
 
 def test_forecasts_follow_the_card_until_its_first_result(spark, tmp_path, stop_at_publication):
