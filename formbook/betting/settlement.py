@@ -8,7 +8,7 @@ from formbook.features.cleaning import payout_lines
 from formbook.features.returns import MIN_JOCKEY_RIDES
 from formbook.functions.columns import all_of, all_present, named, or_zero
 from formbook.functions.returns import STAKE
-from formbook.operators.groups import lookup_table
+from formbook.operators.groups import lookup_table, unbroadcast
 from formbook.schemas import HORSE, JOCKEY, PAYOUT_SLOTS, START_KEY
 from formbook.storage.scratch import materialize
 
@@ -176,6 +176,6 @@ def favourites_combination_roi(starts: DataFrame, payouts: DataFrame) -> DataFra
         came_in = (taken if ordered else F.sort_array(taken)) == F.lit(list(ranks[:horses]))
         hits.append(F.when(F.col("bet_type") == bet_type, came_in))
     offered = payout_lines(payouts, COMBINATIONS).where(F.col("slot") == 1)
-    tickets = races.where("unambiguous").join(offered, "race_id")
+    tickets = races.where("unambiguous").join(unbroadcast(offered), "race_id")
     settled = tickets.withColumn("paid", F.when(F.coalesce(*hits), F.col("amount")).otherwise(0))
     return _ticket_totals(settled, ["race_year", "bet_type"], "paid")

@@ -15,7 +15,7 @@ from formbook.functions import keys, labels
 from formbook.functions.columns import all_of, all_present, named
 from formbook.functions.parsing import clock_seconds, from_tenths, positive_number
 from formbook.operators.crowding import is_crowded, with_crowding_noted
-from formbook.operators.groups import lookup_table
+from formbook.operators.groups import lookup_table, unbroadcast
 from formbook.schemas import (
     COURSE,
     HORSE,
@@ -105,7 +105,7 @@ def clean_starts(races: DataFrame, results: DataFrame) -> DataFrame:
         # are merged map-side and the join gets a shuffle of its own, which Spark can split.
         runners = runners.repartition("race_id")
     merged = runners.groupBy(*START_KEY).agg(*named(_smallest(columns)))
-    conditions = clean_races(races)
+    conditions = unbroadcast(clean_races(races))
     race_columns = [name for name in conditions.columns if name != "race_id"]
     return merged.join(conditions, "race_id").select(*START_KEY, *race_columns, *columns)
 

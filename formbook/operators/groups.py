@@ -26,6 +26,15 @@ def lookup_table(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column)
     return keyed.groupBy("_key").agg(*named(aggregates)).select("_key.*", *aggregates)
 
 
+def unbroadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join shuffle a table that grows with the data, however small its files are.
+
+    Spark chooses a broadcast by the size of the compressed files. Rows of short codes take many
+    times that in memory, on the driver and on every executor. A merge join can spill instead.
+    """
+    return rows.hint("merge")
+
+
 def with_group_values(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column) -> DataFrame:
     """The rows, each with the aggregates of its group; nulls where a key is null."""
     return rows.join(lookup_table(rows, keys, **aggregates), list(keys), "left")
