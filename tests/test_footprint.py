@@ -1,8 +1,57 @@
 """What jobs hold in memory, send through Spark's driver, shuffle and leave on disk."""
 
+import time
+from datetime import date
+
+import pytest
+from pyspark.ml import Estimator
+from pyspark.sql import functions as F
+
+from formbook.models import evaluation, win
 from formbook.plans import betting
+from formbook.storage.scratch import materialize
 from tests.test_plans import plan_of
 
 
 def test_favourites_broadcast_neither_races_nor_payouts(spark, odd_dir):
     assert "Broadcast" not in plan_of(betting.favourites_combination_roi(spark, odd_dir))
+
+
+@pytest.fixture(scope="module")
+def examples(spark):
+    """Races of four runners over four years, with arbitrary inputs."""
+    race, won = F.floor(F.col("id") / 4), (F.col("id") % 4 == 0).cast("int")
+    columns = {
+        "race_id": race.cast("string"),
+        "race_date": F.make_date(2018 + race % 4, F.lit(6), F.lit(1)),
+        "won": won,
+        "label": won.cast("double"),
+        "market_chance": F.lit(0.25),
+        "baseline": F.lit(-1.1),
+        **{name: F.hash("id", F.lit(name)) / 2**31 for name in win.win_inputs()},
+    }
+    return materialize(spark.range(400, numPartitions=1).withColumns(columns))
+
+
+@pytest.fixture
+def large_fits(monkeypatch) -> list[dict]:
+    """Makes the examples count as large, and records the circumstances of every fit."""
+    fit, running, seen = Estimator.fit, [], []
+
+    def watched(estimator, rows):
+        running.append(estimator)
+        time.sleep(0.3)
+        seen.append({"at_once": len(running), "in_memory": rows.storageLevel.useMemory})
+        model = fit(estimator, rows)
+        running.remove(estimator)
+        return model
+
+    monkeypatch.setattr(Estimator, "fit", watched)
+    monkeypatch.setattr(evaluation, "SHARED_FIT_ROWS", 500)
+    return seen
+
+
+def test_large_trials_run_in_turn_and_cache_nothing_in_memory(examples, large_fits):
+    trials = evaluation.compare_recipes(examples, date(2021, 12, 31), [win.DEFAULT_RECIPE])
+    assert trials.first().validation_count == 200
+    assert large_fits == [{"at_once": 1, "in_memory": False}] * 2
