@@ -55,3 +55,9 @@ def test_large_trials_run_in_turn_and_cache_nothing_in_memory(examples, large_fi
     trials = evaluation.compare_recipes(examples, date(2021, 12, 31), [win.DEFAULT_RECIPE])
     assert trials.first().validation_count == 200
     assert large_fits == [{"at_once": 1, "in_memory": False}] * 2
+
+
+def test_large_yearly_fits_run_in_turn(examples, large_fits):
+    years = evaluation.walk_forward_validation(examples).collect()
+    assert [(year.test_year, year.train_count) for year in years] == [(2020, 200), (2021, 300)]
+    assert large_fits == [{"at_once": 1, "in_memory": False}] * 2
