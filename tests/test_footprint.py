@@ -5,11 +5,15 @@ from datetime import date
 
 import pytest
 from pyspark.ml import Estimator
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from formbook.jobs import features as feature_jobs
 from formbook.models import evaluation, win
+from formbook.operators.history import History, with_history, with_history_by_start
 from formbook.plans import betting
 from formbook.storage.scratch import materialize
+from tests.comparing import assert_same_rows
 from tests.test_plans import plan_of
 
 
@@ -61,3 +65,40 @@ def test_large_yearly_fits_run_in_turn(examples, large_fits):
     years = evaluation.walk_forward_validation(examples).collect()
     assert [(year.test_year, year.train_count) for year in years] == [(2020, 200), (2021, 300)]
     assert large_fits == [{"at_once": 1, "in_memory": False}] * 2
+
+
+@pytest.fixture
+def written(monkeypatch, configure) -> list:
+    """Every table that gets written, planned as if nothing were small enough to broadcast."""
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    start, tables = DataFrameWriter.__init__, []
+
+    def watched(writer, rows):
+        tables.append(rows)
+        start(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", watched)
+    return tables
+
+
+def own_shuffles(rows) -> int:
+    """How often the rows themselves are shuffled, leaving aside what is joined to them."""
+    return plan_of(rows).partition("FileScan")[0].count("Exchange")
+
+
+def test_the_catalog_is_stored_with_one_shuffle_of_its_wide_rows(spark, odd_dir, written):
+    feature_jobs.store_feature_catalog(spark, odd_dir)
+    careers, catalog = (rows for rows in written if "career_roi" in rows.columns)
+    assert (own_shuffles(careers), own_shuffles(catalog)) == (2, 1)
+
+
+def test_history_by_start_is_the_same_for_crowded_ordinary_and_null_keys(spark, crowded):
+    number = F.col("id")
+    key = F.when(number % 3 == 0, -1).when(number % 10 != 1, number % 40)
+    day = F.when(number % 50 != 2, F.date_from_unix_date(number % 23))
+    rows = spark.range(300).select("id", key.alias("key"), day.alias("race_date"))
+    rows = materialize(rows.withColumn("race_id", number.cast("string")))
+    history = History(["key"], {"total": F.sum("id")}, [5], ["id"], {"latest": number})
+    expected = with_history(rows, history).select(*rows.columns, *history.names)
+    found, as_text = with_history_by_start(rows, history), F.to_json(F.struct("*")).alias("row")
+    assert_same_rows(found.select(as_text), expected.select(as_text))
