@@ -8,7 +8,9 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from formbook.dataset import RacingData
 from formbook.jobs import features as feature_jobs
+from formbook.jobs import models as model_jobs
 from formbook.models import evaluation, win
 from formbook.operators.history import History, with_history, with_history_by_start
 from formbook.plans import betting
@@ -102,3 +104,10 @@ def test_history_by_start_is_the_same_for_crowded_ordinary_and_null_keys(spark,
     expected = with_history(rows, history).select(*rows.columns, *history.names)
     found, as_text = with_history_by_start(rows, history), F.to_json(F.struct("*")).alias("row")
     assert_same_rows(found.select(as_text), expected.select(as_text))
+
+
+def test_win_examples_cost_one_shuffle_of_the_features(spark, odd_dir, written):
+    found = model_jobs.WinModelRun(spark, odd_dir, None).examples
+    (features,) = (rows for rows in written if "sire_roi" in rows.columns)
+    assert own_shuffles(features) == 1 and "log_sire_roi" not in features.columns
+    assert_same_rows(found, win.win_examples(RacingData(spark, odd_dir).labelled_features))
