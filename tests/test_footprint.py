@@ -111,3 +111,9 @@ def test_win_examples_cost_one_shuffle_of_the_features(spark, odd_dir, written):
     (features,) = (rows for rows in written if "sire_roi" in rows.columns)
     assert own_shuffles(features) == 1 and "log_sire_roi" not in features.columns
     assert_same_rows(found, win.win_examples(RacingData(spark, odd_dir).labelled_features))
+
+
+def test_the_catalog_is_shuffled_once_to_become_examples(spark, odd_dir, written):
+    model_jobs.train_catalog_model(spark, odd_dir)
+    (labelled,) = (rows for rows in written if {"draw_roi", "finish"} <= set(rows.columns))
+    assert own_shuffles(labelled) == 1 and "log_sire_roi" not in labelled.columns
