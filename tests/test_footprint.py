@@ -1,5 +1,7 @@
 """What jobs hold in memory, send through Spark's driver, shuffle and leave on disk."""
 
+import gzip
+import json
 import time
 from datetime import date
 
@@ -15,7 +17,7 @@ from formbook.models import evaluation, win
 from formbook.operators.history import History, with_history, with_history_by_start
 from formbook.plans import betting
 from formbook.storage.scratch import materialize
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, defined
 from tests.test_plans import plan_of
 
 
@@ -117,3 +119,14 @@ def test_the_catalog_is_shuffled_once_to_become_examples(spark, odd_dir, written
     model_jobs.train_catalog_model(spark, odd_dir)
     (labelled,) = (rows for rows in written if {"draw_roi", "finish"} <= set(rows.columns))
     assert own_shuffles(labelled) == 1 and "log_sire_roi" not in labelled.columns
+
+
+def test_a_large_guide_is_gzipped_and_shuffles_past_runs_once(spark, odd_dir, written, tmp_path):
+    lines = feature_jobs.publish_form_guide(spark, odd_dir, str(tmp_path), most_plain_runners=10)
+    expected = defined(odd_dir, "form_guide")
+    assert_same_rows(lines, expected)
+    # Once by horse, to find the past runs, and once with them by race.
+    assert own_shuffles(written[-1]) == 2
+    texts = [gzip.decompress(it.read_bytes()) for it in (tmp_path / "form_guide").rglob("part-*")]
+    races = [json.loads(line)["race_id"] for text in texts for line in text.splitlines()]
+    assert sorted(races) == sorted(set(expected["race_id"].to_pylist()))
