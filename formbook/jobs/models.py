@@ -42,17 +42,19 @@ class WinModelRun:
         self.spark = spark
         self.tables = DerivedTables(spark, data_dir, output_dir, years)
         self.output_dir = self.tables.folder
+        self._lasting = output_dir is not None
         self._model_dir = f"{self.output_dir}/win_model"
 
     @cached_property
     def features(self) -> DataFrame:
-        """The start features with their labels and market chances."""
-        return self.tables.priced_features()
+        """The start features with their labels and market chances, computed only once."""
+        features = self.tables.priced_features()
+        return features if self._lasting else materialize(features)
 
     @cached_property
     def examples(self) -> DataFrame:
         """The runners with odds, ready to be learned or scored."""
-        return win.priced_examples(materialize(self.features))
+        return win.priced_examples(materialize(self.features) if self._lasting else self.features)
 
     @cached_property
     def stored_model(self) -> FittedModel | None:
@@ -98,12 +100,14 @@ class WinModelRun:
         return predictions.read([label])
 
     def _features_on(self, day: date, incremental: bool) -> DataFrame:
+        unknown = F.lit(None).cast("int")
         if not incremental:
-            return self.features.where(F.col("race_date") == day)
+            stored = self.tables.start_features() if self._lasting else self.features
+            return stored.where(F.col("race_date") == day).withColumn("finish", unknown)
         ledger = FeatureLedger(self.spark, f"{self.output_dir}/feature_ledger")
         data = self.tables.data
         features = ledger.features_on(day, data.races, data.results, data.pedigree)
-        return materialize(features.withColumn("finish", F.lit(None).cast("int")))
+        return materialize(features.withColumn("finish", unknown))
 
 
 def day_after_training(race_day: str, train_through: date) -> date:

@@ -130,3 +130,9 @@ def test_a_large_guide_is_gzipped_and_shuffles_past_runs_once(spark, odd_dir, wr
     texts = [gzip.decompress(it.read_bytes()) for it in (tmp_path / "form_guide").rglob("part-*")]
     races = [json.loads(line)["race_id"] for text in texts for line in text.splitlines()]
     assert sorted(races) == sorted(set(expected["race_id"].to_pylist()))
+
+
+@pytest.mark.parametrize("lasting", [False, True])
+def test_a_day_is_predicted_from_stored_features_alone(spark, odd_dir, written, tmp_path, lasting):
+    predictions = model_jobs.predict_race_day(spark, odd_dir, str(tmp_path) if lasting else None)
+    assert predictions.count() > 0 and "Join" not in plan_of(written[-1])
