@@ -14,7 +14,7 @@ from formbook.features.starts import RACE_INPUTS
 from formbook.functions import keys, labels
 from formbook.functions.columns import all_of, all_present, named
 from formbook.functions.parsing import clock_seconds, from_tenths, positive_number
-from formbook.operators.crowding import is_crowded, with_crowding_noted
+from formbook.operators.crowding import in_bounded_tasks, is_crowded, with_crowding_noted
 from formbook.operators.groups import lookup_table, unbroadcast
 from formbook.schemas import (
     COURSE,
@@ -103,7 +103,7 @@ def clean_starts(races: DataFrame, results: DataFrame) -> DataFrame:
     if not is_crowded(runners, "race_id"):
         # One shuffle then serves the merge, the join and any window over a race. Otherwise copies
         # are merged map-side and the join gets a shuffle of its own, which Spark can split.
-        runners = runners.repartition("race_id")
+        runners = in_bounded_tasks(runners, "race_id")
     merged = runners.groupBy(*START_KEY).agg(*named(_smallest(columns)))
     conditions = unbroadcast(clean_races(races))
     race_columns = [name for name in conditions.columns if name != "race_id"]

@@ -6,6 +6,7 @@ of a table. Operators therefore check first, and send just those rows a way that
 many tasks. Both ways give the same rows; the check only decides how the work is divided.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,10 @@ _FEWEST_CROWDED_ROWS = 5_000
 # Keys are counted by hash bucket, so the check shuffles and collects a bounded number of counts.
 _BUCKETS = 2**16
 _NOTE = "crowded_buckets"
+_ROWS_NOTE = "checked_rows"
+
+# The most rows that a task should sort or group at once.
+TASK_ROWS = 300_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -36,18 +41,22 @@ def _crowded_rows(spark: SparkSession, total_rows: int) -> float:
     return int(configured) if configured else max(task_rows * _TASK_SHARE, _FEWEST_CROWDED_ROWS)
 
 
-def _measure(rows: DataFrame, keys: Sequence[str]) -> list[list[int]]:
-    """For each key column, the buckets that hold a crowded key on top of an even share of rows."""
+def _measure(rows: DataFrame, keys: Sequence[str]) -> list[dict]:
+    """Per key column, the row count and the buckets with a crowded key on top of an even share."""
     buckets = rows.select(F.posexplode(F.array(*map(_bucket, keys))).alias("key", "bucket"))
     counts = buckets.groupBy("key", "bucket").count().toArrow().to_pandas()
     total_rows = counts["count"].sum() // len(keys)
     limit = _crowded_rows(rows.sparkSession, total_rows) + 2 * (total_rows // _BUCKETS)
     crowded = counts[counts["count"] > limit]
-    return [sorted(crowded.bucket[crowded.key == position]) for position in range(len(keys))]
+    found = (sorted(crowded.bucket[crowded.key == position]) for position in range(len(keys)))
+    return [{_NOTE: own, _ROWS_NOTE: int(total_rows)} for own in found]
 
 
-def _noted(rows: DataFrame, buckets: Mapping[str, list[int]]) -> DataFrame:
-    notes = {key: F.col(key).alias(key, metadata={_NOTE: found}) for key, found in buckets.items()}
+def _noted(rows: DataFrame, found: Mapping[str, dict]) -> DataFrame:
+    notes = {
+        key: F.col(key).alias(key, metadata=rows.schema[key].metadata | note)
+        for key, note in found.items()
+    }
     return rows.select(*(notes.get(name, name) for name in rows.columns))
 
 
@@ -70,6 +79,17 @@ def is_crowded(rows: DataFrame, key: str) -> bool:
     return bool(_crowded_buckets(rows, key))
 
 
+def in_bounded_tasks(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle by a noted key column into tasks of at most about ``TASK_ROWS`` rows.
+
+    Spark sizes tasks by compressed bytes, which gives each millions of narrow rows. Every sort and
+    aggregate that shares the shuffle then holds them all, side by side.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(rows.schema[key].metadata.get(_ROWS_NOTE, 0) / (TASK_ROWS * cores))
+    return rows.repartition(waves * cores, key) if waves > 1 else rows.repartition(key)
+
+
 def in_crowd(rows: DataFrame, key: str) -> Column:
     """Whether a row is one of those that :func:`route` would treat as crowded."""
     return _bucket(key).isin(_crowded_buckets(rows, key))
@@ -82,8 +102,8 @@ def route(rows: DataFrame, key: str, ordinary: Transform, crowded: Transform) ->
     """
     buckets = _crowded_buckets(rows, key)
     if not buckets:
-        return ordinary(_noted(rows, {key: []}))
+        return ordinary(_noted(rows, {key: {_NOTE: []}}))
     crowd = _bucket(key).isin(buckets)
     stored = materialize(rows.where(crowd).hint("rebalance"))
-    both = ordinary(_noted(rows.where(~crowd), {key: []})).unionByName(crowded(stored))
-    return _noted(both, {key: buckets})
+    both = ordinary(_noted(rows.where(~crowd), {key: {_NOTE: []}})).unionByName(crowded(stored))
+    return _noted(both, {key: {_NOTE: buckets}})

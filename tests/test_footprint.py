@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import re
 import time
 from datetime import date
 
@@ -14,8 +15,9 @@ from formbook.dataset import RacingData
 from formbook.jobs import features as feature_jobs
 from formbook.jobs import models as model_jobs
 from formbook.models import evaluation, win
+from formbook.operators import crowding
 from formbook.operators.history import History, with_history, with_history_by_start
-from formbook.plans import betting
+from formbook.plans import betting, reports
 from formbook.storage.scratch import materialize
 from tests.comparing import assert_same_rows, defined
 from tests.test_plans import plan_of
@@ -136,3 +138,22 @@ def test_a_large_guide_is_gzipped_and_shuffles_past_runs_once(spark, odd_dir, wr
 def test_a_day_is_predicted_from_stored_features_alone(spark, odd_dir, written, tmp_path, lasting):
     predictions = model_jobs.predict_race_day(spark, odd_dir, str(tmp_path) if lasting else None)
     assert predictions.count() > 0 and "Join" not in plan_of(written[-1])
+
+
+@pytest.fixture
+def tiny_tasks(spark, odd_dir, monkeypatch) -> int:
+    """Makes the starts fill every core more than twice; gives the fewest tasks that they need."""
+    tasks = 2 * spark.sparkContext.defaultParallelism + 1
+    monkeypatch.setattr(crowding, "TASK_ROWS", defined(odd_dir, "clean_starts").num_rows // tasks)
+    return tasks
+
+
+def tasks_by(rows, key: str) -> int:
+    """The tasks after the last shuffle by just that key."""
+    return int(re.search(rf"Exchange hashpartitioning\({key}#\d+, (\d+)\)", plan_of(rows))[1])
+
+
+def test_more_starts_make_more_tasks_of_races(spark, odd_dir, tiny_tasks):
+    found = reports.draw_bias(spark, odd_dir)
+    assert tasks_by(found, "race_id") >= tiny_tasks
+    assert_same_rows(found, defined(odd_dir, "draw_bias"))
