@@ -4,6 +4,7 @@ Orders follow the Harville rule: each next place goes to one of the remaining ho
 to its chance of winning. Every function takes clean starts and ignores those without odds.
 """
 
+import math
 from collections.abc import Callable
 from functools import cache
 from itertools import permutations
@@ -231,19 +232,24 @@ def trifecta_probabilities(starts: DataFrame, tickets: int = TRIFECTA_TICKETS) -
         .groupBy("race_id")
         .agg(F.sort_array(F.collect_list(entry)).alias("field"))
     )
-    orders = fields.withColumn("order", F.explode(F.lit(_contending_orders(tickets))))
     places = ("first_horse", "second_horse", "third_horse")
-    picks = [F.get("field", F.col("order")[place]) for place in range(len(places))]
-    candidates = orders.where(F.array_max("order") < F.size("field")).select(
+
+    def ticket(order: Column) -> Column:
+        """A struct that sorts the likeliest ticket first, and one without a probability last."""
+        picks = [F.get("field", order[place]) for place in range(len(places))]
+        probability = order_chance(*(pick["market_chance"] for pick in picks))
+        horses = (pick[HORSE].alias(place) for pick, place in zip(picks, places))
+        return F.struct(F.coalesce(-probability, F.lit(math.inf)).alias("order"), *horses)
+
+    # A race's few dozen candidates are ranked within its row, so no task holds them all.
+    contenders = F.lit(_contending_orders(tickets))
+    orders = F.filter(contenders, lambda order: F.array_max(order) < F.size("field"))
+    likeliest = F.slice(F.sort_array(F.transform(orders, ticket)), 1, tickets)
+    probability = -F.nullif(F.col("ticket.order"), F.lit(math.inf))
+    return fields.select("race_id", F.posexplode(likeliest).alias("ahead", "ticket")).select(
         "race_id",
-        *(pick[HORSE].alias(place) for pick, place in zip(picks, places)),
-        order_chance(*(pick["market_chance"] for pick in picks)).alias("probability"),
+        (F.col("ahead") + 1).alias("ticket_rank"),
+        *(F.col("ticket")[place].alias(place) for place in places),
+        probability.alias("probability"),
+        (returns.STAKE / probability).alias("fair_amount"),
     )
-    likeliest_first = Window.partitionBy("race_id").orderBy(F.desc("probability"), *places)
-    return candidates.select(
-        "race_id",
-        F.row_number().over(likeliest_first).alias("ticket_rank"),
-        *places,
-        "probability",
-        (returns.STAKE / F.col("probability")).alias("fair_amount"),
-    ).where(F.col("ticket_rank") <= tickets)

@@ -157,3 +157,10 @@ def test_more_starts_make_more_tasks_of_races(spark, odd_dir, tiny_tasks):
     found = reports.draw_bias(spark, odd_dir)
     assert tasks_by(found, "race_id") >= tiny_tasks
     assert_same_rows(found, defined(odd_dir, "draw_bias"))
+
+
+def test_trifecta_candidates_are_ranked_within_their_race(spark, odd_dir, tiny_tasks):
+    found = betting.trifecta_probabilities(spark, odd_dir)
+    assert "Sort [" not in plan_of(found).partition("Generate")[0]
+    assert tasks_by(found, "race_id") >= tiny_tasks
+    assert_same_rows(found, defined(odd_dir, "trifecta_probabilities"))
