@@ -7,7 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.functions.columns import all_present, named, or_zero
-from formbook.operators.crowding import in_crowd, is_crowded, route, with_crowding_noted
+from formbook.operators.crowding import (
+    in_bounded_tasks,
+    in_crowd,
+    is_crowded,
+    route,
+    with_crowding_noted,
+)
 from formbook.operators.groups import unbroadcast
 from formbook.schemas import HORSE
 from formbook.storage.scratch import materialize
@@ -220,6 +226,7 @@ def with_career_history(rows: DataFrame, *histories: History) -> DataFrame:
     """Add histories whose keys include the horse, all from one shuffle unless an ID is crowded."""
 
     def by_window(careers: DataFrame) -> DataFrame:
+        careers = in_bounded_tasks(careers, HORSE)
         for history in sorted(histories, key=lambda history: len(history.keys)):
             careers = history.over_rows(careers)
         return careers

@@ -18,6 +18,8 @@ from formbook.models import evaluation, win
 from formbook.operators import crowding
 from formbook.operators.history import History, with_history, with_history_by_start
 from formbook.plans import betting, reports
+from formbook.plans.features import pace_score_before_race
+from formbook.schemas import HORSE
 from formbook.storage.scratch import materialize
 from tests.comparing import assert_same_rows, defined
 from tests.test_plans import plan_of
@@ -164,3 +166,9 @@ def test_trifecta_candidates_are_ranked_within_their_race(spark, odd_dir, tiny_t
     assert "Sort [" not in plan_of(found).partition("Generate")[0]
     assert tasks_by(found, "race_id") >= tiny_tasks
     assert_same_rows(found, defined(odd_dir, "trifecta_probabilities"))
+
+
+def test_more_starts_make_more_tasks_of_careers(spark, odd_dir, tiny_tasks, written):
+    found = pace_score_before_race(spark, odd_dir)
+    assert min(tasks_by(written[-1], key) for key in (HORSE, "race_id")) >= tiny_tasks
+    assert_same_rows(found, defined(odd_dir, "pace_score_before_race"))
