@@ -172,3 +172,9 @@ def test_more_starts_make_more_tasks_of_careers(spark, odd_dir, tiny_tasks, writ
     found = pace_score_before_race(spark, odd_dir)
     assert min(tasks_by(written[-1], key) for key in (HORSE, "race_id")) >= tiny_tasks
     assert_same_rows(found, defined(odd_dir, "pace_score_before_race"))
+
+
+def test_closing_ranks_are_followed_in_bounded_tasks(spark, odd_dir, tiny_tasks):
+    found = reports.closing_rank_next_start(spark, odd_dir)
+    assert min(tasks_by(found, key) for key in (HORSE, "race_id")) >= tiny_tasks
+    assert_same_rows(found, defined(odd_dir, "closing_rank_next_start"))
