@@ -8,6 +8,7 @@ from formbook.features.cleaning import payout_lines
 from formbook.features.returns import MIN_JOCKEY_RIDES
 from formbook.functions.columns import all_of, all_present, named, or_zero
 from formbook.functions.returns import STAKE
+from formbook.operators.crowding import in_bounded_tasks, is_crowded
 from formbook.operators.groups import lookup_table, unbroadcast
 from formbook.schemas import HORSE, JOCKEY, PAYOUT_SLOTS, START_KEY
 from formbook.storage.scratch import materialize
@@ -68,7 +69,7 @@ def winning_tickets(starts: DataFrame, payouts: DataFrame) -> DataFrame:
 
     by_type = (F.when(bet_type == name, F.lit(paid)) for name, paid in PAID_POSITIONS.items())
     positions = F.try_element_at(F.coalesce(*by_type), "slot")
-    lines = payout_lines(payouts).join(podiums, "race_id", "left")
+    lines = payout_lines(payouts).join(unbroadcast(podiums), "race_id", "left")
     lines = lines.withColumn("numbers", F.transform(positions, number_at))
     status = F.when(F.isnull("numbers"), "extra_slot")
     status = status.when(F.exists("numbers", F.isnull), "incomplete")
@@ -91,10 +92,13 @@ def bracket_quinella_tickets(starts: DataFrame, payouts: DataFrame) -> DataFrame
     lead = F.try_divide(chance, 1 - chance)
     sums = {"runners": F.count("*"), "share": F.sum(chance), "lead": F.sum(lead)}
     totals = F.struct(*named(sums), F.sum(lead * chance).alias("itself"))
-    runners = with_market_chance(starts.dropna(subset="odds")).dropna(subset="bracket")
+    priced = starts.dropna(subset="odds")
+    if not is_crowded(priced, "race_id"):
+        priced = in_bounded_tasks(priced, "race_id")
+    runners = with_market_chance(priced).dropna(subset="bracket")
     brackets = runners.groupBy("race_id", "bracket").agg(totals)
     low, high = (brackets.toDF("race_id", f"{end}_bracket", end) for end in ("low", "high"))
-    pairs = low.join(high, "race_id").where(
+    pairs = low.join(unbroadcast(high), "race_id").where(
         "low_bracket < high_bracket OR low_bracket = high_bracket AND low.runners > 1"
     )
     probability = F.expr(

@@ -178,3 +178,9 @@ def test_closing_ranks_are_followed_in_bounded_tasks(spark, odd_dir, tiny_tasks)
     found = reports.closing_rank_next_start(spark, odd_dir)
     assert min(tasks_by(found, key) for key in (HORSE, "race_id")) >= tiny_tasks
     assert_same_rows(found, defined(odd_dir, "closing_rank_next_start"))
+
+
+def test_brackets_are_paired_in_bounded_tasks(spark, odd_dir, tiny_tasks):
+    found = betting.bracket_quinella_tickets(spark, odd_dir)
+    assert tasks_by(found, "race_id") >= tiny_tasks and "Broadcast" not in plan_of(found)
+    assert_same_rows(found, defined(odd_dir, "bracket_quinella_tickets"))
