@@ -15,6 +15,7 @@ from formbook.dataset import RacingData
 from formbook.jobs import features as feature_jobs
 from formbook.jobs import models as model_jobs
 from formbook.models import evaluation, win
+from formbook.models.fitting import FittedModel
 from formbook.operators import crowding
 from formbook.operators.history import History, with_history, with_history_by_start
 from formbook.plans import betting, reports
@@ -184,3 +185,13 @@ def test_brackets_are_paired_in_bounded_tasks(spark, odd_dir, tiny_tasks):
     found = betting.bracket_quinella_tickets(spark, odd_dir)
     assert tasks_by(found, "race_id") >= tiny_tasks and "Broadcast" not in plan_of(found)
     assert_same_rows(found, defined(odd_dir, "bracket_quinella_tickets"))
+
+
+def test_reruns_for_importance_need_no_shuffle_of_their_runners(spark, odd_dir):
+    features = spark.createDataFrame(defined(odd_dir, "start_feature_table"))
+    features = features.withColumn("finish", F.pmod(F.hash("race_id", HORSE), F.lit(4)))
+    inputs, recipe = ["log_market_chance"], win.DEFAULT_RECIPE
+    model = FittedModel.fit(win.win_examples(features), inputs, recipe, date(2021, 12, 31))
+    found = evaluation.feature_group_importance(model, features)
+    assert "Window" not in plan_of(found)
+    assert {row.feature_group for row in found.collect() if abs(row.importance) > 1e-9} == {"odds"}
