@@ -11,7 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.functions.columns import or_zero
-from formbook.operators.groups import lookup_table, with_peer_standing, with_peer_values
+from formbook.operators.groups import (
+    lookup_table,
+    unbroadcast,
+    with_peer_standing,
+    with_peer_values,
+)
 from formbook.schemas import HORSE, START_KEY
 from formbook.storage.scratch import scratch_folder
 from formbook.storage.tables import StoredTable
@@ -78,7 +83,7 @@ def horse_ratings(starts: DataFrame, ordinary_field: int = ORDINARY_FIELD) -> Da
 
 def _with_rating(runs: DataFrame, ratings: DataFrame) -> DataFrame:
     current = ratings.select(HORSE, F.col("rating_after").alias("rating"))
-    return runs.join(current, HORSE, "left").fillna({"rating": FIRST_RATING})
+    return runs.join(unbroadcast(current), HORSE, "left").fillna({"rating": FIRST_RATING})
 
 
 def _chance_against(rival_rating: Column) -> Column:

@@ -16,6 +16,7 @@ from formbook.jobs import features as feature_jobs
 from formbook.jobs import models as model_jobs
 from formbook.models import evaluation, win
 from formbook.models.fitting import FittedModel
+from formbook.models.ratings import horse_ratings
 from formbook.operators import crowding
 from formbook.operators.history import History, with_history, with_history_by_start
 from formbook.plans import betting, reports
@@ -195,3 +196,12 @@ def test_reruns_for_importance_need_no_shuffle_of_their_runners(spark, odd_dir):
     found = evaluation.feature_group_importance(model, features)
     assert "Window" not in plan_of(found)
     assert {row.feature_group for row in found.collect() if abs(row.importance) > 1e-9} == {"odds"}
+
+
+def test_ratings_are_not_broadcast_from_quarter_to_quarter(spark, written, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    rows = [(f"r{m}", it, date(2020, m, 1), at) for m in (1, 4) for at, it in enumerate("AB", 1)]
+    schema = f"race_id string, {HORSE} string, race_date date, finish int"
+    ratings = horse_ratings(spark.createDataFrame(rows, schema)).collect()
+    assert sorted(row.rating_before for row in ratings) == [1484, 1500, 1500, 1516]
+    assert "Join" in plan_of(written[-1]) and "Broadcast" not in plan_of(written[-1])
