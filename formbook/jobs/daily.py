@@ -10,7 +10,7 @@ from formbook.dataset import RacingData
 from formbook.features.cleaning import clean_starts
 from formbook.features.table import LookBack, start_feature_table
 from formbook.functions.keys import race_date, race_year_label
-from formbook.operators.history import History, with_career_history, with_history
+from formbook.operators.history import History, with_career_history, with_history_by_start
 from formbook.periods import parse_race_day
 from formbook.schemas import YEAR
 from formbook.session import side_by_side
@@ -28,7 +28,8 @@ class FeatureLedger:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
-        self.table = StoredTable(spark, f"{folder}/start_features", race_year_label())
+        by_year = race_year_label()
+        self.table = StoredTable(spark, f"{folder}/start_features", by_year, few_files=False)
 
     @property
     def loads(self) -> list[date]:
@@ -72,11 +73,16 @@ class FeatureLedger:
         new = (F.col(YEAR) <= f"{through.year:04d}") & (race_date() <= through)
         if last := max(self.loads, default=None):
             new &= (F.col(YEAR) >= f"{last.year:04d}") & (race_date() > last)
+
+        def careers_from(judged: DataFrame, *histories: History) -> DataFrame:
+            # Stored at this point, the starts go through their races once for all histories.
+            return self._look_back(with_career_history, final, materialize(judged), *histories)
+
         return start_feature_table(
-            materialize(clean_starts(races.where(new), results.where(new))),
+            clean_starts(races.where(new), results.where(new)),
             pedigree,
-            careers_from=partial(self._look_back, with_career_history, final),
-            records_from=partial(self._look_back, with_history, final),
+            careers_from=careers_from,
+            records_from=partial(self._look_back, with_history_by_start, final),
         )
 
     def _look_back(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from formbook.dataset import RacingData
 from formbook.jobs import features as feature_jobs
 from formbook.jobs import models as model_jobs
+from formbook.jobs.daily import refresh_start_features
 from formbook.models import evaluation, win
 from formbook.models.fitting import FittedModel
 from formbook.models.ratings import horse_ratings
@@ -205,3 +206,8 @@ def test_ratings_are_not_broadcast_from_quarter_to_quarter(spark, written, confi
     ratings = horse_ratings(spark.createDataFrame(rows, schema)).collect()
     assert sorted(row.rating_before for row in ratings) == [1484, 1500, 1500, 1516]
     assert "Join" in plan_of(written[-1]) and "Broadcast" not in plan_of(written[-1])
+
+
+def test_a_first_load_shuffles_its_features_once(spark, odd_dir, written, tmp_path):
+    refresh_start_features(spark, odd_dir, str(tmp_path), "20221231")
+    assert "load_number" in written[-1].columns and own_shuffles(written[-1]) == 1
