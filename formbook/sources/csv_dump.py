@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from formbook.schemas import SCHEMAS
 
 MALFORMED = "malformed_record"
+RECORDS_PER_FILE = 100_000
 
 _FORMAT = {
     "header": True,
@@ -38,6 +39,6 @@ def read_dump(spark: SparkSession, path: str, name: str, line_end: str = "\n") -
     return spark.read.schema(schema).options(**_FORMAT, **_READING, lineSep=line_end).csv(path)
 
 
-def write_dump(rows: DataFrame, path: str) -> None:
+def write_dump(rows: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
     """Export rows to a new folder in the same format, ready for a database to load."""
-    rows.write.options(**_FORMAT, lineSep="\n").csv(path)
+    rows.write.options(**_FORMAT, lineSep="\n", maxRecordsPerFile=records_per_file).csv(path)

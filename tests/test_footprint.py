@@ -23,6 +23,8 @@ from formbook.operators.history import History, with_history, with_history_by_st
 from formbook.plans import betting, reports
 from formbook.plans.features import pace_score_before_race
 from formbook.schemas import HORSE
+from formbook.sources.csv_dump import MALFORMED, read_dump, write_dump
+from formbook.sources.parquet import read_table
 from formbook.storage.scratch import materialize
 from tests.comparing import assert_same_rows, defined
 from tests.test_plans import plan_of
@@ -211,3 +213,10 @@ def test_ratings_are_not_broadcast_from_quarter_to_quarter(spark, written, confi
 def test_a_first_load_shuffles_its_features_once(spark, odd_dir, written, tmp_path):
     refresh_start_features(spark, odd_dir, str(tmp_path), "20221231")
     assert "load_number" in written[-1].columns and own_shuffles(written[-1]) == 1
+
+
+def test_a_dump_is_cut_into_files_without_a_shuffle(spark, odd_dir, tmp_path):
+    results, dump = read_table(spark, odd_dir, "results"), tmp_path / "dump"
+    write_dump(results, str(dump), records_per_file=100)
+    assert len(list(dump.glob("*.csv"))) == -(-results.count() // 100) > 1
+    assert_same_rows(read_dump(spark, str(dump), "results").drop(MALFORMED), results)
