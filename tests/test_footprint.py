@@ -220,3 +220,15 @@ def test_a_dump_is_cut_into_files_without_a_shuffle(spark, odd_dir, tmp_path):
     write_dump(results, str(dump), records_per_file=100)
     assert len(list(dump.glob("*.csv"))) == -(-results.count() // 100) > 1
     assert_same_rows(read_dump(spark, str(dump), "results").drop(MALFORMED), results)
+
+
+def test_trials_get_their_runners_race_by_race(spark, odd_dir, monkeypatch):
+    compare, starts = evaluation.compare_recipes, []
+
+    def watched(examples, *settings):
+        starts.extend(examples.select(F.input_file_name(), "race_id", HORSE).collect())
+        return compare(examples, *settings)
+
+    monkeypatch.setattr(evaluation, "compare_recipes", watched)
+    model_jobs.tune_win_model(spark, odd_dir, recipes=[win.DEFAULT_RECIPE])
+    assert starts and sorted(starts, key=lambda start: start[0]) == sorted(starts)
