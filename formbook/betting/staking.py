@@ -15,6 +15,7 @@ from formbook.functions.columns import or_zero
 from formbook.functions.labels import ALL
 from formbook.functions.returns import GOAL_ROI, STAKE, percent
 from formbook.operators.groups import lookup_table, with_group_values, with_peer_values
+from formbook.storage.scratch import materialize
 
 DECISIONS = ("bet", "no_value", "no_payout", "incomplete_field")
 
@@ -81,10 +82,13 @@ def with_stakes(tickets: DataFrame, trials: DataFrame, rules: StakingRules) -> D
         expected.alias("expected_return"),
         or_zero(F.when(worthwhile, kelly * rules.kelly_fraction)).alias("share"),
     )
-    shared = with_group_values(wanted, ["race_id"], race_share=F.sum("share"))
+    # Only the tickets that are backed need their race's total, so the others aren't shuffled.
+    backed = materialize(wanted.where(F.col("share") != 0))
+    declined = wanted.where(F.col("share") == 0).withColumn("stake", F.lit(0).cast("long"))
+    shared = with_group_values(backed, ["race_id"], race_share=F.sum("share"))
     scale = F.least(F.try_divide(F.lit(rules.max_race_share), "race_share"), F.lit(1.0))
     stake = F.floor(F.col("share") * scale * rules.bankroll / STAKE) * STAKE
-    return shared.withColumn("stake", stake).drop("share", "race_share")
+    return shared.withColumn("stake", stake).drop("race_share").unionByName(declined).drop("share")
 
 
 def race_decisions(runners: DataFrame, tickets: DataFrame) -> DataFrame:

@@ -2,24 +2,27 @@
 
 Only win odds are known before a race. Any other ticket's payout is estimated from the market's
 chance of it and from what that pool paid back in the training years.
+
+A race has hundreds of tickets but only a dozen runners. Its field and its payouts are therefore
+stored as one row, from which the tickets are listed as they are read, without any shuffle.
 """
 
 from collections.abc import Callable
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.betting.market import order_chance
 from formbook.betting.settlement import BRACKETS, PAID_POSITIONS, PLACE, WIDE, WIN, with_position
 from formbook.features.cleaning import payout_lines
-from formbook.functions.columns import all_of, all_present, named, or_zero
+from formbook.functions.columns import ColumnOrName, all_of, as_column, named, or_zero
 from formbook.functions.returns import STAKE
-from formbook.operators.groups import in_tile_pairs, lookup_table, tile_join, with_group_values
-from formbook.schemas import HORSE, START_KEY
-from formbook.storage.scratch import materialize
+from formbook.operators.groups import unbroadcast
+from formbook.schemas import HORSE, PAYOUT_SLOTS
+from formbook.storage.scratch import materialize, materialize_measuring
 
 # A field smaller than this pays two places instead of three.
 THREE_PLACE_FIELD = 8
@@ -42,56 +45,126 @@ def price_tickets(
     All tickets on one or two horses are listed. Those on three are listed if they are expected to
     return ``min_expected_return``; the search skips only pairs that no third horse lifts to it.
     """
-    runners = _picks(runners)
-    tiles = in_tile_pairs(runners, ["race_id"], "pick.horse", _TILE_RUNNERS)
-    seconds = tiles.select("race_id", "tile", "other_tile", F.col("pick").alias("b"))
-    pairs = tile_join(tiles.withColumnRenamed("pick", "a"), seconds, ["race_id"])
-    pairs = materialize(pairs.where("a.horse != b.horse").drop("other_tile"))
-    by_slot = F.map_from_entries(F.collect_list(F.struct("slot", "amount")))
-    pools = lookup_table(payout_lines(payouts), ["race_id", "bet_type"], amounts=by_slot)
-    pools = materialize(pools)
-
-    # Every tile of first horses has its own copy of the field, which splits a large race.
-    in_tile = ["race_id", "tile"]
-    thirds = tiles.select("race_id", "other_tile", "pick").toDF(*in_tile, "c")
-    small = materialize(_settled(_small_tickets(runners, pairs), pools))
-    podiums = pairs.where(_came_in("a", "b")).join(thirds.where("c.finish <= 3"), in_tile)
-    paybacks = _paybacks(small.union(_settled(_triple_tickets(podiums), pools)), train_through)
+    tiles = _in_tiles(_fields(runners, payouts))
+    firsts = tiles.withColumn("a", F.explode(_own_picks()))
+    pairs = firsts.withColumn("b", F.explode("field")).where("a.horse != b.horse")
+    small = _small_tickets(tiles, firsts, pairs)
+    podiums = _triple_tickets(pairs.where(_came_in("a", "b")), _came_in)
+    paybacks = _paybacks(small.union(podiums), train_through)
 
     # A trio's edge is at most that of its best order, and a third horse's at most the race's best.
     best_payback = max(paybacks.get(name) or 0.0 for name in ("sanrenfuku", "sanrentan"))
-    model, market = (order_chance(*_of(view, "a", "b"), F.lit(1.0)) for view in _VIEWS)
-    reach = best_payback * F.try_divide(model, market) * (1 + 1e-9)
-    promising = pairs.where(reach * F.col("best_edge") >= min_expected_return)
-    orders = promising.join(thirds, in_tile)
-    orders = orders.where(reach * F.expr("c.chance / c.market_chance") >= min_expected_return)
+
+    def reach(*pair: str) -> Column:
+        model, market = (order_chance(*_of(view, *pair), F.lit(1.0)) for view in _VIEWS)
+        return best_payback * F.try_divide(model, market) * (1 + 1e-9)
+
+    def may_pay(first: str, second: str, third: str) -> Column:
+        return reach(first, second) * _edge(F.col(third)) >= min_expected_return
 
     known = (F.when(F.col("bet_type") == name, value) for name, value in paybacks.items())
     estimate = F.try_divide(F.coalesce(F.lit(None).cast("double"), *known), "market_chance")
     payout = F.coalesce(STAKE * F.col("odds"), estimate)
-    large = _settled(_triple_tickets(orders), pools)
+    promising = pairs.where(reach("a", "b") * F.col("best_edge") >= min_expected_return)
+    large = _triple_tickets(promising, may_pay)
     tickets = small.union(large.where(F.col("chance") * payout >= min_expected_return))
     return tickets.select(*_RACE, "bet_type", "selection", "chance", payout.alias("payout"), "paid")
 
 
-def _picks(runners: DataFrame) -> DataFrame:
-    """Each runner as one struct, beside its race's best ratio of model to market chance."""
-    positions = with_position(runners).select(*START_KEY, "position")
-    placed = runners.join(positions, list(START_KEY), "left")
-    placed = placed.withColumnsRenamed({HORSE: "horse", "win_probability": "chance"})
-    edged = with_group_values(placed, ["race_id"], best_edge=F.expr("max(chance / market_chance)"))
-    pick = F.struct("horse", "bracket", "odds", "finish", "position", *_VIEWS).alias("pick")
-    return materialize(edged.select(*_RACE, "field_size", "best_edge", pick))
+def _fields(runners: DataFrame, payouts: DataFrame) -> DataFrame:
+    """A row per race that paid: its ``field`` of picks, and each bet type's amounts by slot."""
+    renamed = runners.withColumnsRenamed({HORSE: "horse", "win_probability": "chance"})
+    picks = F.sort_array(F.collect_list(F.struct("horse", "bracket", "odds", "finish", *_VIEWS)))
+    fields = renamed.groupBy(*_RACE, "field_size").agg(picks.alias("field"))
+    by_horse = F.map_from_entries(F.collect_list(F.struct(HORSE, "position")))
+    positions = with_position(runners).groupBy("race_id").agg(by_horse.alias("positions"))
+
+    def amounts(bet_type: str) -> Column:
+        line = F.when(F.col("bet_type") == bet_type, F.struct("slot", "amount"))
+        return F.map_from_entries(F.collect_list(line)).alias(bet_type)
+
+    def placed(pick: Column) -> Column:
+        return pick.withField("position", F.try_element_at("positions", pick["horse"]))
+
+    (first_race,) = runners.agg(F.min("race_id")).first()
+    lines = payout_lines(payouts).where(F.col("race_id") >= first_race)
+    pools = lines.groupBy("race_id").agg(*map(amounts, PAYOUT_SLOTS))
+    return (
+        fields.join(unbroadcast(pools), "race_id")
+        .join(unbroadcast(positions), "race_id", "left")
+        .withColumn("field", F.transform("field", placed))
+        .drop("positions")
+    )
+
+
+def _in_tiles(fields: DataFrame) -> DataFrame:
+    """The stored fields with their sums over pairs, once for every ``tile`` of first horses.
+
+    An ordinary field is one tile. Those of a larger one are spread over many tasks.
+    """
+    field, is_ordinary = F.col("field"), F.size("field") <= _TILE_RUNNERS
+    summed = {"field": _with_sums(field, F.when(is_ordinary, field)), "tile": F.lit(0)}
+    tiles, found = materialize_measuring(fields.withColumns(summed), large=F.count_if(~is_ordinary))
+    if found.large:
+        tasks = int(fields.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        last_tile = ((F.size(field) - 1) / _TILE_RUNNERS).cast("int")
+        rejoined = F.flatten(F.collect_list(field).over(Window.partitionBy("race_id")))
+        large = (
+            tiles.where(~is_ordinary)
+            .withColumn("tile", F.explode(F.sequence(F.lit(0), last_tile)))
+            .repartition(tasks, "race_id", "tile")
+            .withColumn("field", _with_sums(_own_picks(), field))
+            .withColumn("field", F.sort_array(rejoined))
+            .repartition(tasks, "race_id", "tile")
+        )
+        tiles = tiles.where(is_ordinary).union(materialize(large))
+    any_pair = {f"any_pair_{view}": _total(field[f"ahead_{view}"]) / 2 for view in _VIEWS}
+    return tiles.withColumns({"best_edge": F.array_max(F.transform(field, _edge)), **any_pair})
+
+
+def _own_picks() -> Column:
+    return F.slice("field", F.col("tile") * _TILE_RUNNERS + 1, _TILE_RUNNERS)
+
+
+def _with_sums(picks: Column, field: Column) -> Column:
+    """Give each pick the sums of ``_any_order`` and of ``_ahead`` over its rivals in the field."""
+
+    def summed(pick: Column) -> Column:
+        rivals = F.filter(field, lambda rival: rival["horse"] != pick["horse"])
+
+        def over_rivals(term: Callable[[Column], Column]) -> Column:
+            return F.aggregate(rivals, F.lit(0.0), lambda total, rival: total + term(rival))
+
+        extended = pick
+        for view in _VIEWS:
+            for name, term in ((f"top2_{view}", _any_order), (f"ahead_{view}", _ahead)):
+                extended = extended.withField(name, over_rivals(partial(term, view, pick)))
+        return extended
+
+    return F.transform(picks, summed)
 
 
-def _of(field: str, *picks: str) -> list[Column]:
-    return [F.col(pick)[field] for pick in picks]
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _any_order(view: str, *picks: str) -> Column:
+def _edge(pick: Column) -> Column:
+    return pick["chance"] / pick["market_chance"]
+
+
+def _of(field: str, *picks: ColumnOrName) -> list[Column]:
+    return [as_column(pick)[field] for pick in picks]
+
+
+def _any_order(view: str, *picks: ColumnOrName) -> Column:
     return sum(order_chance(*order) for order in permutations(_of(view, *picks)))
 
 
+def _ahead(view: str, *pair: ColumnOrName) -> Column:
+    """Times another horse's chance, that of its being third behind this pair."""
+    return F.try_divide(_any_order(view, *pair), 1 - sum(_of(view, *pair)))
+
+
 def _came_in(*picks: str, ordered: bool = True) -> Column:
     finishes = F.array(*_of("finish", *picks))
     finishes = finishes if ordered else F.sort_array(finishes)
@@ -100,18 +173,25 @@ def _came_in(*picks: str, ordered: bool = True) -> Column:
 
 
 def _tickets(
-    rows: DataFrame, bet_type: str, picks: str, chance: Callable[[str], Column], **more: Column
+    rows: DataFrame,
+    bet_type: str,
+    picks: str,
+    chance: Callable[[str], Column],
+    came_in: Column | None = None,
+    slot: Column | None = None,
+    **more: Column,
 ) -> DataFrame:
-    """One ticket per row. It wins either if it ``came_in`` or the amount of its own ``slot``."""
+    """One ticket per row whose pool paid. It wins if it ``came_in``, or what its ``slot`` pays."""
+    pool = F.col(bet_type)
+    smallest = F.array_min(F.map_values(pool))
     columns = {
         "bet_type": F.lit(bet_type),
         "selection": F.array(*_of("horse", *picks)),
         **{view: chance(view) for view in _VIEWS},
         "odds": F.lit(None).cast("double"),
-        "came_in": F.lit(False),
-        "slot": F.lit(None).cast("int"),
+        "paid": or_zero(F.when(came_in, smallest) if slot is None else pool[slot]),
     }
-    return rows.select(*_RACE, *named(columns | more))
+    return rows.where(F.size(pool) > 0).select(*_RACE, *named(columns | more))
 
 
 def _exact_order(rows: DataFrame, bet_type: str, picks: str, **more: Column) -> DataFrame:
@@ -126,78 +206,93 @@ def _free_order(rows: DataFrame, bet_type: str, picks: str) -> DataFrame:
     return _tickets(rows, bet_type, picks, lambda view: _any_order(view, *picks), came_in=came_in)
 
 
-def _small_tickets(runners: DataFrame, pairs: DataFrame) -> DataFrame:
+def _small_tickets(tiles: DataFrame, firsts: DataFrame, pairs: DataFrame) -> DataFrame:
     """All tickets on one horse, two horses or two brackets."""
-    brackets = F.sort_array(F.array(*_of("bracket", "a", "b"))).cast("array<string>")
-    drawn = pairs.where(all_present("a.bracket", "b.bracket"))
-    by_bracket = (
-        _exact_order(drawn, BRACKETS, "ab", selection=brackets)
-        .groupBy(*_RACE, "bet_type", "selection", "odds", "slot")
-        .agg(*(F.sum(view).alias(view) for view in _VIEWS), F.max("came_in").alias("came_in"))
-    )
+    duos = pairs.where("a.horse < b.horse")
     kinds = [
-        _exact_order(runners.withColumnRenamed("pick", "a"), WIN, "a", odds=F.col("a.odds")),
+        _exact_order(firsts, WIN, "a", odds=F.col("a.odds")),
         _exact_order(pairs, "umatan", "ab"),
-        _free_order(pairs.where("a.horse < b.horse"), "umaren", "ab"),
-        by_bracket,
-        *_top_three_tickets(pairs),
+        _free_order(duos, "umaren", "ab"),
+        _bracket_tickets(tiles.where("tile = 0")),
+        *_top_three_tickets(firsts, duos),
     ]
     return reduce(DataFrame.unionByName, kinds)
 
 
-def _top_three_tickets(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Place and wide tickets, from sums over pairs, without listing any third horse."""
+def _bracket_tickets(fields: DataFrame) -> DataFrame:
+    """Tickets on two brackets, from each bracket's total, without listing any second horse."""
+    is_one = F.col("a.number") == F.col("b.number")
+
+    def bracket(number: Column) -> Column:
+        picks = F.filter("field", lambda pick: pick["bracket"] == number)
+        totals = {view: _total(picks[view]) for view in _VIEWS}
+        return F.struct(*named({"number": number, "picks": picks, **totals}))
+
+    def leads(view: str, first: str, second: str) -> Column:
+        def with_any_other(own: Column) -> Column:
+            return order_chance(own, F.col(second)[view] - F.when(is_one, own).otherwise(0.0))
 
-    def ahead(view: str) -> Column:
-        """Times another horse's chance, that of its being third behind this pair."""
-        return F.try_divide(_any_order(view, "a", "b"), 1 - sum(_of(view, "a", "b")))
+        return _total(F.transform(f"{first}.picks.{view}", with_any_other))
 
-    def totals(view: str) -> Column:
-        sums = {"top2": F.sum(_any_order(view, "a", "b")), "ahead": F.sum(ahead(view))}
-        return F.struct(*named(sums)).alias(view)
+    def chance(view: str) -> Column:
+        return leads(view, "a", "b") + F.when(is_one, 0.0).otherwise(leads(view, "b", "a"))
+
+    def led(first: str, second: str) -> Column:
+        def won_ahead(pick: Column) -> Column:
+            others = F.filter(f"{second}.picks", lambda other: other["horse"] != pick["horse"])
+            return (pick["finish"] <= 1) & (F.array_min(others["finish"]) <= 2)
+
+        return F.exists(f"{first}.picks", won_ahead)
+
+    numbers = F.array_distinct(F.array_compact("field.bracket"))
+    drawn = (
+        fields.withColumn("brackets", F.transform(numbers, bracket))
+        .withColumn("a", F.explode_outer("brackets"))
+        .withColumn("b", F.explode_outer("brackets"))
+        .where((F.col("a.number") < F.col("b.number")) | (is_one & (F.size("a.picks") > 1)))
+    )
+    selection = F.array(*_of("number", "a", "b")).cast("array<string>")
+    return _tickets(drawn, BRACKETS, "", chance, led("a", "b") | led("b", "a"), selection=selection)
 
-    own_totals = F.struct(*map(totals, _VIEWS)).alias("of_a")
-    horses = pairs.groupBy(*_RACE, "field_size", "a").agg(own_totals)
-    any_pair = F.struct(*((F.sum(f"of_a.{view}.ahead") / 2).alias(view) for view in _VIEWS))
-    horses = materialize(with_group_values(horses, ["race_id"], any_pair=any_pair))
+
+def _top_three_tickets(firsts: DataFrame, duos: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Place and wide tickets, from sums over pairs, without listing any third horse."""
 
     def placed(view: str) -> Column:
-        third = F.col(f"a.{view}") * (F.col(f"any_pair.{view}") - F.col(f"of_a.{view}.ahead"))
+        third = F.col(f"a.{view}") * (F.col(f"any_pair_{view}") - F.col(f"a.ahead_{view}"))
         pays_three = F.col("field_size") >= THREE_PLACE_FIELD
-        return F.col(f"of_a.{view}.top2") + F.when(pays_three, third).otherwise(0.0)
+        return F.col(f"a.top2_{view}") + F.when(pays_three, third).otherwise(0.0)
 
     def both_placed(view: str) -> Column:
         thirds = (
-            F.col(f"{last}.{view}") * (F.col(f"of_{first}.{view}.ahead") - ahead(view))
+            F.col(f"{last}.{view}") * (F.col(f"{first}.ahead_{view}") - _ahead(view, "a", "b"))
             for first, last in ("ab", "ba")
         )
         chance = _any_order(view, "a", "b") + sum(thirds)
         return F.when(F.col("field_size") > 3, chance).otherwise(1.0)
 
-    sums = horses.select("race_id", "a", "of_a")
-    duos = pairs.where("a.horse < b.horse").join(sums, ["race_id", "a"])
-    duos = duos.join(sums.toDF("race_id", "b", "of_b"), ["race_id", "b"])
     positions = F.sort_array(F.array(*_of("position", "a", "b")))
     slot = F.array_position(F.lit(PAID_POSITIONS[WIDE]), positions).cast("int")
     return (
-        _tickets(horses, PLACE, "a", placed, slot=F.col("a.position")),
+        _tickets(firsts.where(F.size("field") > 1), PLACE, "a", placed, slot=F.col("a.position")),
         _tickets(duos, WIDE, "ab", both_placed, slot=slot),
     )
 
 
-def _triple_tickets(orders: DataFrame) -> DataFrame:
-    """The trifecta of each order of three, and the trio of each set among them."""
-    orders = orders.where("c.horse NOT IN (a.horse, b.horse)")
-    by_horse = F.sort_array(F.array("a", "b", "c"))
-    trios = orders.select(*_RACE, *(by_horse[at].alias(pick) for at, pick in enumerate("abc")))
-    exact = _exact_order(orders, "sanrentan", "abc")
-    return exact.union(_free_order(trios.distinct(), "sanrenfuku", "abc"))
+def _triple_tickets(pairs: DataFrame, is_wanted: Callable[..., Column]) -> DataFrame:
+    """The trifecta of each wanted order that begins with a pair, and the trio of each such set."""
+    orders = pairs.withColumn("c", F.explode("field")).where("c.horse NOT IN (a.horse, b.horse)")
+    orders = orders.where(is_wanted(*"abc"))
 
-
-def _settled(tickets: DataFrame, pools: DataFrame) -> DataFrame:
-    smallest = F.when(F.col("came_in"), F.array_min(F.map_values("amounts")))
-    paid = or_zero(F.coalesce(smallest, F.try_element_at("amounts", "slot")))
-    return tickets.join(pools, ["race_id", "bet_type"]).withColumn("paid", paid).drop("amounts")
+    by_horse = F.sort_array(F.array("a", "b", "c"))
+    picks = F.struct(*(by_horse[at].alias(pick) for at, pick in enumerate("abc")))
+    own_order = F.array(*_of("horse", *"abc")).alias("order")
+    # A generator sorts the picks once. Plain columns would be sorted again at each use in a filter.
+    trios = orders.select(*_RACE, "sanrenfuku", own_order, F.inline(F.array(picks)))
+    # Of a set's wanted orders, the first by horse stands for the trio.
+    wanted = (F.when(is_wanted(*it), F.array(*_of("horse", *it))) for it in permutations("abc"))
+    trios = trios.where(F.col("order") == F.least(*wanted))
+    return _exact_order(orders, "sanrentan", "abc").union(_free_order(trios, "sanrenfuku", "abc"))
 
 
 def _paybacks(tickets: DataFrame, train_through: date) -> dict[str, float]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from formbook.betting import backtests, staking
 from formbook.betting.market import with_race_share
 from formbook.betting.tickets import price_tickets
-from formbook.dataset import RacingData
+from formbook.dataset import LABEL_COLUMNS, RacingData
 from formbook.derived import DerivedTables
 from formbook.functions.keys import race_year_label
 from formbook.jobs.daily import FeatureLedger
@@ -26,7 +26,7 @@ from formbook.periods import DEFAULT_RACE_DAY, DEFAULT_TRAIN_THROUGH, YearRange,
 from formbook.schemas import START_KEY
 from formbook.storage.files import Versions
 from formbook.storage.scratch import materialize, scratch_folder
-from formbook.storage.tables import StoredTable, publish
+from formbook.storage.tables import BulkTable, StoredTable, publish
 
 
 class WinModelRun:
@@ -246,16 +246,19 @@ def staking_strategy(
     """
     run = WinModelRun(spark, data_dir, output_dir)
     model = run.stored_or_trained(train_through)
-    scored = materialize(evaluation.honest_strengths(run.examples, model, rules.trial_years))
+    scored = evaluation.honest_strengths(run.examples, model, rules.trial_years)
+    prices = ("race_date", "field_size", "odds", "market_chance", "strength")
+    scored = materialize(scored.select(*START_KEY, *LABEL_COLUMNS, *prices))
     fields = with_race_share(staking.whole_fields(scored), F.col("strength"), "win_probability")
     payouts, lowest = run.tables.data.payouts, min(rules.thresholds)
-    priced = materialize(price_tickets(materialize(fields), payouts, model.train_through, lowest))
+    priced = price_tickets(fields, payouts, model.train_through, lowest)
 
     held_out, folder = F.col("race_date") > model.train_through, run.output_dir
     trials = staking.try_thresholds(priced.where(~held_out), rules)
     trials = publish(trials, f"{folder}/staking_trials")
-    tickets = staking.with_stakes(priced.where(held_out), trials, rules)
-    tickets = publish(tickets, f"{folder}/tickets", race_year_label())
+    stored = BulkTable(spark, f"{folder}/tickets", race_year_label())
+    stored.replace(staking.with_stakes(priced.where(held_out), trials, rules))
+    tickets = stored.read()
     decisions = staking.race_decisions(scored.where(held_out), tickets)
     return staking.staking_summary(tickets, publish(decisions, f"{folder}/race_decisions"))
 

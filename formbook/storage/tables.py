@@ -6,8 +6,11 @@ readable, and nothing is ever overwritten or removed.
 """
 
 import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from itertools import count
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +20,13 @@ from pyspark.sql.types import StructField, StructType
 from formbook.storage.files import Folder, Versions
 from formbook.storage.scratch import releasing_shuffles
 
+# A task that meets more parts than it may keep files open sorts the rest of its rows by part.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 24
+
+_bulk_writes: Counter[int] = Counter()
+_bulk_writes_lock = Lock()
+
 
 class StoredTable:
     """A table in ``folder``, kept in parts that can be read and replaced on their own.
@@ -143,6 +153,43 @@ class StoredTable:
         self._current = self._versions.publish(version, after=self._current)
 
 
+class BulkTable(StoredTable):
+    """A :class:`StoredTable` whose rows go to their files as they come, unshuffled and unsorted.
+
+    Each task keeps a file open per part. That suits rows which are many times larger in a shuffle
+    or a sort than in Parquet, such as a source's text codes.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, part: Column | None = None):
+        super().__init__(spark, folder, part, few_files=False)
+
+    def _publish(
+        self, rows: DataFrame, kept: dict[str, list[str]], notes: dict[str, Any], level: int = 0
+    ) -> None:
+        with _keeping_files_open(rows.sparkSession):
+            super()._publish(rows, kept, notes, level)
+
+
+@contextmanager
+def _keeping_files_open(spark: SparkSession) -> Iterator[None]:
+    """Allow ``_OPEN_FILES`` until the session's last bulk write ends, unless it sets a number."""
+    session = spark._jsparkSession.hashCode()
+    with _bulk_writes_lock:
+        left_open = session in _bulk_writes or spark.conf.get(_OPEN_FILES_SETTING, None) is None
+        if left_open:
+            spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+            _bulk_writes[session] += 1
+    try:
+        yield
+    finally:
+        if left_open:
+            with _bulk_writes_lock:
+                _bulk_writes[session] -= 1
+                if not _bulk_writes[session]:
+                    del _bulk_writes[session]
+                    spark.conf.unset(_OPEN_FILES_SETTING)
+
+
 class StoredDocuments(StoredTable):
     """A :class:`StoredTable` whose files hold one JSON document per line."""
 

@@ -13,6 +13,7 @@ from formbook.schemas import HORSE
 from formbook.storage.scratch import materialize
 from tests.building import frame, race_key
 from tests.comparing import assert_same_rows
+from tests.test_plans import plan_of
 
 # H is the only value bet to win, though four horses gain more chance in the model than it does.
 MARKET = dict(zip("ABCDEFGH", (0.15, 0.15, 0.15, 0.15, 0.2, 0.1, 0.09, 0.01)))
@@ -181,3 +182,7 @@ def test_a_race_never_takes_more_than_its_share_and_totals_add_up(runners, price
         assert total.race_count == total.bet_races == 1
     assert totals[2024].race_count == totals[2024].incomplete_field_races == 2
     assert totals[2025].race_count == totals[2025].no_value_races == 1
+
+
+def test_tickets_are_listed_without_a_shuffle(runners, payouts):
+    assert "Exchange" not in plan_of(price_tickets(runners, payouts, CUTOFF, 110))

@@ -3,12 +3,13 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from formbook.functions.keys import year_label
 from formbook.operators.crowding import is_crowded, with_crowding_noted
 from formbook.storage.scratch import briefly_materialized, materialize
-from formbook.storage.tables import StoredTable
+from formbook.storage.tables import BulkTable, StoredTable
 from formbook.streaming.sinks import KeyedTable
 from tests.conftest import Stopped
 
@@ -114,3 +115,18 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark, configure
     with briefly_materialized(spark, spark.range(4)) as brief:
         assert brief.count() == 4
     assert set(tmp_path.iterdir()) == before
+
+
+def test_a_bulk_write_keeps_files_open_only_while_it_runs(spark, tmp_path, rows, monkeypatch):
+    setting, save, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.save, []
+
+    def watched(writer, *place):
+        seen.append(int(spark.conf.get(setting)))
+        save(writer, *place)
+
+    monkeypatch.setattr(DataFrameWriter, "save", watched)
+    mixed = [(str(2000 + n % 30), n) for n in range(60)]
+    stored = BulkTable(spark, str(tmp_path), year_label())
+    stored.replace(rows(*mixed))
+    assert contents(stored.read()) == set(mixed) and 1 < seen[0] < len(stored.parts) == 30
+    assert spark.conf.get(setting, None) is None
