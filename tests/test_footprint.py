@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from formbook.dataset import RacingData
+from formbook.features.cleaning import rejected_results
 from formbook.jobs import features as feature_jobs
 from formbook.jobs import models as model_jobs
 from formbook.jobs.daily import refresh_start_features
@@ -20,11 +21,13 @@ from formbook.models.fitting import FittedModel
 from formbook.models.ratings import horse_ratings
 from formbook.operators import crowding
 from formbook.operators.history import History, with_history, with_history_by_start
+from formbook.periods import DEFAULT_YEARS
 from formbook.plans import betting, reports
 from formbook.plans.features import pace_score_before_race
 from formbook.schemas import HORSE
 from formbook.sources.csv_dump import MALFORMED, read_dump, write_dump
 from formbook.sources.parquet import read_table
+from formbook.sources.stored import StoredExtract
 from formbook.storage.scratch import materialize
 from tests.comparing import assert_same_rows, defined
 from tests.test_plans import plan_of
@@ -232,3 +235,15 @@ def test_trials_get_their_runners_race_by_race(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(evaluation, "compare_recipes", watched)
     model_jobs.tune_win_model(spark, odd_dir, recipes=[win.DEFAULT_RECIPE])
     assert starts and sorted(starts, key=lambda start: start[0]) == sorted(starts)
+
+
+def test_results_are_extracted_without_a_shuffle(spark, odd_dir, written, tmp_path):
+    data, stored = RacingData(spark, odd_dir), StoredExtract(spark, str(tmp_path), "results")
+    stored.store(lambda years: data.extract("results", years), DEFAULT_YEARS)
+    assert "Exchange" not in plan_of(written[-1])
+
+
+def test_results_are_rejected_without_a_shuffle_of_their_rows(spark, odd_dir, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "2k")
+    data = RacingData(spark, odd_dir)
+    assert "Exchange hash" not in plan_of(rejected_results(data.races, data.results))
