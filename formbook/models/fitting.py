@@ -23,6 +23,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formbook.models.logistic import BatchedLogisticRegression
 from formbook.storage.files import Versions
 
 _LINEAR_FAMILIES = {"linear": "gaussian", "logistic": "binomial"}
@@ -67,11 +68,10 @@ class Recipe:
         """The MLlib estimator for a training set of that size."""
         if self.family in _TREE_FAMILIES:
             return _TREE_FAMILIES[self.family][0](seed=_SEED, **self.settings)
-        return GeneralizedLinearRegression(
-            family=_LINEAR_FAMILIES[self.family],
-            offsetCol="baseline",
-            regParam=self.settings["prior_rows"] / row_count,
-        )
+        family, penalty = _LINEAR_FAMILIES[self.family], self.settings["prior_rows"] / row_count
+        if self.family == "logistic":
+            return BatchedLogisticRegression(penalty)
+        return GeneralizedLinearRegression(family=family, offsetCol="baseline", regParam=penalty)
 
 
 @dataclass(frozen=True)
@@ -104,8 +104,9 @@ class FittedModel:
         if not row_count or (recipe.family != "linear" and not label_spread):
             return cls(recipe, scales, train_through, None)
 
-        examples = training.select("label", "baseline", _input_vector(scales))
-        # Every pass streams through the vectors, and trees need the memory for their binned copy.
+        columns = _scaled(scales) if recipe.family == "logistic" else [_input_vector(scales)]
+        examples = training.select("label", "baseline", *columns)
+        # Every pass streams through the inputs, and trees need the memory for their binned copy.
         examples.persist(StorageLevel.DISK_ONLY)
         try:
             predictor = recipe.estimator(row_count).fit(examples)
@@ -154,9 +155,12 @@ class FittedModel:
         return cls(recipe, card["features"], date.fromisoformat(card["train_through"]), predictor)
 
 
-def _input_vector(scales: Mapping[str, Sequence[float]]) -> Column:
-    scaled = (
-        F.coalesce((F.col(name) - mean) / spread, F.lit(0.0))
+def _scaled(scales: Mapping[str, Sequence[float]]) -> list[Column]:
+    return [
+        F.coalesce((F.col(name) - mean) / spread, F.lit(0.0)).alias(name)
         for name, (mean, spread) in scales.items()
-    )
-    return array_to_vector(F.array(*scaled)).alias("features")
+    ]
+
+
+def _input_vector(scales: Mapping[str, Sequence[float]]) -> Column:
+    return array_to_vector(F.array(*_scaled(scales))).alias("features")

@@ -8,6 +8,8 @@ from datetime import date
 
 import pytest
 from pyspark.ml import Estimator
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from formbook.jobs import features as feature_jobs
 from formbook.jobs import models as model_jobs
 from formbook.jobs.daily import refresh_start_features
 from formbook.models import evaluation, win
-from formbook.models.fitting import FittedModel
+from formbook.models.fitting import FittedModel, Recipe
 from formbook.models.ratings import horse_ratings
 from formbook.operators import crowding
 from formbook.operators.history import History, with_history, with_history_by_start
@@ -247,3 +249,18 @@ def test_results_are_rejected_without_a_shuffle_of_their_rows(spark, odd_dir, co
     configure("spark.sql.autoBroadcastJoinThreshold", "2k")
     data = RacingData(spark, odd_dir)
     assert "Exchange hash" not in plan_of(rejected_results(data.races, data.results))
+
+
+def test_a_batched_fit_finds_the_model_of_mllib(examples, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 64)
+    names = [*list(win.win_inputs())[:5], "constant"]
+    varied = {"baseline": F.col("id") % 7 / 5 - 2, names[0]: F.col(names[0]) + F.col("won")}
+    rows = examples.withColumns({**varied, "constant": F.lit(0.0)}).repartition(2)
+    estimator = Recipe("logistic", {"prior_rows": 20}).estimator(400)
+    found = estimator.fit(rows.select("label", "baseline", *names))
+    plain = GeneralizedLinearRegression(family="binomial", offsetCol="baseline", regParam=0.05)
+    # Given a constant input, MLlib would fall back from its exact solver to an approximate one.
+    varying = rows.withColumn("features", array_to_vector(F.array(*names[:-1])))
+    expected = plain.fit(varying).transform(varying)
+    scored = found.transform(rows.withColumn("features", array_to_vector(F.array(*names))))
+    assert_same_rows(scored.select("id", "prediction"), expected.select("id", "prediction"))
