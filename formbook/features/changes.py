@@ -7,7 +7,7 @@ counts, by ``issued_at`` and then ``update_id``, so arrival order and redeliveri
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.operators.groups import lookup_table
+from formbook.operators.groups import lookup_table, sifted
 from formbook.schemas import DELETE, HORSE, RACE_KEY, RESULT_COLUMNS, require_columns
 
 RAW_START_KEY = [*RACE_KEY, HORSE]
@@ -29,8 +29,9 @@ def latest_messages(updates: DataFrame) -> DataFrame:
 
 def overlay_messages(results: DataFrame, latest: DataFrame) -> DataFrame:
     """The results with :func:`latest_messages`, deletes too, in place of their starts' rows."""
-    untouched = results.join(latest.select(RAW_START_KEY), RAW_START_KEY, "left_anti")
-    return untouched.unionByName(latest, allowMissingColumns=True)
+    near, far = sifted(results, latest, RACE_KEY)
+    untouched = near.join(latest.select(RAW_START_KEY), RAW_START_KEY, "left_anti")
+    return untouched.unionByName(far).unionByName(latest, allowMissingColumns=True)
 
 
 def without_deletes(overlaid: DataFrame) -> DataFrame:

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from formbook.functions.columns import all_present, named
 from formbook.operators.crowding import route
 
+# The size of the bitmap with which ``sifted`` sets rows aside.
+_SIEVE_BITS = 2**24
+
 
 def lookup_table(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column) -> DataFrame:
     """One row per non-null key with the aggregates, made to be joined to a large table.
@@ -35,6 +38,20 @@ def unbroadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def sifted(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling the rows: those that may share their keys with ``others``, and the rest.
+
+    Only the former need a join. The keys' hashes are broadcast as a bitmap of fixed size, so more
+    keys merely let more rows through. The key columns must have the same types on both sides.
+    """
+    place = F.pmod(F.xxhash64(*keys), F.lit(_SIEVE_BITS))
+    word = F.shiftright(place, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    sieve = F.broadcast(others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(sieve, is_set, "left_semi"), rows.join(sieve, is_set, "left_anti")
+
+
 def with_group_values(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column) -> DataFrame:
     """The rows, each with the aggregates of its group; nulls where a key is null."""
     return rows.join(lookup_table(rows, keys, **aggregates), list(keys), "left")

@@ -15,7 +15,7 @@ from formbook.schemas import SCHEMAS, YEAR
 from formbook.sources.digests import part_digests
 from formbook.sources.extracts import DATED_EXTRACTS, extract_results, in_years
 from formbook.storage.scratch import materialize
-from formbook.storage.tables import BulkTable, StoredTable
+from formbook.storage.tables import BulkTable
 
 # Gives the rows of one extract for a year range.
 Source = Callable[[YearRange], DataFrame]
@@ -151,7 +151,7 @@ class StoredResults:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = StoredTable(spark, folder, year_label())
+        self.table = BulkTable(spark, folder, year_label())
 
     def load(self, results: DataFrame, parts: Collection[str] | None = None, **notes: Any) -> None:
         """Start over from a full export, in all years or in the named parts.
@@ -171,10 +171,12 @@ class StoredResults:
         The whole feed can therefore be merged again and again at little cost.
         """
         merged = self.table.read(self.table.parts_of(updates)).where(F.col("update_id").isNotNull())
-        headers = merged.select(*changes.RAW_START_KEY, changes.message().alias("merged"))
-        compared = changes.latest_messages(updates).join(headers, changes.RAW_START_KEY, "left")
-        is_news = F.col("merged").isNull() | (changes.message() > F.col("merged"))
-        news = materialize(compared.where(is_news).drop("merged"))
+        news = changes.latest_messages(updates)
+        if not merged.isEmpty():
+            headers = merged.select(*changes.RAW_START_KEY, changes.message().alias("merged"))
+            is_news = F.col("merged").isNull() | (changes.message() > F.col("merged"))
+            news = news.join(headers, changes.RAW_START_KEY, "left").where(is_news).drop("merged")
+        news = materialize(news)
         years = self.table.parts_of(news)
         if years:
             self.table.replace(changes.overlay_messages(self.table.read(years), news), years)

@@ -21,7 +21,7 @@ from formbook.jobs.daily import refresh_start_features
 from formbook.models import evaluation, win
 from formbook.models.fitting import FittedModel, Recipe
 from formbook.models.ratings import horse_ratings
-from formbook.operators import crowding
+from formbook.operators import crowding, groups
 from formbook.operators.history import History, with_history, with_history_by_start
 from formbook.periods import DEFAULT_YEARS
 from formbook.plans import betting, reports
@@ -29,7 +29,7 @@ from formbook.plans.features import pace_score_before_race
 from formbook.schemas import HORSE
 from formbook.sources.csv_dump import MALFORMED, read_dump, write_dump
 from formbook.sources.parquet import read_table
-from formbook.sources.stored import StoredExtract
+from formbook.sources.stored import StoredExtract, StoredResults
 from formbook.storage.scratch import materialize
 from tests.comparing import assert_same_rows, defined
 from tests.test_plans import plan_of
@@ -264,3 +264,18 @@ def test_a_batched_fit_finds_the_model_of_mllib(examples, configure):
     expected = plain.fit(varying).transform(varying)
     scored = found.transform(rows.withColumn("features", array_to_vector(F.array(*names))))
     assert_same_rows(scored.select("id", "prediction"), expected.select("id", "prediction"))
+
+
+def test_results_are_copied_without_a_shuffle(spark, odd_dir, written, tmp_path):
+    StoredResults(spark, str(tmp_path)).load(read_table(spark, odd_dir, "results"))
+    assert "Exchange" not in plan_of(written[-1])
+
+
+@pytest.mark.parametrize("bits", [64, 2**24])
+def test_sifting_loses_no_row_and_no_match(spark, monkeypatch, bits):
+    monkeypatch.setattr(groups, "_SIEVE_BITS", bits)
+    rows = spark.range(500).select(F.nullif("id", F.lit(7)).alias("id"))
+    sides = groups.sifted(rows, spark.range(0, 500, 10), ["id"])
+    near, far = ([row.id for row in side.collect()] for side in sides)
+    assert len(near + far) == len({*near, *far}) == 500 and set(range(0, 500, 10)) <= set(near)
+    assert (len(near) == 50) == (bits > 64)
