@@ -18,6 +18,7 @@ from formbook.features.cleaning import rejected_results
 from formbook.jobs import features as feature_jobs
 from formbook.jobs import models as model_jobs
 from formbook.jobs.daily import refresh_start_features
+from formbook.jobs.updates import refresh_pace_after_updates
 from formbook.models import evaluation, win
 from formbook.models.fitting import FittedModel, Recipe
 from formbook.models.ratings import horse_ratings
@@ -279,3 +280,10 @@ def test_sifting_loses_no_row_and_no_match(spark, monkeypatch, bits):
     near, far = ([row.id for row in side.collect()] for side in sides)
     assert len(near + far) == len({*near, *far}) == 500 and set(range(0, 500, 10)) <= set(near)
     assert (len(near) == 50) == (bits > 64)
+
+
+def test_a_repaired_pace_table_is_written_without_a_shuffle(spark, odd_dir, written):
+    refresh_pace_after_updates(spark, odd_dir)
+    _, repaired = (rows for rows in written if {"part", "prev_pattern"} <= set(rows.columns))
+    assert "Exchange" not in plan_of(repaired)
+    assert not any("soha_time" in rows.columns for rows in written)
