@@ -1,6 +1,7 @@
 """Win forecasts that follow the live odds."""
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from formbook.functions.keys import race_id, race_year_label
 from formbook.functions.parsing import from_tenths, positive_number
 from formbook.jobs.models import WinModelRun
 from formbook.models import win
+from formbook.operators.groups import sifted
 from formbook.periods import DEFAULT_TRAIN_THROUGH
 from formbook.schemas import START_KEY
 from formbook.storage.scratch import materialize
@@ -40,10 +42,17 @@ class LivePredictions(LiveJob):
         run = WinModelRun(spark, data_dir, output_dir)
         self._model = run.stored_or_trained(train_through)
         later = run.features.where(F.col("race_date") > self._model.train_through)
-        self._runners = materialize(later.drop("odds").repartitionByRange("race_id"))
+        self._runners = later.drop("odds")
+        # A lasting folder's features are a join, which is worth storing even for a single batch.
+        self._reads_by_race = output_dir is not None
         self._quotes = BatchTable(spark, f"{self.folder}/quotes", race_year_label(), self._latest)
         self._scored = KeyedTable(spark, f"{self.folder}/forecasts", START_KEY, race_year_label())
 
+    @cached_property
+    def _runners_by_race(self) -> DataFrame:
+        """A copy in which a batch skips other races' files. It pays from the second batch on."""
+        return materialize(self._runners.repartitionByRange("race_id"))
+
     @staticmethod
     def _latest(quotes: DataFrame) -> DataFrame:
         return quotes.groupBy(_RUNNER).agg(F.max("quote").alias("quote"))
@@ -61,7 +70,10 @@ class LivePredictions(LiveJob):
         self._quotes.add(self._latest(batch), batch_id)
         first, last = batch.agg(F.min("race_id"), F.max("race_id")).first()
         quotes = self._quotes.matching(batch, ["race_id"]).select(*_RUNNER, "quote.*")
-        quoted = self._runners.where(F.col("race_id").between(first, last)).join(quotes, _RUNNER)
+        runners = self._runners_by_race if self._reads_by_race else self._runners
+        self._reads_by_race = True
+        near, _ = sifted(runners.where(F.col("race_id").between(first, last)), batch, ["race_id"])
+        quoted = near.join(quotes, _RUNNER)
         forecasts = win.with_win_probability(self._model, win.win_examples(quoted)).select(
             *START_KEY,
             "quoted_at",

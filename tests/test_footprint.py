@@ -32,6 +32,7 @@ from formbook.sources.csv_dump import MALFORMED, read_dump, write_dump
 from formbook.sources.parquet import read_table
 from formbook.sources.stored import StoredExtract, StoredResults
 from formbook.storage.scratch import materialize
+from formbook.streaming.predictions import LivePredictions
 from tests.comparing import assert_same_rows, defined
 from tests.test_plans import plan_of
 
@@ -287,3 +288,12 @@ def test_a_repaired_pace_table_is_written_without_a_shuffle(spark, odd_dir, writ
     _, repaired = (rows for rows in written if {"part", "prev_pattern"} <= set(rows.columns))
     assert "Exchange" not in plan_of(repaired)
     assert not any("soha_time" in rows.columns for rows in written)
+
+
+def test_runners_are_copied_by_race_only_for_a_second_batch(spark, odd_dir, written):
+    job = LivePredictions(spark, odd_dir)
+    first = job.run().toArrow()
+    assert first.num_rows > 0 and sum("sire_roi" in rows.columns for rows in written) == 1
+    job.store(job.changes(read_table(spark, odd_dir, "odds_ticks")), 1)
+    assert sum("sire_roi" in rows.columns for rows in written) == 2
+    assert_same_rows(job.table(), first)
