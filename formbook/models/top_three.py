@@ -9,6 +9,7 @@ from formbook.functions.columns import flag
 from formbook.functions.returns import in_top_three
 from formbook.models.fitting import FittedModel, Recipe, clamp, log_odds
 from formbook.models.inputs import form_inputs
+from formbook.operators.crowding import in_bounded_tasks, is_crowded, with_crowding_noted
 from formbook.operators.groups import with_peer_values
 from formbook.schemas import START_KEY
 
@@ -17,7 +18,10 @@ RECIPE = Recipe("logistic", {"prior_rows": 1000})
 
 def top_three_examples(features: DataFrame) -> DataFrame:
     """All starts of a feature table with finishes, each input measured against the field's mean."""
-    inputs = form_inputs()
+    inputs, features = form_inputs(), with_crowding_noted(features, "race_id")
+    if not is_crowded(features, "race_id"):
+        # The features are shuffled in place of the inputs, whose logarithms hardly compress.
+        features = in_bounded_tasks(features, "race_id")
     fields = with_peer_values(
         features.withColumns(inputs),
         "race_id",

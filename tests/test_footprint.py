@@ -22,6 +22,7 @@ from formbook.jobs.updates import refresh_pace_after_updates
 from formbook.models import evaluation, win
 from formbook.models.fitting import FittedModel, Recipe
 from formbook.models.ratings import horse_ratings
+from formbook.models.top_three import top_three_examples
 from formbook.operators import crowding, groups
 from formbook.operators.history import History, with_history, with_history_by_start
 from formbook.periods import DEFAULT_YEARS
@@ -297,3 +298,10 @@ def test_runners_are_copied_by_race_only_for_a_second_batch(spark, odd_dir, writ
     job.store(job.changes(read_table(spark, odd_dir, "odds_ticks")), 1)
     assert sum("sire_roi" in rows.columns for rows in written) == 2
     assert_same_rows(job.table(), first)
+
+
+def test_fields_are_compared_in_bounded_tasks(spark, odd_dir, tiny_tasks):
+    features = spark.createDataFrame(defined(odd_dir, "start_feature_table"))
+    found = top_three_examples(features.withColumn("finish", F.lit(1)))
+    assert tasks_by(found, "race_id") >= tiny_tasks
+    assert "log_sire_roi" not in plan_of(found).partition("Exchange")[2]
