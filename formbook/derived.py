@@ -1,6 +1,6 @@
 """The per-start tables that one job stores and later jobs read."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -124,14 +124,14 @@ class DerivedTables:
         labels = self.labels()
         return self.start_features().join(labels, list(START_KEY))
 
-    def priced_features(self) -> DataFrame:
+    def priced_features(self, omit: Collection[str] = ()) -> DataFrame:
         """:meth:`labelled_features` with the ``market_chance``, added while the rows are narrow."""
         kept = (*LABEL_COLUMNS, "market_chance")
         if not self._lasting:
             starts = with_market_chance(self.data.clean_starts)
-            return start_feature_table(starts, self.data.pedigree, kept)
+            return start_feature_table(starts, self.data.pedigree, kept, omit=omit)
         labels = with_market_chance(self.clean_starts()).select(*START_KEY, *kept)
-        return self.start_features().join(labels, list(START_KEY))
+        return self.start_features().join(labels, list(START_KEY)).drop(*omit)
 
     def _by_year(self, name: str) -> StoredTable:
         """A table for rows that come straight from a shuffle, and so need none to be stored."""

@@ -21,7 +21,7 @@ from formbook.features.returns import (
 )
 from formbook.functions import returns
 from formbook.operators.crowding import with_crowding_noted
-from formbook.operators.groups import unbroadcast, with_peer_values
+from formbook.operators.groups import with_peer_values
 from formbook.operators.history import START_NUMBER, History, with_history_by_start
 from formbook.schemas import HORSE, JOCKEY, START_KEY, TRAINER
 
@@ -150,8 +150,7 @@ def _with_records_and_field(careers: DataFrame, *histories: History) -> DataFram
     }
     runners = careers.select(START_NUMBER, "race_id", "front_run_share", "odds")
     fields = with_peer_values(runners, "race_id", **totals).select(START_NUMBER, *totals)
-    followed = with_history_by_start(careers, *histories)
-    return followed.join(unbroadcast(fields), START_NUMBER, "left")
+    return with_history_by_start(careers, *histories, also=[fields])
 
 
 def _field_features() -> dict[str, Column]:

@@ -1,6 +1,6 @@
 """The feature table: headline features and recent form in one row per start."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,16 +96,18 @@ def start_feature_table(
     keep: Sequence[str] = (),
     careers_from: LookBack = with_career_history,
     records_from: LookBack = with_history_by_start,
+    omit: Collection[str] = (),
 ) -> DataFrame:
     """One row per clean start, holding only what was known before the race.
 
     Missing features are null. ``keep`` appends columns of the starts, such as the finish as the
-    label for a model or backtest. History comes from the starts themselves, unless the last two
-    arguments supply more.
+    label for a model or backtest. Columns in ``omit`` are left out, and so aren't carried through
+    the stored steps. History comes from the starts themselves, unless the look-backs supply more.
     """
+    columns = [name for name in (*FEATURE_TABLE_COLUMNS, *keep) if name not in omit]
     careers = with_parentage(with_career_features(starts, look_back=careers_from), pedigree)
     record_inputs = (*SIRE_RECORD.keys, *JOCKEY_RECORD.keys, "finish", "popularity")
-    wanted = {*FEATURE_TABLE_COLUMNS, *record_inputs, *keep}
+    wanted = {*columns, *record_inputs, "race_date", "odds", "prev_pattern"}
     narrow = careers.drop(*set(careers.columns) - wanted)
     features = with_record_features(narrow, look_back=records_from)
-    return features.select(*FEATURE_TABLE_COLUMNS, *keep)
+    return features.select(columns)

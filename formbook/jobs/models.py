@@ -6,7 +6,7 @@ built again only if their input has changed. Jobs that only apply the model trai
 folder that lasts as long as the application.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 from functools import cached_property
 
@@ -28,9 +28,15 @@ from formbook.storage.files import Versions
 from formbook.storage.scratch import materialize, scratch_folder
 from formbook.storage.tables import BulkTable, StoredTable, publish
 
+# Columns that neither the win model nor its held-out forecasts read.
+_UNREAD_BY_FORECASTS = ("track_type", "distance", "field_size", "horse_number", "bracket")
+
 
 class WinModelRun:
-    """The features, examples and stored model that the win model's jobs all start from."""
+    """The features, examples and stored model that the win model's jobs all start from.
+
+    The features and examples lack the columns in ``omit``; tables in ``output_dir`` stay whole.
+    """
 
     def __init__(
         self,
@@ -38,17 +44,19 @@ class WinModelRun:
         data_dir: str,
         output_dir: str | None,
         years: YearRange | None = None,
+        omit: Collection[str] = (),
     ):
         self.spark = spark
         self.tables = DerivedTables(spark, data_dir, output_dir, years)
         self.output_dir = self.tables.folder
         self._lasting = output_dir is not None
         self._model_dir = f"{self.output_dir}/win_model"
+        self._omit = omit
 
     @cached_property
     def features(self) -> DataFrame:
         """The start features with their labels and market chances, computed only once."""
-        features = self.tables.priced_features()
+        features = self.tables.priced_features(self._omit)
         return features if self._lasting else materialize(features)
 
     @cached_property
@@ -124,7 +132,7 @@ def train_win_model(
     train_through: date = DEFAULT_TRAIN_THROUGH,
 ) -> DataFrame:
     """Train and store ``win_model``, and score every later runner with it."""
-    run = WinModelRun(spark, data_dir, output_dir)
+    run = WinModelRun(spark, data_dir, output_dir, omit=_UNREAD_BY_FORECASTS)
     return win.held_out_forecasts(run.train(train_through), run.examples)
 
 
@@ -226,7 +234,7 @@ def value_bet_backtest(
     train_through: date = DEFAULT_TRAIN_THROUGH,
 ) -> DataFrame:
     """Backtest win bets on the model's value picks, storing the runners as ``value_candidates``."""
-    run = WinModelRun(spark, data_dir, output_dir)
+    run = WinModelRun(spark, data_dir, output_dir, omit=_UNREAD_BY_FORECASTS)
     forecasts = win.held_out_forecasts(run.stored_or_trained(train_through), run.examples)
     candidates = publish(forecasts, f"{run.output_dir}/value_candidates", race_year_label())
     return backtests.value_bet_backtest(candidates)
@@ -289,7 +297,7 @@ def win_model_calibration(
     train_through: date = DEFAULT_TRAIN_THROUGH,
 ) -> DataFrame:
     """Check on held-out races whether runners win as often as the win model says."""
-    run = WinModelRun(spark, data_dir, output_dir)
+    run = WinModelRun(spark, data_dir, output_dir, omit=_UNREAD_BY_FORECASTS)
     forecasts = win.held_out_forecasts(run.stored_or_trained(train_through), run.examples)
     return evaluation.calibration(forecasts).orderBy("chance_up_to")
 

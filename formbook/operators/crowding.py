@@ -27,6 +27,8 @@ _ROWS_NOTE = "checked_rows"
 
 # The most rows that a task should sort or group at once.
 TASK_ROWS = 300_000
+# Fewer rows aren't worth a task of their own.
+_FEWEST_TASK_ROWS = 10_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -86,10 +88,23 @@ def in_bounded_tasks(rows: DataFrame, key: str) -> DataFrame:
     aggregate that shares the shuffle then holds them all, side by side.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(rows.schema[key].metadata.get(_ROWS_NOTE, 0) / (TASK_ROWS * cores))
+    waves = math.ceil(noted_rows(rows, key) / (TASK_ROWS * cores))
     return rows.repartition(waves * cores, key) if waves > 1 else rows.repartition(key)
 
 
+def noted_rows(rows: DataFrame, key: str) -> int:
+    """How many rows there were when the key column was checked; 0 if it wasn't."""
+    return rows.schema[key].metadata.get(_ROWS_NOTE, 0)
+
+
+def bounded_task_count(spark: SparkSession, row_count: int) -> int:
+    """Enough tasks of at most about ``TASK_ROWS`` rows, for a shuffle that Spark can't resize."""
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(row_count / (TASK_ROWS * cores))
+    # A join would shuffle a single partition again.
+    return waves * cores if waves > 1 else max(2, min(cores, row_count // _FEWEST_TASK_ROWS))
+
+
 def in_crowd(rows: DataFrame, key: str) -> Column:
     """Whether a row is one of those that :func:`route` would treat as crowded."""
     return _bucket(key).isin(_crowded_buckets(rows, key))

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from formbook.functions.columns import all_present, named, or_zero
 from formbook.operators.crowding import (
+    bounded_task_count,
     in_bounded_tasks,
     in_crowd,
     is_crowded,
+    noted_rows,
     route,
     with_crowding_noted,
 )
@@ -20,6 +22,8 @@ from formbook.storage.scratch import materialize
 
 RECENT_DEPTH = 5
 START_NUMBER = "_start_number"
+# Starts whose numbers differ only in so many low bits are shuffled together.
+_RUN_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -73,7 +77,7 @@ class History:
 
     def over_rows(self, rows: DataFrame) -> DataFrame:
         """The rows with their history, from a window over each key. For keys with few rows."""
-        recent = {name: F.when(v.isNotNull(), F.array(v)) for name, v in self.recent.items()}
+        recent = {name: _as_list(rows, value) for name, value in self.recent.items()}
         return self._looking_back(rows.withColumns(recent), self.totals, self._stamped(*self.last))
 
     def by_day(self, rows: DataFrame) -> DataFrame:
@@ -140,6 +144,7 @@ class History:
     def _looking_back(
         self, rows: DataFrame, totals: Mapping[str, Column], latest: Column
     ) -> DataFrame:
+        rows = rows.withColumn("_day", F.unix_date("race_date"))
         calendar = Window.partitionBy(*self.keys).orderBy("_day")
         earlier = calendar.rangeBetween(Window.unboundedPreceding, -1)
         columns = {name: total.over(earlier) for name, total in totals.items()}
@@ -151,23 +156,31 @@ class History:
         if self.last:
             columns["last"] = F.max(latest).over(earlier)
         for name in self.recent:
-            rows = rows.withColumn(name, self._recent_so_far(name))
+            rows = rows.withColumn(name, self._recent_so_far(name, rows.schema[name].nullable))
             filled = F.when(F.col(name).isNotNull(), self._stamped(name))
             columns[name] = F.max(filled).over(earlier)[name]
 
         keyed = all_present(*self.keys)
         columns = {name: F.when(keyed, column) for name, column in columns.items()}
         columns |= {name: or_zero(columns[name]) for name in self.total_names}
-        return rows.withColumn("_day", F.unix_date("race_date")).withColumns(columns).drop("_day")
+        return rows.withColumns(columns).drop("_day")
 
-    def _recent_so_far(self, name: str) -> Column:
+    def _recent_so_far(self, name: str, has_gaps: bool) -> Column:
         # Rows without a value sort first, so a short frame reaches the latest rows that have one.
+        # If there can be none, the order is the calendar's, and one sort serves both windows.
         filled = F.col(name).isNotNull()
-        in_time = Window.partitionBy(*self.keys).orderBy(filled, "race_date", "race_id")
+        order = [filled, "_day", "race_id"] if has_gaps else ["_day", "race_id"]
+        in_time = Window.partitionBy(*self.keys).orderBy(*order)
         values = F.flatten(F.collect_list(name).over(in_time.rowsBetween(1 - RECENT_DEPTH, 0)))
         return F.when(filled, F.slice(F.reverse(values), 1, RECENT_DEPTH))
 
 
+def _as_list(rows: DataFrame, value: Column) -> Column:
+    """An array of just the value, or null without one. It is nullable only if the value is."""
+    can_be_null = rows.select(value).schema[0].nullable
+    return F.when(value.isNotNull(), F.array(value)) if can_be_null else F.array(value)
+
+
 def with_history(rows: DataFrame, *histories: History) -> DataFrame:
     """Add histories of keys that have many rows each, such as sires and jockeys.
 
@@ -184,11 +197,14 @@ def numbered(starts: DataFrame) -> DataFrame:
     return materialize(starts.withColumn(START_NUMBER, F.monotonically_increasing_id()))
 
 
-def with_history_by_start(starts: DataFrame, *histories: History) -> DataFrame:
+def with_history_by_start(
+    starts: DataFrame, *histories: History, also: Sequence[DataFrame] = ()
+) -> DataFrame:
     """:func:`with_history` for wide rows, which are shuffled just once to meet all histories.
 
     Only a start's number and what is counted travel to each history. An ordinary key takes one
-    window, and a crowded one is spread over its days.
+    window, and a crowded one is spread over its days. The tables in ``also`` have at most one row
+    per ``START_NUMBER``, and their columns are added in the same shuffle.
     """
     stored = numbered(starts)
     large = {f"_key_{at}": it for at, it in enumerate(histories) if not it.few_keys}
@@ -197,19 +213,45 @@ def with_history_by_start(starts: DataFrame, *histories: History) -> DataFrame:
         key: F.when(all_present(*it.keys), F.xxhash64(*it.keys)).otherwise(F.col(START_NUMBER))
         for key, it in large.items()
     }
-    checked, joined = with_crowding_noted(stored.withColumns(hashes), *hashes), stored
+    checked, additions = with_crowding_noted(stored.withColumns(hashes), *hashes), []
     for key, history in large.items():
         keyed = checked.where(all_present(*history.keys, "race_date"))
         crowd, columns = in_crowd(checked, key), [START_NUMBER, *history.names]
         found = history.over_rows(keyed.where(~crowd)).select(columns)
         if is_crowded(checked, key):
             found = found.union(with_history(keyed.where(crowd), history).select(columns))
-        joined = joined.join(unbroadcast(found), START_NUMBER, "left")
+        additions.append(found)
+    row_count = max((noted_rows(checked, key) for key in large), default=0)
+    tasks = bounded_task_count(stored.sparkSession, row_count)
+    joined = _joined_in_runs(stored, [*additions, *also], tasks)
     joined = _with_days(joined, stored, [history for history in histories if history.few_keys])
-    names = (name for history in histories for name in history.names)
+    names = [name for history in histories for name in history.names]
+    names += [name for table in also for name in table.columns if name != START_NUMBER]
     return _without_null_totals(joined, histories).select(*starts.columns, *names)
 
 
+def _joined_in_runs(starts: DataFrame, additions: Sequence[DataFrame], tasks: int) -> DataFrame:
+    """Left joins on ``START_NUMBER`` that keep runs of neighbouring starts in one task.
+
+    Neighbours are alike, being mostly one horse's. Kept together, they compress far better than
+    when dealt out one by one, both in the shuffle and once stored, and they arrive nearly sorted.
+    """
+
+    def task(number: str) -> Column:
+        return F.pmod(F.hash(F.shiftright(number, _RUN_BITS)), F.lit(tasks))
+
+    if not additions:
+        return starts
+    joined = starts.repartitionById(tasks, task(START_NUMBER))
+    # Naming the task among the keys shows Spark that both sides are already where they should be.
+    is_same = (F.col(START_NUMBER) == F.col("_number")) & (task(START_NUMBER) == task("_number"))
+    for table in additions:
+        table = table.withColumnRenamed(START_NUMBER, "_number")
+        beside = unbroadcast(table.repartitionById(tasks, task("_number")))
+        joined = joined.join(beside, is_same, "left").drop("_number")
+    return joined
+
+
 def _with_days(rows: DataFrame, source: DataFrame, histories: Sequence[History]) -> DataFrame:
     for history in histories:
         daily = F.broadcast(history.by_day(source)) if history.few_keys else history.by_day(source)
@@ -227,7 +269,8 @@ def with_career_history(rows: DataFrame, *histories: History) -> DataFrame:
 
     def by_window(careers: DataFrame) -> DataFrame:
         careers = in_bounded_tasks(careers, HORSE)
-        for history in sorted(histories, key=lambda history: len(history.keys)):
+        # Structs and lists double a row's width, so the histories that add them come last.
+        for history in sorted(histories, key=lambda it: (bool(it.last or it.recent), len(it.keys))):
             careers = history.over_rows(careers)
         return careers
 

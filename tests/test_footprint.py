@@ -305,3 +305,28 @@ def test_fields_are_compared_in_bounded_tasks(spark, odd_dir, tiny_tasks):
     found = top_three_examples(features.withColumn("finish", F.lit(1)))
     assert tasks_by(found, "race_id") >= tiny_tasks
     assert "log_sire_roi" not in plan_of(found).partition("Exchange")[2]
+
+
+def test_careers_are_sorted_once_for_each_key_and_last_by_day(spark, odd_dir, written):
+    assert "avg_finish_5" in RacingData(spark, odd_dir).labelled_features.columns
+    after_shuffle = plan_of(written[-1]).partition("Exchange")[0]
+    assert re.findall(rf"Sort \[{HORSE}#[^,]*, (\w+)#", after_shuffle) == ["_day", "course_name"]
+
+
+def test_neighbouring_starts_meet_their_history_together(spark, configure, monkeypatch):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    monkeypatch.setattr(crowding, "TASK_ROWS", 100)
+    columns = {"key": F.col("id") % 50, "race_date": F.date_from_unix_date("id")}
+    rows = spark.range(5000, numPartitions=1).withColumns(columns).withColumn("race_id", F.lit("r"))
+    found = with_history_by_start(rows, History(["key"], {"earlier": F.count("*")}))
+    placed = sorted(found.select("id", "earlier", F.spark_partition_id().alias("task")).collect())
+    assert [row.earlier for row in placed] == [number // 50 for number in range(5000)]
+    changes = sum(row.task != following.task for row, following in zip(placed, placed[1:]))
+    assert 0 < changes < 25 and own_shuffles(found) == 1
+
+
+def test_a_value_backtest_stores_no_feature_that_it_does_not_read(spark, odd_dir, written):
+    assert model_jobs.value_bet_backtest(spark, odd_dir).count() > 0
+    careers, features = (rows for rows in written if "horse_roi" in rows.columns)
+    unread = {"distance", "field_size", "horse_number", "bracket"}
+    assert not unread & {*careers.columns, *features.columns}
