@@ -6,7 +6,8 @@ a correction to that baseline, so with little data they stay close to it.
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.models.logistic import BatchedLogisticRegression
+from formbook.models.matrices import packed, packed_moments
 from formbook.storage.files import Versions
 
 _LINEAR_FAMILIES = {"linear": "gaussian", "logistic": "binomial"}
@@ -64,13 +66,15 @@ class Recipe:
     def __str__(self) -> str:
         return f"{self.family}({', '.join(f'{k}={v}' for k, v in self.settings.items())})"
 
-    def estimator(self, row_count: int) -> Estimator:
-        """The MLlib estimator for a training set of that size."""
+    def estimator(
+        self, row_count: int, scales: Mapping[str, Sequence[float]] | None = None
+    ) -> Estimator:
+        """The MLlib estimator for a training set of that size; a logistic one applies scales."""
         if self.family in _TREE_FAMILIES:
             return _TREE_FAMILIES[self.family][0](seed=_SEED, **self.settings)
         family, penalty = _LINEAR_FAMILIES[self.family], self.settings["prior_rows"] / row_count
         if self.family == "logistic":
-            return BatchedLogisticRegression(penalty)
+            return BatchedLogisticRegression(penalty, scales)
         return GeneralizedLinearRegression(family=family, offsetCol="baseline", regParam=penalty)
 
 
@@ -97,21 +101,23 @@ class FittedModel:
     ) -> "FittedModel":
         """Learn the scales and the predictor from the rows dated up to ``train_through``."""
         training = rows.where(F.col("race_date") <= train_through)
+        if recipe.family == "logistic":
+            with _on_disk(packed(training.select("label", "baseline", *inputs))) as examples:
+                row_count, moments = packed_moments(examples)
+                scales, (_, label_spread) = _scales(inputs, moments), moments["label"]
+                if not label_spread:
+                    return cls(recipe, scales, train_through, None)
+                predictor = recipe.estimator(row_count, scales).fit(examples)
+            return cls(recipe, scales, train_through, predictor)
+
         moments = (F.array(F.avg(name), F.stddev_pop(name)) for name in ("label", *inputs))
         row_count, (_, label_spread), *found = training.agg(F.count("*"), *moments).first()
-        # An input that never varied in training gets no weight, whatever its scale.
-        scales = {name: (mean or 0.0, spread or 1.0) for name, (mean, spread) in zip(inputs, found)}
+        scales = _scales(inputs, dict(zip(inputs, found)))
         if not row_count or (recipe.family != "linear" and not label_spread):
             return cls(recipe, scales, train_through, None)
 
-        columns = _scaled(scales) if recipe.family == "logistic" else [_input_vector(scales)]
-        examples = training.select("label", "baseline", *columns)
-        # Every pass streams through the inputs, and trees need the memory for their binned copy.
-        examples.persist(StorageLevel.DISK_ONLY)
-        try:
+        with _on_disk(training.select("label", "baseline", _input_vector(scales))) as examples:
             predictor = recipe.estimator(row_count).fit(examples)
-        finally:
-            examples.unpersist()
         # A forest's copy drops the training summary, which would be sent along with every task.
         return cls(recipe, scales, train_through, predictor.copy())
 
@@ -155,6 +161,23 @@ class FittedModel:
         return cls(recipe, card["features"], date.fromisoformat(card["train_through"]), predictor)
 
 
+@contextmanager
+def _on_disk(examples: DataFrame) -> Iterator[DataFrame]:
+    # Every pass streams through the inputs, and trees need the memory for their binned copy.
+    examples.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield examples
+    finally:
+        examples.unpersist()
+
+
+def _scales(
+    inputs: Sequence[str], moments: Mapping[str, Sequence[float | None]]
+) -> dict[str, tuple[float, float]]:
+    # An input that never varied in training gets no weight, whatever its scale.
+    return {name: (moments[name][0] or 0.0, moments[name][1] or 1.0) for name in inputs}
+
+
 def _scaled(scales: Mapping[str, Sequence[float]]) -> list[Column]:
     return [
         F.coalesce((F.col(name) - mean) / spread, F.lit(0.0)).alias(name)

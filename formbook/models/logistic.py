@@ -5,14 +5,15 @@ every row in every pass. Here a task multiplies whole Arrow batches and returns
 The start, the steps, the penalty and the stopping rule are MLlib's, and so is the resulting model.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.linalg import DenseVector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from formbook.models.matrices import is_packed, packed, packed_columns, unpacked
 
 _MODEL_CLASS = "org.apache.spark.ml.regression.GeneralizedLinearRegressionModel"
 _NEAR_CERTAIN = 1e-16
@@ -21,18 +22,22 @@ _NEAR_CERTAIN = 1e-16
 class BatchedLogisticRegression(GeneralizedLinearRegression):
     """Learns a ``label`` from a ``baseline`` and the other columns, which are the inputs in order.
 
-    The model reads the same inputs as one ``features`` vector.
+    The rows may come ``packed``, with those two columns first. An input with a mean and a spread in
+    ``scales`` is standardized by them, and counts as that mean where it is null. The model reads
+    the standardized inputs as one ``features`` vector.
     """
 
-    def __init__(self, penalty: float):
+    def __init__(self, penalty: float, scales: Mapping[str, Sequence[float]] | None = None):
         super().__init__(family="binomial", offsetCol="baseline", regParam=penalty)
+        self._scales = dict(scales or {})
 
     def _fit(self, dataset: DataFrame) -> GeneralizedLinearRegressionModel:
-        names = ["label", "baseline", *dataset.drop("label", "baseline").columns]
-        rows = dataset.select(*(F.col(name).cast("double") for name in names))
-        weights = _improved(rows, None, self.getRegParam())
+        if not is_packed(dataset):
+            inputs = dataset.drop("label", "baseline").columns
+            dataset = packed(dataset.select("label", "baseline", *inputs))
+        weights = _improved(dataset, self._scales, None, self.getRegParam())
         for _ in range(self.getMaxIter()):
-            before, weights = weights, _improved(rows, weights, self.getRegParam())
+            before, weights = weights, _improved(dataset, self._scales, weights, self.getRegParam())
             if np.abs(weights - before).max() < self.getTol():
                 break
         found = DenseVector(weights[:-1].tolist()), float(weights[-1])
@@ -40,15 +45,24 @@ class BatchedLogisticRegression(GeneralizedLinearRegression):
         return self._copyValues(model)
 
 
-def _improved(rows: DataFrame, weights: np.ndarray | None, penalty: float) -> np.ndarray:
+def _improved(
+    matrices: DataFrame,
+    scales: Mapping[str, Sequence[float]],
+    weights: np.ndarray | None,
+    penalty: float,
+) -> np.ndarray:
     """The inputs' weights and the intercept after one more pass of reweighted least squares."""
-    size = len(rows.columns) - 1
+    names = packed_columns(matrices)[2:]
+    size = len(names) + 1
 
     def normal_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((size, size + 1))
-        for batch in batches:
-            label, baseline, *inputs = (it.to_numpy(zero_copy_only=False) for it in batch.columns)
+        for label, baseline, *inputs in unpacked(batches):
             terms = np.array([*inputs, np.ones(len(label))])
+            for name, values in zip(names, terms):
+                if name in scales:
+                    mean, spread = scales[name]
+                    values[:] = np.where(np.isnan(values), 0.0, (values - mean) / spread)
             if weights is None:
                 spread, aim = 1.0, np.log((label + 0.5) / (1.5 - label)) - baseline
             else:
@@ -61,7 +75,7 @@ def _improved(rows: DataFrame, weights: np.ndarray | None, penalty: float) -> np
         yield pa.record_batch({"sums": [sums.tobytes()]})
 
     totals = np.zeros((size, size + 1))
-    for task in rows.mapInArrow(normal_equations, "sums binary").collect():
+    for task in matrices.mapInArrow(normal_equations, "sums binary").collect():
         totals += np.frombuffer(task.sums).reshape(totals.shape)
     if not np.isfinite(totals).all():
         raise ValueError("labels, baselines and inputs must be finite numbers")
